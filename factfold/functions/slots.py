@@ -1,0 +1,25 @@
+"""Expressions on arrays of counts with one slot per day of a month, day 1 first."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def slot_total(slots: Column) -> Column:
+    """Sum of the slots, ignoring null padding."""
+    return F.aggregate(F.array_compact(slots), F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+
+
+def running_totals(slots: Column) -> Column:
+    """For each day, the sum of the slots up to and including it."""
+    return F.aggregate(
+        slots,
+        F.array().cast("array<bigint>"),
+        lambda sums, n: F.array_append(
+            sums, n + F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0))
+        ),
+    )
+
+
+def peak_day(slots: Column) -> Column:
+    """The day with the highest count, the earliest on ties."""
+    return F.array_position(slots, F.array_max(slots)).cast("int")

@@ -1,0 +1,76 @@
+"""Folder operations through Hadoop, so that they work on any file system Spark can reach."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def unique_path(parent: str, prefix: str) -> str:
+    """A path under ``parent`` that nothing has used before."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder, without those Spark treats as hidden. Empty if it is missing."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    names = (status.getPath().getName() for status in filesystem.listStatus(path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, if missing."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing target is an error and is left as it is."""
+    filesystem, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    if filesystem.exists(target_path):
+        raise FileExistsError(target)
+    if not filesystem.rename(source_path, target_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """Content of a small UTF-8 file."""
+    filesystem, path = _resolve(spark, file)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file, which appears under its name only when it is complete."""
+    draft = unique_path(folder, "_draft")
+    filesystem, path = _resolve(spark, draft)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, f"{folder}/{name}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is removed again on leaving the block."""
+    folder = unique_path(parent, "temporary")
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)

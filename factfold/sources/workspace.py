@@ -1,0 +1,76 @@
+"""Scratch space that outlives any executor, and helpers for jobs with several actions."""
+
+import atexit
+import re
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factfold.sources.files import unique_path
+
+_CONCURRENT_ACTIONS = 6
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder for its lifetime.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.TemporaryDirectory(prefix="factfold-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    context.setCheckpointDir(folder.name)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str = "job") -> str:
+    """An unused path in the shared scratch space."""
+    return unique_path(shared_root(spark), purpose)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows to a new folder and read them back.
+
+    This cuts the lineage in a way that survives lost executors, fixes values that could differ
+    when recomputed, and tells the planner the true size of the rows.
+    """
+    spark = rows.sparkSession
+    folder = folder or new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several actions in the block read. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
+    """Like ``map`` for independent Spark actions, so that one's last tasks idle no executors."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action), *a) for a in zip(*arguments)]
+        return [call.result() for call in calls]
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows of job results as a DataFrame, without starting Python workers."""
+    structs = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
+    return spark.tvf.inline(structs)
