@@ -49,12 +49,3 @@ def mean_band(value: str, bands: Bands) -> Column:
     for name, bound in sorted(bands.above.items(), key=lambda band: band[1]):
         label = F.when(F.sum(value) > F.count(value) * bound, name).otherwise(label)
     return label
-
-
-def frequent_values(value: Column, limit: int) -> Column:
-    """Up to ``limit`` most frequent values, null included, as ``array<struct<item, count>>``.
-
-    A mergeable sketch of bounded size does the counting. In any row order, a count is off by
-    less than ``rows / (3 * limit)``.
-    """
-    return F.call_function("approx_top_k", value, F.lit(limit), F.lit(10 * limit))

@@ -1,5 +1,7 @@
 """Date maps kept as JSON text: an object from key to date array, or a bare date array."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,19 @@ def parse_datemap(text: Column, bare_key: str = "unknown") -> Column:
     Elements that are no valid dates, values that are no arrays and keys left without dates are
     skipped, and the dates of a repeated key are united. Null and invalid JSON give an empty map.
     """
-    kind = F.when(_is_one_value(text), json_kind(text))
-    values = F.coalesce(
-        F.from_json(F.when(kind == "object", text), "map<string,variant>", _STRICT_JSON),
-        F.create_map(F.lit(bare_key), F.try_parse_json(F.when(kind == "array", text))),
-    )
+    wrapped = F.concat(F.lit(f"{{{json.dumps(bare_key)}:"), text, F.lit("}"))
+    as_object = F.when(json_kind(text) == "array", wrapped).otherwise(text)
+    values = F.from_json(F.when(_is_one_value(text), as_object), "map<string,variant>", _STRICT_JSON)
     entries = F.transform(
         F.map_entries(values),
         lambda entry: F.struct(entry["key"].alias("key"), _dates(entry["value"]).alias("dates")),
     )
-    return F.aggregate(
+    united = F.aggregate(
         F.filter(entries, lambda entry: F.size(entry["dates"]) > 0),
         empty_datemap(),
         lambda datemap, entry: union_datemaps(datemap, F.create_map(entry["key"], entry["dates"])),
     )
+    return F.coalesce(united, empty_datemap())
 
 
 def _dates(value: Column) -> Column:

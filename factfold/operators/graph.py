@@ -19,27 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``a, b`` with one node of its component, as ``label``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node with
-    the smallest hash among itself and its neighbours, under a new hash in every step. The graph
-    shrinks by a constant factor per step, so a chain takes logarithmically many steps.
+    the smallest hash among itself and its neighbours. A new hash shrinks any graph by a constant
+    factor, so a chain takes logarithmically many steps. Each hash is used twice, which collapses
+    a star completely.
     """
     a, b = F.col("a"), F.col("b")
     merges = []
-    for step in count():
-        both_ways = edges.select(F.stack(F.lit(2), a, b, b, a).alias("a", "b"))
-        edges = materialize(both_ways.distinct())
-        if step and edges.isEmpty():
-            break
-        lesser = F.when(F.xxhash64(F.lit(step), b) < F.xxhash64(F.lit(step), a), b).otherwise(a)
-        merge = materialize(
-            edges.groupBy("a").agg(F.min_by(lesser, F.xxhash64(F.lit(step), lesser)).alias("label"))
-        )
-        hubs = HotKeys.find(edges, "a")
+    while not merges or not edges.isEmpty():
+        merge = materialize(_merge_targets(edges, seed=len(merges) // 2))
+        hubs = HotKeys.from_counts(merge, "a", "degree")
+        merge = merge.drop("degree")
         merges.append((merge, hubs))
-        edges = edges.where(a < b)
         for _ in ("first end", "second end"):
             relabelled = salted_join(edges, merge, ["a"], "inner", hubs)
             edges = relabelled.select(b.alias("a"), F.col("label").alias("b"))
-        edges = edges.where(a != b)
+        between_groups = edges.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
+        edges = materialize(between_groups.distinct())
 
     labels, _ = merges.pop()
     for merge, hubs in reversed(merges):
@@ -49,6 +44,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("a", "node")
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node ``a``: its ``degree``, and as ``label`` the lowest-hashed node around it."""
+    a, b = F.col("a"), F.col("b")
+    lesser = F.when(F.xxhash64(F.lit(seed), b) < F.xxhash64(F.lit(seed), a), b).otherwise(a)
+    both_ways = edges.select(F.stack(F.lit(2), a, b, b, a).alias("a", "b"))
+    return both_ways.groupBy("a").agg(
+        F.min_by(lesser, F.xxhash64(F.lit(seed), lesser)).alias("label"),
+        F.count("*").alias("degree"),
+    )
+
+
 def linked_groups(links: DataFrame, member: str, item: str) -> DataFrame:
     """Per member: the smallest member that any chain of shared items reaches, as ``group_id``,
     and the group's numbers of ``members`` and ``items``. A null item links nothing.

@@ -1,6 +1,6 @@
 """Sessions: runs of events without a long pause."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factfold.functions.dates import date_of
@@ -9,39 +9,59 @@ from factfold.operators.skew import HotKeys, salted_join
 
 
 def sessionize(
-    events: DataFrame, key: str, time: str, idle_minutes: int, distinct: str
+    events: DataFrame,
+    key: str,
+    time: str,
+    idle_minutes: int,
+    distinct: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per key and run of events at most ``idle_minutes`` apart.
 
     Returns ``session_start``, ``session_end``, the number of ``events`` and the number of
     ``distinct_values`` in the column ``distinct``. Events with a null key or time are skipped.
 
-    Time is cut into slots as long as the idle limit. No session can end inside a slot, so events
-    are aggregated per slot first and only the slots of a key, not its events, meet in one task.
+    Ordinary keys take one shuffle and one window. The events of a hot key are first aggregated
+    per time slot as long as the idle limit. No session can end inside such a slot, so only the
+    key's slots have to meet in one task, and the calendar bounds those.
     """
     known = events.where(all_known(key, time))
-    hours = F.unix_date(date_of(time)).cast("bigint") * 24 + F.hour(time)
-    slot = F.floor((hours * 60 + F.minute(time)) / idle_minutes)
-    pieces = known.groupBy(key, slot.alias("_slot"), distinct).agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_events")
-    )
+    hot = HotKeys.find(known, key) if hot is None else hot
+    is_hot = F.col(key).isin(hot.values)
 
-    slots = pieces.groupBy(key, "_slot").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last")
-    )
-    timeline = Window.partitionBy(key).orderBy("_slot")
-    deadline = F.lag("_last").over(timeline) + F.make_dt_interval(mins=F.lit(idle_minutes))
-    opening = F.when(deadline.isNull() | (F.col("_first") > deadline), F.col("_first"))
-    starts = slots.select(key, "_slot", opening.alias("_opening")).select(
-        key, "_slot", F.max("_opening").over(timeline).alias("session_start")
-    )
+    def with_session_start(spans: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(key).orderBy("_first")
+        deadline = F.lag("_last").over(timeline) + F.make_dt_interval(mins=F.lit(idle_minutes))
+        opening = F.when(deadline.isNull() | (F.col("_first") > deadline), F.col("_first"))
+        so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marked = spans.withColumn("session_start", opening)
+        return marked.withColumn("session_start", F.max("session_start").over(so_far))
 
-    return (
-        salted_join(pieces, starts, [key, "_slot"], "inner", HotKeys.find(known, key))
-        .groupBy(key, "session_start")
-        .agg(
+    def summarize(spans: DataFrame) -> DataFrame:
+        return spans.groupBy(key, "session_start").agg(
             F.max("_last").alias("session_end"),
             F.sum("_events").alias("events"),
             F.count_distinct(distinct).alias("distinct_values"),
         )
+
+    instants = known.where(~is_hot).withColumn("_first", F.col(time))
+    instants = instants.withColumns({"_last": F.col("_first"), "_events": F.lit(1)})
+    ordinary = summarize(with_session_start(instants))
+    if not hot:
+        return ordinary
+
+    pieces = (
+        known.where(is_hot)
+        .groupBy(key, _slot(time, idle_minutes).alias("_slot"), distinct)
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_events"))
+    )
+    slots = pieces.groupBy(key, "_slot").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last")
     )
+    starts = with_session_start(slots).select(key, "_slot", "session_start")
+    return ordinary.union(summarize(salted_join(pieces, starts, [key, "_slot"], "inner", hot)))
+
+
+def _slot(time: str, minutes: int) -> Column:
+    hours = F.unix_date(date_of(time)).cast("bigint") * 24 + F.hour(time)
+    return F.floor((hours * 60 + F.minute(time)) / minutes)

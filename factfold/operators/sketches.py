@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factfold.functions.aggregates import frequent_values
 from factfold.functions.nulls import all_known
 
 # 2^14 HyperLogLog buckets: at most 16 KB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
+# One task merges the frequent-items sketches of all others, so their number must not grow.
+_MAX_MERGED_SKETCHES = 8_192
 
 
 def daily_sketches(events: DataFrame, keys: Sequence[str], day: Column, member: str) -> DataFrame:
@@ -51,17 +52,19 @@ def rolling_estimates(
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values that fill at least ``share`` of a column, from one scan.
 
-    No such value is missed, and none with less than half that share is reported.
+    A frequent-items sketch does the counting. In any row order a count is off by less than a
+    quarter of that share, so no such value is missed and none below half the share is reported.
     """
     limit = int(2 / share) + 1
     per_column = (
-        frequent_values(F.col(name), limit)
+        F.call_function("approx_top_k", F.col(name), F.lit(limit), F.lit(10 * limit))
         .cast("array<struct<key_value:string,approx_rows:bigint>>")
         .alias(name)
         for name in columns
     )
     return (
-        rows.agg(F.count("*").alias("total_rows"), *per_column)
+        rows.coalesce(_MAX_MERGED_SKETCHES)
+        .agg(F.count("*").alias("total_rows"), *per_column)
         .unpivot("total_rows", list(columns), "key_column", "_frequent")
         .select("key_column", F.inline("_frequent"), "total_rows")
         .where(F.col("key_value").isNotNull())

@@ -12,10 +12,11 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factfold.functions.aggregates import frequent_values
-
 MAX_HOT_KEYS = 1_000
 MIN_PART_ROWS = 5_000
+# Parts grow beyond the minimum when the hot keys together would need more of them than this.
+_MAX_PARTS = 10_000
+_SAMPLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,21 @@ class HotKeys:
     parts: Mapping[Any, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str, min_part_rows: int = MIN_PART_ROWS) -> Self:
-        """Scan the column for values with more than a thousandth of the rows, null included."""
-        count, frequent = rows.agg(
-            F.count("*"), frequent_values(F.col(column), MAX_HOT_KEYS)
-        ).first()
-        part_rows = max(count / MAX_HOT_KEYS, min_part_rows)
-        return cls(column, {key: math.ceil(n / part_rows) for key, n in frequent if n > part_rows})
+    def find(cls, rows: DataFrame, column: str) -> Self:
+        """Estimate from a sample which values of the column are heavy, null included."""
+        # Grouping by a struct keeps Spark from reading a bucketed table with one task a bucket.
+        keys = rows.select(F.struct(column).alias("_key")).sample(_SAMPLED_SHARE, seed=0)
+        counts = keys.groupBy("_key").agg((F.count("*") / _SAMPLED_SHARE).alias("_rows"))
+        return cls.from_counts(counts.select("_key.*", "_rows"), column, "_rows")
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, column: str, count: str) -> Self:
+        """The heaviest values, at most ``MAX_HOT_KEYS``, given each value's number of rows."""
+        heavy = counts.where(F.col(count) > MIN_PART_ROWS).orderBy(F.desc(count))
+        rows = dict(heavy.select(column, count).take(MAX_HOT_KEYS))
+        part_rows = max(MIN_PART_ROWS, sum(rows.values()) / _MAX_PARTS)
+        doublings = {key: math.ceil(math.log2(n / part_rows)) for key, n in rows.items()}
+        return cls(column, {key: 2**times for key, times in doublings.items() if times > 0})
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -72,8 +81,8 @@ def salted_join(
     """The rows of ``left.join(right, on, how)``, with no hot key left to a single task.
 
     The rows of a hot key are split into parts and its partners repeated for each part; all other
-    keys are joined as usual. Without ``left_hot``, the first join column of ``left`` is scanned
-    for them. Which keys count as hot affects only the speed.
+    keys are joined as usual. Without ``left_hot``, the first join column of ``left`` is searched
+    for them. Which keys count as hot affects only the speed, never the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (right_hot and how != "inner"):
         raise ValueError(f"a {how} join would show the repeated rows")

@@ -19,24 +19,26 @@ CREDITS = TableSpec(
     key=("actorid", "filmid"),
     shard_by=("actorid",),
 )
-KEYLESS_UPDATES = TableSpec("actor_film_updates_quarantine", INPUT_SCHEMAS["actor_film_updates"])
-# The history as of one year, sharded so that a correction rewrites only its actors' shards.
+KEYLESS_UPDATES = TableSpec(
+    "actor_film_updates_quarantine", INPUT_SCHEMAS["actor_film_updates"], key=("update_id",)
+)
+# The history as of one year, which corrections change in place.
 CURRENT_HISTORY = replace(
     ACTORS_HISTORY, name="actors_history_current", partition_by=None, shard_by=("actorid",)
 )
 
 
-def open_credits(location: str, initial: DataFrame) -> Table:
+def open_credits(location: str, initial: DataFrame, sharded: bool = False) -> Table:
     """The stored credits, which start out as ``initial``."""
-    credits = Table(initial.sparkSession, location, CREDITS).create()
+    credits = Table(initial.sparkSession, location, CREDITS).create(sharded=sharded)
     if not credits.is_loaded():
         credits.replace(initial.withColumn("update_id", F.lit(None)))
     return credits
 
 
-def open_history(location: str, credits: Table, year: int) -> Table:
+def open_history(location: str, credits: Table, year: int, sharded: bool = False) -> Table:
     """The stored history, which starts out as that of the stored credits through ``year``."""
-    history = Table(credits.spark, location, CURRENT_HISTORY).create()
+    history = Table(credits.spark, location, CURRENT_HISTORY).create(sharded=sharded)
     if history.progress().get("year") != year:
         history.replace(history_as_of(yearly_rollup(credits.read()), year), progress={"year": year})
     return history
@@ -46,7 +48,7 @@ def quarantine_keyless(location: str, updates: DataFrame) -> DataFrame:
     """Store the updates that name no actor or film, each once, and return the others."""
     quarantine = Table(updates.sparkSession, location, KEYLESS_UPDATES).create()
     has_key = F.col("actorid").isNotNull() & F.col("filmid").isNotNull()
-    quarantine.append(delete_matching(updates.where(~has_key), quarantine.read(), ["update_id"]))
+    quarantine.insert_missing(updates.where(~has_key))
     return updates.where(has_key)
 
 

@@ -19,7 +19,9 @@ BAD_PERFORMANCE_LINES = TableSpec(
     "player_performance_quarantine", "file_name string, line_text string, reason string"
 )
 BAD_MATCH_LINES = TableSpec(
-    "played_matches_quarantine", "file_name string, line_no int, line_text string, reason string"
+    "played_matches_quarantine",
+    "file_name string, line_no int, line_text string, reason string",
+    key=("file_name", "line_no"),
 )
 
 
@@ -39,13 +41,12 @@ def append_matches(lines: DataFrame, matches: BucketedTable, location: str) -> N
 
     Repeating a delivery adds nothing to the table or to the quarantine.
     """
-    line = ["file_name", "line_no"]
     quarantine = Table(lines.sparkSession, location, BAD_MATCH_LINES).create()
     parsed = parse_records(lines, INPUT_SCHEMAS["played_matches"], required="match_id")
     with cached(parsed) as records:
         is_good = F.col("reason").isNull()
-        quarantine.append(delete_matching(records.where(~is_good), quarantine.read(), line))
-        delivered = dedup_keep_first(records.where(is_good), ["match_id"], line)
+        quarantine.insert_missing(records.where(~is_good))
+        delivered = dedup_keep_first(records.where(is_good), ["match_id"], ["file_name", "line_no"])
         matches.append(delete_matching(delivered, matches.read(), ["match_id"]))
 
 

@@ -125,21 +125,25 @@ def scorecards(facts: MatchFacts, maps: DataFrame) -> DataFrame:
 
     Where rows repeat, the highest figure counts.
     """
-    medals = (
-        facts.awards.where(all_known(*APPEARANCE, "medal_id"))
-        .groupBy(*APPEARANCE, "medal_id")
-        .agg(F.max("medal_count").alias("medal_count"))
-        .groupBy(*APPEARANCE)
-        .agg(sorted_list(F.struct("medal_id", "medal_count")).alias("medals"))
+    rows = facts.details.unionByName(
+        facts.awards.where(all_known("medal_id")), allowMissingColumns=True
     )
-    player = F.struct("player_gamertag", "kills", F.coalesce("medals", F.array()).alias("medals"))
+    is_detail = F.col("medal_id").isNull()
     players = (
-        facts.details.where(all_known(*APPEARANCE))
+        rows.where(all_known(*APPEARANCE))
+        .groupBy(*APPEARANCE, "medal_id")
+        .agg(F.max("player_total_kills").alias("kills"), F.max("medal_count").alias("medal_count"))
+        # With the repeats gone, one shuffle serves both levels of nesting and the join.
+        .repartition("match_id")
         .groupBy(*APPEARANCE)
-        .agg(F.max("player_total_kills").alias("kills"))
-        .join(medals, APPEARANCE, "left")
+        .agg(
+            F.bool_or(is_detail).alias("has_detail"),
+            F.max("kills").alias("kills"),
+            sorted_list(F.when(~is_detail, F.struct("medal_id", "medal_count"))).alias("medals"),
+        )
+        .where("has_detail")
         .groupBy("match_id")
-        .agg(sorted_list(player).alias("players"))
+        .agg(sorted_list(F.struct("player_gamertag", "kills", "medals")).alias("players"))
     )
     cards = broadcast_enrich(facts.matches.join(players, "match_id", "left"), maps, "mapid", "left")
     return cards.select(

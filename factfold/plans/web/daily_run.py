@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +19,15 @@ from factfold.plans.web.hosts import (
 )
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import new_folder
+from factfold.sources.workspace import in_parallel, new_folder
 
-_LOADS = (
-    (USER_DEVICES, lambda table, hits: load_user_devices(table, device_activity(hits))),
-    (HOSTS, load_hosts),
-    (HOST_MONTHS, lambda table, hits: load_host_days(table, host_days(hits))),
-)
+TARGETS = (USER_DEVICES, HOSTS, HOST_MONTHS)
+
+_LOADS = {
+    USER_DEVICES.name: lambda table, hits: load_user_devices(table, device_activity(hits)),
+    HOSTS.name: load_hosts,
+    HOST_MONTHS.name: lambda table, hits: load_host_days(table, host_days(hits)),
+}
 
 
 def load_web_facts(
@@ -43,21 +44,23 @@ def load_web_facts(
     or used up ``max_targets`` is resumed by calling this again. ``reload`` loads the range anyway,
     to take in late hits; all three loads are safe to repeat.
     """
+    spark = hits.sparkSession
     days = f"{first_day or ''}..{last_day or ''}"
     batch = hits.where(within_days("event_time", first_day, last_day))
-    targets = [(Table(hits.sparkSession, location, spec).create(), load) for spec, load in _LOADS]
-    due = ((t, load) for t, load in targets if reload or t.progress().get("days") != days)
-    loaded = []
-    for table, load in islice(due, max_targets):
-        load(table, batch)
+
+    def load(table: Table) -> str:
+        _LOADS[table.spec.name](table, batch)
         table.note({"days": days})
-        loaded.append(table.spec.name)
-    return loaded
+        return table.spec.name
+
+    tables = [Table(spark, location, spec).create() for spec in TARGETS]
+    due = [table for table in tables if reload or table.progress().get("days") != days]
+    return in_parallel(spark, load, due[:max_targets])
 
 
 def count_web_facts(spark: SparkSession, location: str) -> DataFrame:
     """Per target and month: its keys with an entry, its entries and, where it has them, its hits."""
-    devices, hosts, months = (Table(spark, location, spec) for spec, _ in _LOADS)
+    devices, hosts, months = (Table(spark, location, spec) for spec in TARGETS)
 
     def listed_months(table: Table, dates: Column) -> DataFrame:
         entries = table.read().select(F.transform(dates, month_start).alias("months"))

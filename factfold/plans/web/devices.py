@@ -3,7 +3,6 @@
 import calendar
 from dataclasses import replace
 from datetime import date, timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +68,10 @@ def device_activity(
     return activity_datemap(in_range, PAIR, "browser_type", date_of("event_time"), ACTIVITY)
 
 
-def load_user_devices(
-    table: Table, activity: DataFrame, on_conflict: Literal["merge", "ignore"] = "merge"
-) -> None:
-    """Load activity into ``user_devices_cumulated``. Replaying it changes nothing."""
+def load_user_devices(table: Table, activity: DataFrame) -> None:
+    """Merge activity into ``user_devices_cumulated``. Replaying it changes nothing."""
     table.merge(
-        activity,
-        lambda stored, new: datelist_int(cumulate_datemap(stored, new, PAIR, on_conflict), ACTIVITY),
+        activity, lambda stored, new: datelist_int(cumulate_datemap(stored, new, PAIR), ACTIVITY)
     )
 
 
@@ -133,7 +129,7 @@ def user_devices_insert_ignore(
     archive = read_input(spark, data_dir, "device_activity_archive")
     hits = read_input(spark, data_dir, "web_events")
     table = import_archive(location or new_folder(spark), archive)
-    load_user_devices(table, device_activity(hits, first_day, last_day), on_conflict="ignore")
+    table.insert_missing(datelist_int(device_activity(hits, first_day, last_day), ACTIVITY))
     archived = archive.select(*PAIR, F.lit(False).alias("inserted"))
     stored = with_browser_entries(table.read()).drop("datelist_int")
     return stored.join(archived, list(PAIR), "left").fillna({"inserted": True})

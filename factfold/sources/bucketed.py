@@ -11,8 +11,8 @@ from factfold.sources.files import unique_path
 class BucketedTable:
     """A bucketed Parquet table whose files lie under ``<location>/<name>``.
 
-    Spark keeps the bucketing in its catalog, so the table has to be read by name. That name ends
-    in a digest of the location, which keeps the tables of different locations apart.
+    Spark keeps the bucketing in its catalog, so the table has to be read by name and lasts as long
+    as the catalog does. The name ends in a digest that keeps different locations apart.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str, key: str, buckets: int):
@@ -31,9 +31,13 @@ class BucketedTable:
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        """Write the rows to a new folder and point the table's name at it."""
+        """Write the rows to a new folder and, once that has succeeded, give them the name."""
+        draft = f"{self.name}_draft"
         writer = self._by_bucket(rows).write.bucketBy(self.buckets, self.key).sortBy(self.key)
-        writer.saveAsTable(self.name, "parquet", "overwrite", path=unique_path(self.path, "rows"))
+        writer.saveAsTable(draft, "parquet", "overwrite", path=unique_path(self.path, "rows"))
+        # The tables are external, so dropping one removes its catalog entry and no file.
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.name])
+        self.spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [draft, self.name])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their buckets."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factfold.operators.merge import delete_matching
 from factfold.operators.quality import Constraints, enforce
 from factfold.sources import files
 from factfold.sources.workspace import cached
@@ -33,7 +34,7 @@ class TableSpec:
         labels: Values that a text column may hold besides null.
         defaults: SQL value of a column in rows that were stored before it was added.
         partition_by: A non-null integer or date column, with one folder per value.
-        shard_by: Columns whose hash picks a folder, for a table without such a column.
+        shard_by: Columns whose hash picks a row's folder if the table is created sharded.
     """
 
     name: str
@@ -50,7 +51,7 @@ class _Version:
     """One published state: the folders of each partition, and the writer's progress notes."""
 
     number: int
-    shards: int
+    shards: int | None
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -70,15 +71,20 @@ class Table:
         required = [column.name for column in declared if not column.nullable]
         self._schema = declared.toNullable()
         self._constraints = Constraints(spec.key, required, spec.labels)
-        self._partition_column = _SHARD if spec.shard_by else spec.partition_by
         self._versions = f"{self.path}/versions"
-
-    def create(self, replace: bool = False) -> Self:
-        """Create the table if it is missing. With ``replace``, start it afresh in any case."""
-        exists = bool(files.list_names(self.spark, self._versions))
-        if replace or not exists:
-            number = self._current().number if exists else 0
-            self._publish(_Version(number, shards=self.spark.sparkContext.defaultParallelism))
+        names = files.list_names(spark, self._versions)
+        self._seen_number = max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def create(self, replace: bool = False, sharded: bool = False) -> Self:
+        """Create the table if it is missing. With ``replace``, start it afresh in any case.
+
+        A table that takes many small batches should be ``sharded``: it gets one partition per core
+        of the cluster for life, and a batch rewrites only those that it has rows for.
+        """
+        number = self._latest_number()
+        if replace or not number:
+            shards = self.spark.sparkContext.defaultParallelism if sharded else None
+            self._publish(_Version(number, shards))
         return self
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -128,6 +134,10 @@ class Table:
             version.folders.setdefault(value, []).extend(folders)
         self._publish(version, progress)
 
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet, and ignore the others."""
+        self.append(delete_matching(rows, self.read(), self.spec.key))
+
     def merge(
         self,
         batch: DataFrame,
@@ -155,21 +165,29 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{n}" for n in names if n.startswith("load=") and n not in live]
 
+    def _latest_number(self) -> int:
+        while files.exists(self.spark, f"{self._versions}/{self._seen_number + 1}.json"):
+            self._seen_number += 1
+        return self._seen_number
+
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, self._versions)
-        if not names:
+        if not (number := self._latest_number()):
             raise FileNotFoundError(f"no table at {self.path}")
-        return _Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}")))
+        return _Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{number}.json")))
 
     def _publish(self, version: _Version, progress: Mapping | None = None) -> None:
         version.number += 1
         version.progress |= progress or {}
-        name = f"{version.number:010d}.json"
+        name = f"{version.number}.json"
         files.write_text(self.spark, self._versions, name, json.dumps(asdict(version)))
 
+    @property
+    def _partition_column(self) -> str | None:
+        return _SHARD if self._current().shards else self.spec.partition_by
+
     def _partition_value(self) -> Column:
-        if self.spec.shard_by:
-            return F.pmod(F.xxhash64(*self._typed(self.spec.shard_by)), self._current().shards)
+        if shards := self._current().shards:
+            return F.pmod(F.xxhash64(*self._typed(self.spec.shard_by)), shards)
         return F.col(self.spec.partition_by)
 
     def _typed(self, names: Sequence[str]) -> list[Column]:
@@ -187,7 +205,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         rows = rows.select(*self._typed(self._schema.names))
-        if self.spec.shard_by:
+        if self._partition_column == _SHARD:
             # Without this, every task would write a sliver of every shard.
             rows = rows.withColumn(_SHARD, self._partition_value()).hint("rebalance", _SHARD)
         return self._write_and_audit(

@@ -21,8 +21,8 @@ from factfold.streaming.runner import drain
 
 def follow_credit_updates(updates: DataFrame, location: str, year: int = CURRENT_YEAR) -> None:
     """Correct the stored credits and their actors' history. Every step is safe to repeat."""
-    credits = Table(updates.sparkSession, location, CREDITS).create()
-    history = open_history(location, credits, year)
+    credits = Table(updates.sparkSession, location, CREDITS).create(sharded=True)
+    history = open_history(location, credits, year, sharded=True)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
@@ -36,7 +36,7 @@ def follow_credit_updates(updates: DataFrame, location: str, year: int = CURRENT
 def stream_actors_scd(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """The type-2 actor history after all credit updates have streamed in."""
     location = new_folder(spark)
-    open_credits(location, read_input(spark, data_dir, "actor_films"))
+    open_credits(location, read_input(spark, data_dir, "actor_films"), sharded=True)
     deliveries = read_input(spark, data_dir, "actor_film_updates")
     replay([deliveries], lambda updates: follow_credit_updates(updates, location, year))
     return Table(spark, location, CURRENT_HISTORY).read()

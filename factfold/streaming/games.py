@@ -16,7 +16,7 @@ def follow_box_scores(box_scores: DataFrame, location: str) -> None:
     A lower id replaces the stored row however late it comes, which a streaming ``dropDuplicates``
     could not do.
     """
-    table = Table(box_scores.sparkSession, location, GAME_DETAILS).create()
+    table = Table(box_scores.sparkSession, location, GAME_DETAILS).create(sharded=True)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         table.merge(batch, lambda stored, new: first_loaded(stored.unionByName(new)))

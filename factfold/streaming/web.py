@@ -35,7 +35,7 @@ def follow_hosts(hits: DataFrame, location: str) -> None:
 
 def follow_user_devices(hits: DataFrame, location: str) -> None:
     """Merge the dates of arriving hits into ``user_devices_cumulated``."""
-    table = Table(hits.sparkSession, location, USER_DEVICES).create()
+    table = Table(hits.sparkSession, location, USER_DEVICES).create(sharded=True)
     drain(
         hits.select("user_id", "device_id", "browser_type", "event_time"),
         location,
