@@ -53,13 +53,13 @@ def player_averages(details: DataFrame) -> DataFrame:
 
 def fit_styles(players: DataFrame, styles: int) -> StyleModel:
     """Learn up to ``styles`` centres. An average that all players share plays no part."""
-    count, means, scales = players.agg(
-        F.count("*"),
+    means, spreads = players.agg(
         F.array(*(F.coalesce(F.avg(c), F.lit(0.0)) for c in AVERAGES)),
-        F.array(*(F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(1.0) for c in AVERAGES)),
+        F.array(*(F.when(F.min(c) < F.max(c), F.stddev_pop(c)) for c in AVERAGES)),
     ).first()
+    scales = [spread or 1.0 for spread in spreads]
     single_style = StyleModel(means, scales, centres=[[0.0] * len(AVERAGES)])
-    if count == 0:
+    if not any(spreads):
         return single_style
 
     features = array_to_vector(F.array(*single_style.point())).alias("features")
