@@ -24,7 +24,8 @@ def parse_datemap(text: Column, bare_key: str = "unknown") -> Column:
     """
     wrapped = F.concat(F.lit(f"{{{json.dumps(bare_key)}:"), text, F.lit("}"))
     as_object = F.when(json_kind(text) == "array", wrapped).otherwise(text)
-    values = F.from_json(F.when(_is_one_value(text), as_object), "map<string,variant>", _STRICT_JSON)
+    checked = F.when(_is_one_value(text), as_object)
+    values = F.from_json(checked, "map<string,variant>", _STRICT_JSON)
     entries = F.transform(
         F.map_entries(values),
         lambda entry: F.struct(entry["key"].alias("key"), _dates(entry["value"]).alias("dates")),

@@ -43,7 +43,7 @@ def period_rollup(
     measure: str,
     bands: Bands,
 ) -> DataFrame:
-    """Per entity and known period: its ``items``, the ``mean`` of a measure and that mean's ``band``.
+    """Per entity and known period: its ``items``, and the ``mean`` and ``band`` of a measure.
 
     ``further`` aggregates are added as they are. Spark skips collecting the items when the caller
     does not select them.

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factfold.operators.joins import broadcast_enrich
 from factfold.operators.ranking import number_rows
-from factfold.operators.skew import HotKeys, salted_join
+from factfold.operators.skew import HotKeys
 
 
 def dedup_keep_first(
@@ -24,18 +25,25 @@ def dedup_keep_first(
 def surplus_rows(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows that keeping the lowest unique ``row_id`` per key would remove.
 
-    Each comes with ``kept``, the surviving row as a struct, and ``row_num``, its place in its group.
+    Each comes with ``row_num``, its place in its group, and ``kept``, the survivor as a struct.
+    Ordinary groups take one window. Hot ones are numbered in ranges, across many tasks.
     """
-    grouped = rows.withColumns({"_hash": F.xxhash64(*keys), "_group": F.struct(*keys)})
-    survivors = (
-        grouped.groupBy("_hash", "_group")
-        .agg(F.min_by(F.struct(*rows.columns), row_id).alias("kept"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
+    group_hash = F.xxhash64(*keys)
+    hot = HotKeys.find(rows.select(group_hash.alias("_hash")), "_hash")
+    is_hot = group_hash.isin(hot.values)
+    whole_row = F.struct(*rows.columns)
+
+    group = Window.partitionBy(*keys).orderBy(row_id)
+    numbered = rows.where(~is_hot).withColumns(
+        {
+            "row_num": F.row_number().over(group).cast("bigint"),
+            "kept": F.first(whole_row).over(group),
+        }
     )
-    surplus = (
-        salted_join(grouped, survivors, ["_hash", "_group"], "inner", HotKeys.find(grouped, "_hash"))
-        .where(F.col(row_id) != F.col("kept")[row_id])
-        .select(*rows.columns, "kept")
-    )
-    numbered = number_rows(surplus, [row_id], within=keys, name="row_num")
-    return numbered.withColumn("row_num", F.col("row_num") + 1)
+    if hot:
+        heavy = rows.where(is_hot).withColumn("_group", F.struct(*keys))
+        survivors = dedup_keep_first(heavy, keys, [row_id])
+        survivors = survivors.select("_group", whole_row.alias("kept"))
+        heavy = broadcast_enrich(number_rows(heavy, [row_id], keys, "row_num"), survivors, "_group")
+        numbered = numbered.unionByName(heavy.drop("_group"))
+    return numbered.where(F.col("row_num") > 1)

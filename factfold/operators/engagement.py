@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factfold.functions.arrays import peak_position
 from factfold.functions.datelists import date_runs
 from factfold.operators.activity import active_days
 
@@ -68,7 +69,9 @@ def retention_cohorts(week_lists: DataFrame) -> DataFrame:
 
     Each list holds the first days of a user's active weeks.
     """
-    weeks = week_lists.select(F.col("dates")[0].alias("cohort_week"), F.explode("dates").alias("week"))
+    weeks = week_lists.select(
+        F.col("dates")[0].alias("cohort_week"), F.explode("dates").alias("week")
+    )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = weeks.groupBy("cohort_week", weeks_since.alias("weeks_since")).agg(
         F.count("*").alias("active_users")
@@ -83,13 +86,12 @@ def activity_streaks(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per list: its days, its runs of consecutive days, and the longest run, earliest on ties."""
     runs = lists.withColumn("_runs", date_runs(F.col("dates")))
     lengths = F.col("_runs.days")
-    longest = F.array_position(lengths, F.array_max(lengths)).cast("int")
     return runs.select(
         *keys,
         F.size("dates").alias("active_days"),
         F.size("_runs").alias("streaks"),
         F.array_max(lengths).alias("longest_days"),
-        F.element_at("_runs.start", longest).alias("longest_start"),
+        F.element_at("_runs.start", peak_position(lengths)).alias("longest_start"),
     )
 
 

@@ -74,7 +74,9 @@ def linked_groups(links: DataFrame, member: str, item: str) -> DataFrame:
         .withColumn("label", F.coalesce("label", member))
     )
     groups = members.groupBy("label").agg(
-        F.min(member).alias("group_id"), F.count("*").alias("members"), F.sum("items").alias("items")
+        F.min(member).alias("group_id"),
+        F.count("*").alias("members"),
+        F.sum("items").alias("items"),
     )
     return salted_join(members.select("label", member), groups, ["label"]).drop("label")
 

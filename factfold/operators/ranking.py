@@ -27,7 +27,8 @@ def number_rows(
     """
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged).withColumn("_piece", F.struct("_range", *within))
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    group_ranges = Window.partitionBy(*within).orderBy("_range")
+    earlier = group_ranges.rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have earlier rows, so there is one offset a range at most.
     offsets = (
         ranged.groupBy("_range", *within)

@@ -113,11 +113,12 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The versions found in only one history, with ``change_type`` 'removed' or 'added'."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
     balance = F.col("_balance")
+    change_type = F.when(balance > 0, "added").otherwise("removed")
     return (
         signed.groupBy(*old.columns)
         .agg(F.sum("_sign").alias("_balance"))
         .where(balance != 0)
-        .select(F.when(balance > 0, "added").otherwise("removed").alias("change_type"), *old.columns)
+        .select(change_type.alias("change_type"), *old.columns)
     )
 
 

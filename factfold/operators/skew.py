@@ -28,7 +28,12 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> Self:
-        """Estimate from a sample which values of the column are heavy, null included."""
+        """Estimate from a sample which values of the column are heavy, null included.
+
+        A stream cannot be sampled in advance and is taken to have none.
+        """
+        if rows.isStreaming:
+            return cls(column, {})
         # Grouping by a struct keeps Spark from reading a bucketed table with one task a bucket.
         keys = rows.select(F.struct(column).alias("_key")).sample(_SAMPLED_SHARE, seed=0)
         counts = keys.groupBy("_key").agg((F.count("*") / _SAMPLED_SHARE).alias("_rows"))

@@ -48,7 +48,7 @@ def quarantine_keyless(location: str, updates: DataFrame) -> DataFrame:
     """Store the updates that name no actor or film, each once, and return the others."""
     quarantine = Table(updates.sparkSession, location, KEYLESS_UPDATES).create()
     has_key = F.col("actorid").isNotNull() & F.col("filmid").isNotNull()
-    quarantine.insert_missing(updates.where(~has_key))
+    quarantine.append(updates.where(~has_key))
     return updates.where(has_key)
 
 
@@ -69,7 +69,9 @@ def restate_history(history: Table, credits: Table, updates: DataFrame, year: in
     history.merge(updates.select("actorid").distinct(), restate)
 
 
-def actor_films_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def actor_films_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Merge later deliveries into the stored credits, setting updates without a key aside."""
     location = location or new_folder(spark)
     credits = open_credits(location, read_input(spark, data_dir, "actor_films"))

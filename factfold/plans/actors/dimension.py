@@ -4,14 +4,13 @@ Both tables have one partition per year. A load reads at most one year of each a
 its own, so it can be rerun.
 """
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factfold.operators.cumulative import cumulate_as_of, cumulate_history, cumulate_step
 from factfold.operators.scd import change_streaks, scd2_increment
 from factfold.plans.actors.model import (
+    ACTOR_STATES,
     ACTORS,
     ACTORS_HISTORY,
     CUMULATION,
@@ -42,10 +41,10 @@ def load_snapshot(actors: Table, credits: DataFrame, year: int) -> None:
     actors.replace(cumulate_step(previous, yearly_rollup(credits), CUMULATION, year), [year])
 
 
-def load_history(history: Table, actors: Table, year: int) -> None:
+def load_history(history: Table, snapshots: Table, year: int) -> None:
     """Store the history as of a year, from the stored one before it and that year's snapshot."""
     versions = scd2_increment(
-        _stored_year(history, year - 1), _stored_year(actors, year), VERSIONS, year
+        _stored_year(history, year - 1), _stored_year(snapshots, year), VERSIONS, year
     )
     history.replace(versions.withColumn("current_year", F.lit(year)), [year])
 
@@ -61,22 +60,17 @@ def catch_up(
     """
     actors = Table(credits.sparkSession, location, ACTORS).create()
     history = Table(credits.sparkSession, location, ACTORS_HISTORY).create()
-    missing = (
-        (table, year)
+    seeds = [(seed_snapshot, actors, credits), (seed_history, history, credits)]
+    steps = [(load_snapshot, actors, credits), (load_history, history, actors)]
+    missing = [
+        (load, table, source, year)
         for year in range(first_year, last_year + 1)
-        for table in (actors, history)
+        for load, table, source in (seeds if year == first_year else steps)
         if not table.is_loaded(year)
-    )
-    done = []
-    for table, year in islice(missing, max_loads):
-        if table is actors:
-            (seed_snapshot if year == first_year else load_snapshot)(actors, credits, year)
-        elif year == first_year:
-            seed_history(history, credits, year)
-        else:
-            load_history(history, actors, year)
-        done.append((table.spec.name, year))
-    return done
+    ][:max_loads]
+    for load, table, source, year in missing:
+        load(table, source, year)
+    return [(table.spec.name, year) for _, table, _, year in missing]
 
 
 def _stored_year(table: Table, year: int) -> DataFrame:
@@ -141,13 +135,13 @@ def actors_scd_increment(
     """
     location = location or new_folder(spark)
     credits = read_input(spark, data_dir, "actor_films")
-    actors = Table(spark, location, ACTORS).create()
+    states = Table(spark, location, ACTOR_STATES).create()
     history = Table(spark, location, ACTORS_HISTORY).create()
     if not history.is_loaded(year - 1):
         seed_history(history, credits, year - 1)
-    if not actors.is_loaded(year):
-        seed_snapshot(actors, credits, year)
-    load_history(history, actors, year)
+    if not states.is_loaded(year):
+        seed_snapshot(states, credits, year)
+    load_history(history, states, year)
     return history.read([year])
 
 

@@ -4,6 +4,8 @@ An actor has one snapshot for every year from their first credit on. It is activ
 credit that year, and its class follows the mean rating of their latest rated year.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ ACTORS = TableSpec(
     labels={"quality_class": QUALITY_LABELS},
     partition_by="current_year",
 )
+# The snapshots without names and film lists, which is all that the history needs.
+ACTOR_STATES = replace(
+    ACTORS,
+    name="actor_states",
+    columns="actorid string, current_year int, quality_class string, is_active boolean",
+)
 ACTORS_HISTORY = TableSpec(
     "actors_history_scd",
     "actorid string, is_active boolean, quality_class string, current_year int, start_date int, "

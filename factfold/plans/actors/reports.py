@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factfold.functions.arrays import array_total
 from factfold.operators.graph import link_distances
 from factfold.operators.ranking import best_first
 from factfold.operators.scd import attach_version, expand_versions
@@ -97,27 +98,28 @@ def actor_comebacks(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR
 
 
 def summarize_careers(snapshot: DataFrame) -> DataFrame:
-    """Film count, votes, vote-weighted rating and best film, from the film lists without a shuffle."""
-
-    def add_up(values: Column) -> Column:
-        return F.aggregate(F.array_compact(values), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    """Film count, votes, vote-weighted rating and best film, from the lists without a shuffle."""
 
     def weight(film: Column) -> Column:
         return F.when(film["votes"] > 0, film["votes"])
 
+    def weighted_tenths(film: Column) -> Column:
+        return (film["rating"] * 10).cast("bigint") * weight(film)
+
     def merit(film: Column) -> Column:
         votes = film["votes"].cast("bigint")
         return F.struct(-film["rating"], votes.isNull(), -votes, film["filmid"].alias("filmid"))
 
     rated = F.col("rated_films")
-    tenths = add_up(F.transform(rated, lambda f: (f["rating"] * 10).cast("bigint") * weight(f)))
+    weights = array_total(F.transform(rated, weight))
+    tenths = array_total(F.transform(rated, weighted_tenths))
     return snapshot.withColumn(
         "rated_films", F.filter("films", lambda film: film["rating"].isNotNull())
     ).select(
         "actorid",
         F.size("films").cast("bigint").alias("film_count"),
-        add_up(F.col("films.votes")).alias("total_votes"),
-        F.try_divide(tenths, add_up(F.transform(rated, weight)) * 10).alias("weighted_rating"),
+        array_total(F.col("films.votes")).alias("total_votes"),
+        F.try_divide(tenths, weights * 10).alias("weighted_rating"),
         F.array_min(F.transform(rated, merit))["filmid"].alias("best_filmid"),
     )
 

@@ -1 +1 @@
-"""Checks to run on raw tables before loading them: broken constraints and skewed keys."""
+"""Checks on raw tables before they are loaded: broken constraints, skewed keys and late rows."""

@@ -2,9 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factfold.functions.dates import date_of
+from factfold.functions.nulls import all_known
 from factfold.operators.quality import Constraints, constraint_violations
 from factfold.operators.sketches import heavy_values
 from factfold.sources.inputs import read_input
@@ -36,3 +38,21 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     """The hosts, users and devices with enough of the web log to skew its loads."""
     hits = read_input(spark, data_dir, "web_events")
     return heavy_values(hits, ["host", "user_id", "device_id"], share)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day of the web log was after each delay, to choose how long to reload it.
+
+    Hits that lack either time are left out. Those from a clock that runs ahead count as on time.
+    """
+    day = date_of("event_time")
+    delay = F.greatest(F.datediff(date_of("received_at"), day), F.lit(0))
+    same_day = Window.partitionBy("activity_date")
+    arrived = F.sum("hits").over(same_day.orderBy("days_late"))
+    return (
+        read_input(spark, data_dir, "web_events")
+        .where(all_known("event_time", "received_at"))
+        .groupBy(day.alias("activity_date"), delay.alias("days_late"))
+        .agg(F.count("*").alias("hits"))
+        .withColumn("complete_share", arrived / F.sum("hits").over(same_day))
+    )

@@ -1,4 +1,4 @@
-"""What the constraint audit returns, in DuckDB's SQL. The tests compare the job with it."""
+"""What the audit jobs return, in DuckDB's SQL. The tests compare each job with it."""
 
 
 def _key_checks(table: str, *key: str) -> str:
@@ -20,3 +20,12 @@ UNION ALL {_key_checks("actor_film_updates", "actorid", "filmid")}
 UNION ALL {_key_checks("match_details", "match_id", "player_gamertag")}
 UNION ALL {_key_checks("medals_matches_players", "match_id", "player_gamertag", "medal_id")}
 """
+
+LATE_ARRIVALS = """
+SELECT event_time::DATE AS activity_date,
+       greatest(received_at::DATE - activity_date, 0)::INT AS days_late,
+       count(*) OVER (PARTITION BY activity_date, days_late) AS hits,
+       cume_dist() OVER (PARTITION BY activity_date ORDER BY days_late) AS complete_share
+FROM web_events WHERE event_time IS NOT NULL AND received_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY activity_date, days_late) = 1
+"""

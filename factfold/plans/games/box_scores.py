@@ -21,7 +21,9 @@ def first_loaded(box_scores: DataFrame) -> DataFrame:
     return dedup_keep_first(box_scores, BOX_SCORE_KEY, ["id"])
 
 
-def game_details_dedup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def game_details_dedup(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Remove reloaded rows from the stored box scores, which start out as a copy of the input."""
     table = Table(spark, location or new_folder(spark), GAME_DETAILS).create()
     if not table.is_loaded():

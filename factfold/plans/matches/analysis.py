@@ -1,5 +1,6 @@
 """The whole match analysis, from CSV files through bucketed tables to its four top lists."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,27 @@ from factfold.operators.ranking import best_first, top_k
 from factfold.plans.matches.facts import BUCKETS, FACT_TABLES, MatchFacts
 from factfold.plans.matches.rankings import (
     KILLING_SPREE,
+    award_totals,
+    awards_of_medal,
     kill_averages,
     medal_totals_by_map,
-    medal_totals_by_match,
     play_counts,
 )
 from factfold.sources.csv import read_csv, write_csv
 from factfold.sources.files import unique_path
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
-from factfold.sources.workspace import in_parallel, new_folder
+from factfold.sources.workspace import in_parallel, new_folder, small_table
 
 CSV_TABLES = (*FACT_TABLES, "medals", "maps")
 
 
+def stage_as_csv(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> str:
+    """Write each table as ``<name>.csv`` into a new folder of the location, and return that."""
+    csv_dir = unique_path(location, "staged")
+    in_parallel(spark, write_csv, tables.values(), [f"{csv_dir}/{name}.csv" for name in tables])
+    return csv_dir
+
+
 def analyze_matches(
     spark: SparkSession, csv_dir: str, location: str, buckets: int = BUCKETS, places: int = 20
 ) -> DataFrame:
@@ -30,7 +39,7 @@ def analyze_matches(
         read_csv(spark, f"{csv_dir}/{name}.csv", INPUT_SCHEMAS[name]) for name in CSV_TABLES
     )
     facts = MatchFacts(details, matches, awards).bucketed(location, buckets)
-    sprees = medal_totals_by_match(facts.awards, medals, KILLING_SPREE)
+    sprees = award_totals(awards_of_medal(facts.awards, medals, KILLING_SPREE))
     scores = {
         "player_avg_kills": kill_averages(facts.details).drop("games"),
         "playlist_plays": play_counts(facts.matches, "playlist_id"),
@@ -51,10 +60,24 @@ def match_analysis_job(
 ) -> DataFrame:
     """Stage the five match tables as CSV files and run the whole analysis on those."""
     location = location or new_folder(spark)
-    csv_dir = unique_path(location, "staged")
+    tables = {name: read_input(spark, data_dir, name) for name in CSV_TABLES}
+    return analyze_matches(spark, stage_as_csv(spark, tables, location), location, buckets)
 
-    def stage(name: str) -> None:
-        write_csv(read_input(spark, data_dir, name), f"{csv_dir}/{name}.csv")
 
-    in_parallel(spark, stage, CSV_TABLES)
-    return analyze_matches(spark, csv_dir, location, buckets)
+def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that Spark infers for each column of the staged files, beside the declared one.
+
+    Where the two differ, reading the files without a schema would change the column.
+    """
+    tables = {name: read_input(spark, data_dir, name) for name in CSV_TABLES}
+    csv_dir = stage_as_csv(spark, tables, new_folder(spark))
+
+    def compare(name: str) -> list[tuple]:
+        inferred = dict(read_csv(spark, f"{csv_dir}/{name}.csv").dtypes)
+        return [(name, column, kind, inferred[column]) for column, kind in tables[name].dtypes]
+
+    return small_table(
+        spark,
+        [row for rows in in_parallel(spark, compare, CSV_TABLES) for row in rows],
+        "table_name string, column_name string, declared_type string, inferred_type string",
+    )

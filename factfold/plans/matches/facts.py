@@ -43,7 +43,7 @@ class MatchFacts:
         return cls(*(read_input(spark, data_dir, name) for name in FACT_TABLES))
 
     def bucketed(self, location: str, buckets: int = BUCKETS) -> Self:
-        """Store the facts in buckets on ``match_id``, replacing earlier ones, and read them back."""
+        """Store the facts in buckets on ``match_id``, replacing earlier ones, and read those."""
         spark = self.matches.sparkSession
         tables = [BucketedTable(spark, location, name, "match_id", buckets) for name in FACT_TABLES]
         in_parallel(spark, BucketedTable.replace, tables, [self.details, self.matches, self.awards])
@@ -58,7 +58,8 @@ class MatchFacts:
         else:
             raise ValueError(f"grain must be 'match' or 'player', not {grain!r}")
         rows = bucketed_join(self.matches, self.details, awards, "match_id", also_on)
-        return rows.select(*dict.fromkeys(self.matches.columns + self.details.columns + awards.columns))
+        columns = self.matches.columns + self.details.columns + awards.columns
+        return rows.select(*dict.fromkeys(columns))
 
 
 def with_match(rows: DataFrame, matches: DataFrame, *attributes: str) -> DataFrame:
@@ -118,5 +119,8 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(list_name: str, values: DataFrame) -> DataFrame:
         return values.distinct().select(F.lit(list_name).alias("list_name"), "*")
 
-    names = listed("medal_name", medals.select("name")).union(listed("map_name", maps.select("name")))
-    return listed("medal_type", medals).unionByName(names, allowMissingColumns=True)
+    return (
+        listed("medal_type", medals)
+        .unionByName(listed("medal_name", medals.select("name")), allowMissingColumns=True)
+        .unionByName(listed("map_name", maps.select("name")), allowMissingColumns=True)
+    )

@@ -45,7 +45,7 @@ def append_matches(lines: DataFrame, matches: BucketedTable, location: str) -> N
     parsed = parse_records(lines, INPUT_SCHEMAS["played_matches"], required="match_id")
     with cached(parsed) as records:
         is_good = F.col("reason").isNull()
-        quarantine.insert_missing(records.where(~is_good))
+        quarantine.append(records.where(~is_good))
         delivered = dedup_keep_first(records.where(is_good), ["match_id"], ["file_name", "line_no"])
         matches.append(delete_matching(delivered, matches.read(), ["match_id"]))
 

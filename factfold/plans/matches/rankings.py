@@ -25,13 +25,16 @@ def play_counts(matches: DataFrame, column: str) -> DataFrame:
     return matches.groupBy(column).agg(F.count("*").alias("times_played"))
 
 
-def medal_totals_by_match(awards: DataFrame, medals: DataFrame, medal: str) -> DataFrame:
-    """Per match, the ``award_rows`` and ``medals_won`` of all medals with exactly that name."""
+def awards_of_medal(awards: DataFrame, medals: DataFrame, medal: str) -> DataFrame:
+    """The awards, stored or streaming, of all medals with exactly that name."""
     named = medals.where(F.col("name") == medal).select("medal_id")
-    return (
-        broadcast_enrich(awards.where(all_known("match_id")), named, "medal_id", "left_semi")
-        .groupBy("match_id")
-        .agg(F.count("*").alias("award_rows"), total("medal_count").alias("medals_won"))
+    return broadcast_enrich(awards.where(all_known("match_id")), named, "medal_id", "left_semi")
+
+
+def award_totals(awards: DataFrame) -> DataFrame:
+    """Per match, its ``award_rows`` and the ``medals_won`` in them."""
+    return awards.groupBy("match_id").agg(
+        F.count("*").alias("award_rows"), total("medal_count").alias("medals_won")
     )
 
 
@@ -42,7 +45,8 @@ def medal_totals_by_map(by_match: DataFrame, matches: DataFrame, maps: DataFrame
         broadcast_enrich(placed, maps, "mapid")
         .groupBy("name")
         .agg(
-            F.sum("award_rows").alias("killing_spree_count"), F.sum("medals_won").alias("medals_won")
+            F.sum("award_rows").alias("killing_spree_count"),
+            F.sum("medals_won").alias("medals_won"),
         )
     )
 
@@ -71,8 +75,9 @@ def top_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_maps_by_medal(spark: SparkSession, data_dir: str, medal: str = KILLING_SPREE) -> DataFrame:
     """Map names, ranked by the awards of one medal that were won on them."""
     facts = MatchFacts.read(spark, data_dir)
-    by_match = medal_totals_by_match(facts.awards, read_input(spark, data_dir, "medals"), medal)
-    by_map = medal_totals_by_map(by_match, facts.matches, read_input(spark, data_dir, "maps"))
+    medals, maps = read_input(spark, data_dir, "medals"), read_input(spark, data_dir, "maps")
+    by_match = award_totals(awards_of_medal(facts.awards, medals, medal))
+    by_map = medal_totals_by_map(by_match, facts.matches, maps)
     return number_rows(by_map, best_first("killing_spree_count", "name"))
 
 

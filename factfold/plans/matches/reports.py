@@ -83,8 +83,9 @@ def map_medal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that lose rows in an inner join, with what each of them is missing."""
     facts = MatchFacts.read(spark, data_dir)
-    medals = read_input(spark, data_dir, "medals").select("medal_id", F.lit(True).alias("has_medal"))
-    maps = read_input(spark, data_dir, "maps").select("mapid", F.lit(True).alias("has_map"))
+    found = F.lit(True)
+    medals = read_input(spark, data_dir, "medals").select("medal_id", found.alias("has_medal"))
+    maps = read_input(spark, data_dir, "maps").select("mapid", found.alias("has_map"))
 
     details = facts.details.select(*APPEARANCE, F.lit(False).alias("is_award"))
     awards = broadcast_enrich(facts.awards, medals, "medal_id", "left").select(
@@ -110,7 +111,7 @@ def match_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     matches = broadcast_enrich(facts.matches, maps, "mapid", "left").select(
-        "match_id", F.lit(True).alias("has_match"), "has_map"
+        "match_id", found.alias("has_match"), "has_map"
     )
     is_whole = (
         F.col("has_map")

@@ -13,7 +13,8 @@ def _ranked(rows: str, score: str, tie_break: str, within: str = "") -> str:
 PLAYER_PERFORMANCE = f"SELECT match_id, player_gamertag, {_FIGURES} FROM match_details"
 
 MATCH_GRAIN_JOIN = f"""
-SELECT m.*, d.player_gamertag, {_FIGURES}, a.player_gamertag AS award_gamertag, medal_id, medal_count
+SELECT m.*, d.player_gamertag, {_FIGURES},
+       a.player_gamertag AS award_gamertag, medal_id, medal_count
 FROM played_matches m JOIN match_details d USING (match_id)
 JOIN medals_matches_players a USING (match_id)
 """
@@ -62,7 +63,8 @@ JOIN played_matches USING (match_id) JOIN maps USING (mapid)
 """
 
 SPREE_COUNTS = f"""
-SELECT maps.name, count(*) AS killing_spree_count, coalesce(sum(medal_count), 0)::BIGINT AS medals_won
+SELECT maps.name, count(*) AS killing_spree_count,
+       coalesce(sum(medal_count), 0)::BIGINT AS medals_won
 FROM {_PLACED_AWARDS} WHERE medals.name = 'Killing Spree' GROUP BY ALL
 """
 
@@ -71,15 +73,19 @@ SPREE_RANKING = _ranked(SPREE_COUNTS, "killing_spree_count", "name")
 TOP_ANSWERS = f"""
 SELECT question, position::INT AS position, answer, score::DOUBLE AS score FROM (
     SELECT 'player_avg_kills', position, player_gamertag, avg_kills FROM ({PLAYER_RANKING})
-    UNION ALL SELECT 'playlist_plays', position, playlist_id, times_played FROM ({PLAYLIST_RANKING})
-    UNION ALL SELECT 'map_plays', position, mapid, times_played FROM ({MAP_RANKING})
-    UNION ALL SELECT 'map_killing_sprees', position, name, killing_spree_count FROM ({SPREE_RANKING})
+    UNION ALL
+    SELECT 'playlist_plays', position, playlist_id, times_played FROM ({PLAYLIST_RANKING})
+    UNION ALL
+    SELECT 'map_plays', position, mapid, times_played FROM ({MAP_RANKING})
+    UNION ALL
+    SELECT 'map_killing_sprees', position, name, killing_spree_count FROM ({SPREE_RANKING})
 ) answers(question, position, answer, score)
 WHERE position <= 20
 """
 
 _PLAYLIST_AVERAGES = """
-SELECT playlist_id, player_gamertag, count(*) AS games, sum(player_total_kills) / count(*) AS avg_kills
+SELECT playlist_id, player_gamertag, count(*) AS games,
+       sum(player_total_kills) / count(*) AS avg_kills
 FROM match_details JOIN played_matches USING (match_id)
 WHERE playlist_id IS NOT NULL AND player_gamertag IS NOT NULL AND player_total_kills IS NOT NULL
 GROUP BY ALL

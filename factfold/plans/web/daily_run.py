@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factfold.functions.arrays import array_total
 from factfold.functions.dates import month_start, within_days
-from factfold.functions.slots import slot_total
 from factfold.plans.web.devices import ACTIVITY, USER_DEVICES, device_activity, load_user_devices
 from factfold.plans.web.hosts import (
     HOST_DATES,
@@ -59,7 +59,7 @@ def load_web_facts(
 
 
 def count_web_facts(spark: SparkSession, location: str) -> DataFrame:
-    """Per target and month: its keys with an entry, its entries and, where it has them, its hits."""
+    """Per target and month: the keys with an entry, the entries and, where stored, the hits."""
     devices, hosts, months = (Table(spark, location, spec) for spec in TARGETS)
 
     def listed_months(table: Table, dates: Column) -> DataFrame:
@@ -79,7 +79,7 @@ def count_web_facts(spark: SparkSession, location: str) -> DataFrame:
             F.lit(months.spec.name).alias("target"),
             "month",
             F.size(F.array_remove(slots, 0)).alias("entries"),
-            slot_total(slots).alias("hits"),
+            array_total(slots).alias("hits"),
         ),
     ]
     return (

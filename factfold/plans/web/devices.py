@@ -129,7 +129,7 @@ def user_devices_insert_ignore(
     archive = read_input(spark, data_dir, "device_activity_archive")
     hits = read_input(spark, data_dir, "web_events")
     table = import_archive(location or new_folder(spark), archive)
-    table.insert_missing(datelist_int(device_activity(hits, first_day, last_day), ACTIVITY))
+    table.append(datelist_int(device_activity(hits, first_day, last_day), ACTIVITY))
     archived = archive.select(*PAIR, F.lit(False).alias("inserted"))
     stored = with_browser_entries(table.read()).drop("datelist_int")
     return stored.join(archived, list(PAIR), "left").fillna({"inserted": True})
@@ -225,7 +225,9 @@ def advance_browser_history(history: Table, hits: DataFrame, week: date) -> None
     history.replace(versions, progress={"week": week.isoformat()})
 
 
-def device_browser_scd(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def device_browser_scd(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """A weekly type-2 history of each device's browser, in which an idle week ends a version.
 
     All weeks but the latest are backfilled, and the latest is added as an increment.

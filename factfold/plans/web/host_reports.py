@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factfold.functions.arrays import array_total, peak_position, running_totals
 from factfold.functions.dates import date_of, month_start
 from factfold.functions.nulls import all_known
-from factfold.functions.slots import peak_day, running_totals, slot_total
 from factfold.operators.engagement import quiet_gaps
 from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_monthly
 from factfold.operators.sketches import daily_sketches, united_estimate
@@ -43,20 +43,22 @@ def host_quiet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quiet_gaps(host_datelists(read_input(spark, data_dir, "web_events"), "dates"), ["host"])
 
 
-def host_monthly_trend(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def host_monthly_trend(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Each host's monthly total, peak day, running total and growth, from the monthly arrays.
 
     The arrays are loaded first if their table is new.
     """
     slots = F.col("hit_array")
-    months = _stored_months(spark, data_dir, location).withColumn("hits", slot_total(slots))
+    months = _stored_months(spark, data_dir, location).withColumn("hits", array_total(slots))
     before = F.lag(F.struct("month", "hits")).over(Window.partitionBy("host").orderBy("month"))
     hits_before = F.when(F.add_months(before["month"], 1) == F.col("month"), before["hits"])
     return months.select(
         "month",
         "host",
         "hits",
-        peak_day(slots).alias("peak_day"),
+        peak_position(slots).alias("peak_day"),
         running_totals(slots).alias("running_hits"),
         (F.try_divide("hits", hits_before) - 1).alias("growth"),
     )

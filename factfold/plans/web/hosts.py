@@ -1,6 +1,7 @@
 """Loads of the two host tables: active dates, and monthly arrays of daily hits and visitors."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from typing import Literal
 
@@ -13,7 +14,7 @@ from factfold.operators.activity import activity_datelist, cumulate_datelist
 from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_monthly
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
+from factfold.sources.workspace import cached, new_folder
 
 HOST_DATES = "host_activity_datelist"
 ARRAYS = ("hit_array", "unique_visitors_array")
@@ -26,6 +27,7 @@ HOST_MONTHS = TableSpec(
     key=("month", "host"),
     partition_by="month",
 )
+HOST_MONTHS_ALL_HITS = replace(HOST_MONTHS, name="host_activity_reduced_all_hits")
 
 # The arrival date that divides the log into a first and a second load by default.
 SECOND_LOAD_FROM = date(2023, 2, 1)
@@ -36,11 +38,13 @@ def host_datelists(hits: DataFrame, name: str = HOST_DATES) -> DataFrame:
     return activity_datelist(hits, ["host"], date_of("event_time"), name)
 
 
-def host_days(hits: DataFrame, count_anonymous: bool = False) -> DataFrame:
+def host_days(
+    hits: DataFrame, count_anonymous: bool = False, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Hits and distinct visitors per month, host and day, named after the arrays they go into."""
     counted = hits if count_anonymous else hits.where(all_known("user_id"))
     metrics = dict(zip(ARRAYS, [F.count("*"), F.count_distinct("user_id")]))
-    return daily_metrics(counted, ["host"], date_of("event_time"), metrics)
+    return daily_metrics(counted, ["host", *split_by], date_of("event_time"), metrics)
 
 
 def load_hosts(table: Table, hits: DataFrame) -> None:
@@ -69,11 +73,11 @@ def add_deliveries(table: Table, hits: DataFrame) -> None:
     """
     added = table.progress().get("deliveries", [])
     delivery = F.coalesce(date_of("received_at").cast("string"), F.lit("undated"))
-    fresh = hits.where(all_known("user_id") & ~delivery.isin(added))
-    metrics = dict(zip(ARRAYS, [F.count("*"), F.count_distinct(delivery, "user_id")]))
-    days = daily_metrics(fresh, ["host"], date_of("event_time"), metrics)
-    added += fresh.agg(F.collect_set(delivery)).first()[0]
-    load_host_days(table, days, "add", pad=True, progress={"deliveries": sorted(added)})
+    fresh = hits.withColumn("delivery", delivery).where(~F.col("delivery").isin(added))
+    with cached(host_days(fresh, split_by=["delivery"])) as counts:
+        added += counts.agg(F.collect_set("delivery")).first()[0]
+        days = counts.groupBy("month", "host", "day").agg(*(F.sum(c).alias(c) for c in ARRAYS))
+        load_host_days(table, days, "add", pad=True, progress={"deliveries": sorted(added)})
 
 
 def is_late() -> Column:
@@ -165,3 +169,13 @@ def host_late_restatement(
         .where(F.col("hits_after") != F.col("hits_before"))
         .select("host", F.date_add("month", F.col("day") - 1).alias("activity_date"), *counts)
     )
+
+
+def host_activity_reduced_all_hits(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Load a second set of monthly arrays, in which anonymous hits count as hits too."""
+    hits = read_input(spark, data_dir, "web_events")
+    table = Table(spark, location or new_folder(spark), HOST_MONTHS_ALL_HITS).create()
+    load_host_days(table, host_days(hits, count_anonymous=True))
+    return table.read()

@@ -85,5 +85,5 @@ def user_return_model(
         path = unique_path(location or new_folder(spark), "return_model")
         train_return_model(training, path)
         scored = predict_returns(wanted, path)
-    days_column = f"{calendar.Month(month.month).name.lower()}_days"
-    return scored.select("user_id", F.col("active_days").alias(days_column), "returned", "probability")
+    days = F.col("active_days").alias(f"{calendar.Month(month.month).name.lower()}_days")
+    return scored.select("user_id", days, "returned", "probability")

@@ -40,7 +40,8 @@ def _device_table(days: str) -> str:
 WITH {_HITS}
 SELECT * FROM (SELECT user_id, device_id, {_ENTRIES} AS device_activity_datelist
                FROM {_browser_lists(days)} GROUP BY ALL)
-JOIN (SELECT user_id, device_id, list_sort(list(DISTINCT strftime(d, '%Y%m%d')::INT)) AS datelist_int
+JOIN (SELECT user_id, device_id,
+             list_sort(list(DISTINCT strftime(d, '%Y%m%d')::INT)) AS datelist_int
       FROM {days} GROUP BY ALL) USING (user_id, device_id)
 """
 
@@ -144,6 +145,15 @@ SELECT month, host, list(n ORDER BY d) AS hit_array,
 FROM slots GROUP BY ALL
 """
 
+HOST_MONTHLY_ARRAYS_OF_ALL_HITS = f"""
+SELECT month, host, [coalesce(hits[n], 0) FOR n IN days] AS hit_array,
+       [coalesce(visitors[n], 0) FOR n IN days] AS unique_visitors_array
+FROM (SELECT month, host, generate_series(1, day(last_day(month)))::INT[] AS days,
+             map(list(day), list(all_hits)) AS hits,
+             map(list(day), list(daily_unique_visitors)) AS visitors
+      FROM ({HOST_DAILY_METRICS}) GROUP BY month, host)
+"""
+
 ADDED_HOST_MONTHLY_ARRAYS = f"""
 WITH {_SLOTS}
 SELECT month, host, list_resize(list(n ORDER BY d), 31) AS hit_array,

@@ -9,6 +9,7 @@ showing the rows it was read from. A table has one writer at a time.
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,10 @@ from factfold.sources.workspace import cached
 
 _SHARD = "shard"
 _WHOLE_TABLE = "all"
+# Naming loads like partitions lets Spark read several at once and still prune those below them.
+_LOAD = "load=rows"
+
+_Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -51,8 +56,9 @@ class _Version:
     """One published state: the folders of each partition, and the writer's progress notes."""
 
     number: int
+    partition_by: str | None
     shards: int | None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
@@ -81,10 +87,12 @@ class Table:
         A table that takes many small batches should be ``sharded``: it gets one partition per core
         of the cluster for life, and a batch rewrites only those that it has rows for.
         """
+        if sharded and not self.spec.shard_by:
+            raise ValueError(f"{self.spec.name} has no columns to shard by")
         number = self._latest_number()
         if replace or not number:
             shards = self.spark.sparkContext.defaultParallelism if sharded else None
-            self._publish(_Version(number, shards))
+            self._publish(_Version(number, _SHARD if sharded else self.spec.partition_by, shards))
         return self
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -108,36 +116,42 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that the rows belong to."""
-        if not self._partition_column:
+        version = self._current()
+        if not version.partition_by:
             return [_WHOLE_TABLE]
-        return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
+        values = self._with_shard(rows, version).select(version.partition_by).distinct()
+        return [value for (value,) in values.collect()]
 
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, progress: Mapping | None = None
     ) -> None:
         """Replace all rows, or those of the given partitions, to which the rows must belong."""
         version = self._current()
-        written = self._write(rows)
+        written = self._write(rows, version)
         if partitions is None:
             version.folders = written
         else:
-            replaced = {str(value): [] for value in partitions}
-            if strays := written.keys() - replaced.keys():
+            emptied = {str(value): [] for value in partitions}
+            if strays := written.keys() - emptied.keys():
                 raise ValueError(f"{self.spec.name}: rows for other partitions: {sorted(strays)}")
-            version.folders |= replaced | written
+            version.folders |= emptied | written
         self._publish(version, progress)
 
+    def replace_files(self, write: Callable[[str], None]) -> None:
+        """Replace all rows by the Parquet files that ``write`` puts into the folder it is given."""
+        version = self._current()
+        version.folders = self._write_and_audit(write, version)
+        self._publish(version)
+
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add rows without rewriting stored ones. The key is checked among the new rows only."""
+        """Add rows without rewriting stored ones. A row whose key is stored already is ignored."""
         version = self._current()
-        for value, folders in self._write(rows).items():
+        if self.spec.key:
+            rows = delete_matching(rows, self.read(), self.spec.key)
+        for value, folders in self._write(rows, version).items():
             version.folders.setdefault(value, []).extend(folders)
         self._publish(version, progress)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, and ignore the others."""
-        self.append(delete_matching(rows, self.read(), self.spec.key))
-
     def merge(
         self,
         batch: DataFrame,
@@ -145,25 +159,20 @@ class Table:
         progress: Mapping | None = None,
     ) -> None:
         """Store ``combine(stored, batch)``, reading and writing only the batch's partitions."""
-        if not self._partition_column or not self.is_loaded():
+        version = self._current()
+        if not version.partition_by or not version.folders:
             self.replace(combine(self.read(), batch), progress=progress)
             return
         with cached(batch):
             touched = self.partitions_of(batch)
             self.replace(combine(self.read(touched), batch), touched, progress)
 
-    def replace_files(self, write: Callable[[str], None]) -> None:
-        """Replace all rows by the Parquet files that ``write`` puts into the folder it is given."""
-        version = self._current()
-        version.folders = self._write_and_audit(write)
-        self._publish(version)
-
     def unused_folders(self) -> list[str]:
         """Superseded and failed loads, which a retention job may remove between loads."""
         folders = self._current().folders.values()
         live = {folder.split("/")[0] for partition in folders for folder in partition}
         names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith("load=") and n not in live]
+        return [f"{self.path}/{n}" for n in names if n.startswith(_LOAD) and n not in live]
 
     def _latest_number(self) -> int:
         while files.exists(self.spark, f"{self._versions}/{self._seen_number + 1}.json"):
@@ -173,7 +182,8 @@ class Table:
     def _current(self) -> _Version:
         if not (number := self._latest_number()):
             raise FileNotFoundError(f"no table at {self.path}")
-        return _Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{number}.json")))
+        text = files.read_text(self.spark, f"{self._versions}/{number}.json")
+        return _Version(**json.loads(text))
 
     def _publish(self, version: _Version, progress: Mapping | None = None) -> None:
         version.number += 1
@@ -181,18 +191,15 @@ class Table:
         name = f"{version.number}.json"
         files.write_text(self.spark, self._versions, name, json.dumps(asdict(version)))
 
-    @property
-    def _partition_column(self) -> str | None:
-        return _SHARD if self._current().shards else self.spec.partition_by
-
-    def _partition_value(self) -> Column:
-        if shards := self._current().shards:
-            return F.pmod(F.xxhash64(*self._typed(self.spec.shard_by)), shards)
-        return F.col(self.spec.partition_by)
-
     def _typed(self, names: Sequence[str]) -> list[Column]:
         return [F.col(name).cast(self._schema[name].dataType) for name in names]
 
+    def _with_shard(self, rows: DataFrame, version: _Version) -> DataFrame:
+        if not version.shards:
+            return rows
+        shard = F.pmod(F.xxhash64(*self._typed(self.spec.shard_by)), version.shards)
+        return rows.withColumn(_SHARD, shard)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             blank = [F.lit(None).cast(c.dataType).alias(c.name) for c in self._schema]
@@ -203,20 +210,19 @@ class Table:
             rows = rows.withColumn(name, F.coalesce(name, F.expr(default)))
         return rows.select(*self._schema.names)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        rows = rows.select(*self._typed(self._schema.names))
-        if self._partition_column == _SHARD:
+    def _write(self, rows: DataFrame, version: _Version) -> _Folders:
+        rows = self._with_shard(rows.select(*self._typed(self._schema.names)), version)
+        if version.shards:
             # Without this, every task would write a sliver of every shard.
-            rows = rows.withColumn(_SHARD, self._partition_value()).hint("rebalance", _SHARD)
-        return self._write_and_audit(
-            lambda folder: rows.write.parquet(folder, partitionBy=self._partition_column)
-        )
+            rows = rows.hint("rebalance", _SHARD)
+        write = partial(rows.write.parquet, partitionBy=version.partition_by)
+        return self._write_and_audit(write, version)
 
-    def _write_and_audit(self, write: Callable[[str], None]) -> dict[str, list[str]]:
-        folder = files.unique_path(self.path, "load=rows")
+    def _write_and_audit(self, write: Callable[[str], None], version: _Version) -> _Folders:
+        folder = files.unique_path(self.path, _LOAD)
         write(folder)
         load = folder.rpartition("/")[2]
-        if self._partition_column:
+        if version.partition_by:
             names = files.list_names(self.spark, folder)
             written = {name.partition("=")[2]: f"{load}/{name}" for name in names}
         else:

@@ -1,7 +1,6 @@
 """Scratch space that outlives any executor, and helpers for jobs with several actions."""
 
 import atexit
-import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.TemporaryDirectory(prefix="factfold-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

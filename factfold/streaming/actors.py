@@ -1,5 +1,7 @@
 """Credits and the actor history, kept current from a stream of credit updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factfold.plans.actors.corrections import (
@@ -38,5 +40,5 @@ def stream_actors_scd(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     location = new_folder(spark)
     open_credits(location, read_input(spark, data_dir, "actor_films"), sharded=True)
     deliveries = read_input(spark, data_dir, "actor_film_updates")
-    replay([deliveries], lambda updates: follow_credit_updates(updates, location, year))
+    replay([deliveries], partial(follow_credit_updates, location=location, year=year))
     return Table(spark, location, CURRENT_HISTORY).read()

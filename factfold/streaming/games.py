@@ -1,5 +1,7 @@
 """Box scores, kept free of duplicates while rows and their reloads stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factfold.plans.games.box_scores import GAME_DETAILS, first_loaded
@@ -28,5 +30,5 @@ def stream_game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded row of each game, team and player after all rows have streamed in."""
     location = new_folder(spark)
     box_scores = read_input(spark, data_dir, "game_details")
-    replay([box_scores], lambda rows: follow_box_scores(rows, location))
+    replay([box_scores], partial(follow_box_scores, location=location))
     return Table(spark, location, GAME_DETAILS).read()

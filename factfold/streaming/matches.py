@@ -1,5 +1,6 @@
 """Player averages and spree counts, kept current from streams of match results."""
 
+from functools import partial
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from factfold.functions.aggregates import total
 from factfold.operators.merge import accumulate, delete_matching, upsert
 from factfold.plans.matches.rankings import (
     KILLING_SPREE,
+    award_totals,
+    awards_of_medal,
     medal_totals_by_map,
-    medal_totals_by_match,
 )
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
@@ -33,9 +35,10 @@ ARRIVED_MATCHES = TableSpec("arrived_matches", "match_id string, mapid string")
 def follow_kill_averages(details: DataFrame, location: str) -> None:
     """Keep running totals per player in stream state and store the players that a batch changed."""
     table = Table(details.sparkSession, location, KILL_AVERAGES).create()
+    kills = F.col("player_total_kills")
     totals = (
         details.groupBy("player_gamertag")
-        .agg(F.count("player_total_kills").alias("games"), total("player_total_kills").alias("kills"))
+        .agg(F.count(kills).alias("games"), total(kills).alias("kills"))
         .withColumn("avg_kills", F.try_divide("kills", "games"))
     )
 
@@ -63,21 +66,24 @@ def follow_killing_sprees(
         sums = (F.sum(name).alias(name) for name in ("killing_spree_count", "medals_won"))
         return stored.unionByName(gains).groupBy("name").agg(*sums)
 
+    def release(pending: DataFrame, batch_id: int) -> None:
+        with cached(pending), cached(arrived.read().join(pending, "match_id", "left_semi")) as due:
+            gains = medal_totals_by_map(pending, due, maps)
+            unmatched = delete_matching(pending, due, ["match_id"])
+            # In this order, a retry after a failure between the two finds the same pending awards.
+            apply_once(counts, batch_id, partial(counts.merge, gains, add_counts))
+            apply_once(waiting, batch_id, partial(waiting.replace, unmatched))
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         is_award = F.col("is_award")
         with cached(batch):
-            apply_once(arrived, batch_id, lambda p: arrived.append(batch.where(~is_award), p))
-            sprees = medal_totals_by_match(batch.where(is_award), medals, KILLING_SPREE)
-            pending = accumulate(waiting.read(), sprees, ["match_id"], add)
-            gains = medal_totals_by_map(pending, arrived.read(), maps)
-            unmatched = delete_matching(pending, arrived.read(), ["match_id"])
-            # In this order, a retry after a failure between the two finds the same pending awards.
-            apply_once(counts, batch_id, lambda p: counts.merge(gains, add_counts, p))
-            apply_once(waiting, batch_id, lambda p: waiting.replace(unmatched, progress=p))
+            apply_once(arrived, batch_id, partial(arrived.append, batch.where(~is_award)))
+            sprees = award_totals(batch.where(is_award))
+            release(accumulate(waiting.read(), sprees, ["match_id"], add), batch_id)
 
-    arrivals = awards.select(
-        F.lit(True).alias("is_award"), "match_id", "medal_id", "medal_count"
-    ).unionByName(
+    spree_awards = awards_of_medal(awards, medals, KILLING_SPREE)
+    arrivals = spree_awards.select(F.lit(True).alias("is_award"), "match_id", "medal_count")
+    arrivals = arrivals.unionByName(
         matches.select(F.lit(False).alias("is_award"), "match_id", "mapid"),
         allowMissingColumns=True,
     )
@@ -88,7 +94,7 @@ def stream_player_kill_averages(spark: SparkSession, data_dir: str) -> DataFrame
     """Every player's games, kills and average after all match details have streamed in."""
     location = new_folder(spark)
     details = read_input(spark, data_dir, "match_details")
-    replay([details], lambda rows: follow_kill_averages(rows, location))
+    replay([details], partial(follow_kill_averages, location=location))
     return Table(spark, location, KILL_AVERAGES).read()
 
 
@@ -99,5 +105,6 @@ def stream_killing_spree_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, name)
         for name in ("medals_matches_players", "played_matches", "medals", "maps")
     )
-    replay([awards, matches], lambda a, m: follow_killing_sprees(a, m, medals, maps, location))
+    follow = partial(follow_killing_sprees, medals=medals, maps=maps, location=location)
+    replay([awards, matches], follow)
     return Table(spark, location, SPREE_COUNTS).read()

@@ -39,7 +39,9 @@ class _Feed:
 
 
 def replay(
-    tables: Sequence[DataFrame], follow: Callable[..., None], batches_per_run: Sequence[int] = (2, 1)
+    tables: Sequence[DataFrame],
+    follow: Callable[..., None],
+    batches_per_run: Sequence[int] = (2, 1),
 ) -> None:
     """Stream all rows of the tables through ``follow(*streams)``, in several runs.
 

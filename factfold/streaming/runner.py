@@ -1,6 +1,6 @@
 """Running a stream batch by batch, and applying each batch exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -31,10 +31,10 @@ def drain(
         query.stop()
 
 
-def apply_once(table: Table, batch_id: int, load: Callable[[Mapping], None]) -> None:
+def apply_once(table: Table, batch_id: int, load: Callable[..., None]) -> None:
     """Run a load that is not safe to repeat, unless the table already has this batch.
 
-    ``load`` gets the progress note to publish with its rows.
+    ``load`` gets the ``progress`` note to publish together with its rows.
     """
     if table.progress().get("batch", -1) < batch_id:
-        load({"batch": batch_id})
+        load(progress={"batch": batch_id})

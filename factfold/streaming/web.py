@@ -1,5 +1,7 @@
 """The three web tables, kept current from a stream of hits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from factfold.sources.workspace import cached, new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import apply_once, drain
 
+# What each job reads of a hit. Column pruning does not reach from a batch back into its source.
+_HOST_COLUMNS = ("host", "event_time")
+_DEVICE_COLUMNS = ("user_id", "device_id", "browser_type", "event_time")
+_VISIT_COLUMNS = ("host", "user_id", "event_time")
+
 COUNTED_VISITS = TableSpec(
     "host_counted_visits",
     "month date, visit_date date, host string, user_id bigint",
@@ -29,7 +36,7 @@ COUNTED_VISITS = TableSpec(
 def follow_hosts(hits: DataFrame, location: str) -> None:
     """Merge the dates of arriving hits into ``hosts_cumulated``."""
     table = Table(hits.sparkSession, location, HOSTS).create()
-    needed = hits.select("host", "event_time")
+    needed = hits.select(*_HOST_COLUMNS)
     drain(needed, location, HOSTS.name, lambda batch, _: load_hosts(table, batch))
 
 
@@ -37,7 +44,7 @@ def follow_user_devices(hits: DataFrame, location: str) -> None:
     """Merge the dates of arriving hits into ``user_devices_cumulated``."""
     table = Table(hits.sparkSession, location, USER_DEVICES).create(sharded=True)
     drain(
-        hits.select("user_id", "device_id", "browser_type", "event_time"),
+        hits.select(*_DEVICE_COLUMNS),
         location,
         USER_DEVICES.name,
         lambda batch, _: load_user_devices(table, device_activity(batch)),
@@ -67,8 +74,8 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
             gains = daily_metrics(visits, ["host"], F.col("visit_date"), metrics)
             fresh = visits.where(is_new).withColumn("month", month_start(F.col("visit_date")))
             # In this order, a retry after a failure between the two finds the same new visits.
-            apply_once(months, batch_id, lambda p: load_host_days(months, gains, "add", progress=p))
-            apply_once(counted, batch_id, lambda p: counted.append(fresh, p))
+            apply_once(months, batch_id, partial(load_host_days, months, gains, "add"))
+            apply_once(counted, batch_id, partial(counted.append, fresh))
 
     visits = hits.select(date_of("event_time").alias("visit_date"), "host", "user_id")
     drain(visits.where(all_known(*visit)), location, HOST_MONTHS.name, apply_batch)
@@ -77,21 +84,22 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
 def stream_hosts_cumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's active dates after the whole web log has streamed in."""
     location = new_folder(spark)
-    replay([read_input(spark, data_dir, "web_events")], lambda hits: follow_hosts(hits, location))
+    log = read_input(spark, data_dir, "web_events").select(*_HOST_COLUMNS)
+    replay([log], partial(follow_hosts, location=location))
     return Table(spark, location, HOSTS).read()
 
 
 def stream_user_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active days per user, device and browser after the whole web log has streamed in."""
     location = new_folder(spark)
-    log = read_input(spark, data_dir, "web_events")
-    replay([log], lambda hits: follow_user_devices(hits, location))
+    log = read_input(spark, data_dir, "web_events").select(*_DEVICE_COLUMNS)
+    replay([log], partial(follow_user_devices, location=location))
     return with_browser_entries(Table(spark, location, USER_DEVICES).read())
 
 
 def stream_host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact monthly hit and visitor arrays after the whole web log has streamed in."""
     location = new_folder(spark)
-    log = read_input(spark, data_dir, "web_events")
-    replay([log], lambda hits: follow_host_months(hits, location))
+    log = read_input(spark, data_dir, "web_events").select(*_VISIT_COLUMNS)
+    replay([log], partial(follow_host_months, location=location))
     return Table(spark, location, HOST_MONTHS).read()

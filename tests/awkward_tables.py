@@ -7,7 +7,22 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-TEXTS = [None, "", " ", "a", "A", "a ", "é", "é", "￮", "🎯", 'q"\\', "x,y", "l\nb\r\n\t"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "a",
+    "A",
+    "a ",
+    "é",
+    "e\N{COMBINING ACUTE ACCENT}",
+    # These two sort one way by code point and the other way in UTF-16.
+    "\N{HALFWIDTH WHITE CIRCLE}",
+    "\N{DIRECT HIT}",
+    'q"\\',
+    "x,y",
+    "l\nb\r\n\t",
+]
 
 # Month ends, a leap day, a year end, a time before 1970, and both clock changes of New York.
 MOMENTS = [
@@ -105,6 +120,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         rating = pick([None, None, *map(Decimal, ["6.0", "6.1", "7.0", "7.9", "8.0", "8.1"])])
         return pick(TEXTS), actorid, pick(TEXTS), year, pick([None, -1, 0, 5, 9]), rating, filmid
 
+    def performance() -> tuple:
+        return number(4), number(2), pick([None, 0.1]), 1, number(2)
+
     def with_copies(rows: list[tuple]) -> list[tuple]:
         return rows + generator.choices(rows, k=len(rows) // 5)
 
@@ -119,7 +137,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     return {
         "actor_films": [credit(*key) for key in credited],
-        "actor_film_updates": [(i, *credit(*pick(revised))) for i in generator.sample(range(-9, 99), 70)],
+        "actor_film_updates": [
+            (i, *credit(*pick(revised))) for i in generator.sample(range(-9, 99), 70)
+        ],
         "web_events": with_copies(
             [
                 (number(9), number(7), pick(TEXTS), pick(TEXTS), pick(TEXTS), moment(), moment())
@@ -135,13 +155,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for i in generator.sample(range(-500, 500), 200)
         ],
         "played_matches": [
-            (match, pick(TEXTS[:6]), pick([None, "unknown", *maps[1:]]), moment()) for match in matches
+            (match, pick(TEXTS[:6]), pick([None, "unknown", *maps[1:]]), moment())
+            for match in matches
         ],
         "match_details": with_copies(
-            [
-                (pick(any_match), pick(TEXTS), number(4), number(2), pick([None, 0.1]), 1, number(2))
-                for _ in range(70)
-            ]
+            [(pick(any_match), pick(TEXTS), *performance()) for _ in range(70)]
         ),
         "medals_matches_players": with_copies(
             [(pick(any_match), pick(TEXTS), number(9), number(3)) for _ in range(120)]

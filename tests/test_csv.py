@@ -7,14 +7,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from factfold.plans.matches import intake, sql
+from factfold.plans.matches import analysis, intake, sql
 from factfold.sources.csv import read_csv, read_lines, write_csv
 from factfold.sources.tables import Table
 from factfold.sources.workspace import new_folder
 from tests.awkward_tables import CSV_FILES, TEXTS
 from tests.support import assert_matches_sql, rows_of
 
-tricky_texts = st.none() | st.text(' \t\r\n",\\#N\x00﻿é🎯', max_size=5)
+tricky_texts = st.none() | st.text(' \t\r\n",\\#N\x00\N{BYTE ORDER MARK}é🎯', max_size=5)
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -39,6 +39,20 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
     assert inferred.dtypes == [("name", "string"), ("kills", "int"), ("damage", "double")]
 
 
+def test_inference_narrows_small_counts_and_gives_times_a_zone(spark, typical):
+    columns = analysis.csv_inferred_types(spark, typical).collect()
+    changed = {row[1:] for row in columns if row.declared_type != row.inferred_type}
+    counts = [f"player_total_{name}" for name in ("kills", "headshots", "assists", "deaths")]
+    assert len(columns) == 21
+    narrowed = {(name, "bigint", "int") for name in [*counts, "medal_count"]}
+    assert changed == narrowed | {("completion_date", "timestamp_ntz", "timestamp")}
+
+
+def test_columns_without_values_are_inferred_as_text(spark, empty):
+    inferred = analysis.csv_inferred_types(spark, empty).select("inferred_type")
+    assert set(rows_of(inferred)) == {("string",)}
+
+
 @pytest.mark.parametrize("content", ["name,kills\nx,many\n", "kills,name\n1,2\n"])
 def test_a_malformed_value_or_unexpected_header_is_an_error(spark, tmp_path, content):
     (tmp_path / "a.csv").write_text(content)
@@ -59,7 +73,8 @@ def test_every_detail_line_is_loaded_or_quarantined_once(spark, awkward, locatio
     for _ in range(2):
         loaded = intake.player_performance_csv_load(spark, awkward, location)
     quarantine = Table(spark, location, intake.BAD_PERFORMANCE_LINES).read()
-    assert loaded.count() + quarantine.count() == len(CSV_FILES["details-1.csv", "match_details"]) - 1
+    records = CSV_FILES["details-1.csv", "match_details"][1:]
+    assert loaded.count() + quarantine.count() == len(records)
 
     reasons = dict(rows_of(quarantine.select("line_text", "reason")))
     assert reasons[""] == reasons["m6,few,1"] == "wrong number of fields"

@@ -88,7 +88,9 @@ def runs_of(colours: dict) -> set[tuple]:
 @settings(max_examples=5, deadline=None, database=None)
 @given(
     st.dictionaries(
-        st.tuples(st.integers(0, 12), st.integers(1, 5)), st.sampled_from([None, "red"]), min_size=30
+        st.tuples(st.integers(0, 12), st.integers(1, 5)),
+        st.sampled_from([None, "red"]),
+        min_size=30,
     )
 )
 def test_increment_equals_backfill_despite_gaps_and_nulls(spark, colours):
@@ -99,7 +101,8 @@ def test_increment_equals_backfill_despite_gaps_and_nulls(spark, colours):
 
     assert set(rows_of(history)) == runs_of(colours)
     assert rows_of(scd2_increment(earlier, snapshots, COLOURS, 5)) == rows_of(history)
-    assert rows_of(expand_versions(history, COLOURS).select(*snapshots.columns)) == rows_of(snapshots)
+    expanded = expand_versions(history, COLOURS).select(*snapshots.columns)
+    assert rows_of(expanded) == rows_of(snapshots)
 
 
 def test_rerunning_a_year_adds_nothing_and_leaves_the_year_before(spark, awkward, location):
@@ -146,6 +149,7 @@ def test_applying_corrections_twice_changes_nothing(spark, awkward, location):
     assert rows_of(corrections.actors_scd_restatement(spark, awkward, location))
     assert not rows_of(corrections.actors_scd_restatement(spark, awkward, location))
 
-    keyless = read_input(spark, awkward, "actor_film_updates").where("actorid IS NULL OR filmid IS NULL")
+    updates = read_input(spark, awkward, "actor_film_updates")
+    keyless = updates.where("actorid IS NULL OR filmid IS NULL")
     quarantine = Table(spark, location, corrections.KEYLESS_UPDATES)
     assert rows_of(quarantine.read()) == rows_of(keyless) != []

@@ -58,7 +58,7 @@ def test_hot_keys(spark, data_dir):
                        FROM web_events) ON COLUMNS(*))
         GROUP BY name, value"""
     exact = {(column, value): share for column, value, share in sql_rows(shares, data_dir)}
-    found = {(c, v): rows / total for c, v, rows, total in rows_of(approx_hot_keys(spark, data_dir))}
+    found = {row[:2]: row[2] / row[3] for row in rows_of(approx_hot_keys(spark, data_dir))}
     assert {key for key, share in exact.items() if share >= 0.01} <= found.keys()
     for key, share in found.items():
         assert exact[key] >= 0.005

@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict, deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from factfold.operators.graph import link_distances, linked_groups
 from factfold.plans.actors.reports import costar_distance
@@ -70,7 +69,7 @@ def test_costar_distances(spark, request, tables):
 
 
 def test_distances_go_both_ways_along_a_ring_and_stop_at_its_edge(spark):
-    ring = spark.range(15).select("id", F.explode(F.array("id", (F.col("id") + 1) % 15)).alias("item"))
+    ring = spark.range(15).selectExpr("id", "explode(array(id, (id + 1) % 15)) AS item")
     links = ring.union(spark.sql("VALUES (99, 99), (0, NULL), (99, NULL)"))
     distances = link_distances(links, "id", "item", spark.range(1))
     assert sorted(rows_of(distances)) == [(i, min(i, 15 - i)) for i in range(15)]

@@ -32,6 +32,7 @@ EXPECTED = {
     "game_details_duplicate_report": games_sql.SURPLUS_ROWS,
     "team_game_totals": games_sql.TEAM_GAME_TOTALS,
     "raw_constraint_violations": audit_sql.CONSTRAINT_VIOLATIONS,
+    "late_arrival_profile": audit_sql.LATE_ARRIVALS,
     "user_devices_load": web_sql.JANUARY_DEVICE_ACTIVITY,
     "user_devices_merge": web_sql.MERGED_DEVICE_ACTIVITY,
     "user_devices_insert_ignore": web_sql.DEVICE_ACTIVITY_OF_NEW_PAIRS,
@@ -44,6 +45,7 @@ EXPECTED = {
     "hosts_cumulated_load": web_sql.HOST_DATELISTS,
     "host_activity_reduced_load": web_sql.HOST_MONTHLY_ARRAYS,
     "host_activity_reduced_additive": web_sql.ADDED_HOST_MONTHLY_ARRAYS,
+    "host_activity_reduced_all_hits": web_sql.HOST_MONTHLY_ARRAYS_OF_ALL_HITS,
     "host_late_restatement": web_sql.LATE_HIT_CORRECTIONS,
     "host_daily_metrics": web_sql.HOST_DAILY_METRICS,
     "host_quiet_gaps": web_sql.HOST_QUIET_GAPS,
@@ -104,7 +106,8 @@ def comparisons(request, spark):
         plan = physical_plan(result)
         assert not any(node in plan for node in ("EvalPython", "Cartesian", "NestedLoopJoin"))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}

@@ -18,7 +18,8 @@ RETURNING_ACTORS = """
            avg(rating) FILTER (year = 2021) AS actual_rating
     FROM actor_films GROUP BY actorid HAVING past_rating + actual_rating IS NOT NULL"""
 JANUARY_USERS = """
-    SELECT user_id, (count(DISTINCT event_time::DATE) FILTER (month = '2023-01'))::INT AS january_days,
+    SELECT user_id,
+           (count(DISTINCT event_time::DATE) FILTER (month = '2023-01'))::INT AS january_days,
            bool_or(month = '2023-02') AS returned
     FROM (SELECT *, strftime(event_time, '%Y-%m') AS month FROM web_events)
     WHERE user_id IS NOT NULL GROUP BY user_id HAVING january_days > 0"""
@@ -50,7 +51,9 @@ def area_under_curve(scores, outcomes) -> float:
     ],
     ids=["forecast", "returns", "styles"],
 )
-def test_every_row_has_its_exact_facts_and_a_learned_value(spark, request, tables, job, learned, facts):
+def test_every_row_has_its_exact_facts_and_a_learned_value(
+    spark, request, tables, job, learned, facts
+):
     data_dir = request.getfixturevalue(tables)
     result = job(spark, data_dir)
     assert_matches_sql(result.drop(learned), facts, data_dir)

@@ -16,7 +16,9 @@ from factfold.sources.workspace import materialize, shared_root
 from tests.support import physical_plan, rows_of
 
 COLUMNS = "id int, year int NOT NULL, colour string"
-PLAIN = TableSpec("plain", COLUMNS, key=("id",), labels={"colour": ("red", "blue")}, shard_by=("id",))
+PLAIN = TableSpec(
+    "plain", COLUMNS, key=("id",), labels={"colour": ("red", "blue")}, shard_by=("id",)
+)
 BY_YEAR = TableSpec("by_year", COLUMNS, partition_by="year")
 
 
@@ -116,7 +118,7 @@ def test_row_level_changes(rows):
 
     assert colours(insert_ignore(target, source, ["id"])) == {1: "red", 2: "red", 3: "blue"}
     assert colours(upsert(target, source, ["id"])) == {1: "red", 2: "blue", 3: "blue"}
-    assert colours(upsert(target, source, ["id"], version="year")) == {1: "red", 2: "red", 3: "blue"}
+    assert colours(upsert(target, source, ["id"], "year")) == {1: "red", 2: "red", 3: "blue"}
     assert colours(delete_matching(target, source, ["id"])) == {1: "red"}
 
 

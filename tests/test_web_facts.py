@@ -33,9 +33,10 @@ def february(spark):
 
 def test_device_activity_and_its_integer_form(february):
     activity = datelist_int(devices.device_activity(february), ACTIVITY)
+    first, third, last = (date(2024, 2, day) for day in (1, 3, 29))
     assert activity.orderBy("user_id").collect() == [
-        (1, 1, {"Chrome": [date(2024, 2, 1)], "Firefox": [date(2024, 2, 29)]}, [20240201, 20240229]),
-        (2, 2, {"Chrome": [date(2024, 2, 3)]}, [20240203]),
+        (1, 1, {"Chrome": [first], "Firefox": [last]}, [20240201, 20240229]),
+        (2, 2, {"Chrome": [third]}, [20240203]),
     ]
 
 
