@@ -12,67 +12,73 @@ from pyspark.sql import functions as F
 
 from factfold.functions.nulls import all_known
 from factfold.operators.skew import HotKeys, salted_join
-from factfold.sources.workspace import materialize, new_folder
+from factfold.sources.workspace import intermediate_steps, materialize, new_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges ``a, b`` with one node of its component, as ``label``.
+    """Give every ``node`` of the edges ``node, other`` the same ``label`` as all it is linked to.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node with
     the smallest hash among itself and its neighbours. A new hash shrinks any graph by a constant
     factor, so a chain takes logarithmically many steps. Each hash is used twice, which collapses
     a star completely.
     """
-    a, b = F.col("a"), F.col("b")
-    merges = []
-    while not merges or not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges) // 2))
-        hubs = HotKeys.from_counts(merge, "a", "degree")
-        merge = merge.drop("degree")
-        merges.append((merge, hubs))
-        for _ in ("first end", "second end"):
-            relabelled = salted_join(edges, merge, ["a"], "inner", hubs)
-            edges = relabelled.select(b.alias("a"), F.col("label").alias("b"))
-        between_groups = edges.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
-        edges = materialize(between_groups.distinct())
-
-    labels, _ = merges.pop()
-    for merge, hubs in reversed(merges):
-        pointers = merge.select(a.alias("node"), F.col("label").alias("a"))
-        resolved = salted_join(pointers, labels, ["a"], "left", hubs)
-        labels = resolved.select(F.col("node").alias("a"), F.coalesce("label", a).alias("label"))
-    return labels.withColumnRenamed("a", "node")
+    with intermediate_steps(edges.sparkSession) as store:
+        merges = []
+        while not merges or not edges.isEmpty():
+            targets = store(_merge_targets(edges, seed=len(merges) // 2))
+            merge = targets.drop("degree"), HotKeys.from_counts(targets, "node", "degree")
+            merges.append(merge)
+            edges = store(_contract(edges, *merge))
+
+        labels, _ = merges.pop()
+        for targets, hubs in reversed(merges):
+            later = salted_join(targets.toDF("origin", "node"), labels, ["node"], "left", hubs)
+            labels = later.select("origin", F.coalesce("label", "node")).toDF("node", "label")
+        return materialize(labels)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node ``a``: its ``degree``, and as ``label`` the lowest-hashed node around it."""
-    a, b = F.col("a"), F.col("b")
-    lesser = F.when(F.xxhash64(F.lit(seed), b) < F.xxhash64(F.lit(seed), a), b).otherwise(a)
-    both_ways = edges.select(F.stack(F.lit(2), a, b, b, a).alias("a", "b"))
-    return both_ways.groupBy("a").agg(
-        F.min_by(lesser, F.xxhash64(F.lit(seed), lesser)).alias("label"),
-        F.count("*").alias("degree"),
+    """Per node, the ``label`` that it merges into and its ``degree``."""
+    node, other, salt = F.col("node"), F.col("other"), F.lit(seed)
+    lesser = F.when(F.xxhash64(salt, other) < F.xxhash64(salt, node), other).otherwise(node)
+    both_ways = edges.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
+    return both_ways.groupBy("node").agg(
+        F.min_by(lesser, F.xxhash64(salt, lesser)).alias("label"), F.count("*").alias("degree")
     )
 
 
+def _contract(edges: DataFrame, targets: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The distinct edges that remain between the labels of their ends."""
+
+    def relabel_and_turn(pairs: DataFrame) -> DataFrame:
+        labelled = salted_join(pairs, targets, ["node"], "inner", hubs)
+        return labelled.select("other", "label").toDF("node", "other")
+
+    remaining = relabel_and_turn(relabel_and_turn(edges)).where(F.col("node") != F.col("other"))
+    ordered = remaining.select(F.least("node", "other"), F.greatest("node", "other"))
+    return ordered.toDF("node", "other").distinct()
+
+
 def linked_groups(links: DataFrame, member: str, item: str) -> DataFrame:
-    """Per member: the smallest member that any chain of shared items reaches, as ``group_id``,
-    and the group's numbers of ``members`` and ``items``. A null item links nothing.
+    """Group the members that any chain of shared items connects. A null item links nothing.
+
+    Each member comes with its group's smallest member as ``group_id``, and with the group's
+    numbers of ``members`` and ``items``.
     """
-    pairs = materialize(links.where(all_known(member)).select(member, item).distinct())
-    linked = pairs.where(all_known(item))
-    # Linking each member to the item's smallest one connects them all with one edge each.
-    anchors = linked.groupBy(item).agg(F.min(member).alias("_anchor"))
-    anchored = materialize(salted_join(pairs, anchors, [item], "left").select(member, "_anchor"))
     is_anchor = F.col(member) == F.col("_anchor")
-    labels = connected_components(anchored.where(~is_anchor).toDF("a", "b"))
-
-    members = materialize(
-        anchored.groupBy(member)
-        .agg(F.count_if(is_anchor).alias("items"))
-        .join(labels.withColumnRenamed("node", member), member, "left")
-        .withColumn("label", F.coalesce("label", member))
-    )
+    with intermediate_steps(links.sparkSession) as store:
+        pairs = store(links.where(all_known(member)).select(member, item).distinct())
+        # Linking each member to the item's smallest one connects them all with one edge each.
+        anchors = pairs.groupBy(item).agg(F.min(member).alias("_anchor"))
+        anchored = store(salted_join(pairs, anchors, [item], "left").select(member, "_anchor"))
+        labels = connected_components(anchored.where(~is_anchor).toDF("node", "other"))
+        members = materialize(
+            anchored.groupBy(member)
+            .agg(F.count_if(is_anchor).alias("items"))
+            .join(labels.withColumnRenamed("node", member), member, "left")
+            .withColumn("label", F.coalesce("label", member))
+        )
     groups = members.groupBy("label").agg(
         F.min(member).alias("group_id"),
         F.count("*").alias("members"),
@@ -98,9 +104,10 @@ def link_distances(links: DataFrame, member: str, item: str, sources: DataFrame)
 
     members = materialize(sources.select(member), f"{folder}/distance=0")
     items = links.select(item).limit(0)
-    for distance in count(1):
-        items = materialize(neighbours(members, member, items))
-        members = materialize(neighbours(items, item, members), f"{folder}/distance={distance}")
-        if members.isEmpty():
-            break
+    with intermediate_steps(spark) as store:
+        for distance in count(1):
+            items = store(neighbours(members, member, items))
+            members = materialize(neighbours(items, item, members), f"{folder}/distance={distance}")
+            if members.isEmpty():
+                break
     return spark.read.schema(members.withColumn("distance", F.lit(0)).schema).parquet(folder)

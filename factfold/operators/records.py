@@ -49,7 +49,9 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     cell = ["file_name", "_width", "_index"]
 
     def cells(records: DataFrame) -> DataFrame:
-        split = records.withColumn("_fields", split_record(F.col("line_text")))
+        # Fields that are never null keep the optimizer from adding a filter that splits again.
+        fields = F.coalesce(split_record(F.col("line_text")), F.array())
+        split = records.withColumn("_fields", fields)
         return split.select(
             "file_name",
             F.size("_fields").alias("_width"),

@@ -1,7 +1,5 @@
 """Folder operations through Hadoop, so that they work on any file system Spark can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -70,13 +68,22 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     move(spark, draft, f"{folder}/{name}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under ``parent`` that is removed again on leaving the block."""
-    folder = unique_path(parent, "temporary")
-    filesystem, path = _resolve(spark, folder)
-    filesystem.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        filesystem.delete(path, True)
+class OwnFolder:
+    """A new folder under ``parent``. Only folders made this way are ever removed.
+
+    As a context manager it gives its path and is removed on leaving the block.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "temporary"):
+        self.path = unique_path(parent, prefix)
+        self._filesystem, self._hadoop_path = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._filesystem.delete(self._hadoop_path, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_exception) -> None:
+        self.remove()

@@ -2,8 +2,8 @@
 
 Plain Parquet has neither constraints nor transactions. So every load writes a new folder, checks
 what it wrote, and then publishes a numbered JSON file listing the folders that now make up the
-table. A load that fails at any point leaves the earlier rows readable, and a DataFrame keeps
-showing the rows it was read from. A table has one writer at a time.
+table. A load that fails at any point leaves the earlier rows readable. A table has one writer at a
+time, which clears away its own superseded loads one load later, so readers have time to finish.
 """
 
 import json
@@ -61,6 +61,9 @@ class _Version:
     folders: _Folders = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    def loads(self) -> set[str]:
+        return {path.split("/")[0] for paths in self.folders.values() for path in paths}
+
 
 class Table:
     """The table ``spec`` in the folder ``<location>/<spec.name>``.
@@ -78,6 +81,7 @@ class Table:
         self._schema = declared.toNullable()
         self._constraints = Constraints(spec.key, required, spec.labels)
         self._versions = f"{self.path}/versions"
+        self._own_loads: dict[str, files.OwnFolder] = {}
         names = files.list_names(spark, self._versions)
         self._seen_number = max((int(name.removesuffix(".json")) for name in names), default=0)
 
@@ -168,9 +172,8 @@ class Table:
             self.replace(combine(self.read(touched), batch), touched, progress)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and failed loads, which a retention job may remove between loads."""
-        folders = self._current().folders.values()
-        live = {folder.split("/")[0] for partition in folders for folder in partition}
+        """Superseded and failed loads that writers left behind, for a retention job to remove."""
+        live = self._current().loads()
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{n}" for n in names if n.startswith(_LOAD) and n not in live]
 
@@ -219,11 +222,14 @@ class Table:
         return self._write_and_audit(write, version)
 
     def _write_and_audit(self, write: Callable[[str], None], version: _Version) -> _Folders:
-        folder = files.unique_path(self.path, _LOAD)
-        write(folder)
-        load = folder.rpartition("/")[2]
+        for superseded in self._own_loads.keys() - version.loads():
+            self._own_loads.pop(superseded).remove()
+        folder = files.OwnFolder(self.spark, self.path, _LOAD)
+        load = folder.path.rpartition("/")[2]
+        self._own_loads[load] = folder
+        write(folder.path)
         if version.partition_by:
-            names = files.list_names(self.spark, folder)
+            names = files.list_names(self.spark, folder.path)
             written = {name.partition("=")[2]: f"{load}/{name}" for name in names}
         else:
             written = {_WHOLE_TABLE: load}

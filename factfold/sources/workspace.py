@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factfold.sources.files import unique_path
+from factfold.sources.files import OwnFolder, unique_path
 
 _CONCURRENT_ACTIONS = 6
 
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def intermediate_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for rows that are needed only inside the block, and removed after it."""
+    with OwnFolder(spark, shared_root(spark)) as folder:
+        yield lambda rows: materialize(rows, unique_path(folder, "step"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions in the block read. Lost blocks are recomputed."""

@@ -48,7 +48,7 @@ def replay(
     Each run stops when its share has been processed, and the next resumes from saved progress.
     """
     spark = tables[0].sparkSession
-    with files.temporary_folder(spark, shared_root(spark)) as folder:
+    with files.OwnFolder(spark, shared_root(spark)) as folder:
         deliveries = sum(batches_per_run)
         feeds = [_Feed(rows, f"{folder}/{i}", deliveries) for i, rows in enumerate(tables)]
         for batches in batches_per_run:

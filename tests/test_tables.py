@@ -71,6 +71,16 @@ def test_a_frame_keeps_its_rows_and_superseded_folders_are_listed(spark, locatio
     assert all(unused in file for file in before.inputFiles())
 
 
+def test_a_writer_clears_away_only_its_own_superseded_loads(spark, location, rows):
+    Table(spark, location, PLAIN).create().replace(rows("(0, 2020, 'red')"))
+    table = Table(spark, location, PLAIN)
+    [foreign] = Path(table.path).glob("load=*")
+    for key in range(1, 5):
+        table.replace(rows(f"({key}, 2020, 'red')"))
+    assert str(foreign) in table.unused_folders()
+    assert len(table.unused_folders()) == 2
+
+
 def test_create_keeps_rows_unless_asked_to_replace(spark, location, rows):
     table = Table(spark, location, PLAIN)
     with pytest.raises(FileNotFoundError):
@@ -146,7 +156,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     files.write_text(spark, str(tmp_path), "kept.txt", "ünï")
-    with files.temporary_folder(spark, str(tmp_path)) as folder:
+    with files.OwnFolder(spark, str(tmp_path)) as folder:
         files.write_text(spark, folder, "gone.txt", "")
     assert not Path(folder).exists()
     assert files.read_text(spark, f"{tmp_path}/kept.txt") == "ünï"
