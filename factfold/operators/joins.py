@@ -29,22 +29,22 @@ def broadcast_enrich(
     return salted_join(facts, lookup, [on], how)
 
 
-def bucketed_join(
-    parent: DataFrame, left: DataFrame, right: DataFrame, key: str, also_on: Sequence[str] = ()
-) -> DataFrame:
-    """Inner join of a table that is unique on ``key`` with two of its fact tables.
+def bucketed_join(parent: DataFrame, facts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Inner join of a table that is unique on ``key`` with its fact tables, on all shared columns.
 
-    If all three are bucketed alike on the key, they are merged bucket by bucket without a shuffle.
+    If the tables are bucketed alike on the key, they are merged bucket by bucket without a shuffle.
     A bucket is one task, so the rows of hot keys are taken out and go through a salted join.
-    ``also_on`` names further columns in which the two facts must agree.
+    Facts that share further columns avoid the shuffle only in a session that has
+    ``spark.sql.requireAllClusterKeysForCoPartition`` off, as ``build_session`` does.
     """
-    left_hot, right_hot = HotKeys.find(left, key), HotKeys.find(right, key)
-    on = [key, *also_on]
-    merged = left.join(parent.hint("merge"), key).join(right.hint("merge"), on)
-    hot_values = left_hot.values + right_hot.values
-    if not hot_values:
-        return merged
+    hot_per_fact = [HotKeys.find(fact, key) for fact in facts]
+    hot_values = [value for hot in hot_per_fact for value in hot.values]
     is_hot = F.col(key).isin(hot_values)
-    salted = salted_join(left.where(is_hot), parent.where(is_hot), [key], "inner", left_hot)
-    salted = salted_join(salted, right.where(is_hot), on, "inner", left_hot, right_hot)
-    return merged.where(~is_hot).unionByName(salted)
+
+    merged, salted, hot_so_far = parent.where(~is_hot), parent.where(is_hot), HotKeys(key, {})
+    for fact, hot in zip(facts, hot_per_fact):
+        shared = [name for name in merged.columns if name in fact.columns]
+        merged = merged.join(fact.where(~is_hot).hint("merge"), shared)
+        salted = salted_join(salted, fact.where(is_hot), shared, "inner", hot_so_far, hot)
+        hot_so_far = HotKeys(key, {**hot_so_far.parts, **hot.parts})
+    return merged.unionByName(salted) if hot_values else merged

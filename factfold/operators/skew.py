@@ -61,11 +61,17 @@ class HotKeys:
         # Unlike a random number this repeats when a task is retried. The partition id spreads
         # identical rows.
         mixed = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(salt, F.pmod(mixed, self._part_count()).cast("int"))
+        return self._salted(rows, salt, F.pmod(mixed, self._part_count()).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat every row once for each part of its key."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
+        return self._salted(rows, salt, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
+
+    def _salted(self, rows: DataFrame, salt: str, part: Column) -> DataFrame:
+        # Deriving the key anew makes Spark forget any partitioning by it, which it might otherwise
+        # reuse for the join, ignoring the salt.
+        same_key = F.when(F.col(salt) >= 0, F.col(self.column))
+        return rows.withColumn(salt, part).withColumn(self.column, same_key)
 
     def _part_count(self) -> Column:
         key = F.col(self.column)

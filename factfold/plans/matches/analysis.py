@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factfold.operators.joins import bucketed_join
 from factfold.operators.ranking import best_first, top_k
 from factfold.plans.matches.facts import BUCKETS, FACT_TABLES, MatchFacts
 from factfold.plans.matches.rankings import (
     KILLING_SPREE,
-    award_totals,
     awards_of_medal,
     kill_averages,
     medal_totals_by_map,
@@ -39,12 +39,15 @@ def analyze_matches(
         read_csv(spark, f"{csv_dir}/{name}.csv", INPUT_SCHEMAS[name]) for name in CSV_TABLES
     )
     facts = MatchFacts(details, matches, awards).bucketed(location, buckets)
-    sprees = award_totals(awards_of_medal(facts.awards, medals, KILLING_SPREE))
+    sprees = awards_of_medal(facts.awards, medals, KILLING_SPREE).select(
+        "match_id", F.lit(1).alias("award_rows"), F.col("medal_count").alias("medals_won")
+    )
+    placed_sprees = bucketed_join(facts.matches, [sprees], "match_id")
     scores = {
         "player_avg_kills": kill_averages(facts.details).drop("games"),
         "playlist_plays": play_counts(facts.matches, "playlist_id"),
         "map_plays": play_counts(facts.matches, "mapid"),
-        "map_killing_sprees": medal_totals_by_map(sprees, facts.matches, maps).drop("medals_won"),
+        "map_killing_sprees": medal_totals_by_map(placed_sprees, maps).drop("medals_won"),
     }
     answers = (
         top_k(scored.toDF("answer", "score"), best_first("score", "answer"), places).select(

@@ -51,13 +51,12 @@ class MatchFacts:
 
     def joined(self, grain: Literal["match", "player"]) -> DataFrame:
         """Each player row with its match and every award of that match, or of that player in it."""
-        if grain == "match":
-            awards, also_on = self.awards.withColumnRenamed("player_gamertag", "award_gamertag"), []
-        elif grain == "player":
-            awards, also_on = self.awards, ["player_gamertag"]
-        else:
+        if grain not in ("match", "player"):
             raise ValueError(f"grain must be 'match' or 'player', not {grain!r}")
-        rows = bucketed_join(self.matches, self.details, awards, "match_id", also_on)
+        awards = self.awards
+        if grain == "match":
+            awards = awards.withColumnRenamed("player_gamertag", "award_gamertag")
+        rows = bucketed_join(self.matches, [self.details, awards], "match_id")
         columns = self.matches.columns + self.details.columns + awards.columns
         return rows.select(*dict.fromkeys(columns))
 

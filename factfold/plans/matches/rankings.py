@@ -38,15 +38,14 @@ def award_totals(awards: DataFrame) -> DataFrame:
     )
 
 
-def medal_totals_by_map(by_match: DataFrame, matches: DataFrame, maps: DataFrame) -> DataFrame:
-    """Add up totals of known matches per map ``name``, over all maps that bear it."""
-    placed = by_match.join(matches.select("match_id", "mapid"), "match_id")
+def medal_totals_by_map(placed: DataFrame, maps: DataFrame) -> DataFrame:
+    """Add up the ``award_rows`` and ``medals_won`` on each ``mapid`` per name of a known map."""
     return (
         broadcast_enrich(placed, maps, "mapid")
         .groupBy("name")
         .agg(
-            F.sum("award_rows").alias("killing_spree_count"),
-            F.sum("medals_won").alias("medals_won"),
+            total("award_rows").alias("killing_spree_count"),
+            total("medals_won").alias("medals_won"),
         )
     )
 
@@ -77,7 +76,7 @@ def top_maps_by_medal(spark: SparkSession, data_dir: str, medal: str = KILLING_S
     facts = MatchFacts.read(spark, data_dir)
     medals, maps = read_input(spark, data_dir, "medals"), read_input(spark, data_dir, "maps")
     by_match = award_totals(awards_of_medal(facts.awards, medals, medal))
-    by_map = medal_totals_by_map(by_match, facts.matches, maps)
+    by_map = medal_totals_by_map(by_match.join(facts.matches, "match_id"), maps)
     return number_rows(by_map, best_first("killing_spree_count", "name"))
 
 

@@ -39,11 +39,14 @@ def host_datelists(hits: DataFrame, name: str = HOST_DATES) -> DataFrame:
 
 
 def host_days(
-    hits: DataFrame, count_anonymous: bool = False, split_by: Sequence[str] = ()
+    hits: DataFrame, count_anonymous: bool = False, split_by: Sequence[str] = (), **further: Column
 ) -> DataFrame:
-    """Hits and distinct visitors per month, host and day, named after the arrays they go into."""
+    """Hits and distinct visitors per month, host and day, named after the arrays they go into.
+
+    ``split_by`` adds grouping columns and ``further`` adds aggregates.
+    """
     counted = hits if count_anonymous else hits.where(all_known("user_id"))
-    metrics = dict(zip(ARRAYS, [F.count("*"), F.count_distinct("user_id")]))
+    metrics = dict(zip(ARRAYS, [F.count("*"), F.count_distinct("user_id")]), **further)
     return daily_metrics(counted, ["host", *split_by], date_of("event_time"), metrics)
 
 
@@ -87,8 +90,8 @@ def is_late() -> Column:
 
 def restate_late_days(table: Table, hits: DataFrame) -> None:
     """Recount from all their hits the days of a host that have a late one, and only those."""
-    late_days = host_days(hits.where(is_late())).drop(*ARRAYS)
-    load_host_days(table, host_days(hits).join(late_days, late_days.columns, "left_semi"))
+    days = host_days(hits, has_late_hit=F.bool_or(is_late()))
+    load_host_days(table, days.where("has_late_hit"))
 
 
 def _split_by_arrival(hits: DataFrame, second_from: date) -> tuple[DataFrame, DataFrame]:

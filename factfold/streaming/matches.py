@@ -67,8 +67,8 @@ def follow_killing_sprees(
         return stored.unionByName(gains).groupBy("name").agg(*sums)
 
     def release(pending: DataFrame, batch_id: int) -> None:
-        with cached(pending), cached(arrived.read().join(pending, "match_id", "left_semi")) as due:
-            gains = medal_totals_by_map(pending, due, maps)
+        with cached(pending), cached(pending.join(arrived.read(), "match_id")) as due:
+            gains = medal_totals_by_map(due, maps)
             unmatched = delete_matching(pending, due, ["match_id"])
             # In this order, a retry after a failure between the two finds the same pending awards.
             apply_once(counts, batch_id, partial(counts.merge, gains, add_counts))

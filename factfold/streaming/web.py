@@ -55,7 +55,8 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
     """Add arriving hits to ``host_activity_reduced``, counting a visitor once per host and day.
 
     The visits counted so far lie in an append-only table instead of in stream state, which could
-    never be evicted. A batch reads only the days that it has hits for.
+    never be evicted. A batch reads only the days that it has hits for. Counts are added, so the
+    table must not also be loaded with the same hits in batch.
     """
     months = Table(hits.sparkSession, location, HOST_MONTHS).create()
     counted = Table(hits.sparkSession, location, COUNTED_VISITS).create()

@@ -11,13 +11,13 @@ from tests.support import shared_tables, write_inputs
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with clock changes shows up any result that depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

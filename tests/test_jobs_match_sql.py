@@ -109,7 +109,7 @@ def comparisons(request, spark):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
     pool.shutdown(cancel_futures=True)
 

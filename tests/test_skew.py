@@ -16,6 +16,7 @@ from factfold.plans.matches import facts, pair_weighted, rankings
 from factfold.plans.matches import sql as matches_sql
 from factfold.plans.web import devices, host_reports, users
 from factfold.plans.web import sql as web_sql
+from factfold.sources.bucketed import BucketedTable
 from tests.support import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_large_data")
@@ -66,11 +67,29 @@ def test_a_hot_key_is_joined_by_many_tasks(skewed, partners, configure, columns)
     assert largest_share(joined.where("key = 0")) < 0.5
 
 
+def test_a_partner_that_is_partitioned_by_the_key_does_not_undo_the_salt(
+    skewed, partners, configure
+):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.requireAllClusterKeysForCoPartition", False)
+    joined = salted_join(skewed, partners.groupBy("key").count(), ["key"])
+    assert largest_share(joined) < 0.25
+
+
+def test_a_hot_bucket_is_joined_by_many_tasks(spark, skewed, partners, location, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    tables = [BucketedTable(spark, location, name, "key", 16) for name in ("parent", "a", "b")]
+    for table, rows in zip(tables, [spark.range(500).toDF("key"), skewed, partners]):
+        table.replace(rows)
+    parent, *fact_tables = (table.read() for table in tables)
+    assert largest_share(bucketed_join(parent, fact_tables, "key")) < 0.25
+
+
 def test_a_three_way_join_with_a_hot_key_on_either_side(spark, skewed, partners):
     parent = spark.range(450).select(F.col("id").alias("key"), (-F.col("id")).alias("attribute"))
     expected = checksum(skewed.join(parent, "key").join(partners, "key"))
-    assert checksum(bucketed_join(parent, skewed, partners, "key")) == expected
-    assert checksum(bucketed_join(parent, partners, skewed, "key")) == expected
+    assert checksum(bucketed_join(parent, [skewed, partners], "key")) == expected
+    assert checksum(bucketed_join(parent, [partners, skewed], "key")) == expected
 
 
 def test_a_lookup_is_broadcast_only_below_the_size_limit(skewed, partners):
