@@ -32,6 +32,11 @@ class Cumulation:
     last_known: Sequence[str] = ()
     active: str = "is_active"
 
+    @property
+    def carried(self) -> list[str]:
+        """All columns that pass from one period to the next."""
+        return [*self.appended, *self.first_known, *self.last_known]
+
 
 def period_rollup(
     facts: DataFrame,
@@ -64,7 +69,7 @@ def cumulate_step(
     previous: DataFrame, rollup: DataFrame, spec: Cumulation, period: int
 ) -> DataFrame:
     """The snapshot of ``period``, from that of the period before and the period's own rollup."""
-    carried = F.struct(*spec.appended, *spec.first_known, *spec.last_known)
+    carried = F.struct(*spec.carried)
     before = previous.where(F.col(spec.period) == period - 1)
     during = rollup.where(F.col(spec.period) == period)
     both = before.select(*spec.keys, carried.alias("_old")).join(
@@ -101,26 +106,32 @@ def cumulate_as_of(rollup: DataFrame, spec: Cumulation, period: int) -> DataFram
     )
 
 
-def cumulate_history(rollup: DataFrame, spec: Cumulation, through: int) -> DataFrame:
-    """Every snapshot from each entity's first period through the given one, idle ones included.
+def cumulate_spans(rollup: DataFrame, spec: Cumulation, through: int) -> DataFrame:
+    """All snapshots through a period, with each stretch of idle periods held in a single row.
 
-    Equals repeating ``cumulate_step``, but takes one shuffle however many periods there are.
+    In place of the period, a row has the inclusive bounds ``first_period`` and ``last_period``.
+    It takes one shuffle, however many periods there are.
     """
-    timeline = Window.partitionBy(*spec.keys).orderBy(spec.period)
+    period = F.col(spec.period)
+    timeline = Window.partitionBy(*spec.keys).orderBy(period)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active_periods = rollup.where(F.col(spec.period) <= through).select(
+    active_periods = rollup.where(period <= through).select(
         *spec.keys,
-        F.col(spec.period).alias("_from"),
-        (F.lead(spec.period, default=through + 1).over(timeline) - 1).alias("_to"),
+        period,
+        (F.lead(period, default=through + 1).over(timeline) - 1).alias("_idle_to"),
         *(F.flatten(F.collect_list(c).over(so_far)).alias(c) for c in spec.appended),
         *(F.first(c, ignorenulls=True).over(so_far).alias(c) for c in spec.first_known),
         *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in spec.last_known),
     )
-    return active_periods.withColumn(spec.period, F.explode(F.sequence("_from", "_to"))).select(
-        *spec.keys,
-        spec.period,
-        *spec.appended,
-        *spec.first_known,
-        *spec.last_known,
-        (F.col(spec.period) == F.col("_from")).alias(spec.active),
+    active, idle = (F.lit(True), period, period), (F.lit(False), period + 1, F.col("_idle_to"))
+    spans = F.stack(F.lit(2), *active, *idle).alias(spec.active, "first_period", "last_period")
+    return active_periods.select(*spec.keys, *spec.carried, spans).where(
+        F.col("first_period") <= F.col("last_period")
     )
+
+
+def cumulate_history(rollup: DataFrame, spec: Cumulation, through: int) -> DataFrame:
+    """Every snapshot from each entity's first period on. Equals repeating ``cumulate_step``."""
+    periods = F.explode(F.sequence("first_period", "last_period")).alias(spec.period)
+    spans = cumulate_spans(rollup, spec, through)
+    return spans.select(*spec.keys, periods, *spec.carried, spec.active)

@@ -38,23 +38,35 @@ class Scd2:
 
 def change_streaks(snapshots: DataFrame, spec: Scd2) -> DataFrame:
     """Add ``change_indicator``, 1 where a further run starts, and ``streak_id``, from 0."""
-    timeline = spec.timeline(spec.period)
-    state = F.struct(*spec.tracked)
-    continues = (F.lag(spec.period).over(timeline) + spec.step == F.col(spec.period)) & (
-        F.lag(state).over(timeline) == state
-    )
+    continues = _continues(spec, start=spec.period, end=spec.period)
     flagged = snapshots.withColumn("change_indicator", F.when(~continues, 1).otherwise(0))
-    return flagged.withColumn("streak_id", F.sum("change_indicator").over(timeline))
+    changes_so_far = F.sum("change_indicator").over(spec.timeline(spec.period))
+    return flagged.withColumn("streak_id", changes_so_far)
+
+
+def merge_spans(spans: DataFrame, spec: Scd2) -> DataFrame:
+    """Join adjoining spans with equal attributes into versions, in one shuffle on the keys.
+
+    The spans have a history's columns and do not overlap. Only the first span of each run is kept,
+    and it takes the end that precedes the next run.
+    """
+    timeline = spec.timeline(spec.start)
+    whole_life = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = spans.withColumns(
+        {
+            "_continues": _continues(spec, spec.start, spec.end),
+            "_end_before": F.lag(spec.end).over(timeline),
+            "_last_end": F.max(spec.end).over(whole_life),
+        }
+    ).where(~F.col("_continues").eqNullSafe(True))
+    end = F.coalesce(F.lead("_end_before").over(timeline), "_last_end")
+    return openings.select(*spec.keys, *spec.tracked, spec.start, end.alias(spec.end))
 
 
 def scd2_backfill(snapshots: DataFrame, spec: Scd2) -> DataFrame:
-    """The whole history of the snapshots, in one shuffle on the keys."""
-    return (
-        change_streaks(snapshots, spec)
-        .groupBy(*spec.keys, "streak_id", *spec.tracked)
-        .agg(F.min(spec.period).alias(spec.start), F.max(spec.period).alias(spec.end))
-        .drop("streak_id")
-    )
+    """The whole history of the snapshots."""
+    period = F.col(spec.period)
+    return merge_spans(snapshots.withColumns({spec.start: period, spec.end: period}), spec)
 
 
 def scd2_increment(
@@ -122,6 +134,15 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _continues(spec: Scd2, start: str, end: str) -> Column:
+    """Whether a row directly follows one with the same attributes; null in an entity's first."""
+    timeline = spec.timeline(start)
+    same = F.lag(end).over(timeline) + spec.step == F.col(start)
+    for name in spec.tracked:
+        same &= F.lag(name).over(timeline).eqNullSafe(F.col(name))
+    return F.when(F.lag(end).over(timeline).isNotNull(), same)
+
+
 def _step(history: DataFrame, spec: Scd2) -> Column:
     is_date = history.schema[spec.start].dataType.typeName() == "date"
     return F.make_dt_interval(F.lit(spec.step)) if is_date else F.lit(spec.step)

@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import Bands
-from factfold.operators.cumulative import Cumulation, cumulate_history, period_rollup
-from factfold.operators.scd import Scd2, scd2_backfill
+from factfold.operators.cumulative import (
+    Cumulation,
+    cumulate_history,
+    cumulate_spans,
+    period_rollup,
+)
+from factfold.operators.scd import Scd2, merge_spans
 from factfold.sources.tables import TableSpec
 
 CURRENT_YEAR = 2021
@@ -82,6 +87,8 @@ def yearly_states(rollup: DataFrame, through: int) -> DataFrame:
 
 
 def history_as_of(rollup: DataFrame, year: int) -> DataFrame:
-    """The whole type-2 history through a year, stamped with that year."""
-    versions = scd2_backfill(yearly_states(rollup, year), VERSIONS)
-    return versions.withColumn("current_year", F.lit(year))
+    """The whole type-2 history through a year, stamped with it. Idle years are never expanded."""
+    spans = cumulate_spans(rollup, CUMULATION, year).withColumnsRenamed(
+        {"first_period": VERSIONS.start, "last_period": VERSIONS.end}
+    )
+    return merge_spans(spans, VERSIONS).withColumn("current_year", F.lit(year))
