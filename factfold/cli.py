@@ -17,16 +17,21 @@ _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All public functions of ``(spark, data_dir)`` in the job packages, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == _JOB_PARAMETERS and not name.startswith("_"):
-                    jobs[name] = function
-    return jobs
+    """All public functions of ``(spark, data_dir)`` that the job packages define, by name."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == _JOB_PARAMETERS
+    }
 
 
 def _parser() -> argparse.ArgumentParser:

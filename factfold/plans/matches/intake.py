@@ -31,7 +31,7 @@ def load_performance(lines: DataFrame, location: str) -> Table:
     performance = Table(spark, location, PERFORMANCE).create()
     quarantine = Table(spark, location, BAD_PERFORMANCE_LINES).create()
     with cached(parse_records(lines, PERFORMANCE.columns, required="match_id")) as records:
-        quarantine.replace(records.where(F.col("reason").isNotNull()))
+        quarantine.replace(records.where(F.col("reason").isNotNull()).hint("rebalance"))
         performance.replace(records.where(F.col("reason").isNull()))
     return performance
 

@@ -14,7 +14,7 @@ from factfold.operators.activity import activity_datelist, cumulate_datelist
 from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_monthly
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import cached, new_folder
+from factfold.sources.workspace import intermediate_steps, new_folder
 
 HOST_DATES = "host_activity_datelist"
 ARRAYS = ("hit_array", "unique_visitors_array")
@@ -77,7 +77,8 @@ def add_deliveries(table: Table, hits: DataFrame) -> None:
     added = table.progress().get("deliveries", [])
     delivery = F.coalesce(date_of("received_at").cast("string"), F.lit("undated"))
     fresh = hits.withColumn("delivery", delivery).where(~F.col("delivery").isin(added))
-    with cached(host_days(fresh, split_by=["delivery"])) as counts:
+    with intermediate_steps(table.spark) as store:
+        counts = store(host_days(fresh, split_by=["delivery"]))
         added += counts.agg(F.collect_set("delivery")).first()[0]
         days = counts.groupBy("month", "host", "day").agg(*(F.sum(c).alias(c) for c in ARRAYS))
         load_host_days(table, days, "add", pad=True, progress={"deliveries": sorted(added)})
@@ -91,7 +92,8 @@ def is_late() -> Column:
 def restate_late_days(table: Table, hits: DataFrame) -> None:
     """Recount from all their hits the days of a host that have a late one, and only those."""
     days = host_days(hits, has_late_hit=F.bool_or(is_late()))
-    load_host_days(table, days.where("has_late_hit"))
+    with intermediate_steps(table.spark) as store:
+        load_host_days(table, store(days.where("has_late_hit")))
 
 
 def _split_by_arrival(hits: DataFrame, second_from: date) -> tuple[DataFrame, DataFrame]:
@@ -128,13 +130,18 @@ def host_activity_reduced_load(
     table = Table(spark, location or new_folder(spark), HOST_MONTHS).create()
     one_day = timedelta(days=1)
     single_days = [daily_from + n * one_day for n in range((daily_to - daily_from).days + 1)]
-    loads = [
-        (None, daily_from - one_day),
-        *((day, day) for day in [*single_days, daily_to]),
-        (daily_to + one_day, None),
-    ]
-    for first, last in loads:
-        load_host_days(table, host_days(hits.where(within_days("event_time", first, last))))
+    later_loads = [*((day, day) for day in [*single_days, daily_to]), (daily_to + one_day, None)]
+
+    def load(source: DataFrame, first: date | None, last: date | None) -> None:
+        load_host_days(table, host_days(source.where(within_days("event_time", first, last))))
+
+    load(hits, None, daily_from - one_day)
+    with intermediate_steps(spark) as store:
+        # The small loads share one pass over the log, which need not be ordered by time.
+        recent = hits.where(within_days("event_time", first=daily_from))
+        recent = store(recent.select("host", "user_id", "event_time"))
+        for first, last in later_loads:
+            load(recent, first, last)
     return table.read()
 
 

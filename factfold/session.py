@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Tables bucketed on match_id also join on (match_id, player) without a shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # A cached batch gets as many partitions as its size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Collect date lists in a hash table for this many keys per task before turning to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column expression slows planning down.

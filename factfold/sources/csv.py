@@ -11,6 +11,8 @@ RECORD_END = "\r\n"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which would then get lost in values with a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

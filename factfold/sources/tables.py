@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from factfold.operators.merge import delete_matching
 from factfold.operators.quality import Constraints, enforce
 from factfold.sources import files
-from factfold.sources.workspace import cached
 
 _SHARD = "shard"
 _WHOLE_TABLE = "all"
@@ -152,7 +151,7 @@ class Table:
         version = self._current()
         if self.spec.key:
             rows = delete_matching(rows, self.read(), self.spec.key)
-        for value, folders in self._write(rows, version).items():
+        for value, folders in self._write(rows, version, sparse=True).items():
             version.folders.setdefault(value, []).extend(folders)
         self._publish(version, progress)
 
@@ -162,14 +161,12 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Mapping | None = None,
     ) -> None:
-        """Store ``combine(stored, batch)``, reading and writing only the batch's partitions."""
-        version = self._current()
-        if not version.partition_by or not version.folders:
-            self.replace(combine(self.read(), batch), progress=progress)
-            return
-        with cached(batch):
-            touched = self.partitions_of(batch)
-            self.replace(combine(self.read(touched), batch), touched, progress)
+        """Store ``combine(stored, batch)``, reading and writing only the batch's partitions.
+
+        Finding those takes an extra pass over the few columns of the batch that decide them.
+        """
+        touched = self.partitions_of(batch) if self.is_loaded() else None
+        self.replace(combine(self.read(touched), batch), touched, progress)
 
     def unused_folders(self) -> list[str]:
         """Superseded and failed loads that writers left behind, for a retention job to remove."""
@@ -213,11 +210,11 @@ class Table:
             rows = rows.withColumn(name, F.coalesce(name, F.expr(default)))
         return rows.select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, version: _Version) -> _Folders:
+    def _write(self, rows: DataFrame, version: _Version, sparse: bool = False) -> _Folders:
         rows = self._with_shard(rows.select(*self._typed(self._schema.names)), version)
-        if version.shards:
-            # Without this, every task would write a sliver of every shard.
-            rows = rows.hint("rebalance", _SHARD)
+        if sparse or version.shards:
+            # Without this, every task would write a tiny file into every partition.
+            rows = rows.hint("rebalance", *filter(None, [version.partition_by]))
         write = partial(rows.write.parquet, partitionBy=version.partition_by)
         return self._write_and_audit(write, version)
 

@@ -59,9 +59,6 @@ def intermediate_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions in the block read. Lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

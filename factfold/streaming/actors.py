@@ -16,7 +16,7 @@ from factfold.plans.actors.corrections import (
 from factfold.plans.actors.model import CURRENT_YEAR
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import cached, new_folder
+from factfold.sources.workspace import intermediate_steps, new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import drain
 
@@ -27,8 +27,8 @@ def follow_credit_updates(updates: DataFrame, location: str, year: int = CURRENT
     history = open_history(location, credits, year, sharded=True)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            keyed = quarantine_keyless(location, batch)
+        with intermediate_steps(credits.spark) as store:
+            keyed = quarantine_keyless(location, store(batch))
             apply_updates(credits, keyed)
             restate_history(history, credits, keyed, year)
 

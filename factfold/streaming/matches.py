@@ -16,7 +16,7 @@ from factfold.plans.matches.rankings import (
 )
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import cached, new_folder
+from factfold.sources.workspace import intermediate_steps, new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import apply_once, drain
 
@@ -55,7 +55,7 @@ def follow_killing_sprees(
     """Count sprees per map name from separate streams of awards and of matches, each sent once.
 
     Awards wait for their match as one total per match and are released when it comes. A
-    stream-stream join would instead keep every award for ever, a match's all in one task.
+    stream-stream join would keep every award for ever and send all of a match's to one task.
     """
     counts, waiting, arrived = (
         Table(awards.sparkSession, location, spec).create()
@@ -66,21 +66,20 @@ def follow_killing_sprees(
         sums = (F.sum(name).alias(name) for name in ("killing_spree_count", "medals_won"))
         return stored.unionByName(gains).groupBy("name").agg(*sums)
 
-    def release(pending: DataFrame, batch_id: int) -> None:
-        with cached(pending), cached(pending.join(arrived.read(), "match_id")) as due:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        is_award = F.col("is_award")
+        with intermediate_steps(counts.spark) as store:
+            batch = store(batch)
+            apply_once(arrived, batch_id, partial(arrived.append, batch.where(~is_award)))
+            sprees = award_totals(batch.where(is_award))
+            pending = store(accumulate(waiting.read(), sprees, ["match_id"], add))
+            due = store(pending.join(arrived.read(), "match_id"))
             gains = medal_totals_by_map(due, maps)
             unmatched = delete_matching(pending, due, ["match_id"])
             # In this order, a retry after a failure between the two finds the same pending awards.
             apply_once(counts, batch_id, partial(counts.merge, gains, add_counts))
             apply_once(waiting, batch_id, partial(waiting.replace, unmatched))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        is_award = F.col("is_award")
-        with cached(batch):
-            apply_once(arrived, batch_id, partial(arrived.append, batch.where(~is_award)))
-            sprees = award_totals(batch.where(is_award))
-            release(accumulate(waiting.read(), sprees, ["match_id"], add), batch_id)
-
     spree_awards = awards_of_medal(awards, medals, KILLING_SPREE)
     arrivals = spree_awards.select(F.lit(True).alias("is_award"), "match_id", "medal_count")
     arrivals = arrivals.unionByName(

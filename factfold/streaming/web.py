@@ -17,7 +17,7 @@ from factfold.plans.web.devices import (
 from factfold.plans.web.hosts import ARRAYS, HOST_MONTHS, HOSTS, load_host_days, load_hosts
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import cached, new_folder
+from factfold.sources.workspace import intermediate_steps, new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import apply_once, drain
 
@@ -70,7 +70,8 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
             .select(*visit, F.lit(True).alias("known"))
         )
         is_new = F.col("known").isNull()
-        with cached(batch.groupBy(*visit).count().join(known, visit, "left")) as visits:
+        with intermediate_steps(months.spark) as store:
+            visits = store(batch.groupBy(*visit).count().join(known, visit, "left"))
             metrics = dict(zip(ARRAYS, [F.sum("count"), F.count_if(is_new)]))
             gains = daily_metrics(visits, ["host"], F.col("visit_date"), metrics)
             fresh = visits.where(is_new).withColumn("month", month_start(F.col("visit_date")))

@@ -1,6 +1,7 @@
 """CSV files keep every value, and no delivered line gets lost."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -14,11 +15,16 @@ from factfold.sources.workspace import new_folder
 from tests.awkward_tables import CSV_FILES, TEXTS
 from tests.support import assert_matches_sql, rows_of
 
-tricky_texts = st.none() | st.text(' \t\r\n",\\#N\x00\N{BYTE ORDER MARK}é🎯', max_size=5)
+TRICKY_CHARACTERS = ' \t\r\n",\\#N\x00\N{BYTE ORDER MARK}é🎯'
+SHORT_TEXTS = ["".join(text) for n in range(4) for text in product(TRICKY_CHARACTERS, repeat=n)]
+
+tricky_texts = st.none() | st.text(TRICKY_CHARACTERS, max_size=5)
 
 
 @settings(max_examples=4, deadline=None, database=None)
 @example([(text, float("-inf"), datetime(2023, 3, 12, 2, 30, 0, 1), text) for text in TEXTS])
+@example([(text, None, None, text) for text in SHORT_TEXTS])
+@example([(None, None, datetime(year, 10, 10), None) for year in (1, 999, 1582, 9999)])
 @given(
     st.lists(
         st.tuples(tricky_texts, st.none() | st.floats(), st.none() | st.datetimes(), tricky_texts),
