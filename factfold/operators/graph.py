@@ -14,6 +14,9 @@ from factfold.functions.nulls import all_known
 from factfold.operators.skew import HotKeys, salted_join
 from factfold.sources.workspace import intermediate_steps, materialize, new_folder
 
+# A search that goes this deep drops the links it is done with, so a long tail scans only the rest.
+_LEVELS_BETWEEN_PRUNINGS = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``node, other`` the same ``label`` as all it is linked to.
@@ -91,23 +94,27 @@ def link_distances(links: DataFrame, member: str, item: str, sources: DataFrame)
     """Per reachable member, the fewest shared items between it and a source, as ``distance``.
 
     A breadth-first search that alternates between members and items. All neighbours of a level
-    lie in the next level or the one before, so the search never rereads what it visited earlier.
+    lie in the next level or the one before, so a step never reads what was visited earlier.
     """
     spark = links.sparkSession
     links = links.select(member, item).where(all_known(member, item))
     hot = {side: HotKeys.find(links, side) for side in (member, item)}
     folder = new_folder(spark, "distances")
-
-    def neighbours(level: DataFrame, side: str, visited: DataFrame) -> DataFrame:
-        reached = salted_join(links, level, [side], "left_semi", hot[side]).drop(side).distinct()
-        return reached.join(visited, visited.columns, "left_anti")
-
     members = materialize(sources.select(member), f"{folder}/distance=0")
     items = links.select(item).limit(0)
+
+    def neighbours(level: DataFrame, side: str, level_before: DataFrame) -> DataFrame:
+        found = salted_join(links, level, [side], "left_semi", hot[side]).drop(side).distinct()
+        return found.join(level_before, level_before.columns, "left_anti")
+
+    def reached() -> DataFrame:
+        return spark.read.schema(members.withColumn("distance", F.lit(0)).schema).parquet(folder)
+
     with intermediate_steps(spark) as store:
         for distance in count(1):
             items = store(neighbours(members, member, items))
+            if distance % _LEVELS_BETWEEN_PRUNINGS == 0:
+                links = store(salted_join(links, reached(), [member], "left_anti", hot[member]))
             members = materialize(neighbours(items, item, members), f"{folder}/distance={distance}")
             if members.isEmpty():
-                break
-    return spark.read.schema(members.withColumn("distance", F.lit(0)).schema).parquet(folder)
+                return reached()

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from factfold.cli import find_jobs, main
@@ -14,6 +17,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in find_jobs())
 
 
+def test_the_job_catalogue_is_complete():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(find_jobs())
+
+
 def test_a_job_takes_its_parameters_as_options(spark, awkward, location, tmp_path):
     output = str(tmp_path / "result")
     days = ["--first-day", "2023-02-28", "--last-day", "2023-03-01"]
