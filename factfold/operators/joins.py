@@ -1,6 +1,7 @@
 """Joins that spare the facts a shuffle: with small lookups, and between bucketed tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,23 @@ def bucketed_join(parent: DataFrame, facts: Sequence[DataFrame], key: str) -> Da
     Facts that share further columns avoid the shuffle only in a session that has
     ``spark.sql.requireAllClusterKeysForCoPartition`` off, as ``build_session`` does.
     """
-    hot_per_fact = [HotKeys.find(fact, key) for fact in facts]
-    hot_values = [value for hot in hot_per_fact for value in hot.values]
+    hot_values = [value for fact in facts for value in HotKeys.find(fact, key).values]
     is_hot = F.col(key).isin(hot_values)
 
-    merged, salted, hot_so_far = parent.where(~is_hot), parent.where(is_hot), HotKeys(key, {})
-    for fact, hot in zip(facts, hot_per_fact):
-        shared = [name for name in merged.columns if name in fact.columns]
-        merged = merged.join(fact.where(~is_hot).hint("merge"), shared)
-        salted = salted_join(salted, fact.where(is_hot), shared, "inner", hot_so_far, hot)
-        hot_so_far = HotKeys(key, {**hot_so_far.parts, **hot.parts})
-    return merged.unionByName(salted) if hot_values else merged
+    def shared(left: DataFrame, right: DataFrame) -> list[str]:
+        return [key, *(name for name in left.columns if name in right.columns and name != key)]
+
+    def merge(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.hint("merge"), shared(left, right))
+
+    def salt(left: DataFrame, right: DataFrame) -> DataFrame:
+        # A further join column already spreads a hot key, so only its own hot values need salt.
+        on = shared(left, right)
+        left_hot, right_hot = HotKeys.find(left, on[-1]), HotKeys.find(right, on[-1])
+        return salted_join(left, right, on, "inner", left_hot, right_hot)
+
+    tables = [parent, *facts]
+    merged = reduce(merge, (table.where(~is_hot) for table in tables))
+    if not hot_values:
+        return merged
+    return merged.unionByName(reduce(salt, (table.where(is_hot) for table in tables)))

@@ -6,15 +6,11 @@ from pyspark.sql import functions as F
 from factfold.functions.dates import date_of
 from factfold.functions.nulls import all_known
 from factfold.operators.skew import HotKeys, salted_join
+from factfold.sources.workspace import materialize
 
 
 def sessionize(
-    events: DataFrame,
-    key: str,
-    time: str,
-    idle_minutes: int,
-    distinct: str,
-    hot: HotKeys | None = None,
+    events: DataFrame, key: str, time: str, idle_minutes: int, distinct: str
 ) -> DataFrame:
     """One row per key and run of events at most ``idle_minutes`` apart.
 
@@ -26,7 +22,7 @@ def sessionize(
     key's slots have to meet in one task, and the calendar bounds those.
     """
     known = events.where(all_known(key, time))
-    hot = HotKeys.find(known, key) if hot is None else hot
+    hot = HotKeys.find(known, key)
     is_hot = F.col(key).isin(hot.values)
 
     def with_session_start(spans: DataFrame) -> DataFrame:
@@ -50,7 +46,7 @@ def sessionize(
     if not hot:
         return ordinary
 
-    pieces = (
+    pieces = materialize(
         known.where(is_hot)
         .groupBy(key, _slot(time, idle_minutes).alias("_slot"), distinct)
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_events"))
@@ -59,7 +55,7 @@ def sessionize(
         F.min("_first").alias("_first"), F.max("_last").alias("_last")
     )
     starts = with_session_start(slots).select(key, "_slot", "session_start")
-    return ordinary.union(summarize(salted_join(pieces, starts, [key, "_slot"], "inner", hot)))
+    return ordinary.union(summarize(salted_join(pieces, starts, ["_slot", key])))
 
 
 def _slot(time: str, minutes: int) -> Column:

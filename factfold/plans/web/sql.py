@@ -91,7 +91,7 @@ SELECT user_id, device_id, browser_type, d AS activity_date, json_kind FROM arch
 REGISTERED_BROWSER_DAYS = f"""
 WITH {_HITS}
 SELECT user_id, device_id, devices.browser_type, list(DISTINCT d ORDER BY d) AS activity_dates
-FROM hits JOIN devices USING (device_id)
+FROM hits JOIN (SELECT DISTINCT device_id, browser_type FROM devices) devices USING (device_id)
 WHERE month = '2023-01-01' AND user_id IS NOT NULL AND devices.browser_type IS NOT NULL
 GROUP BY ALL
 """

@@ -92,6 +92,15 @@ def test_a_three_way_join_with_a_hot_key_on_either_side(spark, skewed, partners)
     assert checksum(bucketed_join(parent, [partners, skewed], "key")) == expected
 
 
+def test_a_key_that_is_hot_on_both_sides_is_not_replicated_if_a_second_column_spreads_it(
+    spark, skewed
+):
+    parent, other = spark.range(500).toDF("key"), skewed.withColumn("figure", F.col("id") % 7)
+    joined = bucketed_join(parent, [skewed, other], "key")
+    assert checksum(joined) == checksum(parent.join(other, "key"))
+    assert physical_plan(joined).count("Generate explode") == 1, "only the parent is repeated"
+
+
 def test_a_lookup_is_broadcast_only_below_the_size_limit(skewed, partners):
     small = broadcast_enrich(skewed, partners, "key")
     large = broadcast_enrich(skewed, partners, "key", max_bytes=1_000)
