@@ -14,6 +14,7 @@ from factfold.session import build_session
 
 _JOB_PARAMETERS = ["spark", "data_dir"]
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
+_OPTION_HELP = {"location": "folder of the stored tables; by default a new scratch folder"}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -49,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=_OPTION_TYPES.get(parameter.annotation, str),
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )
     return parser
 

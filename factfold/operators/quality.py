@@ -1,6 +1,6 @@
 """Key, not-null and label checks, which Parquet does not enforce by itself."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -26,6 +26,15 @@ class Constraints:
     def __bool__(self) -> bool:
         return bool(self.key or self.not_null or self.labels)
 
+    def row_rules(self) -> dict[str, Column]:
+        """For each declared rule that one row can break by itself, whether it does."""
+        checks = {
+            "null_key": [F.isnull(name) for name in self.key],
+            "null_value": [F.isnull(name) for name in self.not_null],
+            "bad_label": [~F.col(name).isin(*labels) for name, labels in self.labels.items()],
+        }
+        return {rule: reduce(or_, broken) for rule, broken in checks.items() if broken}
+
 
 def constraint_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """One row of ``rule, violations`` per declared rule, from a single scan.
@@ -35,35 +44,32 @@ def constraint_violations(rows: DataFrame, constraints: Constraints) -> DataFram
     """
     if not constraints:
         raise ValueError("no constraint to check")
-    null_key = _any(F.col(name).isNull() for name in constraints.key)
-    broken = {}
-    if constraints.key:
-        broken["null_key"] = null_key
-    if constraints.not_null:
-        broken["null_value"] = _any(F.col(name).isNull() for name in constraints.not_null)
-    if constraints.labels:
-        broken["bad_label"] = _any(
-            ~F.col(name).isin(*labels) for name, labels in constraints.labels.items()
-        )
-
+    rules = constraints.row_rules()
     per_key = rows.groupBy(*constraints.key).agg(
         F.count("*").alias("_rows"),
-        *(F.count_if(condition).alias(rule) for rule, condition in broken.items()),
+        *(F.count_if(is_broken).alias(rule) for rule, is_broken in rules.items()),
     )
-    totals = [total(rule).alias(rule) for rule in broken]
+    totals = [total(rule).alias(rule) for rule in rules]
     if constraints.key:
-        totals.append(F.count_if(~null_key & (F.col("_rows") > 1)).alias("duplicate_key"))
+        is_repeated = ~rules["null_key"] & (F.col("_rows") > 1)
+        totals.append(F.count_if(is_repeated).alias("duplicate_key"))
     return per_key.agg(*totals).unpivot([], None, "rule", "violations")
 
 
 def enforce(rows: DataFrame, constraints: Constraints, table_name: str) -> None:
     """Raise ``ConstraintError`` if the rows break any constraint."""
-    if not constraints:
+    if not constraints or not _may_violate(rows, constraints):
         return
     broken = dict(constraint_violations(rows, constraints).where("violations > 0").collect())
     if broken:
         raise ConstraintError(f"{table_name}: {broken}")
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _may_violate(rows: DataFrame, constraints: Constraints) -> bool:
+    """A check that misses nothing and shuffles 96 bits of hash in place of each key."""
+    is_broken = reduce(or_, constraints.row_rules().values())
+    if not constraints.key:
+        return not rows.where(is_broken).isEmpty()
+    per_hash = rows.groupBy(F.xxhash64(*constraints.key), F.hash(*constraints.key))
+    is_suspect = (F.count("*") > 1) | F.bool_or(is_broken)
+    return not per_hash.agg(is_suspect.alias("_suspect")).where("_suspect").isEmpty()

@@ -71,13 +71,21 @@ def top_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_maps_by_medal(spark: SparkSession, data_dir: str, medal: str = KILLING_SPREE) -> DataFrame:
-    """Map names, ranked by the awards of one medal that were won on them."""
+def top_maps_by_medal(
+    spark: SparkSession,
+    data_dir: str,
+    medal: str = KILLING_SPREE,
+    rank_by: str = "killing_spree_count",
+) -> DataFrame:
+    """Map names, ranked by the awards of one medal that were won on them.
+
+    With ``rank_by="medals_won"``, an award weighs as often as it was won in its match.
+    """
     facts = MatchFacts.read(spark, data_dir)
     medals, maps = read_input(spark, data_dir, "medals"), read_input(spark, data_dir, "maps")
     by_match = award_totals(awards_of_medal(facts.awards, medals, medal))
     by_map = medal_totals_by_map(by_match.join(facts.matches, "match_id"), maps)
-    return number_rows(by_map, best_first("killing_spree_count", "name"))
+    return number_rows(by_map, best_first(rank_by, "name"))
 
 
 def top_players_per_playlist(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

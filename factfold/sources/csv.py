@@ -24,23 +24,22 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n")
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    line_end: str | None = "\n",
-) -> DataFrame:
-    """Read CSV files with headers. A malformed record or an unexpected header is an error.
+def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
+    """Read CSV files with headers. A malformed record is an error.
 
-    An empty field is null and a quoted empty field is the empty string. Fields may hold line
-    breaks, so each file is read by one task. Without a schema, an extra pass infers the types.
-    With ``line_end=None`` the line ending is detected per file.
+    The DDL ``columns`` are found by name, so the files may have others too, in any order. Without
+    them, an extra pass infers the types of all columns. An empty field is null and a quoted empty
+    field is the empty string. Fields may hold line breaks, so each file is read by one task.
     """
     # Spark takes "" for null unless the null marker is some other text, here one that never occurs.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
-    return reader.csv(
-        path, schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end
+    reader = spark.read.options(
+        **_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST", enforceSchema=False
     )
+    if columns is None:
+        return reader.csv(path, inferSchema=True)
+    declared = {column.name: column for column in StructType.fromDDL(columns)}
+    schema = StructType([declared.get(column.name, column) for column in reader.csv(path).schema])
+    return reader.csv(path, schema).select(*declared)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes shows up any result that depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[8]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

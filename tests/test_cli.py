@@ -22,6 +22,13 @@ def test_the_job_catalogue_is_complete():
     assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(find_jobs())
 
 
+def test_a_result_is_shown_without_an_output_folder(spark, typical, capsys):
+    main(["top_maps_by_medal", typical, "--rank-by", "medals_won"])
+    shown = re.findall(r"(\d+)\| *(\d+)\|$", capsys.readouterr().out, re.MULTILINE)
+    won = [int(medals) for medals, _ in sorted(shown, key=lambda row: int(row[1]))]
+    assert len(set(won)) > 1 and won == sorted(won, reverse=True)
+
+
 def test_a_job_takes_its_parameters_as_options(spark, awkward, location, tmp_path):
     output = str(tmp_path / "result")
     days = ["--first-day", "2023-02-28", "--last-day", "2023-03-01"]

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from factfold.plans.matches import analysis, intake, sql
 from factfold.sources.csv import read_csv, read_lines, write_csv
@@ -35,13 +36,13 @@ def test_values_survive_writing_and_reading(spark, rows):
     original = spark.createDataFrame(rows, "a string, b double, c timestamp_ntz, d string")
     folder = new_folder(spark)
     write_csv(original, folder)
-    restored = read_csv(spark, folder, original.schema).collect()
+    restored = read_csv(spark, folder, original.schema.toDDL()).collect()
     assert sorted(map(repr, restored)) == sorted(map(repr, original.collect()))
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"name,kills,damage\r\nx,1,2.5\r\n")
-    inferred = read_csv(spark, str(tmp_path), line_end=None)
+    inferred = read_csv(spark, str(tmp_path))
     assert inferred.dtypes == [("name", "string"), ("kills", "int"), ("damage", "double")]
 
 
@@ -59,9 +60,17 @@ def test_columns_without_values_are_inferred_as_text(spark, empty):
     assert set(rows_of(inferred)) == {("string",)}
 
 
+def test_declared_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'kills,rank,name\r\n7,high,"x, y"\r\n')
+    assert rows_of(read_csv(spark, str(tmp_path), "name string, kills int")) == [("x, y", 7)]
+    with pytest.raises(AnalysisException, match="deaths"):
+        read_csv(spark, str(tmp_path), "name string, deaths int")
+
+
 @pytest.mark.parametrize("content", ["name,kills\nx,many\n", "kills,name\n1,2\n"])
-def test_a_malformed_value_or_unexpected_header_is_an_error(spark, tmp_path, content):
-    (tmp_path / "a.csv").write_text(content)
+def test_a_malformed_value_or_a_differing_header_is_an_error(spark, tmp_path, content):
+    (tmp_path / "a.csv").write_text("name,kills\n3,4\n")
+    (tmp_path / "b.csv").write_text(content)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), "name string, kills int").collect()
 
