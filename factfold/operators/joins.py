@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import total
-from factfold.operators.skew import HotKeys, salted_join
+from factfold.operators.skew import HotKeys, many_to_many_join, salted_join
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -48,10 +48,7 @@ def bucketed_join(parent: DataFrame, facts: Sequence[DataFrame], key: str) -> Da
         return left.join(right.hint("merge"), shared(left, right))
 
     def salt(left: DataFrame, right: DataFrame) -> DataFrame:
-        # A further join column already spreads a hot key, so only its own hot values need salt.
-        on = shared(left, right)
-        left_hot, right_hot = HotKeys.find(left, on[-1]), HotKeys.find(right, on[-1])
-        return salted_join(left, right, on, "inner", left_hot, right_hot)
+        return many_to_many_join(left, right, shared(left, right))
 
     tables = [parent, *facts]
     merged = reduce(merge, (table.where(~is_hot) for table in tables))

@@ -61,17 +61,11 @@ class HotKeys:
         # Unlike a random number this repeats when a task is retried. The partition id spreads
         # identical rows.
         mixed = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._salted(rows, salt, F.pmod(mixed, self._part_count()).cast("int"))
+        return rows.withColumn(salt, F.pmod(mixed, self._part_count()).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat every row once for each part of its key."""
-        return self._salted(rows, salt, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
-
-    def _salted(self, rows: DataFrame, salt: str, part: Column) -> DataFrame:
-        # Deriving the key anew makes Spark forget any partitioning by it, which it might otherwise
-        # reuse for the join, ignoring the salt.
-        same_key = F.when(F.col(salt) >= 0, F.col(self.column))
-        return rows.withColumn(salt, part).withColumn(self.column, same_key)
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
 
     def _part_count(self) -> Column:
         key = F.col(self.column)
@@ -107,4 +101,21 @@ def salted_join(
         right = right_hot.split(right, "_right_salt")
         left = right_hot.replicate(left, "_right_salt")
         salts.append("_right_salt")
+    if salts:
+        # Deriving the keys anew makes Spark forget any partitioning by them, which it might
+        # otherwise reuse for the join, ignoring the salt.
+        same_keys = {name: F.when(F.col(salts[0]) >= 0, F.col(name)) for name in on}
+        left, right = left.withColumns(same_keys), right.withColumns(same_keys)
     return left.join(right, [*on, *salts], how).drop(*salts)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may have hot keys.
+
+    These are looked for in all join columns together. A value that is frequent in only one of them
+    is spread by the others already, and repeating its many partners would be wasted.
+    """
+    whole_key = F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in on))
+    left, right = left.withColumn("_hash", whole_key), right.withColumn("_hash", whole_key)
+    hot = HotKeys.find(left, "_hash"), HotKeys.find(right, "_hash")
+    return salted_join(left, right, [*on, "_hash"], "inner", *hot).drop("_hash")

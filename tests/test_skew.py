@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from factfold.operators.joins import broadcast_enrich, bucketed_join
 from factfold.operators.layout import partition_profile
 from factfold.operators.ranking import number_rows
-from factfold.operators.skew import HotKeys, salted_join
+from factfold.operators.skew import HotKeys, many_to_many_join, salted_join
 from factfold.plans.actors import reports as actor_reports
 from factfold.plans.actors import sql as actors_sql
 from factfold.plans.games import box_scores
@@ -92,13 +92,23 @@ def test_a_three_way_join_with_a_hot_key_on_either_side(spark, skewed, partners)
     assert checksum(bucketed_join(parent, [partners, skewed], "key")) == expected
 
 
-def test_a_key_that_is_hot_on_both_sides_is_not_replicated_if_a_second_column_spreads_it(
-    spark, skewed
-):
-    parent, other = spark.range(500).toDF("key"), skewed.withColumn("figure", F.col("id") % 7)
-    joined = bucketed_join(parent, [skewed, other], "key")
-    assert checksum(joined) == checksum(parent.join(other, "key"))
-    assert physical_plan(joined).count("Generate explode") == 1, "only the parent is repeated"
+def test_a_value_that_is_frequent_in_one_join_column_only_is_not_replicated(skewed):
+    other = skewed.withColumn("figure", F.col("id") % 7)
+    joined = many_to_many_join(skewed, other, ["key", "id"])
+    assert checksum(joined) == checksum(other.where("key IS NOT NULL"))
+    assert "Generate" not in physical_plan(joined)
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(skewed, partners):
+    hot = HotKeys("key", {0: 4, 1: 2}), HotKeys("key", {0: 3, 2: 2})
+    joined = salted_join(skewed, partners, ["key"], "inner", *hot)
+    assert checksum(joined) == checksum(skewed.join(partners, "key"))
+
+
+def test_keys_of_different_widths_still_meet(skewed, partners):
+    narrow = partners.withColumn("key", F.col("key").cast("int"))
+    joined = many_to_many_join(skewed, narrow, ["key"])
+    assert checksum(joined) == checksum(skewed.join(partners, "key"))
 
 
 def test_a_lookup_is_broadcast_only_below_the_size_limit(skewed, partners):
