@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factfold.functions.nulls import all_known
 from factfold.operators.skew import HotKeys, salted_join
-from factfold.sources.workspace import intermediate_steps, materialize, new_folder
+from factfold.runtime.workspace import intermediate_steps, materialize, new_folder
 
 # A search that goes this deep drops the links it is done with, so a long tail scans only the rest.
 _LEVELS_BETWEEN_PRUNINGS = 6

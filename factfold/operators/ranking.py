@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factfold.sources.workspace import materialize
+from factfold.runtime.workspace import materialize
 
 
 def best_first(score: str, tie_break: str) -> list[Column]:

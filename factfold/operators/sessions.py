@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from factfold.functions.dates import date_of
 from factfold.functions.nulls import all_known
 from factfold.operators.skew import HotKeys, salted_join
-from factfold.sources.workspace import materialize
+from factfold.runtime.workspace import materialize
 
 
 def sessionize(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from factfold.operators.merge import delete_matching, upsert
 from factfold.operators.scd import history_changes
 from factfold.plans.actors.model import ACTORS_HISTORY, CURRENT_YEAR, history_as_of, yearly_rollup
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
 
 # A credit remembers the update that it came from, so an older one cannot overwrite it later.
 CREDITS = TableSpec(

@@ -20,9 +20,9 @@ from factfold.plans.actors.model import (
     yearly_rollup,
     yearly_states,
 )
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import new_folder
 
 
 def seed_snapshot(actors: Table, credits: DataFrame, year: int) -> None:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factfold.plans.actors.model import CURRENT_YEAR
-from factfold.sources.files import unique_path
+from factfold.runtime.files import unique_path
+from factfold.runtime.workspace import materialize, new_folder
 from factfold.sources.inputs import read_input
-from factfold.sources.workspace import materialize, new_folder
 
 # Numbers of films at which an actor's own mean is trusted as much as that of everybody. The
 # regression chooses among them.

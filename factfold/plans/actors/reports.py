@@ -16,9 +16,9 @@ from factfold.plans.actors.model import (
     yearly_rollup,
     yearly_states,
 )
+from factfold.runtime.workspace import materialize, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import materialize, new_folder
 
 
 def _class_label() -> Column:

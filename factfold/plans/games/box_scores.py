@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import total
 from factfold.operators.dedup import dedup_keep_first, surplus_rows
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
 
 BOX_SCORE_KEY = ("game_id", "team_id", "player_id")
 

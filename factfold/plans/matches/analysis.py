@@ -16,10 +16,10 @@ from factfold.plans.matches.rankings import (
     medal_totals_by_map,
     play_counts,
 )
+from factfold.runtime.files import unique_path
+from factfold.runtime.workspace import in_parallel, new_folder, small_table
 from factfold.sources.csv import read_csv, write_csv
-from factfold.sources.files import unique_path
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
-from factfold.sources.workspace import in_parallel, new_folder, small_table
 
 CSV_TABLES = (*FACT_TABLES, "medals", "maps")
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from factfold.operators.joins import broadcast_enrich, bucketed_join
 from factfold.operators.skew import salted_join
+from factfold.runtime.workspace import in_parallel, new_folder
 from factfold.sources.bucketed import BucketedTable
 from factfold.sources.inputs import read_input
-from factfold.sources.workspace import in_parallel, new_folder
 
 BUCKETS = 16
 FACT_TABLES = ("match_details", "played_matches", "medals_matches_players")

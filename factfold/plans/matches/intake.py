@@ -7,12 +7,12 @@ from factfold.operators.dedup import dedup_keep_first
 from factfold.operators.merge import delete_matching
 from factfold.operators.records import infer_schemas, parse_records
 from factfold.plans.matches.facts import BUCKETS
+from factfold.runtime.files import unique_path
+from factfold.runtime.workspace import cached, new_folder
 from factfold.sources.bucketed import BucketedTable
 from factfold.sources.csv import RECORD_END, read_lines, write_lines
-from factfold.sources.files import unique_path
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import cached, new_folder
 
 PERFORMANCE = TableSpec("player_performance", INPUT_SCHEMAS["match_details"])
 BAD_PERFORMANCE_LINES = TableSpec(

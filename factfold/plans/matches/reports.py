@@ -9,9 +9,9 @@ from factfold.functions.nulls import all_known
 from factfold.operators.joins import broadcast_enrich
 from factfold.operators.reduced import daily_metrics, reduce_monthly
 from factfold.plans.matches.facts import MatchFacts, detail_totals, with_match
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
 
 APPEARANCE = ["match_id", "player_gamertag"]
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factfold.functions.nulls import all_known
-from factfold.sources import files
+from factfold.runtime import files
+from factfold.runtime.workspace import cached, in_parallel, materialize, new_folder
 from factfold.sources.inputs import read_input
-from factfold.sources.workspace import cached, in_parallel, materialize, new_folder
 
 FIGURES = ("kills", "headshots", "assists", "deaths")
 AVERAGES = tuple(f"avg_{figure}" for figure in FIGURES)

@@ -17,9 +17,9 @@ from factfold.plans.web.hosts import (
     load_host_days,
     load_hosts,
 )
+from factfold.runtime.workspace import in_parallel, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import in_parallel, new_folder
 
 TARGETS = (USER_DEVICES, HOSTS, HOST_MONTHS)
 

@@ -20,9 +20,9 @@ from factfold.operators.activity import (
 from factfold.operators.dedup import dedup_keep_first
 from factfold.operators.scd import Scd2, scd2_backfill, scd2_increment
 from factfold.operators.skew import HotKeys, salted_join
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
 
 # The days that the device jobs load by default.
 FIRST_DAY = date(2023, 1, 1)

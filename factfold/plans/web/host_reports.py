@@ -11,9 +11,9 @@ from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_mon
 from factfold.operators.sketches import daily_sketches, united_estimate
 from factfold.operators.skew import salted_join
 from factfold.plans.web.hosts import ARRAYS, HOST_MONTHS, host_datelists, host_days, load_host_days
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
 
 VISITOR_SKETCHES = TableSpec(
     "host_visitor_sketches", "host string, activity_date date, hits bigint, sketch binary"

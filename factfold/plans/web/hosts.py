@@ -12,9 +12,9 @@ from factfold.functions.dates import date_of, within_days
 from factfold.functions.nulls import all_known
 from factfold.operators.activity import activity_datelist, cumulate_datelist
 from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_monthly
+from factfold.runtime.workspace import intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import intermediate_steps, new_folder
 
 HOST_DATES = "host_activity_datelist"
 ARRAYS = ("hit_array", "unique_visitors_array")

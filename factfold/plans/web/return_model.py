@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factfold.plans.web.users import user_datelists
-from factfold.sources.files import unique_path
+from factfold.runtime.files import unique_path
+from factfold.runtime.workspace import materialize, new_folder
 from factfold.sources.inputs import read_input
-from factfold.sources.workspace import materialize, new_folder
 
 
 def return_examples(lists: DataFrame, as_of: date, past_days: int, future_days: int) -> DataFrame:

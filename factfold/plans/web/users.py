@@ -14,9 +14,9 @@ from factfold.operators.engagement import (
 from factfold.operators.graph import linked_groups
 from factfold.operators.sessions import sessionize
 from factfold.operators.sketches import daily_sketches, rolling_estimates
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import new_folder
 
 # Lengths in days of the windows for daily, weekly and four-week active users.
 ACTIVE_WINDOWS = (1, 7, 28)

@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factfold.sources.files import OwnFolder, unique_path
+from factfold.runtime.files import OwnFolder, unique_path
 
 _CONCURRENT_ACTIONS = 6
 

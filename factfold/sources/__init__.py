@@ -1 +1 @@
-"""Readers for the input tables, stored target tables and scratch space."""
+"""Readers for the input tables and CSV files, and the stored target tables."""

@@ -5,7 +5,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factfold.sources.files import unique_path
+from factfold.runtime.files import unique_path
 
 
 class BucketedTable:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from factfold.operators.merge import delete_matching
 from factfold.operators.quality import Constraints, enforce
-from factfold.sources import files
+from factfold.runtime import files
 
 _SHARD = "shard"
 _WHOLE_TABLE = "all"

@@ -14,9 +14,9 @@ from factfold.plans.actors.corrections import (
     restate_history,
 )
 from factfold.plans.actors.model import CURRENT_YEAR
+from factfold.runtime.workspace import intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import intermediate_steps, new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import drain
 

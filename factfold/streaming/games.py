@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from factfold.plans.games.box_scores import GAME_DETAILS, first_loaded
+from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.sources.workspace import new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import drain
 

@@ -14,9 +14,9 @@ from factfold.plans.matches.rankings import (
     awards_of_medal,
     medal_totals_by_map,
 )
+from factfold.runtime.workspace import intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import intermediate_steps, new_folder
 from factfold.streaming.replay import replay
 from factfold.streaming.runner import apply_once, drain
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factfold.sources import files
-from factfold.sources.workspace import shared_root
+from factfold.runtime import files
+from factfold.runtime.workspace import shared_root
 
 
 def read_inbox(

@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from factfold.plans.matches import analysis, intake, sql
+from factfold.runtime.workspace import new_folder
 from factfold.sources.csv import read_csv, read_lines, write_csv
 from factfold.sources.tables import Table
-from factfold.sources.workspace import new_folder
 from tests.awkward_tables import CSV_FILES, TEXTS
 from tests.support import assert_matches_sql, rows_of
 
@@ -22,7 +22,7 @@ SHORT_TEXTS = ["".join(text) for n in range(4) for text in product(TRICKY_CHARAC
 tricky_texts = st.none() | st.text(TRICKY_CHARACTERS, max_size=5)
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @example([(text, float("-inf"), datetime(2023, 3, 12, 2, 30, 0, 1), text) for text in TEXTS])
 @example([(text, None, None, text) for text in SHORT_TEXTS])
 @example([(None, None, datetime(year, 10, 10), None) for year in (1, 999, 1582, 9999)])

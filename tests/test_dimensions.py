@@ -85,7 +85,7 @@ def runs_of(colours: dict) -> set[tuple]:
     return {(*run[0][:2], run[0][3], run[-1][3]) for run in runs}
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(
     st.dictionaries(
         st.tuples(st.integers(0, 12), st.integers(1, 5)),

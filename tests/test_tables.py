@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from factfold.operators.merge import delete_matching, insert_ignore, upsert
 from factfold.operators.quality import ConstraintError
-from factfold.sources import files
+from factfold.runtime import files
+from factfold.runtime.workspace import materialize, shared_root
 from factfold.sources.bucketed import BucketedTable
 from factfold.sources.tables import Table, TableSpec
-from factfold.sources.workspace import materialize, shared_root
 from tests.support import physical_plan, rows_of
 
 COLUMNS = "id int, year int NOT NULL, colour string"
