@@ -1,6 +1,7 @@
 """The learned jobs beat their baselines on held-out data, and the future never informs them."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -108,3 +109,19 @@ def test_identical_players_share_one_style(spark, tmp_path):
     details = [("match", player, 1, 1, 1.0, 1, 1) for player in "abc"]
     players = player_style_clusters(spark, write_inputs(tmp_path, match_details=details))
     assert rows_of(players.select("style_id")) == [(0,)] * 3
+
+
+def test_two_kinds_of_player_get_two_styles(spark, tmp_path):
+    details = [("match", player, kills, 1, 1.0, 1, 1) for player, kills in zip("abc", (1, 1, 9))]
+    players = player_style_clusters(spark, write_inputs(tmp_path, match_details=details))
+    assert rows_of(players.select("player_gamertag", "style_id")) == [("a", 0), ("b", 0), ("c", 1)]
+
+
+def test_a_single_training_example_is_enough(spark, tmp_path):
+    data_dir = write_inputs(
+        tmp_path,
+        actor_films=[("A", "a", "t", y, 1, Decimal(y - 2015), str(y)) for y in (2019, 2020, 2021)],
+        web_events=[(1, 1, "b", "h", "/", datetime(2023, 1, day), None) for day in (1, 20)],
+    )
+    assert rows_of(actor_rating_forecast(spark, data_dir)) == [("a", 4.5, 6.0, 5.5)]
+    assert rows_of(user_return_model(spark, data_dir)) == [(1, 2, False, 1.0)]
