@@ -63,12 +63,10 @@ def fit_styles(players: DataFrame, styles: int) -> StyleModel:
         return single_style
 
     features = array_to_vector(F.array(*single_style.point())).alias("features")
+    # The block solver fails when there are fewer distinct points than styles.
+    starts = [KMeans(k=styles, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in _SEEDS]
     with cached(players.select(features)) as points:
-        fits = in_parallel(
-            players.sparkSession,
-            lambda seed: KMeans(k=styles, seed=seed, maxIter=50, tol=0.01).fit(points),
-            _SEEDS,
-        )
+        fits = in_parallel(players.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return StyleModel(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
 

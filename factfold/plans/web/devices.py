@@ -216,13 +216,19 @@ def weekly_browsers(hits: DataFrame) -> DataFrame:
     return dedup_keep_first(weekly, ["device_id", "week"], latest_first).drop("event_time")
 
 
-def advance_browser_history(history: Table, hits: DataFrame, week: date) -> None:
-    """Advance the stored history by the week starting on the given Monday, unless it has that."""
-    if history.progress().get("week", "") >= week.isoformat():
-        return
-    snapshot = weekly_browsers(hits.where(within_days("event_time", first=week)))
-    versions = scd2_increment(history.read(), snapshot, BROWSER_VERSIONS, week)
-    history.replace(versions, progress={"week": week.isoformat()})
+def backfill_browser_history(history: Table, hits: DataFrame, next_week: date) -> None:
+    """Rebuild the stored history from all weeks before the one starting on the given Monday."""
+    earlier = hits.where(within_days("event_time", last=next_week - timedelta(days=1)))
+    versions = scd2_backfill(weekly_browsers(earlier), BROWSER_VERSIONS)
+    history.replace(versions, progress={"next_week": next_week.isoformat()})
+
+
+def advance_browser_history(history: Table, hits: DataFrame, through: date) -> None:
+    """Add each week that the history lacks, up to the one with the given day, from its own hits."""
+    while (week := date.fromisoformat(history.progress()["next_week"])) <= through:
+        in_week = hits.where(within_days("event_time", week, week + timedelta(days=6)))
+        versions = scd2_increment(history.read(), weekly_browsers(in_week), BROWSER_VERSIONS, week)
+        history.replace(versions, progress={"next_week": (week + timedelta(weeks=1)).isoformat()})
 
 
 def device_browser_scd(
@@ -234,9 +240,7 @@ def device_browser_scd(
     """
     hits = read_input(spark, data_dir, "web_events").where(all_known("device_id", "event_time"))
     history = Table(spark, location or new_folder(spark), BROWSER_HISTORY).create()
-    latest_week = hits.agg(week_start(F.max(date_of("event_time")))).first()[0] or FIRST_DAY
-    eve = latest_week - timedelta(days=1)
-    earlier = weekly_browsers(hits.where(within_days("event_time", last=eve)))
-    history.replace(scd2_backfill(earlier, BROWSER_VERSIONS), progress={"week": eve.isoformat()})
-    advance_browser_history(history, hits, latest_week)
+    if latest_week := hits.agg(week_start(F.max(date_of("event_time")))).first()[0]:
+        backfill_browser_history(history, hits, next_week=latest_week)
+        advance_browser_history(history, hits, through=latest_week)
     return history.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factfold.functions.json_dates import parse_datemap
 from factfold.operators.activity import cumulate_datemap, datelist_int
 from factfold.operators.reduced import expand_monthly, reduce_monthly
+from factfold.operators.scd import expand_versions
 from factfold.plans.web import daily_run, devices, hosts, sql
 from factfold.plans.web.devices import ACTIVITY, PAIR
 from factfold.plans.web.hosts import ARRAYS
@@ -107,6 +108,21 @@ def test_a_rerun_on_the_same_tables_changes_nothing(spark, awkward, location, jo
     assert_matches_sql(job(spark, awkward, location), expected, awkward)
 
 
+def test_advancing_by_weeks_equals_a_rebuild_and_expands_to_the_weekly_rows(
+    spark, awkward, location
+):
+    hits = read_input(spark, awkward, "web_events")
+    history = Table(spark, location, devices.BROWSER_HISTORY).create()
+    devices.backfill_browser_history(history, hits, next_week=date(2023, 2, 20))
+    for _ in range(2):
+        devices.advance_browser_history(history, hits, through=date(2023, 3, 12))
+    assert_matches_sql(history.read(), sql.BROWSER_HISTORY, awkward)
+
+    weekly = devices.weekly_browsers(hits)
+    expanded = expand_versions(history.read(), devices.BROWSER_VERSIONS)
+    assert rows_of(expanded.select(*weekly.columns)) == rows_of(weekly)
+
+
 def test_loading_a_day_leaves_other_months_untouched(spark, awkward, location):
     hits = read_input(spark, awkward, "web_events")
     table = Table(spark, location, hosts.HOST_MONTHS).create()
