@@ -19,6 +19,7 @@ from factfold.operators.cumulative import (
 from factfold.operators.scd import Scd2, merge_spans
 from factfold.sources.tables import TableSpec
 
+# The year that the actor jobs load, or report through, by default.
 CURRENT_YEAR = 2021
 
 # The mean rating that a year must exceed for each class.

@@ -16,7 +16,9 @@ from factfold.runtime.workspace import in_parallel, new_folder
 from factfold.sources.bucketed import BucketedTable
 from factfold.sources.inputs import read_input
 
+# The default number of buckets for each fact table.
 BUCKETS = 16
+
 FACT_TABLES = ("match_details", "played_matches", "medals_matches_players")
 
 # What a detail row records about a player's match.

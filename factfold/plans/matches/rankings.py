@@ -10,6 +10,7 @@ from factfold.operators.ranking import best_first, number_rows, top_k
 from factfold.plans.matches.facts import MatchFacts, with_match
 from factfold.sources.inputs import read_input
 
+# The exact name of the medal that the spree reports count.
 KILLING_SPREE = "Killing Spree"
 
 

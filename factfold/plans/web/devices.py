@@ -4,7 +4,7 @@ import calendar
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factfold.functions.datelists import datemap_entries
@@ -28,6 +28,8 @@ from factfold.sources.tables import Table, TableSpec
 FIRST_DAY = date(2023, 1, 1)
 LAST_DAY = date(2023, 1, 31)
 
+_WEEK = timedelta(weeks=1)
+
 PAIR = ("user_id", "device_id")
 ACTIVITY = "device_activity_datelist"
 
@@ -56,7 +58,7 @@ BROWSER_VERSIONS = Scd2(
     tracked=("browser_type",),
     start="start_week",
     end="end_week",
-    step=7,
+    step=_WEEK.days,
 )
 
 
@@ -216,19 +218,25 @@ def weekly_browsers(hits: DataFrame) -> DataFrame:
     return dedup_keep_first(weekly, ["device_id", "week"], latest_first).drop("event_time")
 
 
-def backfill_browser_history(history: Table, hits: DataFrame, next_week: date) -> None:
-    """Rebuild the stored history from all weeks before the one starting on the given Monday."""
-    earlier = hits.where(within_days("event_time", last=next_week - timedelta(days=1)))
-    versions = scd2_backfill(weekly_browsers(earlier), BROWSER_VERSIONS)
-    history.replace(versions, progress={"next_week": next_week.isoformat()})
+def _until_end_of(week: date) -> Column:
+    return date_of("event_time") < F.date_add(F.lit(week.isoformat()), _WEEK.days)
+
+
+def backfill_browser_history(history: Table, hits: DataFrame, last_week: date) -> None:
+    """Rebuild the stored history through the week that starts on the given Monday."""
+    weeks = weekly_browsers(hits.where(_until_end_of(last_week)))
+    versions = scd2_backfill(weeks, BROWSER_VERSIONS)
+    history.replace(versions, progress={"week": last_week.isoformat()})
 
 
 def advance_browser_history(history: Table, hits: DataFrame, through: date) -> None:
     """Add each week that the history lacks, up to the one with the given day, from its own hits."""
-    while (week := date.fromisoformat(history.progress()["next_week"])) <= through:
-        in_week = hits.where(within_days("event_time", week, week + timedelta(days=6)))
+    week = date.fromisoformat(history.progress()["week"])
+    while through - week >= _WEEK:
+        week += _WEEK
+        in_week = hits.where(within_days("event_time", first=week) & _until_end_of(week))
         versions = scd2_increment(history.read(), weekly_browsers(in_week), BROWSER_VERSIONS, week)
-        history.replace(versions, progress={"next_week": (week + timedelta(weeks=1)).isoformat()})
+        history.replace(versions, progress={"week": week.isoformat()})
 
 
 def device_browser_scd(
@@ -241,6 +249,6 @@ def device_browser_scd(
     hits = read_input(spark, data_dir, "web_events").where(all_known("device_id", "event_time"))
     history = Table(spark, location or new_folder(spark), BROWSER_HISTORY).create()
     if latest_week := hits.agg(week_start(F.max(date_of("event_time")))).first()[0]:
-        backfill_browser_history(history, hits, next_week=latest_week)
+        backfill_browser_history(history, hits, last_week=latest_week - _WEEK)
         advance_browser_history(history, hits, through=latest_week)
     return history.read()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from factfold.runtime.files import unique_path
 
+_WRITERS_PER_BUCKET = 4
+
 
 class BucketedTable:
     """A bucketed Parquet table whose files lie under ``<location>/<name>``.
@@ -44,7 +46,8 @@ class BucketedTable:
         self._by_bucket(rows.select(*self.read().columns)).write.insertInto(self.name)
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        # A rebalance gives one file per small bucket and, unlike a repartition, lets several
-        # tasks write a large one.
+        # Each bucket goes to a few tasks, so it has few files and no task writes all of a hot key.
+        # Unlike a repartition, a rebalance splits further whatever is still too large.
         bucket = F.pmod(F.hash(self.key), self.buckets)
-        return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        writer = bucket * _WRITERS_PER_BUCKET + F.spark_partition_id() % _WRITERS_PER_BUCKET
+        return rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")

@@ -1,6 +1,6 @@
 """Date lists and monthly arrays: worked cases, replays and resumed runs."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from factfold.plans.web.devices import ACTIVITY, PAIR
 from factfold.plans.web.hosts import ARRAYS
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +113,7 @@ def test_advancing_by_weeks_equals_a_rebuild_and_expands_to_the_weekly_rows(
 ):
     hits = read_input(spark, awkward, "web_events")
     history = Table(spark, location, devices.BROWSER_HISTORY).create()
-    devices.backfill_browser_history(history, hits, next_week=date(2023, 2, 20))
+    devices.backfill_browser_history(history, hits, last_week=date(2023, 2, 13))
     for _ in range(2):
         devices.advance_browser_history(history, hits, through=date(2023, 3, 12))
     assert_matches_sql(history.read(), sql.BROWSER_HISTORY, awkward)
@@ -123,6 +123,12 @@ def test_advancing_by_weeks_equals_a_rebuild_and_expands_to_the_weekly_rows(
     assert rows_of(expanded.select(*weekly.columns)) == rows_of(weekly)
 
 
+def test_a_clock_at_the_end_of_the_calendar_gets_its_week(spark, tmp_path):
+    hits = [(1, 1, "b", "h", "/", time, None) for time in (datetime(2023, 1, 1), datetime.max)]
+    data_dir = write_inputs(tmp_path, web_events=hits)
+    assert_matches_sql(devices.device_browser_scd(spark, data_dir), sql.BROWSER_HISTORY, data_dir)
+
+
 def test_loading_a_day_leaves_other_months_untouched(spark, awkward, location):
     hits = read_input(spark, awkward, "web_events")
     table = Table(spark, location, hosts.HOST_MONTHS).create()
