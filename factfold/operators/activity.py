@@ -40,8 +40,15 @@ def activity_datemap(
 
 
 def cumulate_datelist(state: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unite stored and new date lists. Batches may be split, reordered and replayed."""
-    return accumulate(state, batch, keys, union_datelists)
+    """Unite the stored and new values of every date list or date map that the batch has.
+
+    Batches may be split, reordered and replayed.
+    """
+    unions = {
+        column.name: union_datemaps if isinstance(column.dataType, MapType) else union_datelists
+        for column in batch.drop(*keys).schema
+    }
+    return accumulate(state, batch, keys, unions)
 
 
 def cumulate_datemap(
@@ -52,7 +59,7 @@ def cumulate_datemap(
 ) -> DataFrame:
     """Load new date maps. A known key gets the union of both, or with 'ignore' stays as it is."""
     if on_conflict == "merge":
-        return accumulate(state, batch, keys, union_datemaps)
+        return cumulate_datelist(state, batch, keys)
     if on_conflict == "ignore":
         return insert_ignore(state.select(*batch.columns), batch, keys)
     raise ValueError(f"on_conflict must be 'merge' or 'ignore', not {on_conflict!r}")

@@ -3,7 +3,7 @@
 Keys are compared as in SQL, so they should not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,19 +38,21 @@ def accumulate(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    combine: Callable[[Column, Column], Column],
+    combine: Mapping[str, Callable[[Column, Column], Column]],
 ) -> DataFrame:
     """Merge two tables that are unique on their keys, in one join.
 
-    A value that only one side has is kept; two values give ``combine(stored, new)``.
+    In each column that ``combine`` names, a value that only one side has is kept as it is, and two
+    values give ``combine[column](stored, new)``.
     """
-    values = [name for name in source.columns if name not in keys]
+    values = list(combine)
     both = target.select(*keys, F.struct(*values).alias("_old")).join(
         source.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
     )
 
     def merged(name: str) -> Column:
         old, new = F.col("_old")[name], F.col("_new")[name]
-        return F.when(old.isNull(), new).when(new.isNull(), old).otherwise(combine(old, new))
+        combined = combine[name](old, new)
+        return F.when(old.isNull(), new).when(new.isNull(), old).otherwise(combined)
 
     return both.select(*keys, *(merged(name).alias(name) for name in values))

@@ -44,7 +44,7 @@ def reduce_monthly(
 
     ``daily`` is unique on month, key and day. 'replace' overwrites the slots of its days, so it
     needs whole days and can be replayed; 'add' adds to them. Idle days are 0. With ``pad``, nulls
-    fill every array up to 31 slots.
+    fill the arrays up to 31 slots. A stored row without new days passes unchanged.
     """
     if mode not in ("replace", "add"):
         raise ValueError(f"mode must be 'replace' or 'add', not {mode!r}")
@@ -63,7 +63,10 @@ def reduce_monthly(
     def slots(metric: str) -> Column:
         values = F.transform(F.sequence(F.lit(1), length), lambda day: slot(metric, day))
         padding = F.array_repeat(F.lit(None).cast("bigint"), LONGEST_MONTH - length)
-        return F.concat(values, padding) if pad else values
+        values = F.concat(values, padding) if pad else values
+        if state is None:
+            return values
+        return F.when(F.col("_by_day").isNull(), F.col(metric)).otherwise(values)
 
     return months.select("month", *keys, *(slots(metric).alias(metric) for metric in metrics))
 

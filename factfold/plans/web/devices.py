@@ -72,9 +72,8 @@ def device_activity(
 
 def load_user_devices(table: Table, activity: DataFrame) -> None:
     """Merge activity into ``user_devices_cumulated``. Replaying it changes nothing."""
-    table.merge(
-        activity, lambda stored, new: datelist_int(cumulate_datemap(stored, new, PAIR), ACTIVITY)
-    )
+    batch = datelist_int(activity, ACTIVITY)
+    table.merge(batch, lambda stored, new: cumulate_datemap(stored, new, PAIR))
 
 
 def import_archive(location: str, archive: DataFrame) -> Table:

@@ -31,6 +31,8 @@ WAITING_SPREES = TableSpec(
 )
 ARRIVED_MATCHES = TableSpec("arrived_matches", "match_id string, mapid string")
 
+_ADD_TOTALS = {"award_rows": add, "medals_won": add}
+
 
 def follow_kill_averages(details: DataFrame, location: str) -> None:
     """Keep running totals per player in stream state and store the players that a batch changed."""
@@ -72,7 +74,7 @@ def follow_killing_sprees(
             batch = store(batch)
             apply_once(arrived, batch_id, partial(arrived.append, batch.where(~is_award)))
             sprees = award_totals(batch.where(is_award))
-            pending = store(accumulate(waiting.read(), sprees, ["match_id"], add))
+            pending = store(accumulate(waiting.read(), sprees, ["match_id"], _ADD_TOTALS))
             due = store(pending.join(arrived.read(), "match_id"))
             gains = medal_totals_by_map(due, maps)
             unmatched = delete_matching(pending, due, ["match_id"])
