@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -59,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, with its keyword parameters as options."""
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("factfold").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)

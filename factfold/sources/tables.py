@@ -7,6 +7,7 @@ time, which clears away its own superseded loads one load later, so readers have
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -20,6 +21,8 @@ from factfold.operators.merge import delete_matching
 from factfold.operators.quality import Constraints, enforce
 from factfold.runtime import files
 
+logger = logging.getLogger(__name__)
+
 _SHARD = "shard"
 _WHOLE_TABLE = "all"
 # Naming loads like partitions lets Spark read several at once and still prune those below them.
@@ -190,6 +193,7 @@ class Table:
         version.progress |= progress or {}
         name = f"{version.number}.json"
         files.write_text(self.spark, self._versions, name, json.dumps(asdict(version)))
+        logger.info("published version %d of %s", version.number, self.path)
 
     def _typed(self, names: Sequence[str]) -> list[Column]:
         return [F.col(name).cast(self._schema[name].dataType) for name in names]
