@@ -57,12 +57,17 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """``write_bytes`` for UTF-8 text."""
+    write_bytes(spark, folder, name, text.encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file, which appears under its name only when it is complete."""
     draft = unique_path(folder, "_draft")
     filesystem, path = _resolve(spark, draft)
     stream = filesystem.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, f"{folder}/{name}")
