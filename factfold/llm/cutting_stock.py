@@ -11,9 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 
 _TOLERANCE = 1e-9
-# Stop once the program is proven to be within this share of its optimum.
-_GAP = 2e-4
-_MAX_PRICINGS = 300
+# Stop once the program is proven to be within this share, or half a sequence, of its optimum.
+_GAP = 5e-4
+_MAX_PRICINGS = 100
+_PIVOTS_PER_WIDTH = 8
+_PROPOSALS_PER_WIDTH = 8
+_STEADINESS = 0.9
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,10 @@ def solve_relaxation(
     targets = demands + np.random.default_rng(0).uniform(1e-5, 1e-4, len(widths))
     usage = inverse @ targets
     lower_bound = widths @ demands / capacity
+    # The patterns of a greedy packing start the search near the optimum.
+    proposals = np.array(list(_fill_greedily(widths, demands, capacity)), float)
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        proposals = price_patterns(widths, prices, capacity).astype(float)
-        lower_bound = max(lower_bound, usage.sum() / max(1, (proposals @ prices).max()))
-        if usage.sum() <= lower_bound * (1 + _GAP):
-            break
-        for _ in widths:
+        for _ in range(_PIVOTS_PER_WIDTH * len(widths)):
             worth = proposals @ inverse.sum(axis=0)
             if worth.max() <= 1 + _TOLERANCE:
                 break
@@ -79,6 +79,16 @@ def solve_relaxation(
         # One Newton step removes the error that the pivots have left in the inverse.
         inverse = 2 * inverse - inverse @ basis.T @ inverse
         usage = np.maximum(inverse @ targets, 0)
+
+        prices = inverse.sum(axis=0)
+        priced = price_patterns(widths, prices, capacity)
+        lower_bound = max(lower_bound, usage.sum() / max(1, (priced @ prices).max()))
+        if usage.sum() - lower_bound <= max(_GAP * lower_bound, 0.5):
+            break
+        # Prices swing widely. Drawn towards the widths, they propose patterns that stay useful.
+        steadied = _STEADINESS * widths / capacity + (1 - _STEADINESS) * prices
+        recent = proposals[-_PROPOSALS_PER_WIDTH * len(widths) :]
+        proposals = np.vstack([recent, priced, price_patterns(widths, steadied, capacity)])
     return basis, usage
 
 
@@ -121,17 +131,24 @@ def _whole_patterns(
 ) -> Counter:
     """Use each pattern a whole number of times, then fill further sequences with what is left."""
     chosen, left = Counter(), demands.copy()
-
-    def use(pattern: np.ndarray, at_most: float) -> None:
-        held = pattern > 0
-        if times := int(min(at_most, (left[held] // pattern[held]).min())):
+    for pattern, fraction in zip(patterns, usage):
+        if times := min(int(fraction + 0.01), _times_possible(pattern, left)):
             chosen[tuple(pattern.tolist())] += times
-            left[:] -= times * pattern
+            left -= times * pattern
+    return chosen + _fill_greedily(widths, left, capacity)
+
+
+def _times_possible(pattern: np.ndarray, left: np.ndarray) -> int:
+    held = pattern > 0
+    return int((left[held] // pattern[held]).min())
 
-    for pattern, times in zip(patterns, usage):
-        use(pattern, times + 0.01)
+
+def _fill_greedily(widths: np.ndarray, demands: np.ndarray, capacity: int) -> Counter:
+    chosen, left = Counter(), demands.copy()
     while left.any():
-        use(_fullest_pattern(widths, left, capacity), np.inf)
+        pattern = _fullest_pattern(widths, left, capacity)
+        chosen[tuple(pattern.tolist())] = times = _times_possible(pattern, left)
+        left -= times * pattern
     return chosen
 
 

@@ -19,6 +19,7 @@ from factfold.llm.execution import Columns, columns_of, map_texts
 from factfold.llm.ragged import binary_array, offsets_of, owners_of, ranges, run_lengths
 from factfold.llm.rows import ROW_COLUMNS, named_texts
 from factfold.llm.tokens import ID_TYPE, shared_encoder
+from factfold.operators.joins import broadcast_enrich
 from factfold.operators.ranking import number_rows
 from factfold.runtime.workspace import materialize
 
@@ -55,14 +56,17 @@ def pack_documents(
             return _pieces(batch, definition.value, end_id, capacity, grain)
 
         pieces = map_texts(named_texts(documents), encode, _PIECE, slice_bytes=4 << 20)
-        return materialize(pieces.select(*pieces.columns[:-1], payload(F.col("ids"))))
+        number = F.monotonically_increasing_id().alias("piece")
+        return materialize(pieces.select(number, *pieces.columns[:-1], payload(F.col("ids"))))
 
     pieces = cut(capacity)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
     grain, plan = _coarsest_plan(histogram, max_padding, max_widths)
-    return _place(pieces if grain == capacity else cut(grain), plan)
+    if grain < capacity:
+        pieces = cut(grain)
+    return broadcast_enrich(pieces, materialize(_places(pieces, plan)), "piece").drop("piece")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -124,12 +128,13 @@ def _coarsest_plan(
     return min(plans.items(), key=lambda item: item[1].sequences)
 
 
-def _place(pieces: DataFrame, plan: CuttingPlan) -> DataFrame:
+def _places(pieces: DataFrame, plan: CuttingPlan) -> DataFrame:
     """Give the pieces of each width, longest first, the slots of that width in turn."""
     spark = pieces.sparkSession
     lengths = np.arange(1, plan.widths.max(initial=0) + 1)
     widths = pa.table({"length": lengths, "width": np.searchsorted(plan.widths, lengths)})
-    classified = pieces.join(F.broadcast(spark.createDataFrame(widths)), "length")
+    light = pieces.select("piece", "length", "doc_id", "row_hash", "start")
+    classified = light.join(F.broadcast(spark.createDataFrame(widths)), "length")
     order = [F.desc("length"), "doc_id", "row_hash", "start"]
     ranked = number_rows(classified, order, within=["width"], name="rank")
 
@@ -141,7 +146,7 @@ def _place(pieces: DataFrame, plan: CuttingPlan) -> DataFrame:
         .where((slot >= 0) & (slot < F.col("slots")))
         .withColumn("sequence_id", sequence)
         .withColumn("offset", F.sum("length").over(earlier) - F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select("piece", "sequence_id", "offset")
     )
 
 
