@@ -1,13 +1,105 @@
 """Each operator applied to its whole table, with large outputs reduced to counts and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factfold.llm.decontamination import find_contamination
 from factfold.llm.exact_dedup import exact_duplicates
+from factfold.llm.html_extraction import extract_main_text
 from factfold.llm.inputs import read_corpus
 from factfold.llm.jaccard_join import near_duplicates
+from factfold.llm.language_id import LanguageModel, identify_languages
+from factfold.llm.license_scan import scan_licenses
 from factfold.llm.packing import pack_documents
+from factfold.llm.secret_scan import BASE_RULES, find_secrets
 from factfold.llm.substring_dedup import remove_repeated_substrings
+from factfold.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
+from factfold.runtime.workspace import small_table
+
+CRAWL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict under the crawl rules. What no rule covers is allowed."""
+    rules = small_table(spark, CRAWL_RULES, RULE_COLUMNS)
+    return judge_urls(read_corpus(spark, data_dir, "pages"), rules)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels, with the confidence of its best evidence as ``score``.
+
+    The plain phrases for the MIT, Apache and GPL families are the base: they are counted and
+    labelled even where a more specific detection suppresses them.
+    """
+
+    def is_base(found: Column) -> Column:
+        return found["evidence"] == "phrase"
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    base = F.filter("detections", is_base)
+    standing = F.filter("detections", lambda found: is_base(found) | ~found["suppressed"])
+    return scan_licenses(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(standing).alias("labels"),
+        F.coalesce(F.array_max(standing["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def is_held_out() -> Column:
+    """Marks the quarter of the ids whose language labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, by a model that has not seen those ``held_out``."""
+    documents = read_corpus(spark, data_dir, "documents")
+    predictions = identify_languages(documents, LanguageModel.fit(documents.where(~is_held_out())))
+    return predictions.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, and the item it holds most of."""
+    tables = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    leaks = find_contamination(*tables).withColumn("n_items", F.size("item_ids").cast("bigint"))
+    return leaks.select("doc_id", "contaminated", "n_items", "item_id", "overlap", "cosine")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
