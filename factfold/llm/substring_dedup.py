@@ -1,8 +1,9 @@
 """Removing passages that an earlier document holds too, found with suffix arrays.
 
-The suffixes of the corpus are sharded by the minimizer of their first bytes, so suffixes with a long
-match always meet. Each shard receives its text in order of document, batch by batch, and indexes it
-in an ``IndexFamily``. Text whose minimizers no other document has cannot match and is not sent.
+The suffixes of the corpus are sharded by the minimizer of their first bytes, so suffixes with a
+long match always meet. Each shard receives its text in order of document, batch by batch, and
+indexes it in an ``IndexFamily``. Text whose minimizers no other document has cannot match and is
+not sent.
 """
 
 import math
@@ -11,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,12 @@ from factfold.llm.ragged import (
 )
 from factfold.llm.rows import LAST_ID, ROW_COLUMNS, named_texts
 from factfold.llm.shared_keys import Entries, shared_keys
-from factfold.llm.suffix_arrays import IndexFamily, minimizer_runs, windows_per_run
+from factfold.llm.suffix_arrays import IndexFamily, Runs, minimizer_runs, windows_per_run
+from factfold.operators.joins import MAX_BROADCAST_KEYS
 from factfold.runtime.workspace import materialize
 
+# A minimizer is hot if its runs would fill this share of a shard. A sample shows so many of them.
+_HOT_SHARE, _HOT_SAMPLED_RUNS = 0.05, 50
 _PLACE = "rank bigint, row_hash bigint, start int, end int"
 _RESULT = f"{ROW_COLUMNS}, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 
@@ -86,12 +91,30 @@ def _matches(regions: DataFrame, depth: int, shard_bytes: int, batch_bytes: int)
     tasks = shuffle_partitions(regions.sparkSession)
     n_bytes = regions.agg(total(F.col("end") - F.col("start"))).first()[0]
     shards = tasks * max(1, math.ceil(n_bytes / shard_bytes / tasks))
-    deal = partial(_deal_runs, depth=depth, shards=shards)
+    hot = _hot_minimizers(regions, depth, _HOT_SHARE * shard_bytes / windows_per_run(depth))
+    deal = partial(_deal_runs, depth=depth, shards=shards, hot=hot)
     runs = map_texts(regions, deal, f"shard int, {_PLACE}, text binary", slice_bytes=2 << 20)
     index = partial(_index_shard, depth=depth, batch_bytes=batch_bytes)
     return map_groups(runs, "shard", index, _PLACE, order=["rank"])
 
 
+def _hot_minimizers(regions: DataFrame, depth: int, hot_runs: float) -> Broadcast:
+    """The minimizers of common phrases with varying surroundings, which would flood their shards.
+
+    They are estimated from a sample, which decides only how the work is split.
+    """
+
+    def keys(batch: pa.RecordBatch) -> Columns:
+        runs = minimizer_runs(*bytes_of(batch["text"]), depth)
+        return {"key": _settle(batch, runs)[0].keys.view(np.int64)}
+
+    share = min(1.0, _HOT_SAMPLED_RUNS / hot_runs)
+    counts = map_texts(regions.sample(share, seed=0), keys, "key bigint").groupBy("key").count()
+    hot = counts.where(F.col("count") > share * hot_runs).orderBy(F.desc("count"))
+    found = hot.limit(MAX_BROADCAST_KEYS).toArrow()["key"].to_numpy()
+    return regions.sparkSession.sparkContext.broadcast(np.sort(found.view(np.uint64)))
+
+
 def _minimizer_entries(batch: pa.RecordBatch, depth: int) -> Entries:
     runs = minimizer_runs(*bytes_of(batch["text"]), depth)
     return runs.keys, batch["row_hash"].to_numpy()[runs.rows]
@@ -124,22 +147,31 @@ def _is_later_copy(texts: pa.Array, ranks: np.ndarray) -> np.ndarray:
     return ranks > first[codes]
 
 
-def _deal_runs(batch: pa.RecordBatch, depth: int, shards: int) -> Columns:
-    """Send each run of windows to the shard of its minimizer.
+def _settle(batch: pa.RecordBatch, runs: Runs) -> tuple[Runs, pa.Array, Runs]:
+    """The runs that are first of their kind in the batch, their texts, and all other runs."""
+    texts = excerpts(bytes_of(batch["text"])[0], runs.starts, runs.ends)
+    later = _is_later_copy(texts, batch["rank"].to_numpy()[runs.rows])
+    return runs[~later], texts.filter(~later), runs[later]
+
+
+def _deal_runs(batch: pa.RecordBatch, depth: int, shards: int, hot: Broadcast) -> Columns:
+    """Send each run to the shard of its minimizer, or window by window if that is hot.
 
     Of identical runs only the earliest goes there, which keeps a common passage from flooding its
     shards. The others are matches already, and travel without text to a shard chosen by document.
     """
     data, offsets = bytes_of(batch["text"])
-    runs = minimizer_runs(data, offsets, depth)
-    texts = excerpts(data, runs.starts, runs.ends)
-    later = _is_later_copy(texts, batch["rank"].to_numpy()[runs.rows])
-    unsettled = runs.rows[~later], runs.starts[~later], runs.ends[~later]
-    settled = merge_spans(runs.rows[later], runs.starts[later], runs.ends[later])
+    runs, texts, later_runs = _settle(batch, minimizer_runs(data, offsets, depth))
+    is_hot = np.searchsorted(hot.value, runs.keys) < np.searchsorted(hot.value, runs.keys, "right")
+    windows, window_texts, later_windows = _settle(batch, runs[is_hot].single_windows(data, depth))
+    sent, later = runs[~is_hot] + windows, later_runs + later_windows
+
+    settled = merge_spans(later.rows, later.starts, later.ends)
     documents = batch["row_hash"].to_numpy().view(np.uint64)[settled[0]]
-    return _places(batch, *map(np.concatenate, zip(unsettled, settled))) | {
-        "shard": scale(np.concatenate([runs.keys[~later], documents]), shards),
-        "text": pa.concat_arrays([texts.filter(~later), pa.nulls(len(documents), pa.binary())]),
+    no_texts = pa.nulls(len(documents), pa.binary())
+    return _places(batch, *map(np.append, (sent.rows, sent.starts, sent.ends), settled)) | {
+        "shard": scale(np.append(sent.keys, documents), shards),
+        "text": pa.concat_arrays([texts.filter(~is_hot), window_texts, no_texts]),
     }
 
 

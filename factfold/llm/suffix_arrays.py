@@ -5,10 +5,11 @@ exactly if their windows are equal, so that is as deep as the sorting has to go.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-from factfold.llm.ragged import GOLDEN, mix, overlapping, run_lengths, run_starts
+from factfold.llm.ragged import GOLDEN, mix, overlapping, ranges, run_lengths, run_starts
 
 _SCAN_BLOCK = 1 << 16
 
@@ -41,7 +42,7 @@ class IndexFamily:
         return [level.batches for level in self._levels]
 
     def add(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Append a batch. For its windows at ``starts``, where in the whole text each first came."""
+        """Append a batch. For its windows at ``starts``, where in the text each first came."""
         positions = starts + len(self)
         self._text = np.concatenate([self._text, data])
         order = self._sort(positions)
@@ -96,6 +97,21 @@ class Runs:
     ends: np.ndarray
     keys: np.ndarray
 
+    def __getitem__(self, chosen: np.ndarray) -> Self:
+        return type(self)(*(column[chosen] for column in vars(self).values()))
+
+    def __add__(self, other: Self) -> Self:
+        return type(self)(*map(np.append, vars(self).values(), vars(other).values()))
+
+    def single_windows(self, data: np.ndarray, depth: int) -> Self:
+        """Every window as a run of its own, whose key is a hash of all its bytes."""
+        counts = self.ends - self.starts - depth + 1
+        starts = ranges(self.starts, counts)
+        keys = np.zeros(len(starts), np.uint64)
+        for shift in [*range(0, depth - 8, 8), depth - 8]:
+            keys = mix(keys + overlapping(data, "<u8")[starts + shift])
+        return type(self)(np.repeat(self.rows, counts), starts, starts + depth, keys)
+
 
 def _gram_bytes(depth: int) -> int:
     return 8 * max(1, depth // 16)
