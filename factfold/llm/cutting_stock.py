@@ -37,7 +37,7 @@ class CuttingPlan:
 
 
 def plan_cutting(histogram: np.ndarray, max_widths: int) -> CuttingPlan:
-    """Pack ``histogram[n]`` pieces of each length ``n`` into sequences of the last index's length."""
+    """Pack ``histogram[n]`` pieces of each length ``n`` into sequences of the largest ``n``."""
     capacity = len(histogram) - 1
     widths, demands = width_classes(histogram, max_widths)
     if not len(widths):

@@ -36,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], columns: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields columns by name, as lists, NumPy or Arrow arrays."""
+    """``mapInArrow`` for a function that yields columns by name, as lists or arrays."""
     _ship_library(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 

@@ -34,7 +34,7 @@ class ContentModel:
 
     @classmethod
     def fit(cls, labelled_pages: DataFrame, max_pages: int = 1_000) -> Self:
-        """Learn from at most ``max_pages`` rows of ``html`` and its main ``text``, a block a line."""
+        """Learn from at most ``max_pages`` rows of ``html`` and its main ``text``."""
         pages = labelled_pages.select(valid_text("html"), valid_text("text"))
         return cls.from_examples(pages.orderBy(F.xxhash64("*")).take(max_pages))
 
@@ -71,8 +71,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel | None = None) -> Da
     """Every page's ``page_id``, ``url`` and the ``text`` of its article, headline included.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks, in page order; ``<br>`` ends a block. A page that is null, empty or has no
-    article gives an empty text. Broken markup is never an error.
+    joined by line breaks, in page order; ``<br>`` ends a block. A page that is null, empty or has
+    no article gives an empty text. Broken markup is never an error.
     """
     model = model or default_model()
 

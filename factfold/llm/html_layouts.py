@@ -109,7 +109,8 @@ class _Page:
         if self._style != "bare":
             body += self._some(self._extras, self._footer, self._comments, probability=0.15)
         if self._style == "semantic" and self._chance(0.15):
-            return self._rng.choice(["<main>{}</main>", "<div>{}</div>", "{}"]).format(headline + body)
+            frame = self._rng.choice(["<main>{}</main>", "<div>{}</div>", "{}"])
+            return frame.format(headline + body)
         return self._region("content", headline + body)
 
     def _section(self, form: str) -> str:

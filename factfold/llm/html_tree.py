@@ -52,7 +52,8 @@ _CONTENT_CUE = len(CUES)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = set(
-    "script style title template noscript svg iframe object canvas audio video select textarea".split()
+    "script style title template noscript select textarea "
+    "svg iframe object canvas audio video".split()
 )
 # Start tags that end the nearest open element named first, looking no further than those after.
 _IMPLIED_ENDS = {

@@ -165,9 +165,8 @@ class _Homes:
     def __init__(self, visits: DataFrame, payloads: DataFrame, sketcher: _Sketcher, store: Store):
         self._visits, self._payloads = visits, payloads
         self._sketcher, self._store = sketcher, store
-        self._loads = store(
-            visits.groupBy("home").agg(F.sum("weight").alias("load"), F.count("*").alias("visitors"))
-        )
+        sizes = F.sum("weight").alias("load"), F.count("*").alias("visitors")
+        self._loads = store(visits.groupBy("home").agg(*sizes))
         self._hot = HotKeys.from_counts(self._loads, "home", "visitors")
 
     def components(self, tile_weight: int) -> DataFrame:

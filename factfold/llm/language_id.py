@@ -35,6 +35,7 @@ _WHOLE_WORD = 0
 _GRAM_LENGTHS = 4, 3, 2, 1
 # A feature that a language lacks counts as this many times rarer than its rarest possible one.
 _UNSEEN_PENALTY = 10
+_COUNT = "lang string, gram int, feature bigint, n bigint"
 _PREDICTION = f"{ROW_COLUMNS}, has_letters boolean, lang_pred string, score double"
 
 
@@ -61,7 +62,7 @@ class LanguageModel:
         """
         labelled = documents.where(F.col("lang").isNotNull())
         labelled = labelled.select("lang", valid_text("text").alias("text"))
-        counted = map_partitions(labelled, _count, "lang string, gram int, feature bigint, n bigint")
+        counted = map_partitions(labelled, _count, _COUNT)
         with stored_steps(documents.sparkSession) as store:
             counts = store(counted.groupBy("lang", "gram", "feature").agg(F.sum("n").alias("n")))
             totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("total"))

@@ -42,21 +42,57 @@ _USE = "permission to use copy modify"
 # Each entry is a label, its keywords and its pattern. Within a list, earlier entries win ties.
 _WORDINGS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
-    ("bsl-1.0", "hereby", "is hereby granted free of charge to any person or organization obtaining"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
+    (
+        "bsl-1.0",
+        "hereby",
+        "is hereby granted free of charge to any person or organization obtaining",
+    ),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("unicode", "unicode", "obtaining a copy of the unicode data files"),
-    ("isc", "fee", f"{_USE} and (?:or )?distribute this software for any purpose with or without fee"),
+    (
+        "isc",
+        "fee",
+        f"{_USE} and (?:or )?distribute this software for any purpose with or without fee",
+    ),
     ("0bsd", "fee", "with or without fee is hereby granted the software is provided as is"),
-    ("hpnd", "fee", f"{_USE} and distribute this software and its documentation for any purpose and without fee is"),
+    (
+        "hpnd",
+        "fee",
+        f"{_USE} and distribute this software and its documentation for any purpose and without fee is",
+    ),
     ("postgresql", "fee", "without fee and without a written agreement is hereby granted"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
+    (
+        "bsd",
+        "redistribution",
+        "redistribution and use in source and binary forms with or without modification",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "may be used to endorse or promote products derived from this software",
+    ),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    (
+        "bsd-3-clause-clear",
+        "patent",
+        "no express or implied licenses to any party s patent rights are granted",
+    ),
     ("apache-2.0", "compliance", f"you may not use this file except in compliance with the {_L}"),
-    ("apache-2.0", "asf", f"licensed to the apache software foundation asf under one or more contributor {_L}"),
+    (
+        "apache-2.0",
+        "asf",
+        f"licensed to the apache software foundation asf under one or more contributor {_L}",
+    ),
     ("apache-1.1", "apache", "products derived from this software may not be called apache"),
     ("agpl-3.0", "affero", f"affero {_GPL} {_PUBLISHED} 3"),
     ("lgpl-3.0", "lesser", f"lesser {_GPL} {_PUBLISHED} 3"),
@@ -65,16 +101,40 @@ _WORDINGS = [
     ("gpl-3.0", "gnu", f"gnu {_GPL} {_PUBLISHED} 3"),
     ("gpl-2.0", "gnu", f"gnu {_GPL} {_PUBLISHED} 2"),
     ("gpl-3.0", "copyleft", f"gnu {_GPL} is a free copyleft {_L} for software"),
-    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
-    ("classpath-exception", "link", "give you permission to link this library with independent modules"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "gfdl",
+        "invariant",
+        "with no invariant sections no front cover texts and no back cover texts",
+    ),
+    (
+        "classpath-exception",
+        "link",
+        "give you permission to link this library with independent modules",
+    ),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
-    ("mpl-2.0", "mozilla", f"this source code form is subject to the terms of the mozilla public {_L}"),
-    ("mpl-1.1", "mozilla", f"the contents of this file are subject to the mozilla public {_L} version 1 1"),
+    (
+        "mpl-2.0",
+        "mozilla",
+        f"this source code form is subject to the terms of the mozilla public {_L}",
+    ),
+    (
+        "mpl-1.1",
+        "mozilla",
+        f"the contents of this file are subject to the mozilla public {_L} version 1 1",
+    ),
     ("cddl", "cddl", "include this cddl header in each file"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
-    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    (
+        "unlicense",
+        "unencumbered",
+        "this is free and unencumbered software released into the public domain",
+    ),
     ("cc0-1.0", "waived", "waived all copyright and related or neighbou?ring rights"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("beerware", "beer", "you can buy me a beer in return"),
@@ -249,7 +309,11 @@ _NOTICES = [
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|reproduction)(?: \S+){0,10}? prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        r"unauthori[sz]ed (?:copying|reproduction)(?: \S+){0,10}? prohibited",
+    ),
     ("proprietary", "reproduced", r"no part of this \S+ may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "agreement", f"end user {_L} agreement"),

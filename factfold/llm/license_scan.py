@@ -1,7 +1,7 @@
 """Finding licence statements with ordered signature rules.
 
-Rules are regular expressions over a text's words. A rule is tried only on the texts that hold one of
-its keywords, which few do. Where detections overlap, the more specific one wins.
+Rules are regular expressions over a text's words. A rule is tried only on the texts that hold one
+of its keywords, which few do. Where detections overlap, the more specific one wins.
 """
 
 import re

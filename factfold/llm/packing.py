@@ -70,7 +70,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids`` and the ``offsets`` and ``doc_ids`` of its pieces."""
+    """One row per sequence: its padded ``ids`` and its pieces' ``offsets`` and ``doc_ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

@@ -1,9 +1,10 @@
 """Shingle sets and their parity sketches.
 
-Every shingle flips the bit of a sketch that its 64-bit hash names. Shingles that two sets share flip
-the same bits, so the Hamming distance of two sketches is at most the size of the sets' symmetric
-difference. A sketch is never held at its full width. It is either cut into blocks, each known by the
-XOR of its set positions, or folded onto a few bits per shingle; neither can raise a distance.
+Every shingle flips the bit of a sketch that its 64-bit hash names. Shingles that two sets share
+flip the same bits, so the Hamming distance of two sketches is at most the size of the sets'
+symmetric difference. A sketch is never held at its full width. It is either cut into blocks, each
+known by the XOR of its set positions, or folded onto a few bits per shingle; neither can raise a
+distance.
 """
 
 from collections import defaultdict
@@ -58,7 +59,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 @dataclass(frozen=True)
 class BlockKeys:
-    """Sketch ``i`` is that of set ``rows[i]`` in one size band, and has the next ``counts[i]`` keys.
+    """Sketch ``i`` is that of set ``rows[i]`` in one size band, with the next ``counts[i]`` keys.
 
     If every sketch leaves out its last ``spare[i]`` keys, in any order of keys that all agree on,
     two similar sets still share a key. Equal sets have equal ``owners``, which name the sketches.

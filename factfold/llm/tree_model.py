@@ -1,7 +1,8 @@
 """A conditional random field on trees, with exact inference by sum-product message passing.
 
-Every node has a state. Its potential is a table over its parent's state and its own, the exponential
-of the summed tables of its features. All nodes of one depth, in all trees, are handled at once.
+Every node has a state. Its potential is a table over its parent's state and its own, the
+exponential of the summed tables of its features. All nodes of one depth, in all trees, are handled
+at once.
 """
 
 from dataclasses import dataclass
@@ -32,7 +33,7 @@ class Trees:
         """``P(parent's state, own state)`` of every node, given its log potentials."""
         below = np.zeros(scores.shape[:2])
         marginals = np.empty(scores.shape)
-        # Upwards, a node tells its parent what its subtree weighs under each of the parent's states.
+        # Upwards, a node tells its parent what its subtree weighs in each state of the parent.
         for nodes in [*reversed(self.levels), self.roots]:
             joint = scores[nodes] + below[nodes, None, :]
             peak = joint.max(axis=2, keepdims=True)

@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     Both are empty for a URL that is null or lacks ``://``. A rule fits its ``host`` and all
     subdomains, if the page's path starts with the rule's ``path`` (null: any). The longest rule
     decides; then the one with the longer host; then ``block`` before ``allow``. Without a fitting
-    rule, ``rule`` is null and the verdict is ``default``. Rules without host or verdict are ignored.
+    rule, ``rule`` is null and the verdict is ``default``. Rules without host or verdict are
+    ignored.
     """
     url = valid_text("url")
     addresses = pages.groupBy(
@@ -78,7 +79,7 @@ def _lower(text: Column) -> Column:
 
 
 def _host_key(host: Column) -> Column:
-    """``www.example.com`` as ``com.example.www.``; the last dot keeps labels from matching in part."""
+    """``www.example.com`` as ``com.example.www.``; with the last dot, only whole labels match."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
@@ -90,8 +91,9 @@ def _canonical(rules: DataFrame) -> DataFrame:
     """One row per ``key``, with a ``ruling`` that sorts by precedence."""
     rule = F.concat("host", "path")
     ruling = F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
+    host, path = _lower(F.col("host")).alias("host"), valid_text("path").alias("path")
     return (
-        rules.select(_lower(F.col("host")).alias("host"), valid_text("path").alias("path"), "verdict")
+        rules.select(host, path, "verdict")
         .where((F.col("host") != "") & F.col("verdict").isNotNull())
         .withColumn("host_key", _host_key(F.col("host")))
         .groupBy("host_key", _path_key().alias("key"))

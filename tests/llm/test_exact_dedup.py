@@ -31,7 +31,7 @@ def found(documents, **options):
 def corpus():
     rng = random.Random(1)
     texts = [prose(rng, 12) for _ in range(60)]
-    blanks = [" ", " ", "  ", "\t\r\n", "\x0b", " ", "\x1c"]
+    blanks = [" ", " ", "  ", "\t\r\n", "\x0b", "\xa0", "\x1c"]
     rows = [(i, rng.choice(texts).replace(" ", rng.choice(blanks), 1)) for i in range(200)]
     return [*rows, (200, f" {texts[0]}"), (201, texts[0].upper()), *ODD_ROWS]
 

@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from factfold.llm.html_extraction import ContentModel, default_model, extract_main_text
 from factfold.llm.html_layouts import labelled_layouts
 from factfold.llm.html_tree import parse_pages
+from factfold.llm.inputs import CORPUS_SCHEMAS
 from factfold.llm.tree_model import Trees
 from tests.llm.corpora import with_clashing_columns
 
 # The story and the comments on it are made up for the test.
-FIRST = "The river rose through the night, and by morning the lower town stood in water. " * 3 + "So."
+FIRST = "The river rose through the night, and by morning the town stood in water. " * 3 + "So."
 SECOND = "Nobody was hurt, the mayor said, but the old bridge will stay closed until the spring."
 OPINION = "I have lived here for forty years and have never seen anything like it, truly. " * 4
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
@@ -30,7 +31,7 @@ LAYOUTS = {
     '</div></div><div class="siteFooter">All rights reserved.</div>',
     "bare": f"<div>{MENU}</div><div><h1>Flood</h1>{BODY}</div><div>{MENU}Imprint 2020</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{BODY}</table><p>Last changed in May",
-    "clutter within": f'<article><header><h1>Flood</h1></header><p>{FIRST}<div class="ad">Buy boots '
+    "clutter within": f'<article><header><h1>Flood</h1></header><p>{FIRST}<div class="ad">Boots '
     f"today, half price</div><h2>What next?</h2><p>{SECOND}<form><label>Your address</label>"
     f'<button>Send</button></form><section class="comments"><p>{OPINION}</section></article>',
 }
@@ -94,7 +95,7 @@ def test_odd_pages(spark):
     long = f"<article>{f'<p>{SECOND}' * 20_000}</article>"
     rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{MENU}</nav>"), (4, "u", long)]
     rows += [(None, "u", deep)] * 2
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = with_clashing_columns(spark.createDataFrame(rows, CORPUS_SCHEMAS["pages"]))
     texts = extract_main_text(pages).orderBy("page_id").collect()
     assert [row.text for row in texts] == [STORY, STORY, "", "", "", "\n".join([SECOND] * 20_000)]
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -40,7 +40,8 @@ def test_a_known_word_outranks_its_n_grams_and_an_unknown_one_backs_off(model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script(model):
-    assert predicted(model, "", " 12 + 3 ", "😀 — ²", "\N{COMBINING ACUTE ACCENT}") == [("und", 0)] * 4
+    without_letters = "", " 12 + 3 ", "😀 — ²", "\N{COMBINING ACUTE ACCENT}"
+    assert predicted(model, *without_letters) == [("und", 0)] * 4
     assert predicted(model, "语言", "xyz") == [("aa", 0)] * 2
     assert model.languages == ["aa", "bb", "cc"]
 

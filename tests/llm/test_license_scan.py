@@ -68,8 +68,8 @@ def test_every_match_of_a_rule_holds_one_of_its_keywords(first, data):
 def test_priority_and_containment_resolve_overlaps():
     strong, overlapped = Detection(0, 4, 90, 5), Detection(3, 9, 60, 1)
     freed, wide = Detection(5, 7, 40, 2), Detection(10, 15, 60, 3)
-    contained, shifted, twin = Detection(11, 13, 60, 0), Detection(14, 17, 60, 0), wide._replace(rule=4)
-    found = [strong, overlapped, freed, wide, contained, shifted, twin]
+    contained, shifted = Detection(11, 13, 60, 0), Detection(14, 17, 60, 0)
+    found = [strong, overlapped, freed, wide, contained, shifted, wide._replace(rule=4)]
     assert survivors(found) == {strong, freed, wide, shifted}
 
 

@@ -18,7 +18,7 @@ from factfold.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_doc
 from factfold.llm.tokens import Encoder
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
 
-FRAGMENTS = [*"ab sS'1.\n\té语😀  　\x85\x1c\x00", "'ll", "  ", "<|endoftext|>", "à"]
+FRAGMENTS = [*"ab sS'1.\n\té语😀\xa0\u2003\u3000\x85\x1c\x00", "'ll", "  ", "<|endoftext|>", "à"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
