@@ -35,8 +35,8 @@ class ContentModel:
     @classmethod
     def fit(cls, labelled_pages: DataFrame, max_pages: int = 1_000) -> Self:
         """Learn from at most ``max_pages`` rows of ``html`` and its main ``text``."""
-        pages = labelled_pages.select(valid_text("html"), valid_text("text"))
-        return cls.from_examples(pages.orderBy(F.xxhash64("*")).take(max_pages))
+        pages = labelled_pages.select(valid_text("html"), valid_text("text")).toDF("html", "text")
+        return cls.from_examples(pages.orderBy(F.xxhash64("html", "text")).take(max_pages))
 
     @classmethod
     def from_examples(cls, pages: Sequence[tuple[str, str]]) -> Self:

@@ -64,7 +64,7 @@ _WORDINGS = [
     (
         "hpnd",
         "fee",
-        f"{_USE} and distribute this software and its documentation for any purpose and without fee is",
+        "distribute this software and its documentation for any purpose and without fee is",
     ),
     ("postgresql", "fee", "without fee and without a written agreement is hereby granted"),
     (

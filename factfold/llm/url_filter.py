@@ -132,8 +132,8 @@ def covering_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
             copies = batch.take(reached.value_parent_indices())
             yield columns_of(copies) | {"range": reached.flatten()}
 
-    dealt = map_partitions(events, deal, f"range int, {events.schema.toDDL()}")
-    result = f"{rows.schema.toDDL()}, prefixes array<string>"
+    dealt = map_partitions(events, deal, f"range int, {events.schema.toNullable().toDDL()}")
+    result = f"{rows.schema.toNullable().toDDL()}, prefixes array<string>"
     # Nulls sort first, so a prefix precedes the rows with the same key.
     return map_groups(dealt, "range", _sweep, result, order=["key", "spread"])
 
