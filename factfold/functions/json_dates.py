@@ -1,14 +1,38 @@
-"""Date maps kept as JSON text: an object from key to date array, or a bare date array."""
+"""Date maps kept as JSON text: an object from key to date array, or a bare date array.
+
+Spark's JSON functions give up on a whole text over one value that should merely be skipped, such as
+a very long number, deep nesting or a repeated key, and overlook anything after the first value.
+Regular expressions have neither fault, and depend on no session setting.
+"""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factfold.functions.datelists import empty_datemap, union_datemaps
+from factfold.functions.datelists import empty_datemap
 from factfold.functions.dates import parse_date
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The tokens of RFC 8259. Possessive quantifiers keep matching linear in time.
+_GAP = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
+_SCALAR = f"(?:{_STRING}|{_LITERAL})"
+
+
+def _listed(element: str) -> str:
+    return f"{_GAP}(?:{element}{_GAP}(?:,{_GAP}{element}{_GAP})*+)?+"
+
+
+# A flat object holds only scalars and arrays of scalars.
+_FLAT_ENTRY = rf"({_STRING}){_GAP}:{_GAP}(?:(\[{_listed(_SCALAR)}\])|{_SCALAR})"
+_FLAT_OBJECT = rf"\A{_GAP}\{{{_listed(_FLAT_ENTRY)}\}}{_GAP}\z"
+_FLAT_ARRAY = rf"\A{_GAP}\[{_listed(_SCALAR)}\]{_GAP}\z"
+# Nothing but tokens, the last of which closes a container.
+_TOKENS = rf"\A(?:{_GAP}(?:{_SCALAR}|[\[\]{{}},:]))*+(?<=[\]}}]){_GAP}\z"
+# A container with no other in it, once strings are written s and all other values v.
+_INNERMOST = r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}"
 
 
 def json_kind(text: Column) -> Column:
@@ -22,33 +46,84 @@ def parse_datemap(text: Column, bare_key: str = "unknown") -> Column:
     Elements that are no valid dates, values that are no arrays and keys left without dates are
     skipped, and the dates of a repeated key are united. Null and invalid JSON give an empty map.
     """
-    wrapped = F.concat(F.lit(f"{{{json.dumps(bare_key)}:"), text, F.lit("}"))
-    as_object = F.when(json_kind(text) == "array", wrapped).otherwise(text)
-    checked = F.when(_is_one_value(text), as_object)
-    values = F.from_json(checked, "map<string,variant>", _STRICT_JSON)
-    entries = F.transform(
-        F.map_entries(values),
-        lambda entry: F.struct(entry["key"].alias("key"), _dates(entry["value"]).alias("dates")),
-    )
-    united = F.aggregate(
-        F.filter(entries, lambda entry: F.size(entry["dates"]) > 0),
-        empty_datemap(),
-        lambda datemap, entry: union_datemaps(datemap, F.create_map(entry["key"], entry["dates"])),
-    )
-    return F.coalesce(united, empty_datemap())
 
+    def entries(flat: Column) -> Column:
+        keys, arrays = (F.regexp_extract_all(flat, F.lit(_FLAT_ENTRY), group) for group in (1, 2))
+        pairs = F.zip_with(
+            keys, arrays, lambda k, a: F.struct(_unquoted(k).alias("key"), _dates(a).alias("dates"))
+        )
+        return F.filter(pairs, lambda pair: F.size(pair["dates"]) > 0)
 
-def _dates(value: Column) -> Column:
-    return F.array_compact(F.transform(F.try_variant_get(value, "$", "array<string>"), parse_date))
+    def united(pairs: Column) -> Column:
+        def dates_of(key: Column) -> Column:
+            return _union(F.filter(pairs, lambda pair: pair["key"] == key)["dates"])
 
+        keys = F.sort_array(F.array_distinct(pairs["key"]))
+        return F.map_from_arrays(keys, F.transform(keys, dates_of))
 
-def _is_one_value(text: Column) -> Column:
-    """Spark's parsers ignore whatever follows the first value, but not inside an array.
+    return F.coalesce(_once(_once(_flat_object(text, bare_key), entries), united), empty_datemap())
 
-    Text that closes that array early gives it the same length with and without a further element.
-    """
 
-    def length_with(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+def parse_datelist(text: Column) -> Column:
+    """The dates of ``parse_datemap`` over all keys, without building the map. Null if invalid."""
+    arrays = F.regexp_extract_all(_flat_object(text, ""), F.lit(_FLAT_ENTRY), 2)
+    return _union(F.transform(arrays, _dates))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating the value once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _union(datelists: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(datelists)))
+
+
+def _unquoted(string: Column) -> Column:
+    unescaped = F.get(F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>"), 0)
+    return F.when(string.contains("\\"), unescaped).otherwise(F.btrim(string, F.lit('"')))
+
+
+def _dates(flat_array: Column) -> Column:
+    strings = F.transform(F.regexp_extract_all(flat_array, F.lit(_STRING), 0), _unquoted)
+    return F.array_compact(F.transform(strings, parse_date))
+
+
+def _flat_object(text: Column, bare_key: str) -> Column:
+    """Valid JSON as a flat object, with 0 for every value that is nested more deeply; else null."""
+    wrapped = F.concat(F.lit(f"{{{json.dumps(bare_key)}:"), text, F.lit("}"))
+    as_object = F.when(json_kind(text) == "array", wrapped).otherwise(text)
+    return (
+        F.when(text.rlike(_FLAT_OBJECT), text)
+        .when(text.rlike(_FLAT_ARRAY), wrapped)
+        .when(text.rlike(_TOKENS), F.when(_is_one_value(text), _flattened(as_object)))
+    )
+
 
-    return (length_with("]") == 1) & (length_with(",0]") == 2)
+def _is_one_value(tokens: Column) -> Column:
+    """Whether replacing the innermost containers by a value, again and again, leaves just one."""
+    outline = F.regexp_replace(F.regexp_replace(tokens, _STRING, "s"), _LITERAL, "v")
+    outline = F.regexp_replace(outline, r"\s+", "")
+    steps = F.sequence(F.lit(0), F.regexp_count(outline, F.lit(r"[\[{]")))
+    reduced = F.aggregate(steps, outline, lambda rest, _: F.regexp_replace(rest, _INNERMOST, "v"))
+    return reduced == "v"
+
+
+def _flattened(valid_object: Column) -> Column:
+    def state(text: Column, kept: Column, skipped: Column) -> Column:
+        """The text so far, and how many open containers are being kept and skipped."""
+        return F.struct(text.alias("text"), kept.alias("kept"), skipped.alias("skipped"))
+
+    def step(so_far: Column, part: Column) -> Column:
+        text, kept, skipped = so_far["text"], so_far["kept"], so_far["skipped"]
+        opened = F.when(part.isin("[", "{"), 1).when(part.isin("]", "}"), -1).otherwise(0)
+        too_deep = ((part == "{") & (kept > 0)) | ((part == "[") & (kept > 1))
+        return (
+            F.when(skipped > 0, state(text, kept, skipped + opened))
+            .when(too_deep, state(F.concat(text, F.lit("0")), kept, opened))
+            .otherwise(state(F.concat(text, part), kept + opened, skipped))
+        )
+
+    brackets_and_between = F.lit(rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++')
+    parts = F.regexp_extract_all(valid_object, brackets_and_between, 0)
+    return F.aggregate(parts, state(F.lit(""), F.lit(0), F.lit(0)), step)["text"]

@@ -18,7 +18,7 @@ from factfold.functions.datelists import (
     union_datelists,
     union_datemaps,
 )
-from factfold.functions.json_dates import parse_datemap
+from factfold.functions.json_dates import parse_datelist
 from factfold.functions.nulls import all_known
 from factfold.operators.merge import accumulate, insert_ignore
 
@@ -72,7 +72,7 @@ def datelist_int(rows: DataFrame, column: str) -> DataFrame:
     """
     data_type = rows.schema[column].dataType
     if isinstance(data_type, StringType):
-        dates = datemap_dates(parse_datemap(F.col(column)))
+        dates = parse_datelist(F.col(column))
     elif isinstance(data_type, MapType):
         dates = datemap_dates(F.col(column))
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from factfold.functions.csv_fields import field_text, split_record
 from factfold.functions.dates import parse_timestamp
-from factfold.functions.json_dates import parse_datemap
+from factfold.functions.json_dates import parse_datelist, parse_datemap
 from tests.awkward_tables import ARCHIVE_TEXTS
 
 
@@ -59,6 +59,17 @@ def test_date_maps_from_corrupted_json(spark):
     texts = corrupted([text for text in ARCHIVE_TEXTS if text], '[]{}",:\\\' \t\f/-019ae', 3_000)
     for text, datemap in evaluate(spark, parse_datemap, texts):
         assert datemap == expected_datemap(text), text
+    for text, dates in evaluate(spark, parse_datelist, texts):
+        assert (dates or []) == sorted(set().union(*expected_datemap(text).values())), text
+
+
+def test_no_size_of_a_skipped_value_or_of_a_key_loses_a_date(spark):
+    key = "k" * 60_000
+    values = ["9" * 1_200, "[" * 1_100 + "]" * 1_100, f'{{"{key}": 1}}', f"[{'0,' * 99_999}0]"]
+    texts = [f'{{"b": {value}, "a": ["2022-09-01"]}}' for value in values]
+    texts += [f'["2022-09-01", {value}]' for value in values] + [f'{{"{key}": ["2022-09-01"]}}']
+    for _, datemap in evaluate(spark, parse_datemap, texts):
+        assert list(datemap.values()) == [[date(2022, 9, 1)]]
 
 
 def expected_fields(line: str) -> list | None:
