@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factfold.functions.nulls import all_known
+from factfold.operators.joins import KeyFilter, broadcast_enrich
 from factfold.operators.skew import HotKeys, salted_join
 from factfold.runtime.workspace import intermediate_steps, materialize, new_folder
 
@@ -94,7 +95,8 @@ def link_distances(links: DataFrame, member: str, item: str, sources: DataFrame)
     """Per reachable member, the fewest shared items between it and a source, as ``distance``.
 
     A breadth-first search that alternates between members and items. All neighbours of a level
-    lie in the next level or the one before, so a step never reads what was visited earlier.
+    lie in the next level or the one before, so a step never reads what was visited earlier. The
+    links are stored once, and are not shuffled for a level that is small enough to broadcast.
     """
     spark = links.sparkSession
     links = links.select(member, item).where(all_known(member, item))
@@ -104,17 +106,20 @@ def link_distances(links: DataFrame, member: str, item: str, sources: DataFrame)
     items = links.select(item).limit(0)
 
     def neighbours(level: DataFrame, side: str, level_before: DataFrame) -> DataFrame:
-        found = salted_join(links, level, [side], "left_semi", hot[side]).drop(side).distinct()
+        near = KeyFilter(level, [side]).touched(links)
+        found = salted_join(near, level, [side], "left_semi", hot[side]).drop(side).distinct()
         return found.join(level_before, level_before.columns, "left_anti")
 
     def reached() -> DataFrame:
         return spark.read.schema(members.withColumn("distance", F.lit(0)).schema).parquet(folder)
 
     with intermediate_steps(spark) as store:
+        shared = links.groupBy(item).count().where(F.col("count") > 1).select(item)
+        links = store(salted_join(links, shared, [item], "left_semi", hot[item]))
         for distance in count(1):
             items = store(neighbours(members, member, items))
             if distance % _LEVELS_BETWEEN_PRUNINGS == 0:
-                links = store(salted_join(links, reached(), [member], "left_anti", hot[member]))
+                links = store(broadcast_enrich(links, reached(), member, "left_anti"))
             members = materialize(neighbours(items, item, members), f"{folder}/distance={distance}")
             if members.isEmpty():
                 return reached()

@@ -1,5 +1,6 @@
 """Joins that spare the facts a shuffle: with small lookups, and between bucketed tables."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,33 @@ from factfold.functions.aggregates import total
 from factfold.operators.skew import HotKeys, many_to_many_join, salted_join
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 8
+
+
+class KeyFilter:
+    """Picks the rows that may have one of a batch's keys out of a large table, without a shuffle.
+
+    The keys' hashes are broadcast, so null equals null and a foreign row may rarely slip in. A
+    batch of more than ``MAX_BROADCAST_KEYS`` rows counts as touching every row. The batch is read
+    at each use and, unless its ``size`` is given, counted, so it should be stored.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str], size: int | None = None):
+        self._batch, self._keys = batch, keys
+        self.is_selective = (batch.count() if size is None else size) <= MAX_BROADCAST_KEYS
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """At least all rows with one of the keys."""
+        return self._join(rows, "left_semi") if self.is_selective else rows
+
+    def untouched(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``touched``."""
+        return self._join(rows, "left_anti") if self.is_selective else rows.limit(0)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in self._keys)
+        hashes = F.broadcast(self._batch.select(F.xxhash64(*keys).alias("_key_hash")))
+        return rows.join(hashes, F.xxhash64(*self._keys) == F.col("_key_hash"), how)
 
 
 def broadcast_enrich(
@@ -34,11 +62,11 @@ def bucketed_join(parent: DataFrame, facts: Sequence[DataFrame], key: str) -> Da
     """Inner join of a table that is unique on ``key`` with its fact tables, on all shared columns.
 
     If the tables are bucketed alike on the key, they are merged bucket by bucket without a shuffle.
-    A bucket is one task, so the rows of hot keys are taken out and go through a salted join.
+    A bucket is one task, so keys that give many result rows are taken out and joined with a salt.
     Facts that share further columns avoid the shuffle only in a session that has
     ``spark.sql.requireAllClusterKeysForCoPartition`` off, as ``build_session`` does.
     """
-    hot_values = [value for fact in facts for value in HotKeys.find(fact, key).values]
+    hot_values = HotKeys.from_counts(_result_rows(facts, key), key, "_rows").values
     is_hot = F.col(key).isin(hot_values)
 
     def shared(left: DataFrame, right: DataFrame) -> list[str]:
@@ -55,3 +83,12 @@ def bucketed_join(parent: DataFrame, facts: Sequence[DataFrame], key: str) -> Da
     if not hot_values:
         return merged
     return merged.unionByName(reduce(salt, (table.where(is_hot) for table in tables)))
+
+
+def _result_rows(facts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per key, the product of its numbers of rows. Bucketed facts are counted without a shuffle."""
+    names = [f"_rows{number}" for number in range(len(facts))]
+    counts = [fact.groupBy(key).count().toDF(key, name) for fact, name in zip(facts, names)]
+    product = math.prod(F.col(name).cast("double") for name in names)
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), key), counts)
+    return joined.select(key, product.alias("_rows"))

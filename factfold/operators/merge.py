@@ -17,8 +17,8 @@ def delete_matching(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -
 
 
 def insert_ignore(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the source rows with new keys and leave known keys as they are."""
-    return target.unionByName(delete_matching(source, target, keys))
+    """Add one source row for each new key and leave known keys as they are."""
+    return target.unionByName(delete_matching(source.dropDuplicates(list(keys)), target, keys))
 
 
 def upsert(

@@ -25,7 +25,10 @@ def number_rows(
     group's rows in earlier ranges is added. The ranges are stored, because Spark draws their
     bounds by sampling and a recomputation could move them.
     """
-    ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    # The low 33 bits of this id count a partition's rows from 0.
+    in_range = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_place": in_range})
     ranged = materialize(ranged).withColumn("_piece", F.struct("_range", *within))
     group_ranges = Window.partitionBy(*within).orderBy("_range")
     earlier = group_ranges.rowsBetween(Window.unboundedPreceding, -1)
@@ -37,7 +40,8 @@ def number_rows(
         .where(F.col("_offset").isNotNull())
         .select(F.struct("_range", *within).alias("_piece"), "_offset")
     )
-    place = F.row_number().over(Window.partitionBy("_range", *within).orderBy(*order))
+    in_group = F.row_number().over(Window.partitionBy("_range", *within).orderBy("_place"))
+    place = in_group if within else F.col("_place")
     return ranged.join(F.broadcast(offsets), "_piece", "left").select(
         *rows.columns, (F.coalesce("_offset", F.lit(0)) + place).alias(name)
     )

@@ -17,6 +17,8 @@ MIN_PART_ROWS = 5_000
 # Parts grow beyond the minimum when the hot keys together would need more of them than this.
 _MAX_PARTS = 10_000
 _SAMPLED_SHARE = 0.01
+# A key that is frequent on both sides of a join is cut into squares of about so many rows a side.
+_SQUARE_ROWS = 250
 
 
 @dataclass(frozen=True)
@@ -112,10 +114,19 @@ def salted_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys.
 
-    These are looked for in all join columns together. A value that is frequent in only one of them
-    is spread by the others already, and repeating its many partners would be wasted.
+    Both sides are counted, since a few thousand rows on each make millions of pairs. Keys are all
+    join columns together: a value that is frequent in only one of them is spread by the others
+    already, and repeating its many partners would be wasted.
     """
     whole_key = F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in on))
     left, right = left.withColumn("_hash", whole_key), right.withColumn("_hash", whole_key)
-    hot = HotKeys.find(left, "_hash"), HotKeys.find(right, "_hash")
+    sides = [rows.groupBy("_hash").count() for rows in (left, right)]
+    counts = sides[0].join(sides[1], "_hash").toDF("_hash", "left", "right")
+
+    def hot_keys(side: str, other: str) -> HotKeys:
+        pairs_per_row = F.least(other, F.lit(_SQUARE_ROWS))
+        work = F.col(side) * F.greatest(F.lit(1), pairs_per_row * MIN_PART_ROWS / _SQUARE_ROWS**2)
+        return HotKeys.from_counts(counts.withColumn("work", work), "_hash", "work")
+
+    hot = hot_keys("left", "right"), hot_keys("right", "left")
     return salted_join(left, right, [*on, "_hash"], "inner", *hot).drop("_hash")

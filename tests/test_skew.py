@@ -85,6 +85,13 @@ def test_a_hot_bucket_is_joined_by_many_tasks(spark, skewed, partners, location,
     assert largest_share(bucketed_join(parent, fact_tables, "key")) < 0.25
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_joined_by_many_tasks(spark):
+    one, other = (spark.range(3_000).toDF(name).withColumn("key", F.lit(0)) for name in "ab")
+    joined = bucketed_join(spark.range(1).toDF("key"), [one, other], "key")
+    sizes = [row.partition_rows for row in partition_profile(joined, F.lit(0)).collect()]
+    assert sum(sizes) == 9_000_000 and max(sizes) < sum(sizes) / 4
+
+
 def test_a_three_way_join_with_a_hot_key_on_either_side(spark, skewed, partners):
     parent = spark.range(450).select(F.col("id").alias("key"), (-F.col("id")).alias("attribute"))
     expected = checksum(skewed.join(parent, "key").join(partners, "key"))
@@ -146,9 +153,10 @@ def test_numbering_by_ranges_equals_one_window(skewed, configure, within):
 def test_jobs_give_the_same_rows_when_half_their_keys_are_hot(
     spark, awkward, monkeypatch, job, expected
 ):
-    def every_other_key(rows, column: str) -> HotKeys:
+    def every_other_key(rows, column: str, _count: str = "") -> HotKeys:
         keys = rows.select(column).distinct().orderBy(column).collect()
         return HotKeys(column, {key: 2 + i % 2 for i, (key,) in enumerate(keys[::2])})
 
     monkeypatch.setattr(HotKeys, "find", every_other_key)
+    monkeypatch.setattr(HotKeys, "from_counts", every_other_key)
     assert_matches_sql(job(spark, awkward), expected, awkward)
