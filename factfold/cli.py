@@ -1,4 +1,4 @@
-"""Command line: ``python -m factfold JOB DATA_DIR``. ``--help`` lists the jobs."""
+"""Command line: ``python -m factfold JOB DATA_DIR``. ``--help`` lists the jobs and loads."""
 
 import argparse
 import importlib
@@ -7,15 +7,33 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from factfold import plans, streaming
+from factfold.plans.actors.dimension import update_actor_history
+from factfold.plans.games.box_scores import load_box_scores
+from factfold.plans.matches.facts import compact_match_tables
+from factfold.plans.matches.intake import take_in_csv_folder
+from factfold.plans.web.daily_run import load_web_day
 from factfold.session import build_session
 
+# Steps for a scheduler. They work on stored tables and one delivery, not on a folder of all inputs.
+LOADS = (
+    update_actor_history,
+    load_box_scores,
+    load_web_day,
+    take_in_csv_folder,
+    compact_match_tables,
+)
+
 _JOB_PARAMETERS = ["spark", "data_dir"]
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
-_OPTION_HELP = {"location": "folder of the stored tables; by default a new scratch folder"}
+_OPTION_HELP = {
+    "data_dir": "folder with one <table>.parquet per input table",
+    "location": "folder of the stored tables; without it, they last only for the run",
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -39,23 +57,31 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("factfold", description="Run a modelling job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (find_jobs() | {load.__name__: load for load in LOADS}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder with one <table>.parquet per input table")
         command.add_argument("--output", help="new folder for the result; by default it is shown")
-        for parameter in list(inspect.signature(job).parameters.values())[len(_JOB_PARAMETERS) :]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(parameter.annotation, str),
-                default=parameter.default,
-                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
-            )
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_argument(command, parameter)
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter with a default becomes an option, any other a positional argument."""
+    name, kind = parameter.name, parameter.annotation
+    values = {
+        "type": _OPTION_TYPES.get(kind, str),
+        "choices": get_args(kind) if get_origin(kind) is Literal else None,
+    }
+    if parameter.default is parameter.empty:
+        command.add_argument(name, help=_OPTION_HELP.get(name), **values)
+    else:
+        option, text = f"--{name.replace('_', '-')}", _OPTION_HELP.get(name, "default: %(default)s")
+        command.add_argument(option, default=parameter.default, help=text, **values)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, with its keyword parameters as options."""
     options = vars(_parser().parse_args(arguments))

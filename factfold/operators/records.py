@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from factfold.functions.csv_fields import PARSERS, field_text, split_record
 
+UNSOUND_QUOTING, WRONG_WIDTH = "unsound quoting", "wrong number of fields"
+
 # The types that inference tries, narrowest first, each with the parser that recognizes it.
 _INFERRED_TYPES = {
     "bigint": PARSERS["bigint"],
@@ -27,8 +29,8 @@ def parse_records(lines: DataFrame, schema: str, required: str) -> DataFrame:
     )
     typed = {c.name: PARSERS[c.dataType.simpleString()](F.col(c.name)) for c in columns}
     reason = (
-        F.when(fields.isNull(), "unsound quoting")
-        .when(F.size(fields) != len(columns), "wrong number of fields")
+        F.when(fields.isNull(), UNSOUND_QUOTING)
+        .when(F.size(fields) != len(columns), WRONG_WIDTH)
         .when(F.col(required).isNull(), f"missing {required}")
     )
     for name in typed:

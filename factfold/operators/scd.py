@@ -134,6 +134,58 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def repair_history(versions: DataFrame, spec: Scd2, version_id: str, through: int) -> DataFrame:
+    """Mend a history of integer periods whose versions overlap, leave gaps or are not merged.
+
+    Of the versions that cover a period, the latest start wins, then the earliest end, then the
+    highest ``version_id``. An uncovered period keeps the state before it, up to ``through``, by
+    which all versions must have started. Each resulting version counts its ``overlap_periods``,
+    its ``filled_periods`` and the ``source_versions`` that won any of its periods.
+
+    Versions with the same bounds are combined first, and time is cut only where one begins or
+    ends, so neither a catch-all entity nor a far-off bound makes many rows.
+    """
+    start, end, cut = F.col(spec.start), F.col("_last"), F.col("_cut")
+    state = F.struct(*spec.tracked).alias("state")
+    claim = F.struct(start, F.bitwise_not(spec.end), F.col(version_id).alias("id"), state)
+    last = F.least(spec.end, F.lit(through)).alias("_last")
+    spans = versions.groupBy(*spec.keys, start, last).agg(
+        F.count("*").alias("_claims"), F.max(claim).alias("_claim")
+    )
+    bounds = F.collect_set(F.array(start, end + 1)).over(Window.partitionBy(*spec.keys))
+    reached = F.filter("_cuts", lambda at: at.between(start, F.least(end + 1, F.lit(through))))
+    stretches = (
+        spans.withColumn("_cuts", F.array_distinct(F.flatten(bounds)))
+        .withColumn("_cut", F.explode(reached))
+        .groupBy(*spec.keys, "_cut")
+        .agg(
+            F.sum(F.when(cut <= end, F.col("_claims")).otherwise(0)).alias("_claims"),
+            F.max(F.when(cut <= end, F.col("_claim"))).alias("_winner"),
+        )
+    )
+    timeline = spec.timeline("_cut")
+    changes = ~F.col("_state").eqNullSafe(F.lag("_state").over(timeline))
+
+    def periods(condition: Column) -> Column:
+        return F.sum(F.when(condition, end.cast("bigint") - cut + 1).otherwise(0))
+
+    return (
+        stretches.withColumn("_last", F.lead(cut, 1, through + 1).over(timeline) - 1)
+        .withColumn("_state", F.last("_winner.state", ignorenulls=True).over(timeline))
+        .withColumn("_changes", changes)
+        .withColumn("_run", F.count_if("_changes").over(timeline))
+        .groupBy(*spec.keys, *(F.col("_state")[name].alias(name) for name in spec.tracked), "_run")
+        .agg(
+            F.min(cut).alias(spec.start),
+            F.max(end).alias(spec.end),
+            periods(F.col("_claims") > 1).alias("overlap_periods"),
+            periods(F.col("_claims") == 0).alias("filled_periods"),
+            F.count_distinct("_winner.id").alias("source_versions"),
+        )
+        .drop("_run")
+    )
+
+
 def _continues(spec: Scd2, start: str, end: str) -> Column:
     """Whether a row directly follows one with the same attributes; null in an entity's first."""
     timeline = spec.timeline(start)

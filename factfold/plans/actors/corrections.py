@@ -5,6 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factfold.operators.dedup import dedup_keep_first
+from factfold.operators.joins import KeyFilter
 from factfold.operators.merge import delete_matching, upsert
 from factfold.operators.scd import history_changes
 from factfold.plans.actors.model import ACTORS_HISTORY, CURRENT_YEAR, history_as_of, yearly_rollup
@@ -13,32 +15,25 @@ from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
 
 # A credit remembers the update that it came from, so an older one cannot overwrite it later.
-CREDITS = TableSpec(
-    "actor_films",
-    INPUT_SCHEMAS["actor_film_updates"],
-    key=("actorid", "filmid"),
-    shard_by=("actorid",),
-)
+CREDITS = TableSpec("actor_films", INPUT_SCHEMAS["actor_film_updates"], key=("actorid", "filmid"))
 KEYLESS_UPDATES = TableSpec(
     "actor_film_updates_quarantine", INPUT_SCHEMAS["actor_film_updates"], key=("update_id",)
 )
 # The history as of one year, which corrections change in place.
-CURRENT_HISTORY = replace(
-    ACTORS_HISTORY, name="actors_history_current", partition_by=None, shard_by=("actorid",)
-)
+CURRENT_HISTORY = replace(ACTORS_HISTORY, name="actors_history_current", partition_by=None)
 
 
-def open_credits(location: str, initial: DataFrame, sharded: bool = False) -> Table:
+def open_credits(location: str, initial: DataFrame) -> Table:
     """The stored credits, which start out as ``initial``."""
-    credits = Table(initial.sparkSession, location, CREDITS).create(sharded=sharded)
+    credits = Table(initial.sparkSession, location, CREDITS).create()
     if not credits.is_loaded():
         credits.replace(initial.withColumn("update_id", F.lit(None)))
     return credits
 
 
-def open_history(location: str, credits: Table, year: int, sharded: bool = False) -> Table:
+def open_history(location: str, credits: Table, year: int) -> Table:
     """The stored history, which starts out as that of the stored credits through ``year``."""
-    history = Table(credits.spark, location, CURRENT_HISTORY).create(sharded=sharded)
+    history = Table(credits.spark, location, CURRENT_HISTORY).create()
     if history.progress().get("year") != year:
         history.replace(history_as_of(yearly_rollup(credits.read()), year), progress={"year": year})
     return history
@@ -54,19 +49,19 @@ def quarantine_keyless(location: str, updates: DataFrame) -> DataFrame:
 
 def apply_updates(credits: Table, updates: DataFrame) -> None:
     """Replace or add whole credits. The highest ``update_id`` wins, whenever it arrives."""
-    credits.merge(updates, lambda stored, new: upsert(stored, new, CREDITS.key, "update_id"))
+    latest = dedup_keep_first(updates, CREDITS.key, [F.desc("update_id")])
+    credits.merge(latest, lambda stored, new: upsert(stored, new, CREDITS.key, "update_id"))
 
 
 def restate_history(history: Table, credits: Table, updates: DataFrame, year: int) -> None:
     """Rebuild the versions of the updated actors from the stored credits and keep all others."""
 
     def restate(stored: DataFrame, actors: DataFrame) -> DataFrame:
-        # Selecting the actors after the rollup keeps a prolific one from skewing the join.
-        rollup = yearly_rollup(credits.read(credits.partitions_of(actors)))
+        rollup = yearly_rollup(KeyFilter(actors, ["actorid"]).touched(credits.read()))
         rebuilt = history_as_of(rollup.join(actors, "actorid", "left_semi"), year)
         return delete_matching(stored, actors, ["actorid"]).unionByName(rebuilt)
 
-    history.merge(updates.select("actorid").distinct(), restate)
+    history.merge(updates.select("actorid").distinct(), restate, on=["actorid"])
 
 
 def actor_films_upsert(

@@ -4,23 +4,26 @@ Both tables have one partition per year. A load reads at most one year of each a
 its own, so it can be rerun.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factfold.operators.cumulative import cumulate_as_of, cumulate_history, cumulate_step
-from factfold.operators.scd import change_streaks, scd2_increment
+from factfold.operators.scd import change_streaks, scd2_backfill, scd2_increment
 from factfold.plans.actors.model import (
     ACTOR_STATES,
     ACTORS,
     ACTORS_HISTORY,
     CUMULATION,
     CURRENT_YEAR,
+    STATE_CUMULATION,
     VERSIONS,
     history_as_of,
     yearly_rollup,
     yearly_states,
 )
-from factfold.runtime.workspace import new_folder
+from factfold.runtime.workspace import in_parallel, intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
 
@@ -37,18 +40,40 @@ def seed_history(history: Table, credits: DataFrame, year: int) -> None:
 
 def load_snapshot(actors: Table, credits: DataFrame, year: int) -> None:
     """Store a year's snapshot, from the stored one before it and that year's credits only."""
-    previous = _stored_year(actors, year - 1)
+    previous = _stored_years(actors, year - 1)
     actors.replace(cumulate_step(previous, yearly_rollup(credits), CUMULATION, year), [year])
 
 
 def load_history(history: Table, snapshots: Table, year: int) -> None:
     """Store the history as of a year, from the stored one before it and that year's snapshot."""
     versions = scd2_increment(
-        _stored_year(history, year - 1), _stored_year(snapshots, year), VERSIONS, year
+        _stored_years(history, year - 1), _stored_years(snapshots, year), VERSIONS, year
     )
     history.replace(versions.withColumn("current_year", F.lit(year)), [year])
 
 
+def update_actor_history(
+    spark: SparkSession, location: str, year: int, mode: Literal["backfill", "increment"]
+) -> DataFrame:
+    """Store and return the history as of a year, from the stored actors table alone.
+
+    A backfill reads all snapshots up to the year. An increment reads that year's and the stored
+    history of the year before. The histories of other years stay as they are.
+    """
+    actors = Table(spark, location, ACTORS)
+    history = Table(spark, location, ACTORS_HISTORY).create()
+    if mode == "increment":
+        load_history(history, actors, year)
+    elif mode == "backfill":
+        first_year = min([year, *map(int, actors.partitions())])
+        snapshots = _stored_years(actors, *range(first_year, year + 1))
+        versions = scd2_backfill(snapshots, VERSIONS)
+        history.replace(versions.withColumn("current_year", F.lit(year)), [year])
+    else:
+        raise ValueError(f"mode must be 'backfill' or 'increment', not {mode!r}")
+    return history.read([year])
+
+
 def catch_up(
     credits: DataFrame, location: str, first_year: int, last_year: int, max_loads: int | None = None
 ) -> list[tuple[str, int]]:
@@ -73,10 +98,10 @@ def catch_up(
     return [(table.spec.name, year) for _, table, _, year in missing]
 
 
-def _stored_year(table: Table, year: int) -> DataFrame:
-    if not table.is_loaded(year):
-        raise LookupError(f"{table.spec.name} has no load for {year}")
-    return table.read([year])
+def _stored_years(table: Table, *years: int) -> DataFrame:
+    if missing := set(years) - set(map(int, table.partitions())):
+        raise LookupError(f"{table.spec.name} has no load for {min(missing)}")
+    return table.read(years)
 
 
 def actor_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,20 +156,49 @@ def actors_scd_increment(
 ) -> DataFrame:
     """Advance the stored history by one year's snapshot instead of rebuilding it.
 
-    The earlier history and the snapshot are seeded first if their tables lack them.
+    The snapshot is that of the stored actors table. If that lacks the year, or the history lacks
+    the year before, they are seeded from one rollup of the credits.
     """
     location = location or new_folder(spark)
-    credits = read_input(spark, data_dir, "actor_films")
-    states = Table(spark, location, ACTOR_STATES).create()
     history = Table(spark, location, ACTORS_HISTORY).create()
-    if not history.is_loaded(year - 1):
-        seed_history(history, credits, year - 1)
-    if not states.is_loaded(year):
-        seed_snapshot(states, credits, year)
-    load_history(history, states, year)
+    snapshots = Table(spark, location, ACTORS).create()
+    if not snapshots.is_loaded(year):
+        snapshots = Table(spark, location, ACTOR_STATES).create()
+
+    def seed(table: Table, rows: DataFrame, of_year: int) -> None:
+        if not table.is_loaded(of_year):
+            table.replace(rows, [of_year])
+
+    if not (history.is_loaded(year - 1) and snapshots.is_loaded(year)):
+        with intermediate_steps(spark) as store:
+            rollup = yearly_rollup(read_input(spark, data_dir, "actor_films"))
+            rollup = store(rollup.select("actorid", "current_year", "quality_class"))
+            seeds = history_as_of(rollup, year - 1), cumulate_as_of(rollup, STATE_CUMULATION, year)
+            in_parallel(spark, seed, (history, snapshots), seeds, (year - 1, year))
+    load_history(history, snapshots, year)
     return history.read([year])
 
 
+def actors_history_from_stored(
+    spark: SparkSession, data_dir: str, location: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Backfill last year's history and advance it, both from the stored actors table alone.
+
+    The credits are read only if that table still lacks one of the two years.
+    """
+    location = location or new_folder(spark)
+    actors = Table(spark, location, ACTORS).create()
+    if not actors.is_loaded(year - 1):
+        credits = read_input(spark, data_dir, "actor_films")
+        first_year = credits.agg(F.least(F.min("year"), F.lit(year - 1))).first()[0]
+        snapshots = cumulate_history(yearly_rollup(credits), CUMULATION, year - 1)
+        actors.replace(snapshots, range(first_year, year))
+    if not actors.is_loaded(year):
+        actors_yearly_load(spark, data_dir, location, year)
+    earlier = update_actor_history(spark, location, year - 1, "backfill")
+    return earlier.union(update_actor_history(spark, location, year, "increment"))
+
+
 def actors_dimension_catch_up(
     spark: SparkSession,
     data_dir: str,

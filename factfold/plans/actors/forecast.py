@@ -1,5 +1,7 @@
 """A regression from an actor's earlier ratings to the mean rating of their next films."""
 
+import logging
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +12,8 @@ from factfold.runtime.files import unique_path
 from factfold.runtime.workspace import materialize, new_folder
 from factfold.sources.inputs import read_input
 
+logger = logging.getLogger(__name__)
+
 # Numbers of films at which an actor's own mean is trusted as much as that of everybody. The
 # regression chooses among them.
 _SHRINKAGE_FILMS = (1, 4)
@@ -73,6 +77,7 @@ def actor_rating_forecast(
     examples = materialize(rating_examples(read_input(spark, data_dir, "actor_films"), year))
     training, wanted = examples.where(F.col("year") < year), examples.where(F.col("year") == year)
     if training.isEmpty():
+        logger.warning("no earlier year to learn from; forecasting each actor's past mean")
         forecast = wanted.withColumn("predicted_rating", F.col("past_rating"))
     else:
         path = unique_path(location or new_folder(spark), "rating_model")

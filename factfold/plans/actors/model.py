@@ -58,6 +58,7 @@ CUMULATION = Cumulation(
     first_known=("actor",),
     last_known=("quality_class",),
 )
+STATE_CUMULATION = replace(CUMULATION, appended=(), first_known=())
 VERSIONS = Scd2(keys=("actorid",), period="current_year", tracked=("is_active", "quality_class"))
 
 
@@ -83,13 +84,13 @@ def yearly_rollup(credits: DataFrame) -> DataFrame:
 
 def yearly_states(rollup: DataFrame, through: int) -> DataFrame:
     """Class and activity per actor and year. No film list is built for them."""
-    snapshots = cumulate_history(rollup, CUMULATION, through)
+    snapshots = cumulate_history(rollup, STATE_CUMULATION, through)
     return snapshots.select("actorid", "current_year", "quality_class", "is_active")
 
 
 def history_as_of(rollup: DataFrame, year: int) -> DataFrame:
     """The whole type-2 history through a year, stamped with it. Idle years are never expanded."""
-    spans = cumulate_spans(rollup, CUMULATION, year).withColumnsRenamed(
+    spans = cumulate_spans(rollup, STATE_CUMULATION, year).withColumnsRenamed(
         {"first_period": VERSIONS.start, "last_period": VERSIONS.end}
     )
     return merge_spans(spans, VERSIONS).withColumn("current_year", F.lit(year))

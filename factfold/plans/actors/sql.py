@@ -70,6 +70,36 @@ SELECT actorid, is_active, quality_class, 2021 AS current_year, start_date, end_
 
 HISTORY = _STORED + _STAMPED_VERSIONS
 
+HISTORIES_OF_TWO_YEARS = f"""{HISTORY}
+UNION ALL
+SELECT actorid, is_active, quality_class, 2020, start_date, least(end_date, 2020) FROM versions
+WHERE start_date <= 2020
+"""
+
+REPAIRED_HISTORY = """
+WITH usable AS (
+    FROM actors_history_import
+    WHERE actorid IS NOT NULL AND start_date <= end_date AND start_date <= 2021
+      AND coalesce(quality_class, 'bad') IN ('star', 'good', 'average', 'bad', 'avg')),
+years AS (
+    SELECT s.actorid, year, count(version_id) AS claims,
+           first(version_id ORDER BY start_date DESC, end_date, version_id DESC) AS winner
+    FROM (SELECT actorid, unnest(range(min(start_date), 2022))::INT AS year FROM usable
+          GROUP BY actorid) s
+    LEFT JOIN usable u ON s.actorid = u.actorid AND year BETWEEN start_date AND end_date
+    GROUP BY s.actorid, year),
+states AS (
+    SELECT y.*, is_active, quality_class, year - row_number() OVER (
+               PARTITION BY y.actorid, is_active, quality_class ORDER BY year) AS island
+    FROM (SELECT *, last_value(winner IGNORE NULLS) OVER (PARTITION BY actorid ORDER BY year) AS id
+          FROM years) y
+    JOIN usable ON version_id = id)
+SELECT actorid, is_active, quality_class, 2021 AS current_year, min(year) AS start_date,
+       max(year) AS end_date, count(*) FILTER (claims > 1) AS overlap_years,
+       count(*) FILTER (claims = 0) AS filled_years, count(DISTINCT winner) AS source_versions
+FROM states GROUP BY actorid, is_active, quality_class, island
+"""
+
 CORRECTED_HISTORY = _CORRECTED + _STAMPED_VERSIONS
 
 HISTORY_CHANGES = f"""

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import total
 from factfold.operators.dedup import dedup_keep_first, surplus_rows
+from factfold.operators.joins import KeyFilter
 from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
 
 BOX_SCORE_KEY = ("game_id", "team_id", "player_id")
 
-GAME_DETAILS = TableSpec(
-    "game_details", INPUT_SCHEMAS["game_details"], key=("id",), shard_by=("game_id",)
-)
+GAME_DETAILS = TableSpec("game_details", INPUT_SCHEMAS["game_details"], key=("id",))
 
 
 def first_loaded(box_scores: DataFrame) -> DataFrame:
@@ -21,17 +20,66 @@ def first_loaded(box_scores: DataFrame) -> DataFrame:
     return dedup_keep_first(box_scores, BOX_SCORE_KEY, ["id"])
 
 
+def merge_box_scores(table: Table, batch: DataFrame) -> None:
+    """Add rows to the deduplicated table. A lower id displaces the stored row, however late."""
+    table.merge(
+        first_loaded(batch),
+        lambda stored, new: first_loaded(stored.unionByName(new)),
+        on=BOX_SCORE_KEY,
+    )
+
+
+def load_box_scores(spark: SparkSession, batch_path: str, location: str) -> DataFrame:
+    """Merge a batch of Parquet files into the stored, deduplicated box scores and return those."""
+    table = Table(spark, location, GAME_DETAILS).create()
+    merge_box_scores(table, spark.read.schema(GAME_DETAILS.columns).parquet(batch_path))
+    return table.read()
+
+
 def game_details_dedup(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Remove reloaded rows from the stored box scores, which start out as a copy of the input."""
+    """Remove reloaded rows from the stored box scores, which start out as a copy of the input.
+
+    If there are stored box scores already, the input is added to them first.
+    """
     table = Table(spark, location or new_folder(spark), GAME_DETAILS).create()
-    if not table.is_loaded():
-        table.replace(read_input(spark, data_dir, "game_details"))
-    table.replace(first_loaded(table.read()))
+    delivered = read_input(spark, data_dir, "game_details")
+    if table.is_loaded():
+        table.replace(first_loaded(table.read().unionByName(delivered)))
+    else:
+        table.replace(delivered)
+        table.replace(first_loaded(table.read()))
     return table.read()
 
 
+def game_details_batch_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_every: int = 10
+) -> DataFrame:
+    """Store the box scores in two batches and show what the second changed in each final row.
+
+    The second batch is the rows whose id is a multiple of ``batch_every``, the first all others.
+    """
+    table = Table(spark, location or new_folder(spark), GAME_DETAILS).create()
+    delivered = read_input(spark, data_dir, "game_details")
+    comes_later = F.col("id") % batch_every == 0
+    merge_box_scores(table, delivered.where(~comes_later))
+    key = F.struct(*BOX_SCORE_KEY).alias("key")
+    touched = KeyFilter(delivered.where(comes_later), BOX_SCORE_KEY).touched(table.read())
+    merge_box_scores(table, delivered.where(comes_later))
+
+    earlier, stored = F.col("earlier_id"), table.read()
+    change = F.when(earlier.isNull(), "inserted").when(earlier != F.col("id"), "replaced")
+    rivals = touched.select(key, F.col("id").alias("earlier_id"))
+    from_batch = stored.where(comes_later).select("*", key).join(rivals, "key", "left")
+    from_before = stored.where(~comes_later).withColumn("earlier_id", F.col("id"))
+    return from_before.unionByName(from_batch.drop("key")).select(
+        *stored.columns,
+        change.otherwise("kept").alias("change_type"),
+        F.nullif(earlier, F.col("id")).alias("replaced_id"),
+    )
+
+
 def game_details_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deduplication would remove, and whether they disagree with the kept row."""
     surplus = surplus_rows(read_input(spark, data_dir, "game_details"), BOX_SCORE_KEY, "id")

@@ -4,6 +4,14 @@ _KEPT_IDS = "(SELECT min(id) FROM game_details GROUP BY game_id, team_id, player
 
 FIRST_LOADED_ROWS = f"SELECT * FROM game_details WHERE id IN {_KEPT_IDS}"
 
+CHANGES_OF_SECOND_BATCH = f"""
+SELECT g.*, CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = id THEN 'kept'
+                 ELSE 'replaced' END AS change_type, nullif(earlier, id) AS replaced_id
+FROM game_details g
+JOIN (SELECT min(id) AS id, min(id) FILTER (id % 10 != 0) AS earlier FROM game_details
+      GROUP BY game_id, team_id, player_id) USING (id)
+"""
+
 SURPLUS_ROWS = """
 SELECT id, game_id, team_id, player_id, first(id) OVER w AS kept_id, row_number() OVER w AS row_num,
        (points, rebounds, assists, remark)

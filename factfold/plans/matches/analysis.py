@@ -1,6 +1,7 @@
 """The whole match analysis, from CSV files through bucketed tables to its four top lists."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,39 @@ from factfold.plans.matches.rankings import (
     medal_totals_by_map,
     play_counts,
 )
-from factfold.runtime.files import unique_path
-from factfold.runtime.workspace import in_parallel, new_folder, small_table
-from factfold.sources.csv import read_csv, write_csv
+from factfold.runtime.files import OwnFolder
+from factfold.runtime.workspace import in_parallel, materialize, new_folder, small_table
+from factfold.sources.csv import LineBreaks, read_csv, write_csv
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 
 CSV_TABLES = (*FACT_TABLES, "medals", "maps")
+# The lookups hold free text. Without line breaks, a large file of facts is read by many tasks.
+DELIVERED_LINE_BREAKS = dict.fromkeys(CSV_TABLES, "quoted") | dict.fromkeys(FACT_TABLES, "none")
 
 
-def stage_as_csv(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> str:
-    """Write each table as ``<name>.csv`` into a new folder of the location, and return that."""
-    csv_dir = unique_path(location, "staged")
-    in_parallel(spark, write_csv, tables.values(), [f"{csv_dir}/{name}.csv" for name in tables])
-    return csv_dir
+@contextmanager
+def staged_as_csv(
+    spark: SparkSession, tables: Mapping[str, DataFrame], location: str
+) -> Iterator[str]:
+    """A folder that holds each table as ``<name>.csv``, with escaped line breaks, for the block."""
+    with OwnFolder(spark, location, "staged") as csv_dir:
+        paths = [f"{csv_dir}/{name}.csv" for name in tables]
+        in_parallel(spark, write_csv, tables.values(), paths, ["escaped"] * len(tables))
+        yield csv_dir
 
 
 def analyze_matches(
-    spark: SparkSession, csv_dir: str, location: str, buckets: int = BUCKETS, places: int = 20
+    spark: SparkSession,
+    csv_dir: str,
+    location: str,
+    buckets: int = BUCKETS,
+    places: int = 20,
+    line_breaks: Mapping[str, LineBreaks] = DELIVERED_LINE_BREAKS,
 ) -> DataFrame:
     """Bucket the facts in ``<csv_dir>/<table>.csv`` and return the best answers per question."""
     details, matches, awards, medals, maps = (
-        read_csv(spark, f"{csv_dir}/{name}.csv", INPUT_SCHEMAS[name]) for name in CSV_TABLES
+        read_csv(spark, f"{csv_dir}/{name}.csv", INPUT_SCHEMAS[name], line_breaks[name])
+        for name in CSV_TABLES
     )
     facts = MatchFacts(details, matches, awards).bucketed(location, buckets)
     sprees = awards_of_medal(facts.awards, medals, KILLING_SPREE).select(
@@ -64,7 +77,9 @@ def match_analysis_job(
     """Stage the five match tables as CSV files and run the whole analysis on those."""
     location = location or new_folder(spark)
     tables = {name: read_input(spark, data_dir, name) for name in CSV_TABLES}
-    return analyze_matches(spark, stage_as_csv(spark, tables, location), location, buckets)
+    escaped = dict.fromkeys(tables, "escaped")
+    with staged_as_csv(spark, tables, location) as csv_dir:
+        return materialize(analyze_matches(spark, csv_dir, location, buckets, line_breaks=escaped))
 
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +88,15 @@ def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Where the two differ, reading the files without a schema would change the column.
     """
     tables = {name: read_input(spark, data_dir, name) for name in CSV_TABLES}
-    csv_dir = stage_as_csv(spark, tables, new_folder(spark))
 
     def compare(name: str) -> list[tuple]:
-        inferred = dict(read_csv(spark, f"{csv_dir}/{name}.csv").dtypes)
+        inferred = dict(read_csv(spark, f"{csv_dir}/{name}.csv", line_breaks="escaped").dtypes)
         return [(name, column, kind, inferred[column]) for column, kind in tables[name].dtypes]
 
+    with staged_as_csv(spark, tables, new_folder(spark)) as csv_dir:
+        compared = in_parallel(spark, compare, CSV_TABLES)
     return small_table(
         spark,
-        [row for rows in in_parallel(spark, compare, CSV_TABLES) for row in rows],
+        [row for rows in compared for row in rows],
         "table_name string, column_name string, declared_type string, inferred_type string",
     )

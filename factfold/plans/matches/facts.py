@@ -5,6 +5,7 @@ them multiplies rows. Reports therefore total each table per match before they j
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ class MatchFacts:
     def bucketed(self, location: str, buckets: int = BUCKETS) -> Self:
         """Store the facts in buckets on ``match_id``, replacing earlier ones, and read those."""
         spark = self.matches.sparkSession
-        tables = [BucketedTable(spark, location, name, "match_id", buckets) for name in FACT_TABLES]
+        tables = fact_tables(spark, location, buckets)
         in_parallel(spark, BucketedTable.replace, tables, [self.details, self.matches, self.awards])
         return type(self)(*(table.read() for table in tables))
 
@@ -63,6 +64,28 @@ class MatchFacts:
         return rows.select(*dict.fromkeys(columns))
 
 
+def fact_tables(spark: SparkSession, location: str, buckets: int = BUCKETS) -> list[BucketedTable]:
+    """The bucketed copies of the three facts, in the order of ``FACT_TABLES``."""
+    return [BucketedTable(spark, location, name, "match_id", buckets) for name in FACT_TABLES]
+
+
+def compact_match_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Merge each bucket of the three stored facts into one file and show where every match lies."""
+    tables = fact_tables(spark, location)
+    in_parallel(spark, BucketedTable.compact, tables)
+    # Spark ends the stem of a file's name with the number of its bucket.
+    bucket = F.regexp_extract("file_name", r"_(\d+)\.[^_]*$", 1).cast("int").alias("bucket_id")
+    placements = (
+        table.read()
+        .select(F.lit(table.name).alias("table_name"), "match_id", "_metadata.file_name")
+        .groupBy("table_name", "match_id", "file_name")
+        .agg(F.count("*").alias("row_count"))
+        .select("table_name", "match_id", "row_count", bucket, "file_name")
+        for table in tables
+    )
+    return reduce(DataFrame.union, placements)
+
+
 def with_match(rows: DataFrame, matches: DataFrame, *attributes: str) -> DataFrame:
     """The rows of known matches, each with the given attributes of its match."""
     return salted_join(rows, matches.select("match_id", *attributes), ["match_id"])
@@ -99,6 +122,26 @@ def bucketed_player_join(
     return facts.joined("player")
 
 
+def bucketed_tables_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    buckets: int = BUCKETS,
+    appends: int = 3,
+) -> DataFrame:
+    """Store the facts afresh by several appends, then merge the small files that this leaves."""
+    location = location or new_folder(spark)
+
+    def fill(table: BucketedTable) -> None:
+        rows = read_input(spark, data_dir, table.name)
+        table.replace(rows.limit(0))
+        for part in range(appends):
+            table.append(rows.where(F.pmod(F.xxhash64("*"), F.lit(appends)) == part))
+
+    in_parallel(spark, fill, fact_tables(spark, location, buckets))
+    return compact_match_tables(spark, location)
+
+
 def awards_with_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every award of a known medal, with that medal's class, name and description."""
     awards = read_input(spark, data_dir, "medals_matches_players")

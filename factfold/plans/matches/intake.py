@@ -2,31 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factfold.operators.dedup import dedup_keep_first
+from factfold.operators.joins import broadcast_enrich
 from factfold.operators.merge import delete_matching
-from factfold.operators.records import infer_schemas, parse_records
+from factfold.operators.records import UNSOUND_QUOTING, WRONG_WIDTH, infer_schemas, parse_records
 from factfold.plans.matches.facts import BUCKETS
-from factfold.runtime.files import unique_path
-from factfold.runtime.workspace import cached, new_folder
+from factfold.runtime.files import OwnFolder
+from factfold.runtime.workspace import cached, intermediate_steps, materialize, new_folder
 from factfold.sources.bucketed import BucketedTable
-from factfold.sources.csv import RECORD_END, read_lines, write_lines
+from factfold.sources.csv import read_csv, read_lines, write_csv, write_files
 from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table, TableSpec
 
-PERFORMANCE = TableSpec("player_performance", INPUT_SCHEMAS["match_details"])
-BAD_PERFORMANCE_LINES = TableSpec(
-    "player_performance_quarantine", "file_name string, line_text string, reason string"
-)
+_LINE = "file_name string, line_no int, line_text string"
+_PLACE = ["file_name", "line_no"]
+_DETAILS, _MATCHES = "match_details", "played_matches"
+
+PERFORMANCE = TableSpec("player_performance", INPUT_SCHEMAS[_DETAILS])
+BAD_PERFORMANCE_LINES = TableSpec("player_performance_quarantine", f"{_LINE}, reason string")
+# These tables grow with every delivery. A hash of the text is part of their keys, so that a
+# repeated file adds nothing and a new file under an old name is not taken for a repeat.
 BAD_MATCH_LINES = TableSpec(
-    "played_matches_quarantine",
-    "file_name string, line_no int, line_text string, reason string",
-    key=("file_name", "line_no"),
+    "match_lines_quarantine", f"{_LINE}, reason string, line_hash bigint", (*_PLACE, "line_hash")
+)
+DELIVERED_DETAILS = TableSpec(
+    "delivered_match_details",
+    f"{INPUT_SCHEMAS[_DETAILS]}, file_name string, line_no int, line_hash bigint",
+    key=BAD_MATCH_LINES.key,
 )
 
 
 def load_performance(lines: DataFrame, location: str) -> Table:
-    """Replace the performance table and its quarantine by the records ``file_name, line_text``."""
+    """Replace the performance table and its quarantine by the records of numbered lines."""
     spark = lines.sparkSession
     performance = Table(spark, location, PERFORMANCE).create()
     quarantine = Table(spark, location, BAD_PERFORMANCE_LINES).create()
@@ -41,13 +50,83 @@ def append_matches(lines: DataFrame, matches: BucketedTable, location: str) -> N
 
     Repeating a delivery adds nothing to the table or to the quarantine.
     """
-    quarantine = Table(lines.sparkSession, location, BAD_MATCH_LINES).create()
-    parsed = parse_records(lines, INPUT_SCHEMAS["played_matches"], required="match_id")
-    with cached(parsed) as records:
-        is_good = F.col("reason").isNull()
-        quarantine.append(records.where(~is_good))
-        delivered = dedup_keep_first(records.where(is_good), ["match_id"], ["file_name", "line_no"])
-        matches.append(delete_matching(delivered, matches.read(), ["match_id"]))
+    with cached(parse_records(lines, INPUT_SCHEMAS[_MATCHES], required="match_id")) as records:
+        _append_lines(records.where(F.col("reason").isNotNull()), location, BAD_MATCH_LINES)
+        matches.append(_new_matches(records, matches))
+
+
+def take_in_csv_folder(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Load the CSV files of a folder into the match tables and account for every line.
+
+    A file's header must be exactly the columns of match details or of played matches; that table
+    is its ``target``. The ``outcome`` of each later line is 'bad_header', 'bad_shape', 'no_key' or
+    'bad_value', and then it is quarantined; or 'known', for a match that is stored or came on an
+    earlier line; or 'loaded'. Taking in the same files again adds no rows.
+    """
+    matches = BucketedTable(spark, location, _MATCHES, "match_id", BUCKETS)
+    reason = F.col("reason")
+    with intermediate_steps(spark) as store:
+        lines = _with_targets(store(read_lines(spark, folder)))
+        details, played = (
+            store(parse_records(lines.where(lines.target == name), INPUT_SCHEMAS[name], "match_id"))
+            for name in (_DETAILS, _MATCHES)
+        )
+        new_matches = store(_new_matches(played, matches))
+        is_new = new_matches.select(*_PLACE, F.lit(True).alias("is_new"))
+        unplaced = lines.where(F.isnull("target")).withColumn("reason", F.lit("unknown header"))
+        records = (
+            details.withColumn("is_new", F.lit(True))
+            .unionByName(played.join(is_new, _PLACE, "left"), allowMissingColumns=True)
+            .unionByName(unplaced, allowMissingColumns=True)
+        )
+        _append_lines(records.where(reason.isNotNull()), location, BAD_MATCH_LINES)
+        _append_lines(details.where(reason.isNull()), location, DELIVERED_DETAILS)
+        matches.append(new_matches.drop(*_PLACE))
+
+        outcome = (
+            F.when(F.isnull("target"), "bad_header")
+            .when(reason.isin(UNSOUND_QUOTING, WRONG_WIDTH), "bad_shape")
+            .when(F.isnull("match_id"), "no_key")
+            .when(reason.isNotNull(), "bad_value")
+            .when(F.col("is_new"), "loaded")
+            .otherwise("known")
+        )
+        match_id = F.when(reason.isNull(), F.col("match_id")).alias("match_id")
+        return materialize(records.select(*_PLACE, "target", outcome.alias("outcome"), match_id))
+
+
+def _with_targets(lines: DataFrame) -> DataFrame:
+    """The lines below the headers, each with the ``target`` that its file's header names."""
+    target = F.lit(None)
+    for name in (_DETAILS, _MATCHES):
+        header = ",".join(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
+        target = F.when(F.col("line_text") == header, name).otherwise(target)
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name")
+    targets = headers.agg(F.max(target).alias("target"), F.count("*").alias("files"))
+    if namesakes := targets.where(F.col("files") > 1).first():
+        raise ValueError(f"several delivered files are named {namesakes.file_name!r}")
+    records = lines.where(F.col("line_no") > 1)
+    return broadcast_enrich(records, targets.drop("files"), "file_name", "left")
+
+
+def _new_matches(records: DataFrame, matches: BucketedTable) -> DataFrame:
+    """The first good record of each match that is not stored, with its file and line."""
+    columns = StructType.fromDDL(INPUT_SCHEMAS[_MATCHES]).names
+    good = records.where(F.col("reason").isNull()).select(*columns, *_PLACE)
+    first = dedup_keep_first(good, ["match_id"], _PLACE)
+    return delete_matching(first, matches.read(), ["match_id"]) if matches.exists() else first
+
+
+def _append_lines(records: DataFrame, location: str, spec: TableSpec) -> None:
+    table = Table(records.sparkSession, location, spec).create()
+    table.append(records.withColumn("line_hash", F.xxhash64("line_text")))
+
+
+def _open_matches(spark: SparkSession, data_dir: str, location: str, buckets: int) -> BucketedTable:
+    matches = BucketedTable(spark, location, _MATCHES, "match_id", buckets)
+    if not matches.exists():
+        matches.replace(read_input(spark, data_dir, _MATCHES))
+    return matches
 
 
 def _records_of_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -58,12 +137,14 @@ def _records_of_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame
 def player_performance_csv_load(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Land the delivered match details as CSV files and load the typed performance table."""
+    """Land the delivered match details as CSV files and load the typed performance table.
+
+    Each record is landed unchanged, in a field beside the name of its file and its line number.
+    """
     location = location or new_folder(spark)
-    landing = unique_path(location, "landed")
-    write_lines(_records_of_feed(spark, data_dir, "match_details"), landing)
-    lines = read_lines(spark, landing, header=False, line_end=RECORD_END)
-    return load_performance(lines, location).read()
+    with OwnFolder(spark, location, "landed") as landing:
+        write_csv(_records_of_feed(spark, data_dir, "match_details"), landing, "escaped")
+        return load_performance(read_csv(spark, landing, _LINE, "escaped"), location).read()
 
 
 def matches_csv_append(
@@ -71,13 +152,22 @@ def matches_csv_append(
 ) -> DataFrame:
     """Add newly delivered matches to the bucketed match table, which starts out as the input."""
     location = location or new_folder(spark)
-    matches = BucketedTable(spark, location, "played_matches", "match_id", buckets)
-    if not matches.exists():
-        matches.replace(read_input(spark, data_dir, "played_matches"))
+    matches = _open_matches(spark, data_dir, location, buckets)
     append_matches(_records_of_feed(spark, data_dir, "matches"), matches, location)
     return matches.read()
 
 
+def match_csv_folder_intake(
+    spark: SparkSession, data_dir: str, location: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Land the delivered files in a folder, take that in, and give the outcome of every line."""
+    location = location or new_folder(spark)
+    _open_matches(spark, data_dir, location, buckets)
+    with OwnFolder(spark, location, "landed") as landing:
+        write_files(read_input(spark, data_dir, "match_csv_lines"), landing)
+        return take_in_csv_folder(spark, landing, location)
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every delivered file, inferred from all its lines, to show drift."""
     return infer_schemas(read_input(spark, data_dir, "match_csv_lines"))

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from factfold.functions.arrays import array_total
 from factfold.functions.dates import month_start, within_days
-from factfold.plans.web.devices import ACTIVITY, USER_DEVICES, device_activity, load_user_devices
+from factfold.plans.web.devices import (
+    ACTIVITY,
+    PAIR,
+    USER_DEVICES,
+    device_activity,
+    load_user_devices,
+)
 from factfold.plans.web.hosts import (
+    ARRAYS,
     HOST_DATES,
     HOST_MONTHS,
     HOSTS,
@@ -18,7 +25,7 @@ from factfold.plans.web.hosts import (
     load_hosts,
 )
 from factfold.runtime.workspace import in_parallel, new_folder
-from factfold.sources.inputs import read_input
+from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 from factfold.sources.tables import Table
 
 TARGETS = (USER_DEVICES, HOSTS, HOST_MONTHS)
@@ -36,26 +43,49 @@ def load_web_facts(
     first_day: date | None = None,
     last_day: date | None = None,
     max_targets: int | None = None,
-    reload: bool = False,
 ) -> list[str]:
     """Load whole days into the three targets and return the names of those that were loaded.
 
-    Every target notes the range that it loaded last and skips a repeat of it, so a run that failed
-    or used up ``max_targets`` is resumed by calling this again. ``reload`` loads the range anyway,
-    to take in late hits; all three loads are safe to repeat.
+    All three loads are safe to repeat, so none is ever skipped. Call this again to resume a run
+    that failed or stopped after ``max_targets``, or to take in hits that have arrived since.
     """
     spark = hits.sparkSession
-    days = f"{first_day or ''}..{last_day or ''}"
     batch = hits.where(within_days("event_time", first_day, last_day))
 
     def load(table: Table) -> str:
         _LOADS[table.spec.name](table, batch)
-        table.note({"days": days})
         return table.spec.name
 
     tables = [Table(spark, location, spec).create() for spec in TARGETS]
-    due = [table for table in tables if reload or table.progress().get("days") != days]
-    return in_parallel(spark, load, due[:max_targets])
+    return in_parallel(spark, load, tables[:max_targets])
+
+
+def load_web_day(spark: SparkSession, day: date, hits_path: str, location: str) -> DataFrame:
+    """Load one day's hits from Parquet files into the three web tables and list their rows.
+
+    Each row's ``change_type`` is 'inserted' if only that day feeds it, 'kept' if that day does not,
+    and else 'updated'. The files must hold all the day's hits and may hold others too.
+    """
+    hits = spark.read.schema(INPUT_SCHEMAS["web_events"]).parquet(hits_path)
+    load_web_facts(hits, location, day, day)
+    devices, hosts, months = (Table(spark, location, spec).read() for spec in TARGETS)
+    shown = [
+        devices.select(*PAIR, F.explode(ACTIVITY).alias("browser_type", "dates")),
+        hosts.withColumnRenamed(HOST_DATES, "dates"),
+        months,
+    ]
+    rows = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (table.withColumn("target", F.lit(spec.name)) for spec, table in zip(TARGETS, shown)),
+    )
+
+    loaded, dates, slots = F.lit(day.isoformat()).cast("date"), F.col("dates"), F.col("hit_array")
+    has_slot = (F.col("month") == month_start(loaded)) & (F.get(slots, day.day - 1) > 0)
+    is_fed = F.coalesce(F.array_contains(dates, loaded), has_slot)
+    active_days = F.coalesce(F.array_size(dates), F.array_size(F.array_remove(slots, 0)))
+    change = F.when(~is_fed, "kept").when(active_days == 1, "inserted").otherwise("updated")
+    keys = (*PAIR, "browser_type", "host", "month")
+    return rows.select("target", *keys, dates, *ARRAYS, change.alias("change_type"))
 
 
 def count_web_facts(spark: SparkSession, location: str) -> DataFrame:
@@ -109,3 +139,19 @@ def web_facts_daily_run(
     load_web_facts(hits, location, first_day=second_from, max_targets=1)
     load_web_facts(hits, location, first_day=second_from)
     return count_web_facts(spark, location)
+
+
+def web_facts_one_day_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, day: date = date(2023, 3, 5)
+) -> DataFrame:
+    """Load one day into the three stored web tables and show which of their rows it touched.
+
+    A table that is new is first filled from all other days.
+    """
+    location = location or new_folder(spark)
+    hits = read_input(spark, data_dir, "web_events")
+    other_days = hits.where(~within_days("event_time", day, day))
+    tables = (Table(spark, location, spec).create() for spec in TARGETS)
+    new = [table for table in tables if not table.is_loaded()]
+    in_parallel(spark, lambda table: _LOADS[table.spec.name](table, other_days), new)
+    return load_web_day(spark, day, f"{data_dir}/web_events.parquet", location)

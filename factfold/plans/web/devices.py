@@ -38,7 +38,6 @@ USER_DEVICES = TableSpec(
     f"user_id bigint, device_id bigint, {ACTIVITY} map<string,array<date>>, "
     "datelist_int array<int> NOT NULL",
     key=PAIR,
-    shard_by=PAIR,
 )
 JSON_EXPORT = TableSpec("user_devices_json", INPUT_SCHEMAS["device_activity_archive"])
 ARCHIVE = TableSpec("device_activity_archive", INPUT_SCHEMAS["device_activity_archive"], key=PAIR)
@@ -47,10 +46,12 @@ ARCHIVE_WITH_INTS = replace(
     columns=f"{ARCHIVE.columns}, datelist_int array<int> NOT NULL",
     defaults={"datelist_int": "array()"},
 )
+# The open versions are the latest week's partition, so a closed one is written once and left alone.
 BROWSER_HISTORY = TableSpec(
     "device_browser_scd",
     "device_id bigint, browser_type string, start_week date, end_week date",
     key=("device_id", "start_week"),
+    partition_by="end_week",
 )
 BROWSER_VERSIONS = Scd2(
     keys=("device_id",),
@@ -232,10 +233,11 @@ def advance_browser_history(history: Table, hits: DataFrame, through: date) -> N
     """Add each week that the history lacks, up to the one with the given day, from its own hits."""
     week = date.fromisoformat(history.progress()["week"])
     while through - week >= _WEEK:
-        week += _WEEK
+        before, week = week, week + _WEEK
         in_week = hits.where(within_days("event_time", first=week) & _until_end_of(week))
-        versions = scd2_increment(history.read(), weekly_browsers(in_week), BROWSER_VERSIONS, week)
-        history.replace(versions, progress={"week": week.isoformat()})
+        still_open = history.read([before])
+        versions = scd2_increment(still_open, weekly_browsers(in_week), BROWSER_VERSIONS, week)
+        history.replace(versions, [before, week], progress={"week": week.isoformat()})
 
 
 def device_browser_scd(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factfold.functions.arrays import array_total, peak_position, running_totals
-from factfold.functions.dates import date_of, month_start
+from factfold.functions.dates import date_of, days_in_month, month_start
 from factfold.functions.nulls import all_known
 from factfold.operators.engagement import quiet_gaps
 from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_monthly
 from factfold.operators.sketches import daily_sketches, united_estimate
-from factfold.operators.skew import salted_join
+from factfold.operators.skew import HotKeys, salted_join
 from factfold.plans.web.hosts import ARRAYS, HOST_MONTHS, host_datelists, host_days, load_host_days
 from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
@@ -24,7 +24,8 @@ def _stored_months(spark: SparkSession, data_dir: str, location: str | None) ->
     table = Table(spark, location or new_folder(spark), HOST_MONTHS).create()
     if not table.is_loaded():
         load_host_days(table, host_days(read_input(spark, data_dir, "web_events")))
-    return table.read()
+    length = days_in_month(F.col("month"))
+    return table.read().withColumns({name: F.slice(name, 1, length) for name in ARRAYS})
 
 
 def host_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +98,12 @@ def host_device_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("device_type").alias("device_type"))
     )
     host_hits = F.sum("hits").over(Window.partitionBy("month", "host"))
+    visits = hits.groupBy(*hits.columns).count()
     return (
-        salted_join(hits, kinds, ["device_id"], "left")
+        salted_join(visits, kinds, ["device_id"], "left", HotKeys.find(hits, "device_id"))
         .fillna({"device_type": "unknown"})
         .groupBy("month", "host", "device_type")
-        .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("visitors"))
+        .agg(F.sum("count").alias("hits"), F.count_distinct("user_id").alias("visitors"))
         .withColumn("hit_share", F.col("hits") / host_hits)
     )
 

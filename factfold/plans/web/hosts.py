@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factfold.functions.dates import date_of, within_days
 from factfold.functions.nulls import all_known
 from factfold.operators.activity import activity_datelist, cumulate_datelist
+from factfold.operators.joins import KeyFilter
 from factfold.operators.reduced import daily_metrics, expand_monthly, reduce_monthly
 from factfold.runtime.workspace import intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
@@ -62,26 +63,44 @@ def load_host_days(
     pad: bool = False,
     progress: Mapping | None = None,
 ) -> None:
-    """Put daily counts into the slots of ``host_activity_reduced``, touching only their months."""
-    table.merge(
-        days, lambda stored, new: reduce_monthly(new, ["host"], ARRAYS, stored, mode, pad), progress
-    )
+    """Put daily counts into the slots of ``host_activity_reduced``, touching only their months.
+
+    A month that is left without hits goes. The table takes only the mode and padding of its first
+    load, since mixing them would double counts.
+    """
+    form = _form(mode, pad)
+    if (stored_form := table.progress().get("form", form)) != form:
+        raise ValueError(f"{table.path} is loaded by {stored_form}, not by {form}")
+
+    def fill_slots(stored: DataFrame, new: DataFrame) -> DataFrame:
+        months = reduce_monthly(new, ["host"], ARRAYS, stored, mode, pad)
+        return months.where(F.array_max("hit_array") > 0)
+
+    table.merge(days, fill_slots, {"form": form, **(progress or {})})
 
 
-def add_deliveries(table: Table, hits: DataFrame) -> None:
-    """Add the counts of whole deliveries to 31-slot arrays, skipping those added before.
+def _form(mode: str, pad: bool) -> str:
+    return f"'{mode}' into {'31 slots' if pad else 'one slot a day'}"
+
+
+def add_deliveries(table: Table, hits: DataFrame, batch_id: str = "") -> None:
+    """Add the counts of deliveries to 31-slot arrays, skipping those added before.
 
     A delivery is all hits received on one date, or on none. Distinct visitors are counted per
-    delivery, so a visitor whose day is spread over two counts twice.
+    delivery, so a visitor whose day is spread over two counts twice. A delivery that comes again
+    with other counts is refused; to add further hits of it, pass them with a new ``batch_id``.
     """
-    added = table.progress().get("deliveries", [])
-    delivery = F.coalesce(date_of("received_at").cast("string"), F.lit("undated"))
-    fresh = hits.withColumn("delivery", delivery).where(~F.col("delivery").isin(added))
+    added = table.progress().get("deliveries", {})
+    received = F.coalesce(date_of("received_at").cast("string"), F.lit("undated"))
+    named = hits.withColumn("delivery", F.concat(F.lit(f"{batch_id}/"), received))
     with intermediate_steps(table.spark) as store:
-        counts = store(host_days(fresh, split_by=["delivery"]))
-        added += counts.agg(F.collect_set("delivery")).first()[0]
-        days = counts.groupBy("month", "host", "day").agg(*(F.sum(c).alias(c) for c in ARRAYS))
-        load_host_days(table, days, "add", pad=True, progress={"deliveries": sorted(added)})
+        counts = store(host_days(named, split_by=["delivery"]))
+        checksums = dict(counts.groupBy("delivery").agg(F.bit_xor(F.xxhash64("*"))).collect())
+        if changed := [name for name, now in checksums.items() if added.get(name, now) != now]:
+            raise ValueError(f"deliveries {sorted(changed)} were added before with other hits")
+        fresh = counts.where(~F.col("delivery").isin(list(added)))
+        days = fresh.groupBy("month", "host", "day").agg(*(F.sum(c).alias(c) for c in ARRAYS))
+        load_host_days(table, days, "add", pad=True, progress={"deliveries": added | checksums})
 
 
 def is_late() -> Column:
@@ -91,9 +110,12 @@ def is_late() -> Column:
 
 def restate_late_days(table: Table, hits: DataFrame) -> None:
     """Recount from all their hits the days of a host that have a late one, and only those."""
-    days = host_days(hits, has_late_hit=F.bool_or(is_late()))
+    hits = hits.withColumn("event_date", date_of("event_time"))
     with intermediate_steps(table.spark) as store:
-        load_host_days(table, store(days.where("has_late_hit")))
+        late_days = store(hits.where(is_late()).select("host", "event_date").distinct())
+        of_late_days = KeyFilter(late_days, late_days.columns).touched(hits)
+        days = host_days(of_late_days, has_late_hit=F.bool_or(is_late()))
+        load_host_days(table, days.where("has_late_hit"))
 
 
 def _split_by_arrival(hits: DataFrame, second_from: date) -> tuple[DataFrame, DataFrame]:
@@ -132,16 +154,14 @@ def host_activity_reduced_load(
     single_days = [daily_from + n * one_day for n in range((daily_to - daily_from).days + 1)]
     later_loads = [*((day, day) for day in [*single_days, daily_to]), (daily_to + one_day, None)]
 
-    def load(source: DataFrame, first: date | None, last: date | None) -> None:
-        load_host_days(table, host_days(source.where(within_days("event_time", first, last))))
-
-    load(hits, None, daily_from - one_day)
+    earlier = hits.where(within_days("event_time", last=daily_from - one_day))
+    load_host_days(table, host_days(earlier))
     with intermediate_steps(spark) as store:
-        # The small loads share one pass over the log, which need not be ordered by time.
-        recent = hits.where(within_days("event_time", first=daily_from))
-        recent = store(recent.select("host", "user_id", "event_time"))
+        # The small loads share one count of the log's last days, which need not be ordered by time.
+        recent = store(host_days(hits.where(within_days("event_time", first=daily_from))))
+        recent = recent.withColumn("date", F.date_add("month", F.col("day") - 1))
         for first, last in later_loads:
-            load(recent, first, last)
+            load_host_days(table, recent.where(within_days("date", first, last)))
     return table.read()
 
 
@@ -150,11 +170,15 @@ def host_activity_reduced_additive(
     data_dir: str,
     location: str | None = None,
     second_from: date = SECOND_LOAD_FROM,
+    batch_id: str = "",
 ) -> DataFrame:
-    """Build 31-slot monthly arrays by adding up deliveries as they arrive, here in two loads."""
+    """Build 31-slot monthly arrays by adding up deliveries as they arrive, here in two loads.
+
+    Further hits of deliveries that the table already has need a ``batch_id`` of their own.
+    """
     table = Table(spark, location or new_folder(spark), HOST_MONTHS).create()
     for deliveries in _split_by_arrival(read_input(spark, data_dir, "web_events"), second_from):
-        add_deliveries(table, deliveries)
+        add_deliveries(table, deliveries, batch_id)
     return table.read()
 
 
@@ -164,7 +188,8 @@ def host_late_restatement(
     """Load the monthly arrays from on-time hits, repair them for late ones and list the changes."""
     hits = read_input(spark, data_dir, "web_events")
     table = Table(spark, location or new_folder(spark), HOST_MONTHS).create()
-    table.replace(reduce_monthly(host_days(hits.where(~is_late())), ["host"], ARRAYS))
+    on_time = reduce_monthly(host_days(hits.where(~is_late())), ["host"], ARRAYS)
+    table.replace(on_time, progress={"form": _form("replace", pad=False)})
     before = table.read().toDF("month", "host", "hits_before", "visitors_before")
     restate_late_days(table, hits)
     after = table.read().toDF("month", "host", "hits_after", "visitors_after")

@@ -1,6 +1,7 @@
 """A logistic regression from a month of a user's active days to their return in the next."""
 
 import calendar
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +14,8 @@ from factfold.runtime.files import unique_path
 from factfold.runtime.workspace import materialize, new_folder
 from factfold.sources.inputs import read_input
 
+logger = logging.getLogger(__name__)
+
 
 def return_examples(lists: DataFrame, as_of: date, past_days: int, future_days: int) -> DataFrame:
     """One row per user active in the ``past_days`` that end with ``as_of``.
@@ -80,6 +83,7 @@ def user_return_model(
     training = return_examples(lists, month_end - timedelta(days=horizon), length, horizon)
     wanted = return_examples(lists, month_end, length, horizon)
     if training.isEmpty():
+        logger.warning("no earlier activity to learn from; giving every user even odds")
         scored = wanted.withColumn("probability", F.lit(0.5))
     else:
         path = unique_path(location or new_folder(spark), "return_model")

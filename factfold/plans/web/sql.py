@@ -285,3 +285,35 @@ SELECT h.user_id, session_start, max(event_time) AS session_end, count(*) AS hit
 FROM hits h ASOF JOIN openings o ON h.user_id = o.user_id AND event_time >= session_start
 GROUP BY ALL
 """
+
+_CHANGE_BY_MARCH_5 = """
+CASE WHEN bool_and(event_time::DATE = '2023-03-05') THEN 'inserted'
+     WHEN bool_or(event_time::DATE = '2023-03-05') THEN 'updated' ELSE 'kept' END AS change_type
+"""
+
+WEB_ROWS_AFTER_ONE_DAY = f"""
+SELECT 'user_devices_cumulated' AS target, user_id, device_id, browser_type, NULL::TEXT AS host,
+       NULL::DATE AS month, list_sort(list(DISTINCT event_time::DATE)) AS dates,
+       NULL::BIGINT[] AS hit_array, NULL::BIGINT[] AS unique_visitors_array, {_CHANGE_BY_MARCH_5}
+FROM web_events WHERE COLUMNS('user_id|device_id|browser_type|event_time') IS NOT NULL
+GROUP BY user_id, device_id, browser_type
+UNION ALL BY NAME
+SELECT 'hosts_cumulated' AS target, host, list_sort(list(DISTINCT event_time::DATE)) AS dates,
+       {_CHANGE_BY_MARCH_5}
+FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL GROUP BY host
+UNION ALL BY NAME
+SELECT 'host_activity_reduced' AS target, * FROM ({HOST_MONTHLY_ARRAYS})
+JOIN (SELECT date_trunc('month', event_time)::DATE AS month, host, {_CHANGE_BY_MARCH_5}
+      FROM web_events WHERE user_id IS NOT NULL GROUP BY month, host) USING (month, host)
+"""
+
+CRAWLER_CORRECTIONS = """
+SELECT host, event_time::DATE AS activity_date, count(user_id) FILTER (NOT crawled) AS hits,
+       count(DISTINCT user_id) FILTER (NOT crawled) AS visitors,
+       count(user_id) - hits AS removed_hits,
+       count(DISTINCT user_id) - visitors AS removed_visitors, NOT bool_and(crawled) AS still_active
+FROM (SELECT *, EXISTS (FROM devices d WHERE d.device_id = e.device_id
+                                         AND device_type = 'crawler') AS crawled
+      FROM web_events e WHERE host IS NOT NULL AND event_time IS NOT NULL)
+GROUP BY host, activity_date HAVING bool_or(crawled)
+"""

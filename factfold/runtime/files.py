@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that they work on any file system Spark can reach."""
 
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,12 @@ def unique_path(parent: str, prefix: str) -> str:
     return f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which the catalog needs to find the same place."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without those Spark treats as hidden. Empty if it is missing."""
     filesystem, path = _resolve(spark, folder)
@@ -79,13 +86,23 @@ class OwnFolder:
     As a context manager it gives its path and is removed on leaving the block.
     """
 
+    _made: ClassVar[dict[str, "OwnFolder"]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "temporary"):
         self.path = unique_path(parent, prefix)
+        self._parent, _, self.name = self.path.rpartition("/")
         self._filesystem, self._hadoop_path = _resolve(spark, self.path)
+        self._made[self.path] = self
+
+    @classmethod
+    def made_under(cls, parent: str) -> list["OwnFolder"]:
+        """The folders that this run has made directly under ``parent`` and not yet removed."""
+        return [folder for folder in list(cls._made.values()) if folder._parent == parent]
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
         self._filesystem.delete(self._hadoop_path, True)
+        self._made.pop(self.path, None)
 
     def __enter__(self) -> str:
         return self.path

@@ -4,8 +4,10 @@ import atexit
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str = "job") -> str:
-    """An unused path in the shared scratch space."""
-    return unique_path(shared_root(spark), purpose)
+    """An unused path in the shared scratch space. What is written there lasts for the run."""
+    return unique_path(_run_folder(spark, shared_root(spark)), purpose)
+
+
+@cache
+def _run_folder(spark: SparkSession, root: str) -> str:
+    folder = OwnFolder(spark, root, "run")
+
+    @atexit.register
+    def remove_if_spark_is_up() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
+
+    return folder.path
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

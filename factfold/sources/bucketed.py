@@ -1,53 +1,133 @@
 """Catalog tables that are hashed into buckets on a join key, so that joins need no shuffle."""
 
-from hashlib import sha256
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factfold.runtime.files import unique_path
+from factfold.runtime import files
 
 _WRITERS_PER_BUCKET = 4
+_ROWS = "rows"
+
+
+@dataclass(frozen=True)
+class _Version:
+    """What Spark's catalog must know of the live folder."""
+
+    number: int
+    folder: str
+    columns: str
+    buckets: int
 
 
 class BucketedTable:
     """A bucketed Parquet table whose files lie under ``<location>/<name>``.
 
-    Spark keeps the bucketing in its catalog, so the table has to be read by name and lasts as long
-    as the catalog does. The name ends in a digest that keeps different locations apart.
+    Spark keeps the bucketing in its catalog. A small file beside the rows names the live folder and
+    its layout, from which any session can register the table again. ``buckets`` applies to new
+    tables and replacements; a stored table keeps its own number.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str, key: str, buckets: int):
         self.spark = spark
         self.path = f"{location.rstrip('/')}/{name}"
-        self.name = f"{name}_{sha256(self.path.encode()).hexdigest()[:12]}"
+        self.name = name
         self.key = key
         self.buckets = buckets
+        self._versions = f"{self.path}/bucketing"
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether rows have been published here, by whichever session."""
+        return self._latest_number() > 0
 
     def read(self) -> DataFrame:
         """The stored rows, with their buckets."""
-        return self.spark.table(self.name)
+        return self.spark.table(self._register(self._current()))
 
     def replace(self, rows: DataFrame) -> None:
-        """Write the rows to a new folder and, once that has succeeded, give them the name."""
-        draft = f"{self.name}_draft"
-        writer = self._by_bucket(rows).write.bucketBy(self.buckets, self.key).sortBy(self.key)
-        writer.saveAsTable(draft, "parquet", "overwrite", path=unique_path(self.path, "rows"))
-        # The tables are external, so dropping one removes its catalog entry and no file.
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.name])
-        self.spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [draft, self.name])
+        """Write the rows to a new folder and, once that has succeeded, make it the live one."""
+        self._publish(self._write(self._by_bucket(rows, self.buckets), self.buckets))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their buckets."""
-        self._by_bucket(rows.select(*self.read().columns)).write.insertInto(self.name)
+        """Add rows to their buckets. The first rows create the table."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        version = self._current()
+        name = self._register(version)
+        rows = rows.select(*self.spark.table(name).columns)
+        self._by_bucket(rows, version.buckets).write.insertInto(name)
+
+    def compact(self) -> None:
+        """Rewrite every bucket as one file, and publish that only if it holds the same rows."""
+        version = self._current()
+        stored = self._read_files(version)
+        compacted = self._write(stored.repartition(version.buckets, self.key), version.buckets)
+        if _checksum(self._read_files(compacted)) != _checksum(stored):
+            raise RuntimeError(f"compacting {self.path} changed its rows")
+        self._publish(compacted)
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and failed folders that other runs left, for a retention job to remove."""
+        names, live = files.list_names(self.spark, self.path), self._current().folder
+        return [f"{self.path}/{name}" for name in names if name.startswith(_ROWS) and name != live]
+
+    def _latest_number(self) -> int:
+        names = files.list_names(self.spark, self._versions)
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def _current(self) -> _Version:
+        if not (number := self._latest_number()):
+            raise FileNotFoundError(f"no bucketed table at {self.path}")
+        text = files.read_text(self.spark, f"{self._versions}/{number}.json")
+        return _Version(**json.loads(text))
 
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+    def _catalog_name(self, folder: str) -> str:
+        return f"{self.name}_{folder.rpartition('-')[2]}"
+
+    def _register(self, version: _Version) -> str:
+        name = self._catalog_name(version.folder)
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+            return name
+        path = files.qualified(self.spark, f"{self.path}/{version.folder}")
+        literal = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE `{name}` ({version.columns}) USING parquet CLUSTERED BY (`{self.key}`) "
+            f"SORTED BY (`{self.key}`) INTO {version.buckets} BUCKETS LOCATION '{literal}'"
+        )
+        return name
+
+    def _read_files(self, version: _Version) -> DataFrame:
+        return self.spark.read.schema(version.columns).parquet(f"{self.path}/{version.folder}")
+
+    def _write(self, rows: DataFrame, buckets: int) -> _Version:
+        folder = files.OwnFolder(self.spark, self.path, _ROWS)
+        writer = rows.write.bucketBy(buckets, self.key).sortBy(self.key)
+        path = files.qualified(self.spark, folder.path)
+        writer.saveAsTable(self._catalog_name(folder.name), "parquet", path=path)
+        columns = rows.schema.toNullable().toDDL()
+        return _Version(self._latest_number() + 1, folder.name, columns, buckets)
+
+    def _publish(self, version: _Version) -> None:
+        text = json.dumps(asdict(version))
+        files.write_text(self.spark, self._versions, f"{version.number}.json", text)
+        for earlier in files.OwnFolder.made_under(self.path):
+            if earlier.name != version.folder:
+                self.spark.sql(f"DROP TABLE IF EXISTS `{self._catalog_name(earlier.name)}`")
+                earlier.remove()
+
+    def _by_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
         # Each bucket goes to a few tasks, so it has few files and no task writes all of a hot key.
         # Unlike a repartition, a rebalance splits further whatever is still too large.
-        bucket = F.pmod(F.hash(self.key), self.buckets)
+        bucket = F.pmod(F.hash(self.key), buckets)
         writer = bucket * _WRITERS_PER_BUCKET + F.spark_partition_id() % _WRITERS_PER_BUCKET
         return rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    # A hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())

@@ -1,13 +1,24 @@
 """CSV files: typed tables that keep every value, and raw lines for strict checking."""
 
+from functools import reduce
+from typing import Literal
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-RECORD_END = "\r\n"
+from factfold.operators.joins import broadcast_enrich
+from factfold.runtime import files
+from factfold.runtime.workspace import in_parallel, materialize
 
+# How a file holds line breaks within values. Unless they are 'quoted', many tasks share a file.
+LineBreaks = Literal["quoted", "escaped", "none"]
+
+_ESCAPES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+# What form encoding leaves in a file name that Spark would misread.
+_NAME_ESCAPES = [(r"\+", "%20"), (r"\*", "%2A"), ("^_", "%5F"), (r"^\.|\.(?!csv$)", "%2E")]
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -18,49 +29,99 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, line_breaks: LineBreaks = "quoted") -> None:
     """Write CSV files with headers to a new folder, such that ``read_csv`` gives the same rows."""
+    if line_breaks == "escaped":
+        rows = _replace_in_texts(rows, _ESCAPES)
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer.csv(folder, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: str | None = None, line_breaks: LineBreaks = "quoted"
+) -> DataFrame:
     """Read CSV files with headers. A malformed record is an error.
 
     The DDL ``columns`` are found by name, so the files may have others too, in any order. Without
     them, an extra pass infers the types of all columns. An empty field is null and a quoted empty
-    field is the empty string. Fields may hold line breaks, so each file is read by one task.
+    field is the empty string.
     """
     # Spark takes "" for null unless the null marker is some other text, here one that never occurs.
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST", enforceSchema=False
-    )
+        **_DIALECT, nullValue=uuid4().hex, mode="FAILFAST", enforceSchema=False
+    ).option("multiLine", line_breaks == "quoted")
     if columns is None:
-        return reader.csv(path, inferSchema=True)
-    declared = {column.name: column for column in StructType.fromDDL(columns)}
-    schema = StructType([declared.get(column.name, column) for column in reader.csv(path).schema])
-    return reader.csv(path, schema).select(*declared)
+        rows = reader.csv(path, inferSchema=True)
+    else:
+        declared = {column.name: column for column in StructType.fromDDL(columns)}
+        found = [declared.get(column.name, column) for column in reader.csv(path).schema]
+        rows = reader.csv(path, StructType(found)).select(*declared)
+    if line_breaks == "escaped":
+        return _replace_in_texts(rows, [(code, text) for text, code in reversed(_ESCAPES)])
+    return rows
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Land the records in ``line_text`` verbatim, as CSV files without headers."""
-    lines.select("line_text").write.text(folder, lineSep=RECORD_END)
+def _replace_in_texts(rows: DataFrame, replacements: list[tuple[str, str]]) -> DataFrame:
+    def replace(text: Column, pair: tuple[str, str]) -> Column:
+        return F.replace(text, *map(F.lit, pair))
 
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: reduce(replace, replacements, F.col(name)) for name in texts})
 
-def read_lines(
-    spark: SparkSession, path: str, header: bool = True, line_end: str | None = None
-) -> DataFrame:
-    """Every record of the files as ``file_name, line_text``, empty and malformed ones included.
 
-    With ``header``, the first line of each file is left out. By default any line ending counts.
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write the rows ``file_name, line_no, line_text`` as plain files into a new folder.
+
+    Whatever in a name could hide a file or make it pass for compressed is percent-encoded.
     """
-    lines = spark.read.text(path, lineSep=line_end).select("value", "_metadata")
-    if header:
-        block = Window.partitionBy("_metadata.file_path", "_metadata.file_block_start")
-        is_first = F.row_number().over(block.orderBy("_read_order")) == 1
-        lines = (
-            lines.withColumn("_read_order", F.monotonically_increasing_id())
-            .withColumn("_is_header", is_first & (F.col("_metadata.file_block_start") == 0))
-            .where(~F.col("_is_header"))
+    spark = lines.sparkSession
+    name = F.concat(F.url_encode("file_name"), F.when(F.col("file_name") == "", "%").otherwise(""))
+    for pattern, code in _NAME_ESCAPES:
+        name = F.regexp_replace(name, pattern, code)
+    by_file = lines.withColumn("file", name).repartition("file")
+    ordered = by_file.sortWithinPartitions("file", "line_no").select("file", "line_text")
+    with files.OwnFolder(spark, folder, "_parts") as parts:
+        ordered.write.partitionBy("file").option("maxRecordsPerFile", 0).text(parts, lineSep="\n")
+
+        def give_name(part: str) -> None:
+            [written] = files.list_names(spark, f"{parts}/{part}")
+            file_name = unquote(part.removeprefix("file="))
+            files.move(spark, f"{parts}/{part}/{written}", f"{folder}/{file_name}")
+
+        in_parallel(spark, give_name, files.list_names(spark, parts))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files as ``file_name, line_no, line_text``, numbered from 1 in each file.
+
+    Lines end at LF, CR LF or CR, a file's leading U+FEFF is dropped, and percent-encoded names are
+    decoded. A large file is read in blocks by many tasks; a first pass counts each block's lines.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start")
+    # This id counts up within a task, and the same files are always dealt to tasks alike.
+    lines = spark.read.text(path).select(
+        block.alias("block"), F.monotonically_increasing_id().alias("id"), "value"
+    )
+    so_far = F.sum("lines").over(
+        Window.partitionBy("block.file_path").orderBy("block.file_block_start")
+    )
+    # Spark reports a name as part of a URL, which encodes it once more.
+    name = _percent_decoded(F.col("block.file_name"))
+    blocks = (
+        lines.groupBy("block")
+        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+        .select(
+            "block",
+            F.when(name == "%", "").otherwise(_percent_decoded(name)).alias("file_name"),
+            (so_far - F.col("last_id")).alias("shift"),
         )
-    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+    )
+    return broadcast_enrich(lines, materialize(blocks), "block").select(
+        "file_name",
+        (F.col("id") + F.col("shift")).cast("int").alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _percent_decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -10,6 +10,10 @@ _CREDIT = (
 INPUT_SCHEMAS = {
     "actor_films": _CREDIT,
     "actor_film_updates": f"update_id bigint, {_CREDIT}",
+    "actors_history_import": (
+        "version_id bigint, actorid string, quality_class string, is_active boolean, "
+        "start_date int, end_date int"
+    ),
     "web_events": (
         "user_id bigint, device_id bigint, browser_type string, host string, url string, "
         "event_time timestamp_ntz, received_at timestamp_ntz"

@@ -3,13 +3,13 @@
 Plain Parquet has neither constraints nor transactions. So every load writes a new folder, checks
 what it wrote, and then publishes a numbered JSON file listing the folders that now make up the
 table. A load that fails at any point leaves the earlier rows readable. A table has one writer at a
-time, which clears away its own superseded loads one load later, so readers have time to finish.
+time. A run clears away its own superseded loads one load later, so readers have time to finish.
 """
 
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from functools import partial
 from typing import Any, Self
 
@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factfold.operators.joins import KeyFilter
 from factfold.operators.merge import delete_matching
 from factfold.operators.quality import Constraints, enforce
 from factfold.runtime import files
+from factfold.runtime.workspace import intermediate_steps
 
 logger = logging.getLogger(__name__)
 
-_SHARD = "shard"
 _WHOLE_TABLE = "all"
 # Naming loads like partitions lets Spark read several at once and still prune those below them.
 _LOAD = "load=rows"
@@ -41,7 +42,6 @@ class TableSpec:
         labels: Values that a text column may hold besides null.
         defaults: SQL value of a column in rows that were stored before it was added.
         partition_by: A non-null integer or date column, with one folder per value.
-        shard_by: Columns whose hash picks a row's folder if the table is created sharded.
     """
 
     name: str
@@ -50,7 +50,6 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    shard_by: Sequence[str] = ()
 
 
 @dataclass
@@ -59,7 +58,6 @@ class _Version:
 
     number: int
     partition_by: str | None
-    shards: int | None
     folders: _Folders = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -83,22 +81,14 @@ class Table:
         self._schema = declared.toNullable()
         self._constraints = Constraints(spec.key, required, spec.labels)
         self._versions = f"{self.path}/versions"
-        self._own_loads: dict[str, files.OwnFolder] = {}
         names = files.list_names(spark, self._versions)
         self._seen_number = max((int(name.removesuffix(".json")) for name in names), default=0)
 
-    def create(self, replace: bool = False, sharded: bool = False) -> Self:
-        """Create the table if it is missing. With ``replace``, start it afresh in any case.
-
-        A table that takes many small batches should be ``sharded``: it gets one partition per core
-        of the cluster for life, and a batch rewrites only those that it has rows for.
-        """
-        if sharded and not self.spec.shard_by:
-            raise ValueError(f"{self.spec.name} has no columns to shard by")
+    def create(self, replace: bool = False) -> Self:
+        """Create the table if it is missing. With ``replace``, start it afresh in any case."""
         number = self._latest_number()
         if replace or not number:
-            shards = self.spark.sparkContext.defaultParallelism if sharded else None
-            self._publish(_Version(number, _SHARD if sharded else self.spec.partition_by, shards))
+            self._publish(_Version(number, self.spec.partition_by))
         return self
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -112,36 +102,19 @@ class Table:
         folders = self._current().folders
         return bool(folders) if partition is None else str(partition) in folders
 
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions for which a load has been published."""
+        return list(self._current().folders)
+
     def progress(self) -> dict[str, Any]:
         """The latest value of every progress note."""
         return self._current().progress
 
-    def note(self, progress: Mapping) -> None:
-        """Publish progress notes without changing any row."""
-        self._publish(self._current(), progress)
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that the rows belong to."""
-        version = self._current()
-        if not version.partition_by:
-            return [_WHOLE_TABLE]
-        values = self._with_shard(rows, version).select(version.partition_by).distinct()
-        return [value for (value,) in values.collect()]
-
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, progress: Mapping | None = None
     ) -> None:
         """Replace all rows, or those of the given partitions, to which the rows must belong."""
-        version = self._current()
-        written = self._write(rows, version)
-        if partitions is None:
-            version.folders = written
-        else:
-            emptied = {str(value): [] for value in partitions}
-            if strays := written.keys() - emptied.keys():
-                raise ValueError(f"{self.spec.name}: rows for other partitions: {sorted(strays)}")
-            version.folders |= emptied | written
-        self._publish(version, progress)
+        self._replace(rows, partitions, progress)
 
     def replace_files(self, write: Callable[[str], None]) -> None:
         """Replace all rows by the Parquet files that ``write`` puts into the folder it is given."""
@@ -152,10 +125,13 @@ class Table:
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add rows without rewriting stored ones. A row whose key is stored already is ignored."""
         version = self._current()
-        if self.spec.key:
-            rows = delete_matching(rows, self.read(), self.spec.key)
-        for value, folders in self._write(rows, version, sparse=True).items():
-            version.folders.setdefault(value, []).extend(folders)
+        with intermediate_steps(self.spark) as store:
+            if self.spec.key and version.folders:
+                rows = store(rows.select(*self._typed()))
+                known = KeyFilter(rows, self.spec.key).touched(self.read())
+                rows = delete_matching(rows, known, self.spec.key)
+            for value, folders in self._write(rows, version, sparse=True).items():
+                version.folders.setdefault(value, []).extend(folders)
         self._publish(version, progress)
 
     def merge(
@@ -163,13 +139,32 @@ class Table:
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Mapping | None = None,
+        on: Sequence[str] = (),
     ) -> None:
-        """Store ``combine(stored, batch)``, reading and writing only the batch's partitions.
+        """Replace the stored rows that have one of the batch's keys by ``combine(those, batch)``.
 
-        Finding those takes an extra pass over the few columns of the batch that decide them.
+        The keys are the columns ``on``, by default the table's. The batch is evaluated once.
+        Partitions without any of its keys keep their files, and untouched rows in the others are
+        copied without a shuffle. ``combine`` must pass on any such row that it gets all the same,
+        as it does if the batch is too large for a ``KeyFilter``.
         """
-        touched = self.partitions_of(batch) if self.is_loaded() else None
-        self.replace(combine(self.read(touched), batch), touched, progress)
+        version = self._current()
+        if not version.folders:
+            self.replace(combine(self.read(), batch), progress=progress)
+            return
+        with intermediate_steps(self.spark) as store:
+            batch = store(batch)
+            partition = version.partition_by or F.lit(_WHOLE_TABLE)
+            sizes = dict(batch.groupBy(partition).count().collect())
+            if not sizes:
+                self._publish(version, progress)
+                return
+            keys = KeyFilter(batch, on or self.spec.key, sum(sizes.values()))
+            stored = self.read(sizes)
+            changed = combine(keys.touched(stored), batch).select(*self._typed())
+            # If the merge is by part of the key, no untouched row can clash with a changed one.
+            audited = keys if set(on) <= set(self.spec.key) else None
+            self._replace(keys.untouched(stored).union(changed), sizes, progress, audited)
 
     def unused_folders(self) -> list[str]:
         """Superseded and failed loads that writers left behind, for a retention job to remove."""
@@ -186,7 +181,8 @@ class Table:
         if not (number := self._latest_number()):
             raise FileNotFoundError(f"no table at {self.path}")
         text = files.read_text(self.spark, f"{self._versions}/{number}.json")
-        return _Version(**json.loads(text))
+        stored = json.loads(text)
+        return _Version(*(stored[entry.name] for entry in fields(_Version)))
 
     def _publish(self, version: _Version, progress: Mapping | None = None) -> None:
         version.number += 1
@@ -195,14 +191,8 @@ class Table:
         files.write_text(self.spark, self._versions, name, json.dumps(asdict(version)))
         logger.info("published version %d of %s", version.number, self.path)
 
-    def _typed(self, names: Sequence[str]) -> list[Column]:
-        return [F.col(name).cast(self._schema[name].dataType) for name in names]
-
-    def _with_shard(self, rows: DataFrame, version: _Version) -> DataFrame:
-        if not version.shards:
-            return rows
-        shard = F.pmod(F.xxhash64(*self._typed(self.spec.shard_by)), version.shards)
-        return rows.withColumn(_SHARD, shard)
+    def _typed(self) -> list[Column]:
+        return [F.col(column.name).cast(column.dataType) for column in self._schema]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -214,25 +204,53 @@ class Table:
             rows = rows.withColumn(name, F.coalesce(name, F.expr(default)))
         return rows.select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, version: _Version, sparse: bool = False) -> _Folders:
-        rows = self._with_shard(rows.select(*self._typed(self._schema.names)), version)
-        if sparse or version.shards:
+    def _replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable | None,
+        progress: Mapping | None,
+        audited: KeyFilter | None = None,
+    ) -> None:
+        version = self._current()
+        written = self._write(rows, version, audited=audited)
+        if partitions is None:
+            version.folders = written
+        else:
+            emptied = {str(value): [] for value in partitions}
+            if strays := written.keys() - emptied.keys():
+                raise ValueError(f"{self.spec.name}: rows for other partitions: {sorted(strays)}")
+            version.folders |= emptied | written
+        self._publish(version, progress)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        version: _Version,
+        sparse: bool = False,
+        audited: KeyFilter | None = None,
+    ) -> _Folders:
+        rows = rows.select(*self._typed())
+        if sparse:
             # Without this, every task would write a tiny file into every partition.
             rows = rows.hint("rebalance", *filter(None, [version.partition_by]))
         write = partial(rows.write.parquet, partitionBy=version.partition_by)
-        return self._write_and_audit(write, version)
-
-    def _write_and_audit(self, write: Callable[[str], None], version: _Version) -> _Folders:
-        for superseded in self._own_loads.keys() - version.loads():
-            self._own_loads.pop(superseded).remove()
+        return self._write_and_audit(write, version, audited)
+
+    def _write_and_audit(
+        self, write: Callable[[str], None], version: _Version, audited: KeyFilter | None = None
+    ) -> _Folders:
+        live = version.loads()
+        for earlier in files.OwnFolder.made_under(self.path):
+            if earlier.name not in live:
+                earlier.remove()
         folder = files.OwnFolder(self.spark, self.path, _LOAD)
-        load = folder.path.rpartition("/")[2]
-        self._own_loads[load] = folder
         write(folder.path)
         if version.partition_by:
             names = files.list_names(self.spark, folder.path)
-            written = {name.partition("=")[2]: f"{load}/{name}" for name in names}
+            written = {name.partition("=")[2]: f"{folder.name}/{name}" for name in names}
         else:
-            written = {_WHOLE_TABLE: load}
-        enforce(self._scan(list(written.values())), self._constraints, self.spec.name)
+            written = {_WHOLE_TABLE: folder.name}
+        if self._constraints:
+            rows = self._scan(list(written.values()))
+            enforce(audited.touched(rows) if audited else rows, self._constraints, self.spec.name)
         return {value: [path] for value, path in written.items()}

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factfold.plans.games.box_scores import GAME_DETAILS, first_loaded
+from factfold.plans.games.box_scores import GAME_DETAILS, merge_box_scores
 from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
@@ -18,12 +18,8 @@ def follow_box_scores(box_scores: DataFrame, location: str) -> None:
     A lower id replaces the stored row however late it comes, which a streaming ``dropDuplicates``
     could not do.
     """
-    table = Table(box_scores.sparkSession, location, GAME_DETAILS).create(sharded=True)
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(batch, lambda stored, new: first_loaded(stored.unionByName(new)))
-
-    drain(box_scores, location, GAME_DETAILS.name, apply_batch)
+    table = Table(box_scores.sparkSession, location, GAME_DETAILS).create()
+    drain(box_scores, location, GAME_DETAILS.name, lambda batch, _: merge_box_scores(table, batch))
 
 
 def stream_game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import total
+from factfold.operators.joins import KeyFilter
 from factfold.operators.merge import accumulate, delete_matching, upsert
 from factfold.plans.matches.rankings import (
     KILLING_SPREE,
@@ -37,16 +38,16 @@ _ADD_TOTALS = {"award_rows": add, "medals_won": add}
 def follow_kill_averages(details: DataFrame, location: str) -> None:
     """Keep running totals per player in stream state and store the players that a batch changed."""
     table = Table(details.sparkSession, location, KILL_AVERAGES).create()
-    kills = F.col("player_total_kills")
+    player, kills = ["player_gamertag"], F.col("player_total_kills")
     totals = (
-        details.groupBy("player_gamertag")
+        details.groupBy(*player)
         .agg(F.count(kills).alias("games"), total(kills).alias("kills"))
         .withColumn("avg_kills", F.try_divide("kills", "games"))
     )
 
     def apply_batch(changed: DataFrame, _batch_id: int) -> None:
         # A player's games only grow, so the row with the most is the latest.
-        table.merge(changed, lambda stored, new: upsert(stored, new, ["player_gamertag"], "games"))
+        table.merge(changed, partial(upsert, keys=player, version="games"), on=player)
 
     drain(totals, location, KILL_AVERAGES.name, apply_batch, output_mode="update")
 
@@ -72,14 +73,17 @@ def follow_killing_sprees(
         is_award = F.col("is_award")
         with intermediate_steps(counts.spark) as store:
             batch = store(batch)
-            apply_once(arrived, batch_id, partial(arrived.append, batch.where(~is_award)))
-            sprees = award_totals(batch.where(is_award))
-            pending = store(accumulate(waiting.read(), sprees, ["match_id"], _ADD_TOTALS))
-            due = store(pending.join(arrived.read(), "match_id"))
-            gains = medal_totals_by_map(due, maps)
-            unmatched = delete_matching(pending, due, ["match_id"])
+            new_matches = batch.where(~is_award).select("match_id", "mapid")
+            apply_once(arrived, batch_id, partial(arrived.append, new_matches))
+            # Only a match that the batch names, in an award or by arriving, can have become due.
+            named = KeyFilter(store(batch.select("match_id").distinct()), ["match_id"])
+            sprees, earlier = award_totals(batch.where(is_award)), waiting.read()
+            pending = store(accumulate(named.touched(earlier), sprees, ["match_id"], _ADD_TOTALS))
+            due = store(pending.join(named.touched(arrived.read()), "match_id"))
+            totals = add_counts(counts.read(), medal_totals_by_map(due, maps))
+            unmatched = named.untouched(earlier).union(delete_matching(pending, due, ["match_id"]))
             # In this order, a retry after a failure between the two finds the same pending awards.
-            apply_once(counts, batch_id, partial(counts.merge, gains, add_counts))
+            apply_once(counts, batch_id, partial(counts.replace, totals))
             apply_once(waiting, batch_id, partial(waiting.replace, unmatched))
 
     spree_awards = awards_of_medal(awards, medals, KILLING_SPREE)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factfold.operators.layout import stored_files
 from factfold.runtime import files
 from factfold.runtime.workspace import shared_root
 
+MAX_FILES_PER_BATCH = 1_000
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int
@@ -28,8 +31,8 @@ class _Feed:
         delivery = F.pmod(F.monotonically_increasing_id(), deliveries)
         rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
         files.make_folder(self._spark, self._inbox)
-        file_count = len(self._spark.read.schema(rows.schema).parquet(self._waiting).inputFiles())
-        files_per_batch = max(1, math.ceil(file_count / deliveries))
+        file_count, _ = stored_files(self._spark, self._waiting)
+        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(file_count / deliveries)))
         self.stream = read_inbox(self._spark, self._inbox, rows.schema, files_per_batch)
 
     def deliver(self, count: int) -> None:

@@ -34,7 +34,10 @@ def drain(
 def apply_once(table: Table, batch_id: int, load: Callable[..., None]) -> None:
     """Run a load that is not safe to repeat, unless the table already has this batch.
 
-    ``load`` gets the ``progress`` note to publish together with its rows.
+    Call it while the batch is being applied. ``load`` gets the ``progress`` note to publish
+    together with its rows. The note names the stream too, since a new checkpoint counts batches
+    from 0 again.
     """
-    if table.progress().get("batch", -1) < batch_id:
-        load(progress={"batch": batch_id})
+    note = f"batch of {table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if table.progress().get(note, -1) < batch_id:
+        load(progress={note: batch_id})

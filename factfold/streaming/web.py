@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factfold.functions.dates import date_of, month_start
+from factfold.functions.dates import date_of
 from factfold.functions.nulls import all_known
 from factfold.operators.reduced import daily_metrics
 from factfold.plans.web.devices import (
@@ -27,9 +27,7 @@ _DEVICE_COLUMNS = ("user_id", "device_id", "browser_type", "event_time")
 _VISIT_COLUMNS = ("host", "user_id", "event_time")
 
 COUNTED_VISITS = TableSpec(
-    "host_counted_visits",
-    "month date, visit_date date, host string, user_id bigint",
-    partition_by="month",
+    "host_counted_visits", "visit_date date, host string, user_id bigint", partition_by="visit_date"
 )
 
 
@@ -42,7 +40,7 @@ def follow_hosts(hits: DataFrame, location: str) -> None:
 
 def follow_user_devices(hits: DataFrame, location: str) -> None:
     """Merge the dates of arriving hits into ``user_devices_cumulated``."""
-    table = Table(hits.sparkSession, location, USER_DEVICES).create(sharded=True)
+    table = Table(hits.sparkSession, location, USER_DEVICES).create()
     drain(
         hits.select(*_DEVICE_COLUMNS),
         location,
@@ -56,7 +54,7 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
 
     The visits counted so far lie in an append-only table instead of in stream state, which could
     never be evicted. A batch reads only the days that it has hits for. Counts are added, so the
-    table must not also be loaded with the same hits in batch.
+    table refuses the batch loads.
     """
     months = Table(hits.sparkSession, location, HOST_MONTHS).create()
     counted = Table(hits.sparkSession, location, COUNTED_VISITS).create()
@@ -64,17 +62,13 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = batch.agg(F.collect_set("visit_date")).first()[0]
-        known = (
-            counted.read({day.replace(day=1) for day in days})
-            .where(F.col("visit_date").isin(days))
-            .select(*visit, F.lit(True).alias("known"))
-        )
+        known = counted.read(days).withColumn("known", F.lit(True))
         is_new = F.col("known").isNull()
         with intermediate_steps(months.spark) as store:
             visits = store(batch.groupBy(*visit).count().join(known, visit, "left"))
             metrics = dict(zip(ARRAYS, [F.sum("count"), F.count_if(is_new)]))
             gains = daily_metrics(visits, ["host"], F.col("visit_date"), metrics)
-            fresh = visits.where(is_new).withColumn("month", month_start(F.col("visit_date")))
+            fresh = visits.where(is_new)
             # In this order, a retry after a failure between the two finds the same new visits.
             apply_once(months, batch_id, partial(load_host_days, months, gains, "add"))
             apply_once(counted, batch_id, partial(counted.append, fresh))
