@@ -61,15 +61,19 @@ ARCHIVE_TEXTS = [
     '{"a": ["2022-09-01"]} trailing',
     '["2022-09-01"]]',
     '["2022-09-01"], "b": ["2022-09-02"]',
+    '{"a":["2022-09-01"],"b":{"x":1,"x":2}}',
+    '["2022-09-01",{"x":1,"x":[true, {"]": -0.5e3}]},"\\u0032022-09-02"]',
 ]
 
 CSV_FILES = {
     ("details-1.csv", "match_details"): [
         "match_id,gamertag,kills,headshots,damage,assists,deaths",
+        "\N{BYTE ORDER MARK}m1,marked,1,2,3.5,4,5",
         "m1,plain,1,2,3.5,4,5",
         "m1,plain,1,2,3.5,4,5",
         '"m2","a, ""b""","-1","",-0.25,,007',
         "m3, padded ,,,,,",
+        'm3,"line\r\nbreak %0A",,,,,',
         '"m4","""",123456789012345678,0,123456789012345678.123456789,0,0',
         "m5,🎯,1234567890123456789,0,0,0,0",
         "",
@@ -132,6 +136,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     revised = credited + [(pick([None, "new", *actors]), pick([None, "new"])) for _ in range(50)]
     matches = [f"m{i}" for i in range(24)]
     any_match = [None, "", "unknown", *matches[:-2]]
+    labels = [None, "star", "star", "avg", "Star"]
+    years = [None, 1900, *range(2012, 2023), 9999, 2**31 - 1]
     maps = [f"map{i}" for i in range(8)]
     medal_names = [None, "Killing Spree", "Killing Spree", "killing spree", "a", "a", "", "é"]
 
@@ -148,7 +154,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "devices": with_copies(
             [(number(5), pick(TEXTS), pick([None, "tv", "Phone", "kiosk"])) for _ in range(10)]
-        ),
+        )
+        + [(device, None, "crawler") for device in (None, 3, 3, 6)],
         "device_activity_archive": [(i, i % 3, text) for i, text in enumerate(ARCHIVE_TEXTS, -5)],
         "game_details": [
             (i, number(3), number(2), number(3), number(2), pick([None, 1]), 0, pick(TEXTS[:2]))
@@ -171,4 +178,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for file, lines in CSV_FILES.items()
             for line_no, text in enumerate(lines, start=1)
         ],
+        "actors_history_import": [
+            (i, pick([None, *actors]), pick(labels), pick([None, True]), pick(years), pick(years))
+            for i in generator.sample(range(-99, 999), 400)
+        ],
     }

@@ -2,6 +2,7 @@
 
 import pytest
 
+from factfold.runtime.files import OwnFolder
 from factfold.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import shared_tables, write_inputs
@@ -45,6 +46,18 @@ def as_on_large_data(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def start_new_run(spark, monkeypatch):
+    """Forget what a later process would not know: the catalog, and who made which folder."""
+
+    def forget() -> None:
+        monkeypatch.setattr(OwnFolder, "_made", {})
+        for table in spark.sql("SHOW TABLES").collect():
+            spark.sql(f"DROP TABLE {table.tableName}")
+
+    return forget
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "tables")

@@ -16,6 +16,8 @@ from factfold.sources.inputs import INPUT_SCHEMAS
 
 def shared_tables(scale: str) -> str:
     """The folder of the given tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -82,3 +84,20 @@ def _same(actual, wanted) -> bool:
 def physical_plan(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Evaluate the rows and count how many are written to shuffles on the way."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written, children))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())

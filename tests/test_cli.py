@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from factfold.cli import find_jobs, main
+from factfold.cli import LOADS, find_jobs, main
 from factfold.plans.web.devices import USER_DEVICES
 from factfold.sources.tables import Table
 
@@ -19,7 +19,8 @@ def test_help_lists_every_job(capsys):
 
 def test_the_job_catalogue_is_complete():
     catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
-    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(find_jobs())
+    commands = [*find_jobs(), *(load.__name__ for load in LOADS)]
+    assert sorted(re.findall(r"^\| `(\w+)", catalogue, re.MULTILINE)) == sorted(commands)
 
 
 def test_a_result_is_shown_without_an_output_folder(spark, typical, capsys):

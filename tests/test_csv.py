@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -10,8 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from factfold.plans.matches import analysis, intake, sql
+from factfold.plans.matches.facts import PERFORMANCE_FIGURES
 from factfold.runtime.workspace import new_folder
-from factfold.sources.csv import read_csv, read_lines, write_csv
+from factfold.sources.bucketed import BucketedTable
+from factfold.sources.csv import read_csv, read_lines, write_csv, write_files
 from factfold.sources.tables import Table
 from tests.awkward_tables import CSV_FILES, TEXTS
 from tests.support import assert_matches_sql, rows_of
@@ -22,6 +25,7 @@ SHORT_TEXTS = ["".join(text) for n in range(4) for text in product(TRICKY_CHARAC
 tricky_texts = st.none() | st.text(TRICKY_CHARACTERS, max_size=5)
 
 
+@pytest.mark.parametrize("line_breaks", ["quoted", "escaped"])
 @settings(max_examples=4, deadline=None, derandomize=True)
 @example([(text, float("-inf"), datetime(2023, 3, 12, 2, 30, 0, 1), text) for text in TEXTS])
 @example([(text, None, None, text) for text in SHORT_TEXTS])
@@ -32,11 +36,11 @@ tricky_texts = st.none() | st.text(TRICKY_CHARACTERS, max_size=5)
         min_size=40,
     )
 )
-def test_values_survive_writing_and_reading(spark, rows):
+def test_values_survive_writing_and_reading(spark, line_breaks, rows):
     original = spark.createDataFrame(rows, "a string, b double, c timestamp_ntz, d string")
     folder = new_folder(spark)
-    write_csv(original, folder)
-    restored = read_csv(spark, folder, original.schema.toDDL()).collect()
+    write_csv(original, folder, line_breaks)
+    restored = read_csv(spark, folder, original.schema.toDDL(), line_breaks).collect()
     assert sorted(map(repr, restored)) == sorted(map(repr, original.collect()))
 
 
@@ -75,15 +79,79 @@ def test_a_malformed_value_or_a_differing_header_is_an_error(spark, tmp_path, co
         read_csv(spark, str(tmp_path), "name string, kills int").collect()
 
 
-def test_only_the_first_line_of_each_file_is_its_header(spark, tmp_path, configure):
+def test_many_tasks_share_a_file_without_line_breaks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    (tmp_path / "a.csv").write_text("name,kills\n" + "x,1\n" * 300)
+    rows = read_csv(spark, str(tmp_path), "name string, kills int", "none")
+    assert rows.rdd.getNumPartitions() > 5 and rows_of(rows) == [("x", 1)] * 300
+    (tmp_path / "a.csv").write_text('kills,name\n1,"x\ny"\n')
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), "name string, kills int", "none").collect()
+
+
+def test_lines_are_numbered_within_their_files_across_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 16)
-    records = ["head", "", *(f"line {i}" for i in range(8))]
-    for name, line_end in (("a.csv", "\n"), ("b.csv", "\r\n")):
-        (tmp_path / name).write_bytes(line_end.join(["head", *records]).encode())
-    expected = [(name, record) for name in ("a.csv", "b.csv") for record in records]
+    records = ["head", "head", "", *(f"line {i}" for i in range(8))]
+    line_ends = {"a.csv": "\n", "b +é.csv": "\r\n", "100%.csv": "\r"}
+    for name, line_end in line_ends.items():
+        (tmp_path / name).write_bytes(line_end.join(records).encode("utf-8-sig"))
+    expected = [(name, *numbered) for name in line_ends for numbered in enumerate(records, 1)]
     assert sorted(rows_of(read_lines(spark, str(tmp_path)))) == sorted(expected)
 
 
+def test_files_of_any_name_are_landed_and_read_back(spark, location):
+    names = ["a.csv", "", "_hidden", ".csv", "..", "x/y:z", "a.gz", "* +%41", "é[1]"]
+    lines = [(name, line, f"text {line}") for name in names for line in (2, 1)]
+    write_files(spark.createDataFrame(lines, ["file_name", "line_no", "line_text"]), location)
+    assert sorted(rows_of(read_lines(spark, location))) == sorted(lines)
+
+
+def test_a_folder_is_taken_in_line_by_line_and_only_once(spark, tmp_path, location, start_new_run):
+    def take_in(delivery: str, **contents: list[str]) -> list[tuple]:
+        (tmp_path / delivery).mkdir(exist_ok=True)
+        for name, lines in contents.items():
+            (tmp_path / delivery / name).write_text("\n".join(lines))
+        return rows_of(intake.take_in_csv_folder(spark, str(tmp_path / delivery), location))
+
+    matches = "match_id,playlist_id,mapid,completion_date"
+    details = ",".join(["match_id", "player_gamertag", *PERFORMANCE_FIGURES])
+    assert take_in(
+        "first",
+        a=[matches, "m1,,,", "m1,later,,", "m2,,,never", ",,,never", 'm3,",,', "m3"],
+        b=[details, "m1,x,1,1,1,1,1", "m1,x,1,1,1,1,1"],
+        c=[matches.upper(), "m4,,,"],
+    ) == [
+        ("a", 2, "played_matches", "loaded", "m1"),
+        ("a", 3, "played_matches", "known", "m1"),
+        ("a", 4, "played_matches", "bad_value", None),
+        ("a", 5, "played_matches", "no_key", None),
+        ("a", 6, "played_matches", "bad_shape", None),
+        ("a", 7, "played_matches", "bad_shape", None),
+        ("b", 2, "match_details", "loaded", "m1"),
+        ("b", 3, "match_details", "loaded", "m1"),
+        ("c", 2, None, "bad_header", None),
+    ]
+    start_new_run()
+    take_in("first", b=[details, "m1,x,1,1,1,1,1", "m5,y,2,2,2,2,2"], d=[matches, "m5,,,"])
+
+    stored = BucketedTable(spark, location, "played_matches", "match_id", 16).read()
+    assert rows_of(stored) == [("m1", None, None, None), ("m5", None, None, None)]
+    assert Table(spark, location, intake.DELIVERED_DETAILS).read().count() == 3
+    assert Table(spark, location, intake.BAD_MATCH_LINES).read().count() == 5
+
+
+def test_the_landed_delivery_loads_what_the_two_feeds_load(spark, typical, location):
+    outcomes = intake.match_csv_folder_intake(spark, typical, location)
+    lines = "SELECT file_name, line_no FROM match_csv_lines WHERE line_no > 1"
+    assert_matches_sql(outcomes.select("file_name", "line_no"), lines, typical)
+    matches = BucketedTable(spark, location, "played_matches", "match_id", 16).read()
+    assert_matches_sql(matches, sql.MATCHES_WITH_DELIVERIES, typical)
+    details = Table(spark, location, intake.DELIVERED_DETAILS).read()
+    details = details.drop(*intake.DELIVERED_DETAILS.key)
+    assert_matches_sql(details, sql.GOOD_PERFORMANCE_RECORDS, typical)
+    assert not list(Path(location).glob("landed*"))
+
+
 def test_every_detail_line_is_loaded_or_quarantined_once(spark, awkward, location):
     for _ in range(2):
         loaded = intake.player_performance_csv_load(spark, awkward, location)
@@ -91,6 +159,8 @@ def test_every_detail_line_is_loaded_or_quarantined_once(spark, awkward, locatio
     records = CSV_FILES["details-1.csv", "match_details"][1:]
     assert loaded.count() + quarantine.count() == len(records)
 
+    places = rows_of(quarantine.select("file_name", "line_no", "line_text"))
+    assert all((name, text) == ("details-1.csv", records[n - 2]) for name, n, text in places)
     reasons = dict(rows_of(quarantine.select("line_text", "reason")))
     assert reasons[""] == reasons["m6,few,1"] == "wrong number of fields"
     assert reasons['m7,"open,1,1,1,1,1'] == "unsound quoting"
@@ -102,6 +172,6 @@ def test_appending_a_delivery_twice_adds_nothing(spark, awkward, location):
     for _ in range(2):
         matches = intake.matches_csv_append(spark, awkward, location)
     assert_matches_sql(matches, sql.MATCHES_WITH_DELIVERIES, awkward)
-    quarantine = Table(spark, location, intake.BAD_MATCH_LINES).read().drop("line_text")
+    quarantine = Table(spark, location, intake.BAD_MATCH_LINES).read()
     expected = [("matches-B.csv", line, "malformed completion_date") for line in (3, 4, 5, 6)]
-    assert rows_of(quarantine) == expected
+    assert rows_of(quarantine.drop("line_text", "line_hash")) == expected

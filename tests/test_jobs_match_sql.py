@@ -21,6 +21,8 @@ EXPECTED = {
     "actors_scd_backfill": actors_sql.HISTORY,
     "actors_scd_increment": actors_sql.HISTORY,
     "actors_dimension_catch_up": actors_sql.YEARLY_TABLE_COUNTS,
+    "actors_history_from_stored": actors_sql.HISTORIES_OF_TWO_YEARS,
+    "actors_history_repair": actors_sql.REPAIRED_HISTORY,
     "actor_films_upsert": actors_sql.CORRECTED_CREDITS,
     "actors_scd_restatement": actors_sql.HISTORY_CHANGES,
     "credits_with_prior_class": actors_sql.CREDITS_WITH_PRIOR_CLASS,
@@ -30,6 +32,7 @@ EXPECTED = {
     "actor_career_summary": actors_sql.CAREER_SUMMARY,
     "game_details_dedup": games_sql.FIRST_LOADED_ROWS,
     "game_details_duplicate_report": games_sql.SURPLUS_ROWS,
+    "game_details_batch_load": games_sql.CHANGES_OF_SECOND_BATCH,
     "team_game_totals": games_sql.TEAM_GAME_TOTALS,
     "raw_constraint_violations": audit_sql.CONSTRAINT_VIOLATIONS,
     "late_arrival_profile": audit_sql.LATE_ARRIVALS,
@@ -53,6 +56,8 @@ EXPECTED = {
     "all_hosts_monthly_arrays": web_sql.ALL_HOSTS_MONTHLY_ARRAYS,
     "host_device_share": web_sql.HOST_DEVICE_SHARE,
     "web_facts_daily_run": web_sql.WEB_TABLE_COUNTS,
+    "web_facts_one_day_load": web_sql.WEB_ROWS_AFTER_ONE_DAY,
+    "web_facts_crawler_purge": web_sql.CRAWLER_CORRECTIONS,
     "web_events_drop_repeats": web_sql.DISTINCT_HITS,
     "active_users_rolling": web_sql.ROLLING_ACTIVE_USERS,
     "user_growth_accounting": web_sql.GROWTH_ACCOUNTING,

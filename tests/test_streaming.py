@@ -1,5 +1,7 @@
 """A stream that dies in the middle of a batch resumes without losing or doubling anything."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,10 +9,10 @@ from factfold.plans.actors import sql as actors_sql
 from factfold.plans.games import sql as games_sql
 from factfold.plans.matches import sql as matches_sql
 from factfold.plans.web import sql as web_sql
-from factfold.sources.tables import Table
+from factfold.sources.tables import Table, TableSpec
 from factfold.streaming import actors, games, matches, web
 from factfold.streaming.replay import replay
-from factfold.streaming.runner import drain
+from factfold.streaming.runner import apply_once, drain
 from tests.support import assert_matches_sql
 
 MONTHLY = (web, web.stream_host_activity_reduced, web_sql.HOST_MONTHLY_ARRAYS)
@@ -67,3 +69,15 @@ def test_a_replay_delivers_every_row_once_over_several_runs(spark, location):
     assert [list(run) for run in runs] == [[0, 1], [2, 3, 4]]
     delivered = [row.id for run in runs for rows in run.values() for row in rows]
     assert sorted(delivered) == list(range(100))
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, location):
+    table = Table(spark, location, TableSpec("ids", "id bigint")).create()
+
+    def append(rows, batch_id: int) -> None:
+        apply_once(table, batch_id, partial(table.append, rows))
+
+    for name in ("first", "second"):
+        follow = partial(drain, location=location, name=name, apply_batch=append)
+        replay([spark.range(10)], follow, batches_per_run=(1,))
+    assert table.read().count() == 20

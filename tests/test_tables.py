@@ -7,18 +7,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from factfold.operators import joins
 from factfold.operators.merge import delete_matching, insert_ignore, upsert
 from factfold.operators.quality import ConstraintError
 from factfold.runtime import files
 from factfold.runtime.workspace import materialize, shared_root
 from factfold.sources.bucketed import BucketedTable
 from factfold.sources.tables import Table, TableSpec
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, shuffled_rows
 
 COLUMNS = "id int, year int NOT NULL, colour string"
-PLAIN = TableSpec(
-    "plain", COLUMNS, key=("id",), labels={"colour": ("red", "blue")}, shard_by=("id",)
-)
+PLAIN = TableSpec("plain", COLUMNS, key=("id",), labels={"colour": ("red", "blue")})
 BY_YEAR = TableSpec("by_year", COLUMNS, partition_by="year")
 
 
@@ -71,8 +70,9 @@ def test_a_frame_keeps_its_rows_and_superseded_folders_are_listed(spark, locatio
     assert all(unused in file for file in before.inputFiles())
 
 
-def test_a_writer_clears_away_only_its_own_superseded_loads(spark, location, rows):
+def test_a_run_clears_away_only_its_own_superseded_loads(spark, location, rows, start_new_run):
     Table(spark, location, PLAIN).create().replace(rows("(0, 2020, 'red')"))
+    start_new_run()
     table = Table(spark, location, PLAIN)
     [foreign] = Path(table.path).glob("load=*")
     for key in range(1, 5):
@@ -102,15 +102,34 @@ def test_partitions_are_replaced_and_read_alone(spark, location, rows):
         table.replace(rows("(5, 2019, 'red')"), [2021])
 
 
-def test_a_small_batch_rewrites_only_its_shard(spark, location, rows):
-    table = Table(spark, location, PLAIN).create(sharded=True)
-    table.replace(rows(", ".join(f"({i}, 2020, 'red')" for i in range(40))))
-    before = set(table.read().inputFiles())
-    table.merge(rows("(7L, 2021, 'blue')"), lambda stored, new: upsert(stored, new, ["id"]))
+@pytest.mark.parametrize(("most_keys", "is_spared"), [(2, True), (1, False)])
+def test_a_merge_shuffles_untouched_rows_only_if_its_batch_is_too_large_to_broadcast(
+    spark, location, rows, as_on_large_data, monkeypatch, most_keys, is_spared
+):
+    table = Table(spark, location, PLAIN).create()
+    table.replace(spark.range(5_000).selectExpr("id", "2020 AS year", "'red' AS colour"))
+    write, shuffled = table._write, []
+
+    def measured(written, *arguments, **options):
+        shuffled.append(shuffled_rows(written))
+        return write(written, *arguments, **options)
+
+    monkeypatch.setattr(table, "_write", measured)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
+    batch = rows("(7L, 2021, 'blue'), (-1L, 2021, 'blue')")
+    table.merge(batch, lambda stored, new: upsert(stored, new, ["id"], "year"))
+
+    assert (max(shuffled) <= 3) == is_spared
+    assert table.read().count() == 5_001
+    assert rows_of(table.read().where("year = 2021")) == rows_of(batch)
 
-    assert len(before) > 1 == len(before - set(table.read().inputFiles()))
-    assert table.read().count() == 40
-    assert rows_of(table.read().where("id = 7")) == [(7, 2021, "blue")]
+
+def test_a_merge_that_repeats_a_stored_key_is_not_published(spark, location, rows):
+    table = Table(spark, location, PLAIN).create()
+    table.replace(rows("(1, 2020, 'red'), (2, 2020, 'red')"))
+    with pytest.raises(ConstraintError, match="duplicate_key"):
+        table.merge(rows("(2, 2021, 'red')"), lambda stored, new: stored.union(new))
+    assert table.read().count() == 2
 
 
 def test_an_added_column_shows_its_default_in_earlier_rows(spark, location, rows):
@@ -127,6 +146,7 @@ def test_row_level_changes(rows):
         return {key: colour for key, _, colour in rows_of(frame)}
 
     assert colours(insert_ignore(target, source, ["id"])) == {1: "red", 2: "red", 3: "blue"}
+    assert insert_ignore(target, source.union(source), ["id"]).count() == 3
     assert colours(upsert(target, source, ["id"])) == {1: "red", 2: "blue", 3: "blue"}
     assert colours(upsert(target, source, ["id"], "year")) == {1: "red", 2: "red", 3: "blue"}
     assert colours(delete_matching(target, source, ["id"])) == {1: "red"}
@@ -141,6 +161,24 @@ def test_a_bucketed_table_is_replaced_only_by_a_successful_write(spark, location
     assert rows_of(table.read()) == [(2, 2020, "red")]
 
 
+def test_compaction_keeps_the_rows_and_removes_the_small_files(spark, location, rows, monkeypatch):
+    table = BucketedTable(spark, location, "colours", "id", 4)
+    for year in (2019, 2020, 2020):
+        table.append(rows(f"(1, {year}, 'red'), (NULL, {year}, 'red'), (2, {year}, NULL)"))
+    expected, write = rows_of(table.read()), table._write
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="changed its rows"):
+        patch.setattr(table, "_write", lambda stored, buckets: write(stored.distinct(), buckets))
+        table.compact()
+    assert rows_of(table.read()) == expected
+
+    table.compact()
+    buckets = table.read().select(F.pmod(F.hash("id"), F.lit(4))).distinct().count()
+    assert len(list(Path(location).rglob("*.parquet"))) == buckets
+    assert rows_of(table.read()) == expected and not table.unused_folders()
+    table.append(rows("(3, 2021, 'red')"))
+    assert table.read().count() == len(expected) + 1
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())

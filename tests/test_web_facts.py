@@ -9,12 +9,12 @@ from factfold.functions.json_dates import parse_datemap
 from factfold.operators.activity import cumulate_datemap, datelist_int
 from factfold.operators.reduced import expand_monthly, reduce_monthly
 from factfold.operators.scd import expand_versions
-from factfold.plans.web import daily_run, devices, hosts, sql
+from factfold.plans.web import crawlers, daily_run, devices, host_reports, hosts, sql
 from factfold.plans.web.devices import ACTIVITY, PAIR
 from factfold.plans.web.hosts import ARRAYS
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from tests.support import assert_matches_sql, rows_of, write_inputs
+from tests.support import assert_matches_sql, rows_of, shuffled_rows, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -114,8 +114,10 @@ def test_advancing_by_weeks_equals_a_rebuild_and_expands_to_the_weekly_rows(
     hits = read_input(spark, awkward, "web_events")
     history = Table(spark, location, devices.BROWSER_HISTORY).create()
     devices.backfill_browser_history(history, hits, last_week=date(2023, 2, 13))
+    closed = {file for file in history.read().inputFiles() if "=2023-02-13" not in file}
     for _ in range(2):
         devices.advance_browser_history(history, hits, through=date(2023, 3, 12))
+    assert closed and closed <= set(history.read().inputFiles())
     assert_matches_sql(history.read(), sql.BROWSER_HISTORY, awkward)
 
     weekly = devices.weekly_browsers(hits)
@@ -147,10 +149,41 @@ def test_the_repaired_table_equals_one_load_of_everything(spark, awkward, locati
     assert_matches_sql(repaired, sql.HOST_MONTHLY_ARRAYS, awkward)
 
 
-def test_a_stopped_daily_run_resumes_with_the_remaining_targets(spark, awkward, location):
+def test_hits_that_arrive_before_a_restart_reach_all_targets(spark, awkward, location):
     hits = read_input(spark, awkward, "web_events")
-    assert daily_run.load_web_facts(hits, location, max_targets=1) == ["user_devices_cumulated"]
-    assert daily_run.load_web_facts(hits, location) == ["hosts_cumulated", "host_activity_reduced"]
-    assert daily_run.load_web_facts(hits, location) == []
-    assert len(daily_run.load_web_facts(hits, location, reload=True)) == 3
+    earlier = hits.where("event_time < '2023-02-01'")
+    assert daily_run.load_web_facts(earlier, location, max_targets=1) == ["user_devices_cumulated"]
+    assert len(daily_run.load_web_facts(hits, location)) == 3
     assert_matches_sql(daily_run.count_web_facts(spark, location), sql.WEB_TABLE_COUNTS, awkward)
+
+
+def test_a_purged_store_equals_one_that_never_saw_the_crawlers(spark, awkward, tmp_path):
+    purged, clean = str(tmp_path / "purged"), str(tmp_path / "clean")
+    hits = read_input(spark, awkward, "web_events")
+    daily_run.load_web_facts(hits.where("device_id IS NULL OR device_id NOT IN (3, 6)"), clean)
+    for _ in range(2):
+        crawlers.web_facts_crawler_purge(spark, awkward, purged)
+        for spec in daily_run.TARGETS:
+            stored, expected = (Table(spark, place, spec).read() for place in (purged, clean))
+            assert rows_of(stored) == rows_of(expected)
+
+
+@pytest.fixture
+def busy_day(tmp_path) -> str:
+    """One user's many punctual hits on one day, and a single late hit on another."""
+    first, second = datetime(2023, 1, 1), datetime(2023, 1, 2)
+    hits = [(1, 1, "b", "h", "/", second, second)] * 2_000 + [(1, 1, "b", "h", "/", first, second)]
+    return write_inputs(tmp_path / "busy", web_events=hits, devices=[(1, "b", "tv")])
+
+
+def test_hits_are_counted_before_they_meet_the_device_register(spark, busy_day, as_on_large_data):
+    assert shuffled_rows(host_reports.host_device_share(spark, busy_day)) < 10
+
+
+def test_only_late_days_are_recounted(spark, busy_day, location, as_on_large_data, monkeypatch):
+    moved = []
+    monkeypatch.setattr(hosts, "load_host_days", lambda _, days: moved.append(shuffled_rows(days)))
+    hits = read_input(spark, busy_day, "web_events")
+    hits = hits.withColumn("user_id", F.monotonically_increasing_id())
+    hosts.restate_late_days(Table(spark, location, hosts.HOST_MONTHS), hits)
+    assert moved == [2]
