@@ -11,6 +11,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MAX_HOT_KEYS = 1_000
 MIN_PART_ROWS = 5_000
@@ -93,6 +94,10 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (right_hot and how != "inner"):
         raise ValueError(f"a {how} join would show the repeated rows")
+    if left_hot is None and isinstance(left.schema[on[0]].dataType, StructType):
+        # Hot values are listed as literals, which a struct's hash can be and the struct cannot.
+        left, right = (rows.withColumn("_struct", F.xxhash64(on[0])) for rows in (left, right))
+        return salted_join(left, right, ["_struct", *on], how, None, right_hot).drop("_struct")
     if left_hot is None:
         left_hot = HotKeys.find(left, on[0])
     salts = []

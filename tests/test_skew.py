@@ -55,6 +55,13 @@ def test_a_salted_join_equals_a_plain_one(skewed, partners, how):
     assert checksum(salted) == checksum(skewed.join(partners, "key", how))
 
 
+def test_a_hot_struct_key_is_salted_too(skewed, partners):
+    left, right = (rows.withColumn("key", F.struct("key")) for rows in (skewed, partners))
+    salted = salted_join(left, right, ["key"], "left")
+    assert checksum(salted) == checksum(left.join(right, "key", "left"))
+    assert "_left_salt" in physical_plan(salted)
+
+
 def test_a_salted_join_refuses_to_show_repeated_partners(skewed, partners):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, partners, ["key"], "full")
