@@ -65,6 +65,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _IMPLIED_END_REACH = 32
+# Python refuses to convert a number with thousands of digits, and no character has one.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 
 
 @dataclass(frozen=True)
@@ -124,8 +126,9 @@ class _Reader(HTMLParser):
 
     def read(self, html: str) -> None:
         self._open.append(("", self._add(LAYOUT)))
+        html = _ENDLESS_NUMBER.sub("&#65533", html.removeprefix("\N{BYTE ORDER MARK}"))
         # The input is not closed, so a tag or comment that is cut off is dropped, not read as text.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}") + " ")
+        self.feed(html + " ")
         self._end_block()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

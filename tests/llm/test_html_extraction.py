@@ -61,6 +61,7 @@ def test_accuracy_on_held_out_layouts():
         ("<p hidden>a<p>b<noscript><p>c</p></noscript><svg><title>d</title></svg>", ["b"]),
         ("</div>1 < 2<![odd]> &amp", ["1 < 2 &"]),
         ('text<a href="cut off', ["text"]),
+        pytest.param(f"&#{'9' * 5_000};", ["\N{REPLACEMENT CHARACTER}"], id="endless number"),
     ],
 )
 def test_blocks_of_text(html, blocks):
