@@ -11,7 +11,7 @@ from factfold.functions.aggregates import total
 from factfold.operators.skew import HotKeys, many_to_many_join, salted_join
 
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 8
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class KeyFilter:

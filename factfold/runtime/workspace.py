@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from functools import cache
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
@@ -16,6 +15,8 @@ from factfold.runtime.files import OwnFolder, unique_path
 
 _CONCURRENT_ACTIONS = 6
 
+_run_folders: dict[str, OwnFolder] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,20 +37,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str = "job") -> str:
     """An unused path in the shared scratch space. What is written there lasts for the run."""
-    return unique_path(_run_folder(spark, shared_root(spark)), purpose)
-
+    root = shared_root(spark)
+    if root not in _run_folders:
+        _run_folders.setdefault(root, OwnFolder(spark, root, "run"))
+    return unique_path(_run_folders[root].path, purpose)
 
-@cache
-def _run_folder(spark: SparkSession, root: str) -> str:
-    folder = OwnFolder(spark, root, "run")
 
-    @atexit.register
-    def remove_if_spark_is_up() -> None:
-        with suppress(Py4JError, ConnectionError):
+@atexit.register
+def _remove_run_folders() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for folder in _run_folders.values():
             folder.remove()
 
-    return folder.path
-
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows to a new folder and read them back.

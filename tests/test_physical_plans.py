@@ -1,13 +1,22 @@
 """The plans keep the properties that the jobs rely on at scale."""
 
+from datetime import datetime
+from functools import partial
+
 import pytest
 
+from factfold.operators import graph
 from factfold.plans.actors.model import history_as_of, yearly_rollup
 from factfold.plans.games.box_scores import first_loaded
 from factfold.plans.matches import facts, intake, pair_weighted, rankings
 from factfold.plans.web import devices, users
+from factfold.runtime import workspace
 from factfold.sources.inputs import read_input
-from tests.support import physical_plan
+from factfold.sources.tables import Table
+from factfold.streaming.matches import ARRIVED_MATCHES, SPREE_COUNTS, follow_killing_sprees
+from factfold.streaming.replay import replay
+from factfold.streaming.web import COUNTED_VISITS, follow_host_months
+from tests.support import physical_plan, rows_of, shuffled_rows, write_inputs
 
 pytestmark = pytest.mark.usefixtures("as_on_large_data")
 
@@ -71,3 +80,54 @@ def test_groups_are_cut_down_before_the_shuffle(spark, typical):
 )
 def test_number_of_shuffles(spark, typical, job, expected):
     assert shuffles(job(spark, typical)) == expected
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list[int]:
+    """How many rows each stored step of a job shuffles."""
+    counts, materialize = [], workspace.materialize
+
+    def measured(rows, *folder):
+        counts.append(shuffled_rows(rows))
+        return materialize(rows, *folder)
+
+    for module in (workspace, graph):
+        monkeypatch.setattr(module, "materialize", measured)
+    return counts
+
+
+def test_a_search_shuffles_its_links_only_to_store_them(spark, shuffled):
+    links = spark.range(4_000).selectExpr("id AS actor", "id div 2 AS film")
+    distances = graph.link_distances(links, "actor", "film", links.where("actor = 0"))
+    assert rows_of(distances) == [(0, 0), (1, 1)]
+    assert sum(count > 10 for count in shuffled) == 1
+
+
+def test_a_batch_of_awards_does_not_shuffle_the_stored_matches(spark, tmp_path, location, shuffled):
+    tables = {
+        "medals_matches_players": [("7", "player", 1, 2)],
+        "played_matches": [],
+        "medals": [(1, None, "Killing Spree", None)],
+        "maps": [("m", "Harbour")],
+    }
+    data_dir = write_inputs(tmp_path / "inputs", **tables)
+    awards, matches, medals, maps = (read_input(spark, data_dir, name) for name in tables)
+    earlier = spark.range(4_000).selectExpr("id AS match_id", "'m' AS mapid")
+    Table(spark, location, ARRIVED_MATCHES).create().append(earlier)
+    follow = partial(follow_killing_sprees, medals=medals, maps=maps, location=location)
+    replay([awards, matches], follow, batches_per_run=(1,))
+    assert rows_of(Table(spark, location, SPREE_COUNTS).read()) == [("Harbour", 1, 2)]
+    assert max(shuffled) < 10
+
+
+def test_a_batch_of_hits_opens_only_the_visits_of_its_days(spark, tmp_path, location):
+    visits = spark.range(1, 4).selectExpr("make_date(2023, 1, id)", "'h'", "1")
+    counted = Table(spark, location, COUNTED_VISITS).create()
+    counted.append(visits.toDF("visit_date", "host", "user_id"))
+    # The other days' files are deliberately corrupted, so that opening one fails the stream.
+    for file in tmp_path.glob("**/visit_date=2023-01-0[13]/*.parquet"):
+        file.write_text("unreadable")
+    hits = [(user, 1, "b", "h", "/", datetime(2023, 1, 2), None) for user in (1, 2)]
+    log = read_input(spark, write_inputs(tmp_path / "inputs", web_events=hits), "web_events")
+    replay([log], partial(follow_host_months, location=location), batches_per_run=(1,))
+    assert counted.read(["2023-01-02"]).count() == 2
