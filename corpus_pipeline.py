@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All
 but the last return the rows of ``docs`` that stay, unchanged and with all their columns; an empty
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from factfold.llm.exact_dedup import exact_duplicates
 from factfold.llm.inputs import read_corpus
 from factfold.llm.jaccard_join import near_duplicates
 from factfold.llm.language_id import LanguageModel, identify_languages
-from factfold.llm.packing import pack_documents
-from factfold.llm.queries import is_held_out
+from factfold.llm.packing import assemble_sequences, pack_documents
 from factfold.llm.rows import drop_rows, keep_once
 from factfold.runtime.files import OwnFolder
 from factfold.runtime.workspace import materialize, shared_root
+from factfold.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -27,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     If no document has a ``lang`` to learn from, all texts with letters stay.
     """
-    model = LanguageModel.fit(docs.where(~is_held_out()))
+    model = LanguageModel.fit(docs)
     least = MIN_LANGUAGE_SCORE if model.languages else 0
     accepted = F.col("has_letters") & (F.col("score") >= least)
     return drop_rows(docs, identify_languages(docs, model).where(~accepted))
@@ -73,3 +75,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
