@@ -2,16 +2,16 @@
 
 Deduplication draws a key from every few words of a corpus, and nearly all are unique. As rows they
 would cost far more than the text itself, so they are shuffled in packed arrays, one per lane of the
-key space, and only the shared ones become rows.
+key space. The shared ones return the same way, in lanes of owners.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factfold.llm.execution import Batches, Columns, map_groups, map_partitions, shuffle_partitions
 from factfold.llm.ragged import (
@@ -49,9 +49,8 @@ def shared_keys(
 
     # An entry's lane depends on its neighbours, so a retried task must see its rows in one order.
     parcels = map_partitions(texts.sortWithinPartitions("row_hash"), send, _PARCEL)
-    found = map_groups(parcels, "lane", _shared_in_lane, "owner bigint, keys array<bigint>")
-    keys = F.array_distinct(F.flatten(F.collect_list("keys")))
-    return found.repartition("owner").groupBy("owner").agg(keys.alias("keys"))
+    found = map_groups(parcels, "lane", partial(_shared_in_lane, lanes=lanes), _PARCEL)
+    return map_groups(found, "lane", _by_owner, "owner bigint, keys array<bigint>")
 
 
 def _gathered(parts: Iterable[Entries]) -> Iterator[Entries]:
@@ -111,12 +110,21 @@ def _packed(keys: np.ndarray, owners: np.ndarray, lanes: np.ndarray, settled: bo
     }
 
 
-def _shared_in_lane(batches: Batches) -> Iterator[Columns]:
+def _unpacked(batches: Batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parcels = pa.concat_batches(list(batches))
     keys, offsets = bytes_of(parcels["keys"])
-    keys, owners = keys.view(np.int64), bytes_of(parcels["owners"])[0].view(np.int64)
     settled = np.repeat(parcels["settled"].to_numpy(zero_copy_only=False), np.diff(offsets) // 8)
+    return keys.view(np.uint64), bytes_of(parcels["owners"])[0].view(np.uint64), settled
+
+
+def _shared_in_lane(batches: Batches, lanes: int) -> Iterator[Columns]:
+    keys, owners, settled = _unpacked(batches)
     shared = settled | _compare_owners(keys, owners)[1]
     keys, owners = _distinct(keys[shared], owners[shared])
+    yield _packed(keys, owners, scale(owners, lanes), settled=True)
+
+
+def _by_owner(batches: Batches) -> Iterator[Columns]:
+    keys, owners = (column.view(np.int64) for column in _distinct(*_unpacked(batches)[:2]))
     starts = run_starts(owners)
     yield {"owner": owners[starts], "keys": list_array(keys, run_lengths(starts, len(keys)))}
