@@ -20,6 +20,7 @@ from factfold.functions.aggregates import total
 from factfold.llm.execution import (
     Batches,
     Columns,
+    Store,
     columns_of,
     map_groups,
     map_texts,
@@ -70,13 +71,7 @@ def remove_repeated_substrings(
     spark = documents.sparkSession
     texts = named_texts(documents).withColumn("rank", F.coalesce("doc_id", F.lit(LAST_ID)))
     with stored_steps(spark) as store:
-        n_bytes = documents.agg(total(F.octet_length("text"))).first()[0]
-        entries = partial(_minimizer_entries, depth=min_bytes)
-        shared = store(shared_keys(texts, entries, n_bytes / windows_per_run(min_bytes)))
-        suspects = texts.join(shared.withColumnRenamed("owner", "row_hash"), "row_hash")
-        regions = store(
-            map_texts(suspects, partial(_regions, depth=min_bytes), f"{_PLACE}, text binary")
-        )
+        regions = _suspect_regions(texts, min_bytes, store)
         matches = _matches(regions, min_bytes, shard_bytes, batch_bytes)
         spans = materialize(
             matches.repartition("rank", "row_hash")
@@ -86,12 +81,33 @@ def remove_repeated_substrings(
     return map_texts(texts.join(spans, ["rank", "row_hash"], "left"), _cut_out, _RESULT)
 
 
+def _screening_gram(depth: int) -> int:
+    """Long minimizers, two thirds of a window, are seldom shared by chance."""
+    return 8 * max(1, depth // 12)
+
+
+def _sharding_gram(depth: int) -> int:
+    """Shorter minimizers, half a window, give longer runs, whose ends overlap less often."""
+    return 8 * max(1, depth // 16)
+
+
+def _suspect_regions(texts: DataFrame, depth: int, store: Store) -> DataFrame:
+    """Store the stretches of text whose windows may occur in another row."""
+    n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
+    n_keys = n_bytes / windows_per_run(depth, _screening_gram(depth))
+    with stored_steps(texts.sparkSession) as store_briefly:
+        shared = store_briefly(shared_keys(texts, partial(_minimizer_entries, depth=depth), n_keys))
+        suspects = texts.join(shared.withColumnRenamed("owner", "row_hash"), "row_hash")
+        return store(map_texts(suspects, partial(_regions, depth=depth), f"{_PLACE}, text binary"))
+
+
 def _matches(regions: DataFrame, depth: int, shard_bytes: int, batch_bytes: int) -> DataFrame:
     """Spans, possibly overlapping, of the windows that also occur at a smaller rank."""
     tasks = shuffle_partitions(regions.sparkSession)
     n_bytes = regions.agg(total(F.col("end") - F.col("start"))).first()[0]
     shards = tasks * max(1, math.ceil(n_bytes / shard_bytes / tasks))
-    hot = _hot_minimizers(regions, depth, _HOT_SHARE * shard_bytes / windows_per_run(depth))
+    shard_runs = shard_bytes / windows_per_run(depth, _sharding_gram(depth))
+    hot = _hot_minimizers(regions, depth, _HOT_SHARE * shard_runs)
     deal = partial(_deal_runs, depth=depth, shards=shards, hot=hot)
     runs = map_texts(regions, deal, f"shard int, {_PLACE}, text binary", slice_bytes=2 << 20)
     index = partial(_index_shard, depth=depth, batch_bytes=batch_bytes)
@@ -105,7 +121,7 @@ def _hot_minimizers(regions: DataFrame, depth: int, hot_runs: float) -> Broadcas
     """
 
     def keys(batch: pa.RecordBatch) -> Columns:
-        runs = minimizer_runs(*bytes_of(batch["text"]), depth)
+        runs = minimizer_runs(*bytes_of(batch["text"]), depth, _sharding_gram(depth))
         return {"key": _settle(batch, runs)[0].keys.view(np.int64)}
 
     share = min(1.0, _HOT_SAMPLED_RUNS / hot_runs)
@@ -116,7 +132,7 @@ def _hot_minimizers(regions: DataFrame, depth: int, hot_runs: float) -> Broadcas
 
 
 def _minimizer_entries(batch: pa.RecordBatch, depth: int) -> Entries:
-    runs = minimizer_runs(*bytes_of(batch["text"]), depth)
+    runs = minimizer_runs(*bytes_of(batch["text"]), depth, _screening_gram(depth))
     return runs.keys, batch["row_hash"].to_numpy()[runs.rows]
 
 
@@ -133,7 +149,7 @@ def _regions(batch: pa.RecordBatch, depth: int) -> Columns:
     """The stretches of text whose windows have a shared minimizer. Repeated rows count once."""
     batch = batch.take(run_starts(batch["rank"].to_numpy(), batch["row_hash"].to_numpy()))
     data, offsets = bytes_of(batch["text"])
-    runs = minimizer_runs(data, offsets, depth)
+    runs = minimizer_runs(data, offsets, depth, _screening_gram(depth))
     shared = np.isin(runs.keys.view(np.int64), batch["keys"].flatten().to_numpy())
     rows, starts, ends = merge_spans(runs.rows[shared], runs.starts[shared], runs.ends[shared])
     return _places(batch, rows, starts, ends) | {"text": excerpts(data, starts, ends)}
@@ -161,7 +177,8 @@ def _deal_runs(batch: pa.RecordBatch, depth: int, shards: int, hot: Broadcast) -
     shards. The others are matches already, and travel without text to a shard chosen by document.
     """
     data, offsets = bytes_of(batch["text"])
-    runs, texts, later_runs = _settle(batch, minimizer_runs(data, offsets, depth))
+    runs = minimizer_runs(data, offsets, depth, _sharding_gram(depth))
+    runs, texts, later_runs = _settle(batch, runs)
     is_hot = np.searchsorted(hot.value, runs.keys) < np.searchsorted(hot.value, runs.keys, "right")
     windows, window_texts, later_windows = _settle(batch, runs[is_hot].single_windows(data, depth))
     sent, later = runs[~is_hot] + windows, later_runs + later_windows

@@ -113,25 +113,22 @@ class Runs:
         return type(self)(np.repeat(self.rows, counts), starts, starts + depth, keys)
 
 
-def _gram_bytes(depth: int) -> int:
-    return 8 * max(1, depth // 16)
-
-
-def windows_per_run(depth: int) -> float:
+def windows_per_run(depth: int, gram: int) -> float:
     """How many consecutive windows share a minimizer on average."""
-    return (depth - _gram_bytes(depth) + 2) / 2
+    return (depth - gram + 2) / 2
 
 
-def minimizer_runs(data: np.ndarray, offsets: np.ndarray, depth: int) -> Runs:
+def minimizer_runs(data: np.ndarray, offsets: np.ndarray, depth: int, gram: int) -> Runs:
     """Divide all windows of the texts ``data[offsets[i]:offsets[i + 1]]`` into runs.
 
-    A window's key is its minimizer, the smallest hash among its substrings of about half its length
-    (Roberts and others, 2004). Equal windows have equal keys, and so have most neighbours.
+    A window's key is its minimizer, the smallest hash among its substrings of ``gram`` bytes, a
+    multiple of 8 (Roberts and others, 2004). Equal windows have equal keys, as have most
+    neighbours.
     """
     windows = max(0, len(data) - depth + 1)
     changes, minima = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, windows, _SCAN_BLOCK):
-        block = _minimizers(data[first : first + _SCAN_BLOCK + depth - 1], depth)
+        block = _minimizers(data[first : first + _SCAN_BLOCK + depth - 1], depth, gram)
         starts = run_starts(block)
         changes.append(first + starts)
         minima.append(block[starts])
@@ -148,8 +145,7 @@ def minimizer_runs(data: np.ndarray, offsets: np.ndarray, depth: int) -> Runs:
     return Runs(rows[inside], starts[inside], ends[inside], mix(keys))
 
 
-def _minimizers(data: np.ndarray, depth: int) -> np.ndarray:
-    gram = _gram_bytes(depth)
+def _minimizers(data: np.ndarray, depth: int, gram: int) -> np.ndarray:
     eights = overlapping(data, "<u8") * GOLDEN
     eights ^= eights >> 32
     hashes = np.zeros(len(data) - gram + 1, np.uint64)

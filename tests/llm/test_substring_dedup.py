@@ -80,7 +80,7 @@ def test_the_family_finds_first_occurrences_and_merges_like_a_binary_counter(bat
 @given(st.lists(FEW_BYTES, min_size=1, max_size=6), st.integers(8, 33))
 def test_every_window_is_in_one_run_and_equal_windows_have_one_key(texts, depth):
     data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
-    runs = minimizer_runs(np.frombuffer(data, np.uint8), offsets, depth)
+    runs = minimizer_runs(np.frombuffer(data, np.uint8), offsets, depth, gram=8 * (1 + depth // 20))
     keys, covered = {}, []
     for start, end, key in zip(runs.starts, runs.ends, runs.keys):
         for at in range(start, end - depth + 1):
