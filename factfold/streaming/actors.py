@@ -17,7 +17,7 @@ from factfold.plans.actors.model import CURRENT_YEAR
 from factfold.runtime.workspace import intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.streaming.replay import replay
+from factfold.streaming.replay import replay_inputs
 from factfold.streaming.runner import drain
 
 
@@ -39,6 +39,6 @@ def stream_actors_scd(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     """The type-2 actor history after all credit updates have streamed in."""
     location = new_folder(spark)
     open_credits(location, read_input(spark, data_dir, "actor_films"))
-    deliveries = read_input(spark, data_dir, "actor_film_updates")
-    replay([deliveries], partial(follow_credit_updates, location=location, year=year))
+    follow = partial(follow_credit_updates, location=location, year=year)
+    replay_inputs(spark, data_dir, ["actor_film_updates"], follow)
     return Table(spark, location, CURRENT_HISTORY).read()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factfold.plans.games.box_scores import GAME_DETAILS, merge_box_scores
 from factfold.runtime.workspace import new_folder
-from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table
-from factfold.streaming.replay import replay
+from factfold.streaming.replay import replay_inputs
 from factfold.streaming.runner import drain
 
 
@@ -25,6 +24,5 @@ def follow_box_scores(box_scores: DataFrame, location: str) -> None:
 def stream_game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded row of each game, team and player after all rows have streamed in."""
     location = new_folder(spark)
-    box_scores = read_input(spark, data_dir, "game_details")
-    replay([box_scores], partial(follow_box_scores, location=location))
+    replay_inputs(spark, data_dir, ["game_details"], partial(follow_box_scores, location=location))
     return Table(spark, location, GAME_DETAILS).read()

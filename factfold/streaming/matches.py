@@ -18,7 +18,7 @@ from factfold.plans.matches.rankings import (
 from factfold.runtime.workspace import intermediate_steps, new_folder
 from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.streaming.replay import replay
+from factfold.streaming.replay import replay_inputs
 from factfold.streaming.runner import apply_once, drain
 
 KILL_AVERAGES = TableSpec(
@@ -98,18 +98,15 @@ def follow_killing_sprees(
 def stream_player_kill_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's games, kills and average after all match details have streamed in."""
     location = new_folder(spark)
-    details = read_input(spark, data_dir, "match_details")
-    replay([details], partial(follow_kill_averages, location=location))
+    follow = partial(follow_kill_averages, location=location)
+    replay_inputs(spark, data_dir, ["match_details"], follow)
     return Table(spark, location, KILL_AVERAGES).read()
 
 
 def stream_killing_spree_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Killing Sprees per map name after all awards and matches have streamed in."""
     location = new_folder(spark)
-    awards, matches, medals, maps = (
-        read_input(spark, data_dir, name)
-        for name in ("medals_matches_players", "played_matches", "medals", "maps")
-    )
+    medals, maps = (read_input(spark, data_dir, name) for name in ("medals", "maps"))
     follow = partial(follow_killing_sprees, medals=medals, maps=maps, location=location)
-    replay([awards, matches], follow)
+    replay_inputs(spark, data_dir, ["medals_matches_players", "played_matches"], follow)
     return Table(spark, location, SPREE_COUNTS).read()

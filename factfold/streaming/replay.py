@@ -10,16 +10,27 @@ from pyspark.sql.types import StructType
 from factfold.operators.layout import stored_files
 from factfold.runtime import files
 from factfold.runtime.workspace import shared_root
+from factfold.sources.inputs import INPUT_SCHEMAS, read_input
 
 MAX_FILES_PER_BATCH = 1_000
+_FEWEST_BATCHES = 3
+_EVERY_OTHER_PART = "part-????[02468]*"
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    files_per_batch: int,
+    names: str = "*",
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    """A stream of the Parquet files, of any age, under a folder whose names match a glob."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(inbox, recursiveFileLookup=True, pathGlobFilter=names)
+
+
+def _files_per_batch(file_count: int, batches: int) -> int:
+    return min(MAX_FILES_PER_BATCH, max(1, math.ceil(file_count / batches)))
 
 
 class _Feed:
@@ -32,7 +43,7 @@ class _Feed:
         rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
         files.make_folder(self._spark, self._inbox)
         file_count, _ = stored_files(self._spark, self._waiting)
-        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(file_count / deliveries)))
+        files_per_batch = _files_per_batch(file_count, deliveries)
         self.stream = read_inbox(self._spark, self._inbox, rows.schema, files_per_batch)
 
     def deliver(self, count: int) -> None:
@@ -58,3 +69,30 @@ def replay(
             for feed in feeds:
                 feed.deliver(batches)
             follow(*(feed.stream for feed in feeds))
+
+
+def replay_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    follow: Callable[..., None],
+    columns: Sequence[str] = ("*",),
+) -> None:
+    """``replay`` for input tables. Those of several files are read in place, without a copy.
+
+    The first run then sees only every other file, and the second resumes with the rest.
+    """
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    counts = [stored_files(spark, path)[0] for path in paths]
+    # An inbox would lose the columns that a partitioned table keeps in its folders' names.
+    if min(counts) < _FEWEST_BATCHES or any(_is_partitioned(spark, path) for path in paths):
+        replay([read_input(spark, data_dir, name).select(*columns) for name in names], follow)
+        return
+    sizes = [_files_per_batch(count, _FEWEST_BATCHES) for count in counts]
+    for visible in (_EVERY_OTHER_PART, "*"):
+        inboxes = zip(paths, map(INPUT_SCHEMAS.get, names), sizes)
+        follow(*(read_inbox(spark, *inbox, visible).select(*columns) for inbox in inboxes))
+
+
+def _is_partitioned(spark: SparkSession, path: str) -> bool:
+    return spark.read.format("binaryFile").load(path).columns[-1] != "content"

@@ -16,9 +16,8 @@ from factfold.plans.web.devices import (
 )
 from factfold.plans.web.hosts import ARRAYS, HOST_MONTHS, HOSTS, load_host_days, load_hosts
 from factfold.runtime.workspace import intermediate_steps, new_folder
-from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
-from factfold.streaming.replay import replay
+from factfold.streaming.replay import replay_inputs
 from factfold.streaming.runner import apply_once, drain
 
 # What each job reads of a hit. Column pruning does not reach from a batch back into its source.
@@ -80,22 +79,22 @@ def follow_host_months(hits: DataFrame, location: str) -> None:
 def stream_hosts_cumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's active dates after the whole web log has streamed in."""
     location = new_folder(spark)
-    log = read_input(spark, data_dir, "web_events").select(*_HOST_COLUMNS)
-    replay([log], partial(follow_hosts, location=location))
+    follow = partial(follow_hosts, location=location)
+    replay_inputs(spark, data_dir, ["web_events"], follow, _HOST_COLUMNS)
     return Table(spark, location, HOSTS).read()
 
 
 def stream_user_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active days per user, device and browser after the whole web log has streamed in."""
     location = new_folder(spark)
-    log = read_input(spark, data_dir, "web_events").select(*_DEVICE_COLUMNS)
-    replay([log], partial(follow_user_devices, location=location))
+    follow = partial(follow_user_devices, location=location)
+    replay_inputs(spark, data_dir, ["web_events"], follow, _DEVICE_COLUMNS)
     return with_browser_entries(Table(spark, location, USER_DEVICES).read())
 
 
 def stream_host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact monthly hit and visitor arrays after the whole web log has streamed in."""
     location = new_folder(spark)
-    log = read_input(spark, data_dir, "web_events").select(*_VISIT_COLUMNS)
-    replay([log], partial(follow_host_months, location=location))
+    follow = partial(follow_host_months, location=location)
+    replay_inputs(spark, data_dir, ["web_events"], follow, _VISIT_COLUMNS)
     return Table(spark, location, HOST_MONTHS).read()

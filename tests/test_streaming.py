@@ -9,11 +9,12 @@ from factfold.plans.actors import sql as actors_sql
 from factfold.plans.games import sql as games_sql
 from factfold.plans.matches import sql as matches_sql
 from factfold.plans.web import sql as web_sql
+from factfold.sources.inputs import read_input
 from factfold.sources.tables import Table, TableSpec
 from factfold.streaming import actors, games, matches, web
-from factfold.streaming.replay import replay
+from factfold.streaming.replay import replay, replay_inputs
 from factfold.streaming.runner import apply_once, drain
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 MONTHLY = (web, web.stream_host_activity_reduced, web_sql.HOST_MONTHLY_ARRAYS)
 SPREES = (matches, matches.stream_killing_spree_maps, matches_sql.SPREE_COUNTS)
@@ -81,3 +82,25 @@ def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, locatio
         follow = partial(drain, location=location, name=name, apply_batch=append)
         replay([spark.range(10)], follow, batches_per_run=(1,))
     assert table.read().count() == 20
+
+
+@pytest.mark.parametrize("partition_by", [None, "name"])
+def test_a_table_of_many_files_is_streamed_in_place_unless_it_is_partitioned(
+    spark, awkward, tmp_path, location, partition_by
+):
+    maps, runs, sources = read_input(spark, awkward, "maps"), [], set()
+    maps.repartition(6).write.parquet(str(tmp_path / "maps.parquet"), partitionBy=partition_by)
+
+    def take(batch, _batch_id: int) -> None:
+        for *row, source in rows_of(batch):
+            runs[-1].append(tuple(row))
+            sources.add("maps.parquet" in source)
+
+    def follow(stream) -> None:
+        runs.append([])
+        drain(stream.select("*", "_metadata.file_path"), location, "maps", take)
+
+    replay_inputs(spark, str(tmp_path), ["maps"], follow)
+    written = rows_of(read_input(spark, str(tmp_path), "maps"))
+    assert all(runs) and sorted(runs[0] + runs[1]) == sorted(written)
+    assert sources == {partition_by is None}
