@@ -8,6 +8,7 @@ from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
 from itertools import groupby
 from operator import itemgetter
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -25,7 +26,11 @@ Columns = Mapping[str, Any]
 Store = Callable[[DataFrame], DataFrame]
 
 _ARCHIVE = "factfold-sources.zip"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHIPPING = Lock()
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,7 +42,8 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists or arrays."""
-    _ship_library(rows.sparkSession)
+    with _SHIPPING:
+        _ship_library(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def typed(values: Any, field: pa.Field) -> pa.Array:
@@ -47,6 +53,9 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for result in function(batches):
             yield pa.record_batch([typed(result[f.name], f) for f in schema], schema=schema)
+        # Spark reuses the process, which would otherwise hold on to the peak of every kind of task.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 
@@ -100,14 +109,22 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
-    """``intermediate_steps`` that also frees each step's shuffle files as soon as it is stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    """``intermediate_steps`` for heavy steps.
+
+    Within the block, Python gets small batches, and a step's shuffle files go once it is stored.
+    """
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        _configure(spark, _STEP_SETTINGS)
         with intermediate_steps(spark) as store:
             yield store
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
 
 
 def _ship_library(spark: SparkSession) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factfold.llm.cutting_stock import CuttingPlan, plan_cutting
-from factfold.llm.execution import Columns, columns_of, map_texts
+from factfold.llm.execution import Columns, columns_of, map_texts, stored_steps
 from factfold.llm.ragged import binary_array, offsets_of, owners_of, ranges, run_lengths
 from factfold.llm.rows import ROW_COLUMNS, named_texts
 from factfold.llm.tokens import ID_TYPE, shared_encoder
@@ -55,18 +55,20 @@ def pack_documents(
         def encode(batch: pa.RecordBatch) -> Columns:
             return _pieces(batch, definition.value, end_id, capacity, grain)
 
-        pieces = map_texts(named_texts(documents), encode, _PIECE, slice_bytes=4 << 20)
+        pieces = map_texts(named_texts(documents), encode, _PIECE, slice_bytes=2 << 20)
         number = F.monotonically_increasing_id().alias("piece")
         return materialize(pieces.select(number, *pieces.columns[:-1], payload(F.col("ids"))))
 
-    pieces = cut(capacity)
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        histogram[length] = count
-    grain, plan = _coarsest_plan(histogram, max_padding, max_widths)
-    if grain < capacity:
-        pieces = cut(grain)
-    return broadcast_enrich(pieces, materialize(_places(pieces, plan)), "piece").drop("piece")
+    with stored_steps(documents.sparkSession):
+        pieces = cut(capacity)
+        histogram = np.zeros(capacity + 1, np.int64)
+        for length, count in pieces.groupBy("length").count().collect():
+            histogram[length] = count
+        grain, plan = _coarsest_plan(histogram, max_padding, max_widths)
+        if grain < capacity:
+            pieces = cut(grain)
+        places = materialize(_places(pieces, plan))
+    return broadcast_enrich(pieces, places, "piece").drop("piece")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -5,14 +5,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from factfold.llm.ragged import binary_array, bytes_of, run_lengths
+from factfold.llm.ragged import binary_array, bytes_of, run_lengths, slices
 
 ID_TYPE = np.dtype("<u4")
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_BYTES = 48
-_WORDS_PER_CALL = 2_048
+_MAX_CACHED_BYTES = 32 << 20
+_BYTES_PER_CALL = 1 << 14
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
@@ -36,7 +37,7 @@ class Encoder:
         settings = json.loads(definition)
         self._by_word = _is_plain_byte_level(settings)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table({"word": [], "ids": []}, _ENTRIES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and each text's offset among them."""
@@ -47,9 +48,9 @@ class Encoder:
         cuts[offsets] = True
         starts = np.flatnonzero(cuts[:-1])
         words = binary_array(data, run_lengths(starts, len(data))).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = bytes_of(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return ids.view(ID_TYPE), id_offsets[np.searchsorted(starts, offsets)] // ID_TYPE.itemsize
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        id_offsets = ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        return ids.values.to_numpy().astype(ID_TYPE, copy=False), id_offsets.astype(np.int64)
 
     def _cut_after_words(self, data: np.ndarray, cuts: np.ndarray) -> None:
         """Mark where white space begins and where another ASCII character follows a letter."""
@@ -65,20 +66,21 @@ class Encoder:
             while (start := whole.find(token, start + 1)) >= 0:
                 cuts[start + 1 : start + len(token)] = False
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _MAX_CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= _MAX_CACHED_BYTES:
-                    self._known[words[place]] = found[place]
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. If the memory is full, it keeps only these words."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        missing = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        parts = slices([pa.record_batch({"word": missing})], "word", _BYTES_PER_CALL)
+        new = pa.Table.from_batches(map(self._tokenise, parts), _ENTRIES).combine_chunks()
+        kept = self._known if self._known.nbytes < _MAX_CACHED_BYTES else found
+        self._known = pa.concat_tables([kept, new]).combine_chunks()
+        entries = pa.concat_tables([found, new])
+        return entries["ids"].take(pc.index_in(words, entries["word"])).combine_chunks()
+
+    def _tokenise(self, part: pa.RecordBatch) -> pa.RecordBatch:
+        texts = part["word"].cast(pa.string()).to_numpy(zero_copy_only=False)
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return pa.record_batch([part["word"], ids], schema=_ENTRIES)
 
 
 @lru_cache(maxsize=1)
