@@ -246,8 +246,10 @@ def _name_groups(rows: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
             label.alias("label"), name.alias("name"), "n_shingles"
         )
     )
-    firsts = labelled.groupBy("label").agg(F.min("name").alias("first"))
-    return salted_join(labelled, firsts, ["label"]).select(
+    groups = labelled.groupBy("label").agg(F.min("name").alias("first"), F.count("*").alias("size"))
+    groups = store(groups)
+    hot = HotKeys.from_counts(groups, "label", "size")
+    return salted_join(labelled, groups, ["label"], "inner", hot).select(
         "name.doc_id",
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
