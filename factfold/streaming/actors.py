@@ -40,5 +40,5 @@ def stream_actors_scd(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     location = new_folder(spark)
     open_credits(location, read_input(spark, data_dir, "actor_films"))
     follow = partial(follow_credit_updates, location=location, year=year)
-    replay_inputs(spark, data_dir, ["actor_film_updates"], follow)
+    replay_inputs(spark, ["actor_film_updates"], data_dir, follow)
     return Table(spark, location, CURRENT_HISTORY).read()

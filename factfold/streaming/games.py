@@ -24,5 +24,5 @@ def follow_box_scores(box_scores: DataFrame, location: str) -> None:
 def stream_game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded row of each game, team and player after all rows have streamed in."""
     location = new_folder(spark)
-    replay_inputs(spark, data_dir, ["game_details"], partial(follow_box_scores, location=location))
+    replay_inputs(spark, ["game_details"], data_dir, partial(follow_box_scores, location=location))
     return Table(spark, location, GAME_DETAILS).read()

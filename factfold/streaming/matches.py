@@ -99,7 +99,7 @@ def stream_player_kill_averages(spark: SparkSession, data_dir: str) -> DataFrame
     """Every player's games, kills and average after all match details have streamed in."""
     location = new_folder(spark)
     follow = partial(follow_kill_averages, location=location)
-    replay_inputs(spark, data_dir, ["match_details"], follow)
+    replay_inputs(spark, ["match_details"], data_dir, follow)
     return Table(spark, location, KILL_AVERAGES).read()
 
 
@@ -108,5 +108,5 @@ def stream_killing_spree_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_folder(spark)
     medals, maps = (read_input(spark, data_dir, name) for name in ("medals", "maps"))
     follow = partial(follow_killing_sprees, medals=medals, maps=maps, location=location)
-    replay_inputs(spark, data_dir, ["medals_matches_players", "played_matches"], follow)
+    replay_inputs(spark, ["medals_matches_players", "played_matches"], data_dir, follow)
     return Table(spark, location, SPREE_COUNTS).read()

@@ -73,8 +73,8 @@ def replay(
 
 def replay_inputs(
     spark: SparkSession,
-    data_dir: str,
     names: Sequence[str],
+    data_dir: str,
     follow: Callable[..., None],
     columns: Sequence[str] = ("*",),
 ) -> None:

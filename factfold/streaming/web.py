@@ -80,7 +80,7 @@ def stream_hosts_cumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's active dates after the whole web log has streamed in."""
     location = new_folder(spark)
     follow = partial(follow_hosts, location=location)
-    replay_inputs(spark, data_dir, ["web_events"], follow, _HOST_COLUMNS)
+    replay_inputs(spark, ["web_events"], data_dir, follow, _HOST_COLUMNS)
     return Table(spark, location, HOSTS).read()
 
 
@@ -88,7 +88,7 @@ def stream_user_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active days per user, device and browser after the whole web log has streamed in."""
     location = new_folder(spark)
     follow = partial(follow_user_devices, location=location)
-    replay_inputs(spark, data_dir, ["web_events"], follow, _DEVICE_COLUMNS)
+    replay_inputs(spark, ["web_events"], data_dir, follow, _DEVICE_COLUMNS)
     return with_browser_entries(Table(spark, location, USER_DEVICES).read())
 
 
@@ -96,5 +96,5 @@ def stream_host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFram
     """Exact monthly hit and visitor arrays after the whole web log has streamed in."""
     location = new_folder(spark)
     follow = partial(follow_host_months, location=location)
-    replay_inputs(spark, data_dir, ["web_events"], follow, _VISIT_COLUMNS)
+    replay_inputs(spark, ["web_events"], data_dir, follow, _VISIT_COLUMNS)
     return Table(spark, location, HOST_MONTHS).read()

@@ -100,7 +100,7 @@ def test_a_table_of_many_files_is_streamed_in_place_unless_it_is_partitioned(
         runs.append([])
         drain(stream.select("*", "_metadata.file_path"), location, "maps", take)
 
-    replay_inputs(spark, str(tmp_path), ["maps"], follow)
+    replay_inputs(spark, ["maps"], str(tmp_path), follow)
     written = rows_of(read_input(spark, str(tmp_path), "maps"))
     assert all(runs) and sorted(runs[0] + runs[1]) == sorted(written)
     assert sources == {partition_by is None}
