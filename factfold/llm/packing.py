@@ -19,7 +19,6 @@ from factfold.llm.execution import Columns, columns_of, map_texts, stored_steps
 from factfold.llm.ragged import binary_array, offsets_of, owners_of, ranges, run_lengths
 from factfold.llm.rows import ROW_COLUMNS, named_texts
 from factfold.llm.tokens import ID_TYPE, shared_encoder
-from factfold.operators.joins import broadcast_enrich
 from factfold.operators.ranking import number_rows
 from factfold.runtime.workspace import materialize
 
@@ -68,7 +67,7 @@ def pack_documents(
         if grain < capacity:
             pieces = cut(grain)
         places = materialize(_places(pieces, plan))
-    return broadcast_enrich(pieces, places, "piece").drop("piece")
+    return pieces.join(places, "piece").drop("piece")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
