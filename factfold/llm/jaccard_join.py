@@ -6,6 +6,8 @@
 3. The holders of a block meet in a *home*, which related blocks share, so that a node is shipped a
    few times instead of once per block. Homes are verified in tiles of bounded size, first by
    Hamming distance and then on the sets. Only the links that connect something new are reported.
+4. Where many visitors of a home remain unlinked, as the pages of one template do, their unshared
+   shingles are counted, which rules out most pairs of tiles without a comparison.
 """
 
 from collections.abc import Iterator
@@ -27,7 +29,7 @@ from factfold.llm.execution import (
     stored_steps,
 )
 from factfold.llm.parity_sketch import block_keys, shingle_sets, spanning_links
-from factfold.llm.ragged import binary_array, list_array
+from factfold.llm.ragged import binary_array, bytes_of, list_array
 from factfold.llm.rows import ROW_COLUMNS, named_texts
 from factfold.llm.shared_keys import Entries, shared_keys
 from factfold.operators.graph import connected_components
@@ -39,6 +41,8 @@ from factfold.runtime.workspace import materialize
 _NODE_WEIGHT = 1_000
 # The first look at a large home takes tiles this many times lighter, to spread it widely.
 _FIRST_LOOK_DIVISOR = 8
+# The roles of a large home's visitors. Only the open ones can have a new link with their own kind.
+_OPEN, _LARGER_ONLY, _MAIN = range(3)
 _DESCRIPTION = (
     f"{ROW_COLUMNS}, n_shingles bigint, node string, "
     "sketches array<struct<owner: bigint, spare: int>>"
@@ -193,31 +197,54 @@ class _Homes:
         return self._link(visits, F.when(parts > 1, twice).otherwise(F.array(F.lit(0))))
 
     def _second_look(self, divided: DataFrame, labels: DataFrame, tile_weight: int) -> DataFrame:
-        """The remaining links: whoever is outside a home's main group meets all its visitors."""
+        """The remaining links, each of which has an end outside its home's main group.
+
+        Every two parts of a home meet, unless both are of the main group or both ``larger_only``.
+        """
         visits = self._store(
             self._with_homes(self._visits, divided)
             .join(labels, "node", "left")
-            .withColumn("label", F.coalesce("label", "node"))
+            .withColumns({"label": F.coalesce("label", "node"), "larger_only": F.lit(False)})
         )
-        homes = (
-            visits.groupBy("home", "label")
-            .agg(F.sum("weight").alias("load"))
-            .groupBy("home")
-            .agg(
-                F.max(F.struct("load", "label"))["label"].alias("main"),
-                F.ceil(F.max("load") / tile_weight).alias("main_parts"),
-                F.ceil((F.sum("load") - F.max("load")) / tile_weight).alias("outside_parts"),
-            )
-            .where(F.col("outside_parts") > 0)
+        homes = self._store(_parts_by_role(visits, tile_weight))
+        crowded = homes.where(F.col("parts")[_OPEN] > 1).select("home")
+        if not crowded.isEmpty():
+            others = salted_join(visits, crowded, ["home"], "left_anti", self._hot)
+            screened = self._screened(self._with_homes(visits, crowded))
+            visits = self._store(others.unionByName(screened))
+            homes = self._store(_parts_by_role(visits, tile_weight))
+        return self._link(self._with_homes(visits, homes), _meetings())
+
+    def _screened(self, visits: DataFrame) -> DataFrame:
+        """The visits that can still give a link, judged by the shingles that no other visitor has.
+
+        Those cannot be in any intersection, which limits the size of a set's partners. If they are
+        many, the set can be ``larger_only`` in a pair. So are all pages of one template that differ
+        too much to be linked, and they need not be compared with each other.
+        """
+        size, percent = F.col("weight") - _NODE_WEIGHT, self._sketcher.percent
+        common = F.coalesce("n_common", F.lit(0))
+        largest_partner = F.floor(common * (100 + percent) / percent) - size
+        bounded = self._store(
+            visits.join(self._common_shingles(visits), F.xxhash64("node") == F.col("set"), "left")
+            .withColumn("largest_partner", largest_partner)
+            .withColumn("larger_only", F.col("largest_partner") < size)
         )
-        is_main, outside = F.col("label") == F.col("main"), F.col("outside_parts")
-        own = F.when(is_main, outside + _part(F.col("main_parts"))).otherwise(_part(outside))
-        partners = F.when(is_main, outside).otherwise(outside + F.col("main_parts"))
-        tiles = F.transform(
-            F.array_remove(F.sequence(F.lit(0), partners - 1), own),
-            lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other),
+        smallest = bounded.where(~F.col("larger_only")).groupBy("home").agg(F.min(size))
+        return (
+            self._with_homes(bounded, smallest.toDF("home", "smallest"))
+            .where(F.col("largest_partner") >= F.col("smallest"))
+            .select(*visits.columns)
+        )
+
+    def _common_shingles(self, visits: DataFrame) -> DataFrame:
+        """Per ``set``, a visitor's hashed node, the ``n_common`` shingles that others have too."""
+        visitors = visits.groupBy("node", "weight").agg(F.min("owner").alias("owner"))
+        sets = self._payloads.join(visitors, ["owner", "node"], "left_semi").select(
+            F.xxhash64("node").alias("row_hash"), F.col("shingles").alias("text")
         )
-        return self._link(self._with_homes(visits, homes), tiles)
+        shared = shared_keys(sets, _shingle_entries, visitors.agg(total("weight")).first()[0])
+        return shared.select("owner", F.size("keys").cast("bigint")).toDF("set", "n_common")
 
     def _with_homes(self, visits: DataFrame, homes: DataFrame) -> DataFrame:
         return salted_join(visits, homes, ["home"], "inner", self._hot)
@@ -236,6 +263,48 @@ def _part(parts: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "node"), parts)
 
 
+def _shingle_entries(batch: pa.RecordBatch) -> Entries:
+    data, offsets = bytes_of(batch["text"])
+    shingles = data.view(np.uint64)
+    return shingles, np.repeat(batch["row_hash"].to_numpy(), np.diff(offsets) // shingles.itemsize)
+
+
+def _parts_by_role(visits: DataFrame, tile_weight: int) -> DataFrame:
+    """Per home with several groups, its ``main`` one and the number of ``parts`` for each role."""
+    groups = visits.groupBy("home", "label").agg(
+        F.sum("weight").alias("load"),
+        F.sum(F.col("weight") * F.col("larger_only").cast("int")).alias("larger_load"),
+    )
+    main = F.max(F.struct("load", "label", "larger_load"))
+    larger_load = F.sum("larger_load") - main["larger_load"]
+    loads = F.sum("load") - main["load"] - larger_load, larger_load, main["load"]
+    parts = F.array(*(F.ceil(load / tile_weight) for load in loads))
+    return (
+        groups.groupBy("home")
+        .agg(main["label"].alias("main"), parts.alias("parts"), F.count("*").alias("groups"))
+        .where(F.col("groups") > 1)
+    )
+
+
+def _meetings() -> Column:
+    """A visitor's tiles, one for each part that its own must meet. Parts are numbered by role."""
+    role = F.when(F.col("label") == F.col("main"), _MAIN)
+    role = role.when(F.col("larger_only"), _LARGER_ONLY).otherwise(_OPEN)
+    parts = F.col("parts")
+    outside = parts[_OPEN] + parts[_LARGER_ONLY]
+    first = F.array(F.lit(0), parts[_OPEN], outside)[role]
+    own = first + _part(parts[role])
+
+    def must_meet(other: Column) -> Column:
+        has_other_role = (other < first) | (other >= first + parts[role])
+        return has_other_role | ((role == _OPEN) & (other != own))
+
+    return F.transform(
+        F.filter(F.sequence(F.lit(0), outside + parts[_MAIN] - 1), must_meet),
+        lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other),
+    )
+
+
 def _name_groups(rows: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
     """Name every group by its first row. A row without shingles is a group of its own."""
     alone = F.concat_ws(":", "doc_id", "row_hash")

@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factfold.llm import jaccard_join
+from factfold.llm.execution import map_groups
 from factfold.llm.jaccard_join import near_duplicates
 from factfold.llm.parity_sketch import ShingleSets, block_keys, folded_sketches, shingle_sets
 from factfold.llm.ragged import mix
@@ -68,6 +70,35 @@ def test_a_group_too_large_for_one_tile_loses_no_link(spark, as_on_large_data):
     assert found(spark, rows, tile_shingles=40_000) == brute_force(rows)
 
 
+def templated(rng, count, own_words):
+    template = prose(rng, 104)
+    return template, [f"{template} {prose(rng, rng.choice(own_words))}" for _ in range(count)]
+
+
+def test_pages_of_one_template_lose_no_link(spark):
+    rng = random.Random(4)
+    template, pages = templated(rng, 250, range(13, 20))
+    pages += [f"{template} {prose(rng, words)}" for words in (10, 11, 12)]
+    pages += [f"{page} {prose(rng, 2)}" for page in pages[:40]]
+    rows = list(enumerate(pages))
+    assert found(spark, rows, tile_shingles=20_000) == brute_force(rows)
+
+
+def test_pages_of_one_template_are_not_compared_pairwise(spark, monkeypatch):
+    template, pages = templated(random.Random(5), 1_000, range(14, 18))
+    seats = []
+
+    def counted(rows, *arguments):
+        seats.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counted)
+    # Every page is linked with the bare template and with nothing else.
+    groups = found(spark, list(enumerate([template, *pages])), tile_shingles=20_000)
+    assert {component for _, _, component in groups} == {0}
+    assert sum(seats) < 10 * len(pages)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(104)]
     other = [f"v{n}" for n in range(104)]
