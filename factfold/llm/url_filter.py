@@ -46,14 +46,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ignored.
     """
     url = valid_text("url")
-    addresses = pages.groupBy(
+    addresses = pages.select(
+        F.monotonically_increasing_id().alias("number"),
         F.col("page_id").cast("bigint").alias("page_id"),
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).agg(F.count("*").alias("rows"))
+    )
 
     with stored_steps(pages.sparkSession) as store:
         rules = store(_canonical(rules))
+        # Storing fixes the numbers, which keep repeated rows apart and spread them over the tasks.
         by_host = store(addresses.withColumn("key", _host_key(F.col("host"))))
         ruled_hosts = covering_prefixes(by_host, rules.select("host_key").distinct())
         by_path = store(
@@ -68,7 +70,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             salted_join(store(longest), rules.select("key", "ruling"), ["key"], "left")
             .groupBy(*addresses.columns)
             .agg(F.max("ruling").alias("ruling"))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
         )
         verdict = F.coalesce("ruling.verdict", F.lit(default)).alias("verdict")
         return materialize(judged.select("page_id", "host", "path", "ruling.rule", verdict))

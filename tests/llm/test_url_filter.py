@@ -61,6 +61,14 @@ def test_no_pages_or_no_rules(spark):
     assert list(judged(spark, [(1, "http://a.com/")], [])) == [(1, "a.com", "/", None, "allow")]
 
 
+def test_a_row_that_is_repeated_very_often_is_not_left_to_one_task(spark, as_on_large_data):
+    pages = spark.range(3_000).selectExpr("NULL AS page_id", "'http://a.net/es/' AS url")
+    verdicts = judge_urls(pages, spark.createDataFrame(CRAWL_RULES, RULE_COLUMNS))
+    written = verdicts.where("verdict = 'block'").groupBy(F.col("_metadata.file_name")).count()
+    sizes = [row["count"] for row in written.collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 1_500
+
+
 def test_the_rows_of_one_key_are_spread_over_the_ranges(spark):
     rows = spark.range(3_000).withColumn("key", F.lit("com.hot."))
     covered = covering_prefixes(rows, spark.sql("VALUES ('com.'), ('com.hot.'), ('com.hotel.')"))
