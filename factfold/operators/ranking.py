@@ -30,6 +30,12 @@ def number_rows(
     in_range = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_place": in_range})
     ranged = materialize(ranged).withColumn("_piece", F.struct("_range", *within))
+    in_group = F.row_number().over(Window.partitionBy("_range", *within).orderBy("_place"))
+    place = in_group.cast("bigint") if within else F.col("_place")
+    # Every range has files of its own, and a single range has no earlier rows to add.
+    if len(ranged.inputFiles()) == 1:
+        return ranged.select(*rows.columns, place.alias(name))
+
     group_ranges = Window.partitionBy(*within).orderBy("_range")
     earlier = group_ranges.rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have earlier rows, so there is one offset a range at most.
@@ -40,8 +46,6 @@ def number_rows(
         .where(F.col("_offset").isNotNull())
         .select(F.struct("_range", *within).alias("_piece"), "_offset")
     )
-    in_group = F.row_number().over(Window.partitionBy("_range", *within).orderBy("_place"))
-    place = in_group if within else F.col("_place")
     return ranged.join(F.broadcast(offsets), "_piece", "left").select(
         *rows.columns, (F.coalesce("_offset", F.lit(0)) + place).alias(name)
     )
