@@ -62,21 +62,22 @@ def load_host_days(
     mode: Literal["replace", "add"] = "replace",
     pad: bool = False,
     progress: Mapping | None = None,
+    months: Sequence[date] | None = None,
 ) -> None:
     """Put daily counts into the slots of ``host_activity_reduced``, touching only their months.
 
     A month that is left without hits goes. The table takes only the mode and padding of its first
-    load, since mixing them would double counts.
+    load, since mixing them would double counts. Pass the days' ``months`` if they are known.
     """
     form = _form(mode, pad)
     if (stored_form := table.progress().get("form", form)) != form:
         raise ValueError(f"{table.path} is loaded by {stored_form}, not by {form}")
 
     def fill_slots(stored: DataFrame, new: DataFrame) -> DataFrame:
-        months = reduce_monthly(new, ["host"], ARRAYS, stored, mode, pad)
-        return months.where(F.array_max("hit_array") > 0)
+        filled = reduce_monthly(new, ["host"], ARRAYS, stored, mode, pad)
+        return filled.where(F.array_max("hit_array") > 0)
 
-    table.merge(days, fill_slots, {"form": form, **(progress or {})})
+    table.merge(days, fill_slots, {"form": form, **(progress or {})}, partitions=months)
 
 
 def _form(mode: str, pad: bool) -> str:
@@ -152,7 +153,6 @@ def host_activity_reduced_load(
     table = Table(spark, location or new_folder(spark), HOST_MONTHS).create()
     one_day = timedelta(days=1)
     single_days = [daily_from + n * one_day for n in range((daily_to - daily_from).days + 1)]
-    later_loads = [*((day, day) for day in [*single_days, daily_to]), (daily_to + one_day, None)]
 
     earlier = hits.where(within_days("event_time", last=daily_from - one_day))
     load_host_days(table, host_days(earlier))
@@ -160,8 +160,10 @@ def host_activity_reduced_load(
         # The small loads share one count of the log's last days, which need not be ordered by time.
         recent = store(host_days(hits.where(within_days("event_time", first=daily_from))))
         recent = recent.withColumn("date", F.date_add("month", F.col("day") - 1))
-        for first, last in later_loads:
-            load_host_days(table, recent.where(within_days("date", first, last)))
+        for day in [*single_days, daily_to]:
+            counts = recent.where(within_days("date", day, day))
+            load_host_days(table, counts, months=[day.replace(day=1)])
+        load_host_days(table, recent.where(within_days("date", first=daily_to + one_day)))
     return table.read()
 
 

@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if missing."""
     filesystem, path = _resolve(spark, folder)

@@ -8,9 +8,10 @@ time. A run clears away its own superseded loads one load later, so readers have
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields
 from functools import partial
+from itertools import accumulate
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ from factfold.runtime.workspace import intermediate_steps
 
 logger = logging.getLogger(__name__)
 
+# Shuffling this much costs less than the steps that would spare a merge's untouched rows.
+MAX_UNSPLIT_BYTES = 4 << 20
+
 _WHOLE_TABLE = "all"
 # Naming loads like partitions lets Spark read several at once and still prune those below them.
 _LOAD = "load=rows"
@@ -140,18 +144,23 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Mapping | None = None,
         on: Sequence[str] = (),
+        partitions: Collection | None = None,
     ) -> None:
         """Replace the stored rows that have one of the batch's keys by ``combine(those, batch)``.
 
-        The keys are the columns ``on``, by default the table's. The batch is evaluated once.
-        Partitions without any of its keys keep their files, and untouched rows in the others are
-        copied without a shuffle. ``combine`` must pass on any such row that it gets all the same,
-        as it does if the batch is too large for a ``KeyFilter``.
+        The keys are the columns ``on``, by default the table's. Only the batch's ``partitions`` are
+        rewritten; a caller that knows them saves the search. Their untouched rows are copied
+        without a shuffle. ``combine`` must pass on any such row that it gets all the same, as it
+        does if those partitions are tiny or the batch is too large for a ``KeyFilter``.
         """
         version = self._current()
         if not version.folders:
             self.replace(combine(self.read(), batch), progress=progress)
             return
+        partitions = partitions if version.partition_by else [_WHOLE_TABLE]
+        if partitions is not None and self._is_tiny(version, partitions):
+            self.replace(combine(self.read(partitions), batch), partitions, progress)
+            return
         with intermediate_steps(self.spark) as store:
             batch = store(batch)
             partition = version.partition_by or F.lit(_WHOLE_TABLE)
@@ -159,8 +168,11 @@ class Table:
             if not sizes:
                 self._publish(version, progress)
                 return
-            keys = KeyFilter(batch, on or self.spec.key, sum(sizes.values()))
             stored = self.read(sizes)
+            if self._is_tiny(version, sizes):
+                self.replace(combine(stored, batch), sizes, progress)
+                return
+            keys = KeyFilter(batch, on or self.spec.key, sum(sizes.values()))
             changed = combine(keys.touched(stored), batch).select(*self._typed())
             # If the merge is by part of the key, no untouched row can clash with a changed one.
             audited = keys if set(on) <= set(self.spec.key) else None
@@ -172,6 +184,11 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{n}" for n in names if n.startswith(_LOAD) and n not in live]
 
+    def _is_tiny(self, version: _Version, partitions: Iterable) -> bool:
+        folders = (path for value in partitions for path in version.folders.get(str(value), []))
+        sizes = (files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
+        return all(so_far <= MAX_UNSPLIT_BYTES for so_far in accumulate(sizes))
+
     def _latest_number(self) -> int:
         while files.exists(self.spark, f"{self._versions}/{self._seen_number + 1}.json"):
             self._seen_number += 1

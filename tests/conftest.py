@@ -4,6 +4,7 @@ import pytest
 
 from factfold.runtime.files import OwnFolder
 from factfold.session import build_session
+from factfold.sources import tables
 from tests.awkward_tables import awkward_tables
 from tests.support import shared_tables, write_inputs
 
@@ -40,12 +41,19 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_large_data(configure):
-    """Plan small inputs as large ones are: no automatic broadcast and no merged partitions."""
+def as_on_large_data(configure, monkeypatch):
+    """Plan as for large inputs: no automatic broadcast, merged partitions or tiny tables."""
+    monkeypatch.setattr(tables, "MAX_UNSPLIT_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture(params=[tables.MAX_UNSPLIT_BYTES, 0], ids=["tiny table", "large table"])
+def either_merge(request, monkeypatch):
+    """Run a test with merges that shuffle all stored rows, and with those that pick the touched."""
+    monkeypatch.setattr(tables, "MAX_UNSPLIT_BYTES", request.param)
+
+
 @pytest.fixture
 def start_new_run(spark, monkeypatch):
     """Forget what a later process would not know: the catalog, and who made which folder."""

@@ -101,7 +101,10 @@ EXPECTED = {
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
 def comparisons(request, spark):
-    """The running comparison of each selected job. Small jobs leave cores idle, so they overlap."""
+    """The running comparison of each selected job. Small jobs leave cores idle, so they overlap.
+
+    The awkward rows are merged as into large tables, the others as into tiny ones.
+    """
     data_dir = request.getfixturevalue(request.param)
     jobs = find_jobs()
 
@@ -115,8 +118,11 @@ def comparisons(request, spark):
     cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "awkward":
+            patch.setattr("factfold.sources.tables.MAX_UNSPLIT_BYTES", 0)
+        yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

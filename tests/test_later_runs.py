@@ -53,7 +53,7 @@ def deliveries(spark, tmp_path_factory) -> list[str]:
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_two_deliveries_equal_one(
-    spark, awkward, deliveries, location, start_new_run, job, expected
+    spark, awkward, deliveries, location, start_new_run, either_merge, job, expected
 ):
     job(spark, deliveries[0], location)
     start_new_run()

@@ -1,5 +1,6 @@
-"""Stored tables: constraints, failed loads, partitions and shards, and the scratch space."""
+"""Stored tables: constraints, failed loads, partitions and merges, and the scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -124,7 +125,21 @@ def test_a_merge_shuffles_untouched_rows_only_if_its_batch_is_too_large_to_broad
     assert rows_of(table.read().where("year = 2021")) == rows_of(batch)
 
 
-def test_a_merge_that_repeats_a_stored_key_is_not_published(spark, location, rows):
+@pytest.mark.parametrize("partitions", [None, [2021, 2022]])
+def test_a_merge_keeps_the_files_of_other_partitions(
+    spark, location, rows, either_merge, partitions
+):
+    table = Table(spark, location, BY_YEAR).create()
+    table.replace(rows("(1, 2020, 'red'), (2, 2021, 'red'), (3, 2021, 'red')"))
+    before = table.read([2020]).inputFiles()
+    batch = rows("(3, 2021, 'blue'), (4, 2022, 'blue')")
+    table.merge(batch, partial(upsert, keys=["id"]), on=["id"], partitions=partitions)
+
+    assert rows_of(table.read()) == [(1, 2020, "red"), (2, 2021, "red"), *rows_of(batch)]
+    assert table.read([2020]).inputFiles() == before
+
+
+def test_a_merge_that_repeats_a_stored_key_is_not_published(spark, location, rows, either_merge):
     table = Table(spark, location, PLAIN).create()
     table.replace(rows("(1, 2020, 'red'), (2, 2020, 'red')"))
     with pytest.raises(ConstraintError, match="duplicate_key"):
