@@ -43,6 +43,8 @@ _NODE_WEIGHT = 1_000
 _FIRST_LOOK_DIVISOR = 8
 # The roles of a large home's visitors. Only the open ones can have a new link with their own kind.
 _OPEN, _LARGER_ONLY, _MAIN = range(3)
+# A set is shipped once per part that it meets. Screening it costs about so many such shipments.
+_MAX_UNSCREENED_PARTS = 4
 _DESCRIPTION = (
     f"{ROW_COLUMNS}, n_shingles bigint, node string, "
     "sketches array<struct<owner: bigint, spare: int>>"
@@ -207,7 +209,7 @@ class _Homes:
             .withColumns({"label": F.coalesce("label", "node"), "larger_only": F.lit(False)})
         )
         homes = self._store(_parts_by_role(visits, tile_weight))
-        crowded = homes.where(F.col("parts")[_OPEN] > 1).select("home")
+        crowded = homes.where(F.col("parts")[_OPEN] > _MAX_UNSCREENED_PARTS).select("home")
         if not crowded.isEmpty():
             others = salted_join(visits, crowded, ["home"], "left_anti", self._hot)
             screened = self._screened(self._with_homes(visits, crowded))
