@@ -17,8 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import total
-from factfold.llm.execution import Columns, map_texts, shuffle_partitions, stored_steps
-from factfold.llm.latent_space import Passages, embed, inverse_frequencies, randomised_svd
+from factfold.llm.execution import Columns, map_texts, stored_steps
+from factfold.llm.latent_space import (
+    Passages,
+    embed,
+    inverse_frequencies,
+    randomised_svd,
+    sketch_texts,
+)
 from factfold.llm.ragged import binary_array, offsets_of
 from factfold.llm.rows import ROW_COLUMNS, named_texts, row_key, valid_text
 from factfold.llm.words import unicode_words
@@ -30,8 +36,12 @@ DOCUMENT_WORDS, ITEM_WORDS = 16, 24
 CLOSING_WORDS = 5
 _NEARBY_WORDS = DOCUMENT_WORDS + 2 * ITEM_WORDS
 _SCORES_AT_ONCE = 1 << 20
+_SCORED_PASSAGES_AT_ONCE = 1_024
+# Keeps rounding errors from ruling out a pair that only just reaches the least cosine.
+_LENGTH_MARGIN = 1.001
 _CANDIDATES_AT_ONCE = 1_024
-_SAMPLED_PASSAGES_PER_TASK = 10_000
+_WORD_SLOTS = 1 << 10
+_FITTED_PASSAGES_PER_TASK = 4_000_000
 _LEAK = {"item_id": "bigint", "overlap": "double", "cosine": "double", "has_answer": "boolean"}
 
 
@@ -56,7 +66,7 @@ def find_contamination(
     benchmark: DataFrame,
     criteria: LeakCriteria = LeakCriteria(),
     rank: int = 128,
-    sampled_passages: int = 1_000,
+    corpus_weight: float = 1_000,
     block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """For every document, whether it is ``contaminated``, by which ``item_ids``, and its best leak.
@@ -67,8 +77,9 @@ def find_contamination(
     Items without words match nothing.
 
     The benchmark is searched in blocks of about ``block_bytes``, each in a space of ``rank``
-    dimensions. That is fitted to all the block's passages and about ``sampled_passages`` of the
-    corpus. Term weights are counted in, and the search covers, all passages of all documents.
+    dimensions. Term weights, the fit of that space and the search all cover every passage of every
+    document. In the fit, the corpus's passages count equally and together weigh at most as much as
+    ``corpus_weight`` of the block's, so that a large corpus does not crowd the items out.
     """
     spark, texts = documents.sparkSession, named_texts(documents)
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("")
@@ -80,16 +91,13 @@ def find_contamination(
     weights, n_passages = inverse_frequencies(texts, DOCUMENT_WORDS)
 
     with stored_steps(spark) as store:
-        share = sampled_passages / max(1, n_passages)
-        sampled = texts.where(F.pmod("row_hash", F.lit(1 << 40)) < share * (1 << 40))
-        background = store(_term_table(sampled))
-        background = background.orderBy(F.xxhash64("terms")).limit(sampled_passages)
-        tasks = min(shuffle_partitions(spark), 2 + sampled_passages // _SAMPLED_PASSAGES_PER_TASK)
+        tasks = max(spark.sparkContext.defaultParallelism, n_passages // _FITTED_PASSAGES_PER_TASK)
+        background = sketch_texts(texts.coalesce(tasks), weights, rank, DOCUMENT_WORDS)
+        background *= min(1, corpus_weight / max(1, n_passages))
         leaks = []
         for block in range(blocks):
             chosen = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block)
-            fitted = store(_term_table(chosen).union(background).repartition(tasks))
-            search = _Search.fit(chosen.toArrow(), fitted, weights, rank, criteria)
+            search = _Search.fit(chosen, background, weights, rank, criteria)
             shared = spark.sparkContext.broadcast(search)
             columns = ", ".join([ROW_COLUMNS, *map(" ".join, _LEAK.items())])
             leaks.append(store(map_texts(texts, lambda batch: shared.value.leaks(batch), columns)))
@@ -125,6 +133,14 @@ def common_subsequences(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ones.shape[1] - np.bitwise_count(unmatched)
 
 
+def _most_common_words(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A cheap upper bound of ``common_subsequences``, from the words' last bits in any order."""
+    own_slots = np.arange(len(ones))[:, None] * _WORD_SLOTS
+    present = np.zeros(len(ones) * _WORD_SLOTS, bool)
+    present[own_slots + (others.view(np.int64) & _WORD_SLOTS - 1)] = True
+    return present[own_slots + (ones.view(np.int64) & _WORD_SLOTS - 1)].sum(axis=1)
+
+
 def _stretches(
     words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, filler: int
 ) -> np.ndarray:
@@ -133,6 +149,17 @@ def _stretches(
     return np.where(places < ends[:, None], words.take(places, mode="clip"), filler)
 
 
+def _spread(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->j", vectors, vectors) + 1e-12)
+
+
+def _longest_first(vectors: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers by falling length, and those lengths; ``stretch`` weighs the axes' squares."""
+    lengths = np.sqrt(np.square(vectors) @ stretch)
+    order = np.argsort(-lengths)
+    return order, lengths[order]
+
+
 def _term_table(texts: DataFrame) -> DataFrame:
     def passages(batch: pa.RecordBatch) -> Columns:
         terms = Passages.of(batch["text"], ITEM_WORDS).terms
@@ -151,7 +178,7 @@ def _per_document(leaks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """One block of items with its latent space. ``probes`` has a column per item passage."""
+    """One block of items with its latent space. ``probes`` has a row per item passage."""
 
     item_ids: list[int | None]
     answers: list[np.ndarray]
@@ -164,18 +191,21 @@ class _Search:
     @classmethod
     def fit(
         cls,
-        block: pa.Table,
-        fitted: DataFrame,
+        chosen: DataFrame,
+        background: np.ndarray,
         weights: np.ndarray,
         rank: int,
         criteria: LeakCriteria,
     ) -> Self:
+        block = chosen.toArrow()
         items = Passages.of(block["text"].combine_chunks(), ITEM_WORDS)
         term_vectors = np.zeros((len(weights), 0), np.float32)
         if len(items.rows):
-            term_vectors = randomised_svd(fitted, weights, rank, ITEM_WORDS)
+            passages = _term_table(chosen)
+            term_vectors = randomised_svd(passages, weights, rank, ITEM_WORDS, background)
             term_vectors *= weights[:, None]
-        probes = embed(items.terms, weights, term_vectors)
+        probes = [embed(rows, term_vectors) for rows in items.tfidf(weights)]
+        probes = np.concatenate([term_vectors[:0], *probes])
         # Making up for the length that the projection loses gives a passage cosine 1 with itself.
         probes /= np.maximum(np.square(probes).sum(axis=1, keepdims=True), 1e-12)
         answers = unicode_words(block["answer"].combine_chunks(), digits=True)
@@ -183,7 +213,7 @@ class _Search:
         whole = np.split(items.words, items.offsets[1:-1])
         answers = [own if len(own) else text[-CLOSING_WORDS:] for own, text in zip(answers, whole)]
         ids = block["item_id"].to_pylist()
-        return cls(ids, answers, items, weights, term_vectors, probes.T.copy(), criteria)
+        return cls(ids, answers, items, weights, term_vectors, probes, criteria)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         passages = Passages.of(batch["text"], DOCUMENT_WORDS)
@@ -195,14 +225,38 @@ class _Search:
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
         """Close pairs, some at a time: the document's passage, the item's, and their cosine."""
-        step = _SCORES_AT_ONCE // max(1, self.probes.shape[1], 4 * len(self.probes)) + 1
-        for first in range(0, len(passages.terms), step):
-            vectors = embed(passages.terms[first : first + step], self.weights, self.term_vectors)
-            cosines = vectors @ self.probes
-            close = np.flatnonzero(cosines >= self.criteria.min_cosine)
-            for some in np.split(close, range(0, len(close), _CANDIDATES_AT_ONCE))[1:]:
-                found, probes = np.unravel_index(some, cosines.shape)
-                yield first + found, probes, np.minimum(cosines[found, probes], 1)
+        waiting, count = [], 0
+        for pairs in self._close_pairs(passages):
+            if count + len(pairs[0]) > _CANDIDATES_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*waiting)))
+                waiting, count = [], 0
+            waiting.append(pairs)
+            count += len(pairs[0])
+        if waiting:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+
+    def _close_pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Score all pairs but those whose vectors are too short to reach the least cosine."""
+        least, first = self.criteria.min_cosine, 0
+        step = min(_SCORED_PASSAGES_AT_ONCE, _SCORES_AT_ONCE // max(1, len(self.probes)) + 1)
+        for rows in passages.tfidf(self.weights):
+            vectors = embed(rows, self.term_vectors)
+            # Stretching an axis on one side and shrinking it on the other changes no product.
+            # Lengths bound the products best when both sides spread alike along every axis.
+            stretch = _spread(self.probes) / _spread(vectors)
+            order, lengths = _longest_first(vectors, stretch)
+            probe_order, probe_lengths = _longest_first(self.probes, 1 / stretch)
+            probes = self.probes[probe_order]
+            for start in range(0, len(order), step):
+                scored = order[start : start + step]
+                reach = np.count_nonzero(_LENGTH_MARGIN * lengths[start] * probe_lengths >= least)
+                cosines = vectors[scored] @ probes[:reach].T
+                close = np.flatnonzero(cosines >= least)
+                for some in np.split(close, range(0, len(close), _CANDIDATES_AT_ONCE))[1:]:
+                    found, probe = np.unravel_index(some, cosines.shape)
+                    cosine = np.minimum(cosines[found, probe], 1)
+                    yield first + scored[found], probe_order[probe], cosine
+            first += len(vectors)
 
     def _verify(
         self, passages: Passages, found: np.ndarray, probes: np.ndarray, cosines: np.ndarray
@@ -216,13 +270,14 @@ class _Search:
             ends = np.minimum(starts + DOCUMENT_WORDS + reach, passages.offsets[rows + 1])
             return np.maximum(starts - reach, passages.offsets[rows]), ends
 
-        common = common_subsequences(
-            _stretches(self.items.words, firsts, firsts + lengths, ITEM_WORDS, filler=0),
-            _stretches(passages.words, *around(ITEM_WORDS), _NEARBY_WORDS, filler=1),
-        )
+        asked = _stretches(self.items.words, firsts, firsts + lengths, ITEM_WORDS, filler=0)
+        held = _stretches(passages.words, *around(ITEM_WORDS), _NEARBY_WORDS, filler=1)
+        least = min(criteria.min_overlap, criteria.min_overlap_with_answer)
+        hopeful = _most_common_words(asked, held) / lengths >= least
+        common = np.zeros(len(found), np.int64)
+        common[hopeful] = common_subsequences(asked[hopeful], held[hopeful])
         overlaps = np.where(common >= criteria.min_words, common / lengths, 0)
         begins, ends = around(_NEARBY_WORDS + np.diff(self.items.offsets)[items])
-        least = min(criteria.min_overlap, criteria.min_overlap_with_answer)
         for pair in np.flatnonzero(overlaps >= least):
             answer = self.answers[items[pair]]
             nearby = passages.words[begins[pair] : ends[pair]]

@@ -4,7 +4,7 @@ Words are hashed onto a fixed number of terms, which bounds everything that is c
 broadcast. A passage is a row of term numbers, filled up with term 0, which has no weight.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factfold.llm.execution import Batches, Columns, map_groups, map_partitions
+from factfold.llm.execution import Batches, Columns, map_partitions
 from factfold.llm.ragged import (
     binary_array,
     bytes_of,
@@ -30,10 +30,25 @@ from factfold.llm.words import unicode_words
 TERMS = 1 << 16
 _OVERSAMPLING = 10
 _ROWS_AT_ONCE = 2_048
+# So many gathered rows are still in the processor's cache when they are summed.
+_CACHED_ROWS = 2_048
+_PASSAGES_AT_ONCE = 50_000
 _TERMS_PER_BLOCK = 256
 _TERM_ROWS = "block int, terms binary, rows binary"
 
 
+@dataclass(frozen=True)
+class TfIdfRows:
+    """The unit TF-IDF vectors of passages, in halves, so that overlapping ones share their work.
+
+    Passage ``p`` has the terms of ``halves[firsts[p]]`` and of the next half, over ``norms[p]``.
+    """
+
+    halves: np.ndarray
+    firsts: np.ndarray
+    norms: np.ndarray
+
+
 @dataclass(frozen=True)
 class Passages:
     """Overlapping stretches of words that cover some texts.
@@ -51,7 +66,7 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Self:
-        """Passages of ``width`` words that overlap by half. A shorter text is one passage."""
+        """Passages of an even ``width`` that overlap by half. A shorter text is one passage."""
         split, stride = unicode_words(texts, digits=True), width // 2
         words, offsets = split.hashes(), offsets_of(split.counts)
         last_starts = np.maximum(split.counts - width, 0)
@@ -59,15 +74,35 @@ class Passages:
         rows = owners_of(counts)
         starts = offsets[rows] + np.minimum(ranges(0, counts) * stride, last_starts[rows])
         lengths = np.minimum(split.counts, width)[rows]
-
-        numbers = np.zeros(len(words) + width, np.int32)
-        numbers[: len(words)] = scale(words, TERMS - 1) + 1
-        terms = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
-        short = np.flatnonzero(lengths < width)
-        terms[short] *= np.arange(width) < lengths[short, None]
+        terms = _terms_at(words, starts, lengths, width)
         terms.sort(axis=1)
         return cls(words, offsets, rows, starts, lengths, terms)
 
+    def tfidf(self, weights: np.ndarray) -> Iterator[TfIdfRows]:
+        """The vectors of all passages in order, a bounded number at a time."""
+        half = self.terms.shape[1] // 2
+        follows = (np.diff(self.starts, prepend=0) == half) & (np.diff(self.rows, prepend=-1) == 0)
+        ends = offsets_of(2 - follows)
+        firsts = ends[1:] - 2
+        starts, lengths = np.zeros((2, ends[-1]), np.int64)
+        starts[firsts], starts[firsts + 1] = self.starts, self.starts + half
+        lengths[firsts], lengths[firsts + 1] = self.lengths, self.lengths - half
+        halves = _terms_at(self.words, starts, lengths, half)
+        for first in range(0, len(firsts), _PASSAGES_AT_ONCE):
+            some = firsts[first : first + _PASSAGES_AT_ONCE]
+            norms = tfidf_norms(self.terms[first : first + _PASSAGES_AT_ONCE], weights)
+            yield TfIdfRows(halves[some[0] : some[-1] + 2], some - some[0], norms)
+
+
+def _terms_at(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    # The second half of a short last text starts beyond the words.
+    numbers = np.zeros(len(words) + 2 * width, np.int32)
+    numbers[: len(words)] = scale(words, TERMS - 1) + 1
+    terms = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
+    short = np.flatnonzero(lengths < width)
+    terms[short] *= np.arange(width) < lengths[short, None]
+    return terms
+
 
 def inverse_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """Every term's IDF among all passages of the ``text`` column, and the number of passages."""
@@ -76,8 +111,9 @@ def inverse_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
         counts = np.zeros(TERMS, np.int64)
         for batch in slices(batches, "text", 1 << 20):
             terms = Passages.of(batch["text"], width).terms
+            terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
             # Term 0 never counts as a word, so its place is free for the number of passages.
-            counts += np.bincount(terms[np.diff(terms, prepend=0) > 0], minlength=TERMS)
+            counts[1:] += np.bincount(terms.ravel(), minlength=TERMS)[1:]
             counts[0] += len(terms)
         yield {"term": np.flatnonzero(counts), "passages": counts[counts > 0]}
 
@@ -93,36 +129,80 @@ def inverse_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
 def tfidf_norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The lengths of the passages' TF-IDF vectors."""
     # The n-th repeat of a term raises its squared count by 2n + 1.
-    rise, squares = np.ones(len(terms), np.float32), weights[terms[:, 0]] ** 2
-    for place in range(1, terms.shape[1]):
-        rise = np.where(terms[:, place] == terms[:, place - 1], rise + 2, 1)
-        squares += rise * weights[terms[:, place]] ** 2
-    return np.sqrt(squares)
+    columns = np.ascontiguousarray(terms.T)
+    rise, squares = np.ones(len(terms), np.float32), np.square(weights).take(columns)
+    for place in range(1, len(columns)):
+        rise = (rise + 1) * (columns[place] == columns[place - 1]) + 1
+        squares[place] *= rise
+    return np.sqrt(squares.sum(axis=0))
 
 
-def embed(terms: np.ndarray, weights: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
+def embed(rows: TfIdfRows, term_vectors: np.ndarray) -> np.ndarray:
     """The passages' unit TF-IDF vectors times a matrix, given with its rows already weighted."""
-    vectors = term_vectors[terms[:, 0]]
-    for column in terms.T[1:]:
-        vectors += term_vectors[column]
-    return vectors / tfidf_norms(terms, weights)[:, None]
+    vectors = np.empty((len(rows.firsts), term_vectors.shape[1]), np.float32)
+    for some in _cached_parts(len(vectors), rows.halves.shape[1]):
+        firsts = rows.firsts[some]
+        sums = term_vectors.take(rows.halves[firsts[0] : firsts[-1] + 2].T, axis=0)
+        sums = sums.sum(axis=0, dtype=sums.dtype)
+        sums = (sums[:-1] + sums[1:]).take(firsts - firsts[0], axis=0)
+        np.multiply(sums, 1 / rows.norms[some, None], out=vectors[some])
+    return vectors
 
 
-def randomised_svd(passages: DataFrame, weights: np.ndarray, rank: int, width: int) -> np.ndarray:
+def sketch_texts(texts: DataFrame, weights: np.ndarray, rank: int, width: int) -> np.ndarray:
+    """What ``randomised_svd`` needs to know of all passages of the ``text`` column.
+
+    Sketches add up, and scaling one weighs its passages. Every task sends up to a row per term,
+    so the texts should come in large partitions.
+    """
+
+    def cut(batches: Batches) -> Iterator[TfIdfRows]:
+        for batch in slices(batches, "text", 2 << 20):
+            yield from Passages.of(batch["text"], width).tfidf(weights)
+
+    return _sketch(texts.select("text"), cut, weights, rank)
+
+
+def randomised_svd(
+    passages: DataFrame,
+    weights: np.ndarray,
+    rank: int,
+    width: int,
+    background: np.ndarray | None = None,
+) -> np.ndarray:
     """The leading right singular vectors of the passages' TF-IDF matrix, as columns.
 
     ``passages`` holds rows of ``width`` terms in its binary column ``terms``, and stays
-    distributed. One pass finds the matrix's range from random vectors, a second its action within
-    that range (Halko, Martinsson and Tropp, 2011). Directions without variance are left out.
+    distributed. A ``background`` from ``sketch_texts`` adds its passages to the matrix. One pass
+    multiplies the Gram matrix by random vectors, and the Nyström approximation gives its axes from
+    that product (Tropp and others, 2017). Directions without variance are left out.
     """
-    shape = TERMS, rank + _OVERSAMPLING
-    basis = np.random.default_rng(0).standard_normal(shape, np.float32)
-    basis = _gram_times(passages, weights, basis, width)
-    for _ in range(2):
-        variances, axes = _principal_axes(basis, basis)
-        basis = basis @ np.float32(axes / np.sqrt(variances))
-    _, axes = _principal_axes(basis, _gram_times(passages, weights, basis, width))
-    return basis @ np.float32(axes[:, :rank])
+
+    def unpack(batches: Batches) -> Iterator[TfIdfRows]:
+        for batch in slices(batches, "terms", 1 << 20):
+            terms = bytes_of(batch["terms"])[0].view(np.int32).reshape(-1, width)
+            halves = terms.reshape(-1, width // 2)
+            yield TfIdfRows(halves, np.arange(0, len(halves), 2), tfidf_norms(terms, weights))
+
+    basis = _sketch(passages, unpack, weights, rank)
+    if background is not None:
+        basis += background
+    variances, axes = _principal_axes(_random_vectors(weights, rank), basis)
+    basis *= weights[:, None]
+    basis = basis @ np.float32(axes / np.sqrt(variances))
+    variances, axes = _principal_axes(basis, basis)
+    return basis @ np.float32(axes / np.sqrt(variances))[:, :rank]
+
+
+def _random_vectors(weights: np.ndarray, rank: int) -> np.ndarray:
+    """Random columns with a weighted row per term, the same in every process.
+
+    They are small integers, which add up fast, and exactly for passages of up to 64 words.
+    """
+    vectors = np.random.default_rng(0).random((TERMS, rank + _OVERSAMPLING), np.float32)
+    vectors -= 0.5
+    vectors *= 1_000 / weights.max() * weights[:, None]
+    return vectors.astype(np.int16)
 
 
 def _principal_axes(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,58 +212,89 @@ def _principal_axes(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
         for first in range(0, len(left), _ROWS_AT_ONCE)
     )
     values, vectors = np.linalg.eigh(product)
-    kept = np.flatnonzero(values > 1e-10 * values[-1])[::-1]
+    kept = np.flatnonzero(values > 1e-5 * values[-1])[::-1]
     return values[kept], vectors[:, kept]
 
 
-def _gram_times(
-    passages: DataFrame, weights: np.ndarray, matrix: np.ndarray, width: int
+def _sketch(
+    source: DataFrame,
+    passages_of: Callable[[Batches], Iterator[TfIdfRows]],
+    weights: np.ndarray,
+    rank: int,
 ) -> np.ndarray:
-    """``A.T @ A @ matrix``, where the rows of ``A`` are the passages' unit TF-IDF vectors."""
-    columns = matrix.shape[1]
-    shared = passages.sparkSession.sparkContext.broadcast(matrix * weights[:, None])
+    """``A.T @ A`` times the random vectors, with its rows not yet weighted.
+
+    The rows of ``A`` are the passages' unit TF-IDF vectors.
+    """
+    columns = rank + _OVERSAMPLING
 
     def multiply(batches: Batches) -> Iterator[Columns]:
-        sums = np.zeros((TERMS, columns), np.float32)
-        for batch in slices(batches, "terms", 4 * width * _ROWS_AT_ONCE):
-            terms = bytes_of(batch["terms"])[0].view(np.int32).reshape(-1, width)
-            images = embed(terms, weights, shared.value) / tfidf_norms(terms, weights)[:, None]
-            for column in terms.T:
-                _add_rows(sums, column, images)
-        yield _term_rows(sums)
+        vectors, sums = _random_vectors(weights, rank), np.zeros((TERMS, columns), np.float32)
+        for rows in passages_of(batches):
+            _add_rows(sums, rows.halves, _per_half(rows, embed(rows, vectors)))
+        yield from _term_rows(sums)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
-        sums = np.zeros((_TERMS_PER_BLOCK, columns), np.float32)
+        sums = np.zeros((TERMS, columns), np.float32)
         for batch in batches:
             terms, rows = _read_term_rows(batch, columns)
-            _add_rows(sums, terms % _TERMS_PER_BLOCK, rows)
-        yield _term_rows(sums, first_term=terms[0] - terms[0] % _TERMS_PER_BLOCK)
+            _add_rows(sums, terms[:, None], rows)
+        yield from _term_rows(sums)
 
-    partial = map_partitions(passages, multiply, _TERM_ROWS)
-    product = np.zeros_like(matrix)
-    for batch in map_groups(partial, "block", add_up, _TERM_ROWS).toArrow().to_batches():
+    tasks = min(source.sparkSession.sparkContext.defaultParallelism, TERMS // _TERMS_PER_BLOCK)
+    partial = map_partitions(source, multiply, _TERM_ROWS).repartition(tasks, "block")
+    product = np.zeros((TERMS, columns), np.float32)
+    for batch in map_partitions(partial, add_up, _TERM_ROWS).toArrow().to_batches():
         terms, rows = _read_term_rows(batch, columns)
-        product[terms] = rows * weights[terms, None]
-    shared.destroy()
+        product[terms] = rows
     return product
 
 
-def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    cells = places[:, None].astype(np.int64) * sums.shape[1] + np.arange(sums.shape[1])
-    np.add.at(sums.reshape(-1), cells.ravel(), rows.ravel())
+def _cached_parts(count: int, rows_each: int) -> Iterator[slice]:
+    step = _CACHED_ROWS // rows_each + 1
+    return (slice(first, first + step) for first in range(0, count, step))
 
 
-def _term_rows(matrix: np.ndarray, first_term: int = 0) -> Columns:
+def _per_half(rows: TfIdfRows, vectors: np.ndarray) -> np.ndarray:
+    """For every half, the sum of its passages' vectors, each over its passage's norm."""
+    begun, scales = np.zeros(len(rows.halves) + 1, int), np.zeros(len(rows.halves) + 1, np.float32)
+    begun[rows.firsts + 1], scales[rows.firsts + 1] = np.arange(len(vectors)), 1 / rows.norms
+    sums = np.empty((len(rows.halves), vectors.shape[1]), np.float32)
+    for some in _cached_parts(len(sums), 8):
+        scaled = vectors.take(begun[some.start : some.stop + 1], axis=0)
+        scaled *= scales[some.start : some.stop + 1, None]
+        np.add(scaled[:-1], scaled[1:], out=sums[some])
+    return sums
+
+
+def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add ``rows[i]`` to the sums at all of ``places[i]``, equally frequent places at once."""
+    owners = np.argsort(places.astype(np.min_scalar_type(len(sums) - 1)), axis=None, kind="stable")
+    owners //= places.shape[1]
+    counts = np.bincount(places.ravel())
+    starts, used = offsets_of(counts), np.flatnonzero(counts)
+    used = used[np.argsort(counts[used], kind="stable")]
+    for alike in np.split(used, run_starts(counts[used]))[1:]:
+        turns = np.arange(counts[alike[0]])[:, None]
+        for some in _cached_parts(len(alike), len(turns) + 2):
+            added = rows.take(owners[starts[alike[some]] + turns], axis=0)
+            added = added.sum(axis=0) if len(turns) > 1 else added[0]
+            added += sums.take(alike[some], axis=0)
+            sums[alike[some]] = added
+
+
+def _term_rows(matrix: np.ndarray) -> Iterator[Columns]:
     """The non-zero rows of a matrix with one row per term, packed by block of terms."""
-    used = np.flatnonzero(matrix.any(axis=1))
-    blocks = (first_term + used) // _TERMS_PER_BLOCK
-    starts = run_starts(blocks)
-    lengths = run_lengths(starts, len(used))
-    return {
-        "block": blocks[starts],
-        "terms": binary_array(first_term + used, lengths),
-        "rows": binary_array(matrix[used].ravel(), lengths * matrix.shape[1]),
-    }
+    filled = np.flatnonzero(matrix.any(axis=1))
+    for used in np.split(filled, range(0, len(filled), _ROWS_AT_ONCE))[1:]:
+        blocks = used // _TERMS_PER_BLOCK
+        starts = run_starts(blocks)
+        lengths = run_lengths(starts, len(used))
+        yield {
+            "block": blocks[starts],
+            "terms": binary_array(used, lengths),
+            "rows": binary_array(matrix[used].ravel(), lengths * matrix.shape[1]),
+        }
 
 
 def _read_term_rows(batch: pa.RecordBatch, columns: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from factfold.llm.decontamination import common_subsequences, find_contamination
-from factfold.llm.latent_space import TERMS, Passages, randomised_svd, tfidf_norms
+from factfold.llm.decontamination import LeakCriteria, common_subsequences, find_contamination
+from factfold.llm.latent_space import TERMS, Passages, randomised_svd, sketch_texts, tfidf_norms
 from tests.llm.corpora import ODD_ROWS, documents_of, edited, prose, with_clashing_columns
 
 
@@ -53,6 +53,57 @@ def test_half_a_question_counts_only_together_with_its_answer(spark):
     assert leaks(spark, rows, [(9, " ".join(question), "Forty two")]) == {1: [9]}
 
 
+def test_cosines_depend_on_the_texts_and_not_on_their_ids(spark):
+    rng = random.Random(4)
+    items = [(item_id, prose(rng, 24)) for item_id in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = [f"{prose(rng, 30)} {text} {prose(rng, 30)}" for _, text in items]
+    texts += [prose(rng, 200) for _ in range(400)]
+
+    def cosines(first_id):
+        documents = documents_of(spark, list(enumerate(texts, first_id)))
+        found = find_contamination(documents, benchmark).where("contaminated")
+        return dict(found.select("item_id", "cosine").collect())
+
+    expected = cosines(0)
+    assert len(expected) == len(items)
+    assert cosines(5_000) == pytest.approx(expected, abs=1e-3)
+
+
+def test_every_passage_of_the_corpus_shapes_the_latent_space(spark):
+    rng = random.Random(5)
+    topics = [[f"{topic}{n}" for n in range(4)] for topic in "abc"]
+    texts = [" ".join(rng.choices(rng.choice(topics), k=30)) for _ in range(500)] + ["rare", ""]
+    own, others = (Passages.of(pa.array(some), 8).terms for some in (["a0 b1 item"], texts))
+    weights = np.linspace(0, 2, TERMS, dtype=np.float32)
+    used, columns = np.unique(np.concatenate([own, others]), return_inverse=True)
+    matrix = np.array([np.bincount(row, minlength=len(used)) for row in columns]) * weights[used]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[len(own) :] /= 2
+    exact = np.linalg.svd(matrix, full_matrices=False)[2][:14]
+
+    background = sketch_texts(documents_of(spark, list(enumerate(texts))), weights, 14, 8) / 4
+    passages = spark.createDataFrame([(row.tobytes(),) for row in own], "terms binary")
+    found = randomised_svd(passages, weights, 14, 8, background)[used]
+    assert np.abs(exact @ found) == pytest.approx(np.eye(14), abs=1e-3)
+
+
+def test_a_leak_that_only_just_reaches_the_least_cosine_is_found(spark):
+    rng = random.Random(6)
+    items = [(item_id, prose(rng, 24)) for item_id in range(200)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = [" ".join(text.split()[cut : cut + 16]) for _, text in items for cut in range(9)]
+    documents = documents_of(spark, list(enumerate(texts)), partitions=1)
+
+    def cosines(least):
+        found = find_contamination(documents, benchmark, LeakCriteria(min_cosine=least), rank=4)
+        return dict(found.where("contaminated").select("doc_id", "cosine").collect())
+
+    expected = {doc_id: cosine for doc_id, cosine in cosines(-1).items() if cosine >= 0.9}
+    assert 0 < len(expected) < len(texts)
+    assert cosines(0.9) == pytest.approx(expected, abs=1e-4)
+
+
 def test_empty_tables(spark):
     assert not leaks(spark, ODD_ROWS, [])
     assert not leaks(spark, [], [(1, ODD_ROWS[5][1])])
