repeated_passage_removal: send copied passages to their shard whole

Symptom: Removing repeated passages from 0.51 GB of documents shuffled 7.55 times the input.
Evidence: Suspect text was cut into 17.2 million overlapping runs (1154 MB), whose matches came back as 9.4 million fragments (174 MB) and were shuffled again for the last join (134 MB).
Fix: A shared minimizer now takes the shard of one document that has it, so a copied passage reaches the suffix arrays in one piece. Common passages, and documents that would overfill a shard, are still cut up and spread.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 978 -> 718 s, shuffle 5.82 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 4.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 170 -> 136 MB; at 6 GB of input CPU 9108 -> 5856 s, shuffle 79.20 -> 52.46 GB, spill 0.00 -> 0.00 GB, read 35.35 -> 45.63 GB, longest task 58 -> 19 s, peak JVM execution memory of a task 503 -> 239 MB; with hot keys, at 0.6 GB of input CPU 390 -> 458 s, shuffle 1.65 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 109 MB.

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from factfold.llm.execution import Batches, Columns, map_groups, map_partitions, shuffle_partitions
@@ -27,18 +28,29 @@ from factfold.llm.ragged import (
 
 Entries = tuple[np.ndarray, np.ndarray]
 
+NO_LEADER = 0
+
 # The number of keys that are sorted at once, before and after the shuffle.
 _LANE_KEYS = 1_000_000
+# A key is common if it has more owners than this among the keys that are sent at once.
+_FEW_OWNERS = 8
 _PARCEL = "lane bigint, settled boolean, keys binary, owners binary"
+_OWNED = "owner bigint, keys array<bigint>"
 
 
 def shared_keys(
-    texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], expected_keys: float
+    texts: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], Entries],
+    expected_keys: float,
+    with_leaders: bool = False,
 ) -> DataFrame:
     """Per ``owner``, those of its ``keys`` that another owner has too, if there are any.
 
     ``entries_of`` gives uniformly hashed keys and their owners, both 64 bits wide, for a slice of
     ``named_texts``. ``expected_keys``, their rough total, only sets the number of lanes.
+
+    A key's leader is one of its owners, the same for all of them, or ``NO_LEADER`` if the key is
+    common. ``with_leaders`` adds the ``leaders``, and the ``counts`` of consecutive keys they lead.
     """
     tasks = shuffle_partitions(texts.sparkSession)
     lanes = tasks * max(1, math.ceil(expected_keys / _LANE_KEYS / tasks))
@@ -49,8 +61,12 @@ def shared_keys(
 
     # An entry's lane depends on its neighbours, so a retried task must see its rows in one order.
     parcels = map_partitions(texts.sortWithinPartitions("row_hash"), send, _PARCEL)
-    found = map_groups(parcels, "lane", partial(_shared_in_lane, lanes=lanes), _PARCEL)
-    return map_groups(found, "lane", _by_owner, "owner bigint, keys array<bigint>")
+    find = partial(_shared_in_lane, lanes=lanes, with_leaders=with_leaders)
+    if not with_leaders:
+        return map_groups(map_groups(parcels, "lane", find, _PARCEL), "lane", _by_owner, _OWNED)
+    found = map_groups(parcels, "lane", find, f"{_PARCEL}, leaders array<bigint>")
+    columns = f"{_OWNED}, leaders array<bigint>, counts array<int>"
+    return map_groups(found, "lane", _by_owner, columns)
 
 
 def _gathered(parts: Iterable[Entries]) -> Iterator[Entries]:
@@ -79,22 +95,28 @@ def _compare_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     return first, shared
 
 
-def _distinct(keys: np.ndarray, owners: np.ndarray) -> Entries:
-    """The distinct entries, ordered by owner."""
-    order = np.lexsort((keys, owners))
+def _distinct(keys: np.ndarray, owners: np.ndarray, *traits: np.ndarray) -> list[np.ndarray]:
+    """The distinct entries, ordered by owner and then by any traits of their keys."""
+    order = np.lexsort((keys, *traits, owners))
     order = order[run_starts(keys[order], owners[order])]
-    return keys[order], owners[order]
+    return [column[order] for column in (keys, owners, *traits)]
 
 
 def _parcels(keys: np.ndarray, owners: np.ndarray, lanes: int) -> Iterator[Columns]:
-    """Send one entry per key to the key's lane, and spread those already known to be shared.
+    """Send each distinct entry to its key's lane, but spread those of common keys as settled.
 
-    However common a key is, its lane thus gets it once from each call.
+    However common a key is, its lane gets it once from each call, and so knows it to be common.
     """
     first, shared = _compare_owners(keys, owners)
-    yield _packed(keys[first], owners[first], scale(keys[first], lanes), settled=False)
+    alone = first & ~shared
+    yield _packed(keys[alone], owners[alone], scale(keys[alone], lanes), settled=False)
     keys, owners = _distinct(keys[shared], owners[shared])
-    yield _packed(keys, owners, scale(mix(keys ^ owners), lanes), settled=True)
+    _, first, numbers, n_owners = np.unique_all(keys)
+    common = n_owners[numbers] > _FEW_OWNERS
+    targets = scale(np.where(common, mix(keys ^ owners), keys), lanes)
+    targets[first] = scale(keys[first], lanes)
+    yield _packed(keys[~common], owners[~common], targets[~common], settled=False)
+    yield _packed(keys[common], owners[common], targets[common], settled=True)
 
 
 def _packed(keys: np.ndarray, owners: np.ndarray, lanes: np.ndarray, settled: bool) -> Columns:
@@ -117,14 +139,36 @@ def _unpacked(batches: Batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys.view(np.uint64), bytes_of(parcels["owners"])[0].view(np.uint64), settled
 
 
-def _shared_in_lane(batches: Batches, lanes: int) -> Iterator[Columns]:
+def _lists(values: np.ndarray, groups: np.ndarray) -> pa.Array:
+    """One list of signed values for each run of equal ``groups``."""
+    return list_array(values.view(np.int64), run_lengths(run_starts(groups), len(groups)))
+
+
+def _shared_in_lane(batches: Batches, lanes: int, with_leaders: bool) -> Iterator[Columns]:
     keys, owners, settled = _unpacked(batches)
     shared = settled | _compare_owners(keys, owners)[1]
+    common = keys[settled]
     keys, owners = _distinct(keys[shared], owners[shared])
-    yield _packed(keys, owners, scale(owners, lanes), settled=True)
+    targets = scale(owners, lanes)
+    parcels = _packed(keys, owners, targets, settled=True)
+    if with_leaders:
+        # Entries are in order of owner, as in the parcels, so a key's first owner is its least.
+        _, first, numbers, _ = np.unique_all(keys)
+        leaders = np.where(np.isin(keys[first], common), NO_LEADER, owners[first])
+        parcels |= {"leaders": _lists(leaders[numbers], targets)}
+    yield parcels
 
 
 def _by_owner(batches: Batches) -> Iterator[Columns]:
-    keys, owners = (column.view(np.int64) for column in _distinct(*_unpacked(batches)[:2]))
-    starts = run_starts(owners)
-    yield {"owner": owners[starts], "keys": list_array(keys, run_lengths(starts, len(keys)))}
+    parcels = pa.Table.from_batches(batches)
+    keys, owners, _ = _unpacked(parcels.to_batches())
+    led = {}
+    if "leaders" in parcels.column_names:
+        leaders = pc.list_flatten(parcels["leaders"]).to_numpy()
+        keys, owners, leaders = _distinct(keys, owners, leaders)
+        starts = run_starts(owners, leaders)
+        led["leaders"] = _lists(leaders[starts], owners[starts])
+        led["counts"] = _lists(run_lengths(starts, len(keys)), owners[starts])
+    else:
+        keys, owners = _distinct(keys, owners)
+    yield {"owner": owners[run_starts(owners)].view(np.int64), "keys": _lists(keys, owners)} | led

@@ -4,6 +4,10 @@ The suffixes of the corpus are sharded by the minimizer of their first bytes, so
 long match always meet. Each shard receives its text in order of document, batch by batch, and
 indexes it in an ``IndexFamily``. Text whose minimizers no other document has cannot match and is
 not sent.
+
+A minimizer takes the shard of its leader, one of the documents that have it. The minimizers of a
+copied passage have the same leader, so the passage travels in one piece. Only text that would flood
+a shard is cut into runs, which overlap, and spread by the hashes of their minimizers.
 """
 
 import math
@@ -12,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,21 +38,26 @@ from factfold.llm.ragged import (
     excerpts,
     list_array,
     merge_spans,
+    offsets_of,
     owners_of,
     ranges,
+    run_lengths,
     run_starts,
     scale,
     slices,
 )
 from factfold.llm.rows import LAST_ID, ROW_COLUMNS, named_texts
-from factfold.llm.shared_keys import Entries, shared_keys
+from factfold.llm.shared_keys import NO_LEADER, Entries, shared_keys
 from factfold.llm.suffix_arrays import IndexFamily, Runs, minimizer_runs, windows_per_run
-from factfold.operators.joins import MAX_BROADCAST_KEYS
+from factfold.operators.joins import MAX_BROADCAST_KEYS, broadcast_enrich
 from factfold.runtime.workspace import materialize
 
 # A minimizer is hot if its runs would fill this share of a shard. A sample shows so many of them.
 _HOT_SHARE, _HOT_SAMPLED_RUNS = 0.05, 50
+# Sorting copies every window, so their number is bounded in a region and in a batch of the index.
+_REGION_WINDOWS, _BATCH_WINDOWS = 1 << 13, 1 << 17
 _PLACE = "rank bigint, row_hash bigint, start int, end int"
+_REGION = f"leader bigint, {_PLACE}, text binary"
 _RESULT = f"{ROW_COLUMNS}, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 
 
@@ -72,7 +82,7 @@ def remove_repeated_substrings(
     texts = named_texts(documents).withColumn("rank", F.coalesce("doc_id", F.lit(LAST_ID)))
     with stored_steps(spark) as store:
         regions = _suspect_regions(texts, min_bytes, store)
-        matches = _matches(regions, min_bytes, shard_bytes, batch_bytes)
+        matches = _matches(regions, min_bytes, shard_bytes, batch_bytes, store)
         spans = materialize(
             matches.repartition("rank", "row_hash")
             .groupBy("rank", "row_hash")
@@ -95,21 +105,32 @@ def _suspect_regions(texts: DataFrame, depth: int, store: Store) -> DataFrame:
     """Store the stretches of text whose windows may occur in another row."""
     n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
     n_keys = n_bytes / windows_per_run(depth, _screening_gram(depth))
+    entries = partial(_minimizer_entries, depth=depth)
     with stored_steps(texts.sparkSession) as store_briefly:
-        shared = store_briefly(shared_keys(texts, partial(_minimizer_entries, depth=depth), n_keys))
+        shared = store_briefly(shared_keys(texts, entries, n_keys, with_leaders=True))
         suspects = texts.join(shared.withColumnRenamed("owner", "row_hash"), "row_hash")
-        return store(map_texts(suspects, partial(_regions, depth=depth), f"{_PLACE}, text binary"))
+        return store(map_texts(suspects, partial(_regions, depth=depth), _REGION))
 
 
-def _matches(regions: DataFrame, depth: int, shard_bytes: int, batch_bytes: int) -> DataFrame:
+def _matches(
+    regions: DataFrame, depth: int, shard_bytes: int, batch_bytes: int, store: Store
+) -> DataFrame:
     """Spans, possibly overlapping, of the windows that also occur at a smaller rank."""
     tasks = shuffle_partitions(regions.sparkSession)
-    n_bytes = regions.agg(total(F.col("end") - F.col("start"))).first()[0]
+    size = total(F.col("end") - F.col("start")).alias("size")
+    n_bytes = regions.agg(size).first()[0]
     shards = tasks * max(1, math.ceil(n_bytes / shard_bytes / tasks))
+    oversized = store(regions.groupBy("leader").agg(size).where(F.col("size") > n_bytes / shards))
+    regions = broadcast_enrich(regions, oversized, "leader", "left")
+    floods = F.col("size").isNotNull() | (F.col("leader") == NO_LEADER)
+    whole = regions.where(~floods).withColumn("shard", F.pmod("leader", F.lit(shards)).cast("int"))
+    common = regions.where(floods).drop("leader", "size")
+
     shard_runs = shard_bytes / windows_per_run(depth, _sharding_gram(depth))
-    hot = _hot_minimizers(regions, depth, _HOT_SHARE * shard_runs)
+    hot = _hot_minimizers(common, depth, _HOT_SHARE * shard_runs)
     deal = partial(_deal_runs, depth=depth, shards=shards, hot=hot)
-    runs = map_texts(regions, deal, f"shard int, {_PLACE}, text binary", slice_bytes=2 << 20)
+    runs = map_texts(common, deal, f"shard int, {_PLACE}, text binary", slice_bytes=2 << 20)
+    runs = runs.union(whole.select(runs.columns))
     index = partial(_index_shard, depth=depth, batch_bytes=batch_bytes)
     return map_groups(runs, "shard", index, _PLACE, order=["rank"])
 
@@ -146,13 +167,21 @@ def _places(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: n
 
 
 def _regions(batch: pa.RecordBatch, depth: int) -> Columns:
-    """The stretches of text whose windows have a shared minimizer. Repeated rows count once."""
+    """The stretches of text whose shared minimizers have one leader. Repeated rows count once."""
     batch = batch.take(run_starts(batch["rank"].to_numpy(), batch["row_hash"].to_numpy()))
     data, offsets = bytes_of(batch["text"])
     runs = minimizer_runs(data, offsets, depth, _screening_gram(depth))
-    shared = np.isin(runs.keys.view(np.int64), batch["keys"].flatten().to_numpy())
-    rows, starts, ends = merge_spans(runs.rows[shared], runs.starts[shared], runs.ends[shared])
-    return _places(batch, rows, starts, ends) | {"text": excerpts(data, starts, ends)}
+    shared = pc.index_in(runs.keys.view(np.int64), batch["keys"].flatten()).fill_null(-1).to_numpy()
+    leaders = np.repeat(batch["leaders"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+    runs, leaders = runs[shared >= 0], leaders[shared[shared >= 0]]
+
+    order = np.argsort(leaders, kind="stable")
+    runs, leaders = runs[order], leaders[order]
+    firsts = run_starts(leaders, runs.rows, (runs.starts - offsets[runs.rows]) // _REGION_WINDOWS)
+    groups = np.repeat(firsts, run_lengths(firsts, len(leaders)))
+    firsts, starts, ends = merge_spans(groups, runs.starts, runs.ends)
+    places = _places(batch, runs.rows[firsts], starts, ends)
+    return places | {"leader": leaders[firsts], "text": excerpts(data, starts, ends)}
 
 
 def _is_later_copy(texts: pa.Array, ranks: np.ndarray) -> np.ndarray:
@@ -192,12 +221,20 @@ def _deal_runs(batch: pa.RecordBatch, depth: int, shards: int, hot: Broadcast) -
     }
 
 
+def _index_batches(batches: Batches, depth: int, batch_bytes: int) -> Batches:
+    """Cut a shard's runs into batches of bounded bytes and windows."""
+    for batch in slices(batches, "text", batch_bytes):
+        windows = np.maximum(np.diff(bytes_of(batch["text"])[1]) - depth + 1, 0)
+        starts = run_starts(offsets_of(windows)[:-1] // _BATCH_WINDOWS)
+        yield from map(batch.slice, starts, run_lengths(starts, len(batch)))
+
+
 def _index_shard(batches: Batches, depth: int, batch_bytes: int) -> Iterator[Columns]:
     """Index the runs of one shard, which come in order of rank, and report their matches."""
     family = IndexFamily(depth)
     # Everything that the family holds before ``rank_start`` has a rank below ``last_rank``.
     last_rank, rank_start = None, 0
-    for batch in slices(batches, "text", batch_bytes):
+    for batch in _index_batches(batches, depth, batch_bytes):
         settled = batch["text"].is_null().to_numpy(zero_copy_only=False)
         settled |= _is_later_copy(batch["text"].fill_null(b""), batch["rank"].to_numpy())
         yield columns_of(batch.filter(settled))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from factfold.llm import substring_dedup
 from factfold.llm.substring_dedup import remove_repeated_substrings
 from factfold.llm.suffix_arrays import IndexFamily, minimizer_runs
 from tests.llm.corpora import ODD_ROWS, documents_of, edited, id_order, prose
@@ -62,6 +63,46 @@ def test_very_long_texts_and_a_passage_that_most_documents_hold(spark, as_on_lar
     assert found(spark, rows) == brute_force(rows)
 
 
+@pytest.fixture
+def shard_sizes(monkeypatch) -> Counter:
+    """How many bytes of text each shard is sent."""
+    sizes, map_groups = Counter(), substring_dedup.map_groups
+
+    def measured(runs, *arguments, **options):
+        for shard, text in runs.select("shard", "text").collect():
+            sizes[shard] += len(text or b"")
+        return map_groups(runs, *arguments, **options)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", measured)
+    return sizes
+
+
+def test_copied_passages_travel_in_one_piece(spark, shard_sizes):
+    rng = random.Random(3)
+    texts = [prose(rng, 300) for _ in range(40)] + [prose(rng, 3_000)]
+    texts += [edited(rng, text, 1) for text in texts]
+    rows = [*enumerate(texts), (7, texts[7]), (None, texts[8]), (None, texts[8]), *ODD_ROWS]
+    assert found(spark, rows) == brute_force(rows)
+    assert shard_sizes.total() < 1.1 * sum(map(len, texts))
+
+
+def test_a_text_that_all_others_quote_floods_no_shard(spark, shard_sizes):
+    book = prose(random.Random(4), 20_000)
+    rows = [(0, book), (1, book), *((at, book[at : at + 60]) for at in range(2, len(book), 2_000))]
+    assert found(spark, rows, shard_bytes=20_000) == brute_force(rows)
+    assert max(shard_sizes.values()) < 0.2 * shard_sizes.total()
+
+
+def test_a_passage_that_is_common_in_one_partition_and_rare_in_another(spark):
+    rng = random.Random(5)
+    passages = [prose(rng, 20) for _ in range(30)]
+    rare = [*enumerate(passages), *ODD_ROWS]
+    common = [*enumerate((f"{prose(rng, 2)} {passage}" for passage in passages * 12), 1_000)]
+    documents = documents_of(spark, rare, 2).union(documents_of(spark, common, 1))
+    cleaned = remove_repeated_substrings(documents).drop("row_hash").collect()
+    assert Counter(map(plain, cleaned)) == brute_force(rare + common)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_any_window(spark, rows):
     assert found(spark, rows) == brute_force(rows)
