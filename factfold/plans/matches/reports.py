match_scorecards: shuffle the player and award rows once, by match

Symptom: Building scorecards from 0.02 GB of match tables shuffled 169 MB.
Evidence: All 1.9 million rows were shuffled by match, player and medal (83 MB) only to drop about 1% of repeats, and then again by match (82 MB).
Fix: Shuffle by match alone and keep each medal's highest count while building a player's list. Hot matches, found from a sample of the keys, still have their repeats combined first.
Effect: at 1 GB of input CPU 405 -> 337 s, shuffle 2.20 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 172 MB; at 6 GB of input CPU 1338 -> 845 s, shuffle 14.28 -> 2.81 GB, spill 1.19 -> 0.00 GB, read 1.75 -> 2.43 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 872 -> 206 MB; with hot keys, at 1 GB of input CPU 303 -> 348 s, shuffle 2.00 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.59 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 235 -> 138 MB.

@@ -1,6 +1,6 @@
 """Summaries per playlist, map, match and player, in which no join multiplies a figure."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factfold.functions.aggregates import sorted_list, total
@@ -8,6 +8,7 @@ from factfold.functions.dates import date_of
 from factfold.functions.nulls import all_known
 from factfold.operators.joins import broadcast_enrich
 from factfold.operators.reduced import daily_metrics, reduce_monthly
+from factfold.operators.skew import HotKeys
 from factfold.plans.matches.facts import MatchFacts, detail_totals, with_match
 from factfold.runtime.workspace import new_folder
 from factfold.sources.inputs import read_input
@@ -121,6 +122,27 @@ def match_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.join(counts, "match_id", "full").fillna(False).fillna(0).where(~is_whole)
 
 
+def _thin_out_hot_matches(rows: DataFrame) -> DataFrame:
+    """Combine the repeated rows of matches that have so many that they would flood a task."""
+    hot = HotKeys.find(rows, "match_id")
+    if not hot:
+        return rows
+    is_hot = F.col("match_id").isin(hot.values)
+    combined = (
+        rows.where(is_hot)
+        .groupBy(*APPEARANCE, "medal_id")
+        .agg(F.max("kills").alias("kills"), F.max("medal_count").alias("medal_count"))
+    )
+    return rows.where(~is_hot).unionByName(combined)
+
+
+def _highest_counts(medals: Column) -> Column:
+    """Of a sorted list of medals and counts, each medal's last entry. Null counts sort first."""
+    return F.filter(
+        medals, lambda medal, i: ~medal["medal_id"].eqNullSafe(F.get(medals, i + 1)["medal_id"])
+    )
+
+
 def scorecards(facts: MatchFacts, maps: DataFrame) -> DataFrame:
     """One row per match with its players, their kills and their medals.
 
@@ -129,18 +151,20 @@ def scorecards(facts: MatchFacts, maps: DataFrame) -> DataFrame:
     rows = facts.details.unionByName(
         facts.awards.where(all_known("medal_id")), allowMissingColumns=True
     )
+    rows = rows.where(all_known(*APPEARANCE)).select(
+        *APPEARANCE, F.col("player_total_kills").alias("kills"), "medal_id", "medal_count"
+    )
     is_detail = F.col("medal_id").isNull()
+    medals = sorted_list(F.when(~is_detail, F.struct("medal_id", "medal_count")))
     players = (
-        rows.where(all_known(*APPEARANCE))
-        .groupBy(*APPEARANCE, "medal_id")
-        .agg(F.max("player_total_kills").alias("kills"), F.max("medal_count").alias("medal_count"))
-        # With the repeats gone, one shuffle serves both levels of nesting and the join.
+        _thin_out_hot_matches(rows)
+        # One shuffle serves the removal of repeats, both levels of nesting and the join.
         .repartition("match_id")
         .groupBy(*APPEARANCE)
         .agg(
             F.bool_or(is_detail).alias("has_detail"),
             F.max("kills").alias("kills"),
-            sorted_list(F.when(~is_detail, F.struct("medal_id", "medal_count"))).alias("medals"),
+            _highest_counts(medals).alias("medals"),
         )
         .where("has_detail")
         .groupBy("match_id")
