@@ -22,6 +22,35 @@ def dedup_keep_first(
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def count_copies(rows: DataFrame, arrival: str, sender: Sequence[str]) -> DataFrame:
+    """One row for all that differ at most in ``arrival``, with its minimum and their ``copies``.
+
+    Rows are shuffled in order, by their ``sender`` columns alone. A sender's rows resemble each
+    other, so side by side they compress far better than spread by a hash of every column. Hot
+    senders are spread all the same, with their copies combined before the shuffle.
+    """
+    keys = rows.drop(arrival).columns
+    sender_hash = F.xxhash64(*sender)
+    hot = HotKeys.find(rows.select(sender_hash.alias("_hash")), "_hash")
+    is_hot = sender_hash.isin(hot.values)
+
+    group = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(arrival))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, copies = F.row_number().over(group), F.count("*").over(whole_group)
+    counted = (
+        rows.where(~is_hot)
+        .sortWithinPartitions(*dict.fromkeys([*sender, *keys]))
+        .repartition(*sender)
+        .withColumns({"_place": place, "copies": copies})
+        .where(F.col("_place") == 1)
+        .select(*keys, arrival, "copies")
+    )
+    if not hot:
+        return counted
+    totals = F.min(arrival).alias(arrival), F.count("*").alias("copies")
+    return counted.unionByName(rows.where(is_hot).groupBy(*keys).agg(*totals))
+
+
 def surplus_rows(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows that keeping the lowest unique ``row_id`` per key would remove.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factfold.functions.dates import date_of, week_start
 from factfold.operators.activity import activity_datelist
+from factfold.operators.dedup import count_copies
 from factfold.operators.engagement import (
     activity_streaks,
     growth_accounting,
@@ -32,9 +33,7 @@ def user_datelists(hits: DataFrame) -> DataFrame:
 def web_events_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit however often it was sent, with its first arrival and its copies."""
     hits = read_input(spark, data_dir, "web_events")
-    return hits.groupBy(*hits.drop("received_at").columns).agg(
-        F.min("received_at").alias("received_at"), F.count("*").alias("copies")
-    )
+    return count_copies(hits, "received_at", sender=["user_id", "device_id"])
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

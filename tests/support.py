@@ -88,14 +88,22 @@ def physical_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Evaluate the rows and count how many are written to shuffles on the way."""
+    return _plan_total(frame, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Evaluate the rows and total the compressed size of the shuffles on the way."""
+    return _plan_total(frame, "shuffleBytesWritten")
+
+
+def _plan_total(frame: DataFrame, metric: str) -> int:
     def written(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return written(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return written(node.plan())
-        own = node.metrics().get("shuffleRecordsWritten")
+        own = node.metrics().get(metric)
         children = (node.children().apply(i) for i in range(node.children().size()))
         return (own.get().value() if own.isDefined() else 0) + sum(map(written, children))
 
