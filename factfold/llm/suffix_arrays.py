repeated_passage_removal: screen the text with fewer minimizers

Symptom: Finding which text may be repeated made up 1292 of the 2779 MB shuffled for 0.51 GB of documents.
Evidence: A key was drawn every 10 bytes of text: 817 MB to compare the keys, 286 MB to return the shared ones and 189 MB to join them with their texts.
Fix: Choose each window's minimizer by the place of a shorter anchor (mod-minimizers). Every window still has a key over the same 32 bytes, but it changes only every 13 bytes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 978 -> 718 s, shuffle 5.82 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 4.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 170 -> 136 MB; at 6 GB of input CPU 9108 -> 5856 s, shuffle 79.20 -> 52.46 GB, spill 0.00 -> 0.00 GB, read 35.35 -> 45.63 GB, longest task 58 -> 19 s, peak JVM execution memory of a task 503 -> 239 MB; with hot keys, at 0.6 GB of input CPU 390 -> 458 s, shuffle 1.65 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 109 MB.

@@ -115,15 +115,19 @@ class Runs:
 
 def windows_per_run(depth: int, gram: int) -> float:
     """How many consecutive windows share a minimizer on average."""
-    return (depth - gram + 2) / 2
+    anchor = _anchor_bytes(depth, gram)
+    return (depth - anchor + 2) / (2 + (gram - anchor) / (depth - gram + 1))
 
 
 def minimizer_runs(data: np.ndarray, offsets: np.ndarray, depth: int, gram: int) -> Runs:
     """Divide all windows of the texts ``data[offsets[i]:offsets[i + 1]]`` into runs.
 
-    A window's key is its minimizer, the smallest hash among its substrings of ``gram`` bytes, a
-    multiple of 8 (Roberts and others, 2004). Equal windows have equal keys, as have most
-    neighbours.
+    A window's key is the hash of its minimizer, one of its substrings of ``gram`` bytes (Roberts
+    and others, 2004). Equal windows have equal keys, as have most neighbours.
+
+    The minimizer starts where the *anchor*, a shorter substring, with the smallest hash does,
+    modulo the number of possible starts (Groot Koerkamp and Pibiri, 2024). A long minimizer then
+    changes less often than if its own hash had to be the smallest.
     """
     windows = max(0, len(data) - depth + 1)
     changes, minima = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
@@ -145,16 +149,34 @@ def minimizer_runs(data: np.ndarray, offsets: np.ndarray, depth: int, gram: int)
     return Runs(rows[inside], starts[inside], ends[inside], mix(keys))
 
 
+def _anchor_bytes(depth: int, gram: int) -> int:
+    """The shortest length, from 8, of which a window holds a multiple of its number of grams."""
+    return 8 + (gram - 8) % (depth - gram + 1)
+
+
 def _minimizers(data: np.ndarray, depth: int, gram: int) -> np.ndarray:
     eights = overlapping(data, "<u8") * GOLDEN
     eights ^= eights >> 32
-    hashes = np.zeros(len(data) - gram + 1, np.uint64)
-    for shift in range(0, gram, 8):
+    anchor, grams = _anchor_bytes(depth, gram), depth - gram + 1
+    anchors = _places_of_minima(_substring_hashes(eights, anchor), depth - anchor + 1)
+    windows = np.arange(len(anchors), dtype=np.uint32)
+    return _substring_hashes(eights, gram).take(anchors - (anchors - windows) // grams * grams)
+
+
+def _substring_hashes(eights: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all substrings of a length, from those of eight bytes."""
+    hashes = np.zeros(len(eights) - length + 8, np.uint64)
+    for shift in [*range(0, length - 8, 8), length - 8]:
         hashes += eights[shift : shift + len(hashes)]
         hashes *= GOLDEN
-    covered, grams = 1, depth - gram + 1
-    while covered < grams:
-        step = min(covered, grams - covered)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        covered += step
     return hashes
+
+
+def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Among every ``width`` consecutive hashes, the place of the first with the least top half."""
+    ranked, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint32), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        ranked = np.minimum(ranked[:-step], ranked[step:])
+        covered += step
+    return ranked.astype(np.uint32)

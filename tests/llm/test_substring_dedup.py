@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from factfold.llm import substring_dedup
 from factfold.llm.substring_dedup import remove_repeated_substrings
-from factfold.llm.suffix_arrays import IndexFamily, minimizer_runs
+from factfold.llm.suffix_arrays import IndexFamily, minimizer_runs, windows_per_run
 from tests.llm.corpora import ODD_ROWS, documents_of, edited, id_order, prose
 from tests.support import plain
 
@@ -128,3 +128,13 @@ def test_every_window_is_in_one_run_and_equal_windows_have_one_key(texts, depth)
             covered.append(at)
             assert keys.setdefault(data[at : at + depth], key) == key
     assert covered == [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - depth + 1)]
+
+
+def test_long_minimizers_are_sparse_and_do_not_depend_on_where_a_text_lies():
+    text = prose(random.Random(6), 20_000).encode()
+    offsets = np.cumsum([0, len(text), 7, len(text)])
+    runs = minimizer_runs(np.frombuffer(text + b"between" + text, np.uint8), offsets, 50, gram=32)
+    windows = runs.ends - runs.starts - 49
+    first, second = np.repeat(runs.keys, windows).reshape(2, len(text) - 49)
+    assert np.array_equal(first, second)
+    assert 12 < windows.mean() == pytest.approx(windows_per_run(50, 32), rel=0.05)
